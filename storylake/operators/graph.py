@@ -1,0 +1,144 @@
+"""PageRank and connected components over edge tables with ``src`` and ``dst`` columns."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storylake.functions.numbers import or_zero
+from storylake.sources.scratch import materialize
+
+EDGES_PER_SHARD = 250_000
+STEPS_PER_CHECK = 6
+MAX_CHECKS = 100
+
+
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 0.01,
+    edges_per_shard: int = EDGES_PER_SHARD,
+) -> DataFrame:
+    """Weighted PageRank of distinct edges ``(src, dst, weight)`` without loops.
+
+    Returns ``node``, ``rank`` and ``weight_in``. Ranks add up to 1, nodes without outgoing edges
+    pass theirs evenly to all, and every rank is within the relative ``tolerance`` of the exact one.
+
+    The iteration is ``x = base + damping * (x passed along the edges)``, whose solution is
+    proportional to PageRank for any positive ``base``. If a step moves no value by more than
+    ``e * base``, every value is within the share ``e`` of that solution; normalising at most
+    doubles the error. That gives a stopping rule that holds for small ranks as well as large ones.
+    """
+    edges = materialize(edges)
+    nodes = materialize(_node_degrees(edges, edges_per_shard))
+    node_count = nodes.count()
+    if node_count == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"), "weight_in")
+
+    links = materialize(_sharded_links(edges, nodes))
+    ranks = nodes.select("node", "shards", F.lit(1.0).alias("rank"))
+    stranded_share = nodes.where("shards = 0").count() / node_count
+    for _ in range(MAX_CHECKS):
+        # With this base the mean rank stays near 1, so that no steps are spent on finding the scale.
+        base = 1 - damping + damping * stranded_share
+        for _ in range(STEPS_PER_CHECK):
+            ranks = _pass_rank(ranks, links, base, damping)
+        ranks = materialize(ranks)
+        total, stranded, movement = ranks.agg(
+            F.sum("rank"),
+            or_zero(F.sum(F.when(F.col("shards") == 0, F.col("rank")))),
+            F.max(F.abs(F.col("rank") - F.col("previous"))),
+        ).first()
+        if movement <= base * tolerance / (2 + tolerance):
+            shares = ranks.select("node", (F.col("rank") / total).alias("rank"))
+            return shares.join(nodes.select("node", "weight_in"), "node")
+        ranks = ranks.withColumn("rank", F.col("rank") * (node_count / total))
+        stranded_share = stranded / total
+    raise RuntimeError(f"PageRank did not converge in {MAX_CHECKS * STEPS_PER_CHECK} steps")
+
+
+def _node_degrees(edges: DataFrame, edges_per_shard: int) -> DataFrame:
+    """Each node's weights and the number of shards for its outgoing edges, 0 if it has none."""
+    ends = edges.select("weight", F.posexplode(F.array("src", "dst")).alias("end", "node"))
+    outgoing = F.col("end") == 0
+    return ends.groupBy("node").agg(
+        or_zero(F.sum(F.when(outgoing, F.col("weight")))).alias("weight_out"),
+        or_zero(F.sum(F.when(~outgoing, F.col("weight")))).alias("weight_in"),
+        F.ceil(F.count_if(outgoing) / edges_per_shard).alias("shards"),
+    )
+
+
+def _sharded_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges with their share of the source's rank; those of a hub are split into shards.
+
+    Every node also links to itself with share 0, which keeps it in the result of a step.
+    """
+    links = edges.withColumnRenamed("src", "node").join(nodes, "node")
+    links = links.select(
+        "node",
+        F.pmod(F.xxhash64("dst"), "shards").alias("shard"),
+        "dst",
+        (F.col("weight") / F.col("weight_out")).alias("share"),
+    )
+    return links.union(nodes.select("node", F.lit(0), "node", F.lit(0.0)))
+
+
+def _pass_rank(ranks: DataFrame, links: DataFrame, base: float, damping: float) -> DataFrame:
+    last_shard = F.greatest(F.col("shards") - 1, F.lit(0))
+    copies = ranks.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
+    own = F.col("node") == F.col("dst")
+    return (
+        links.join(copies, ["node", "shard"])
+        .groupBy("dst")
+        .agg(
+            F.max(F.when(own, F.col("shards"))).alias("shards"),
+            (base + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank"),
+            F.max(F.when(own, F.col("rank"))).alias("previous"),
+        )
+        .withColumnRenamed("dst", "node")
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for all ends of undirected edges; a member names each component.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the member of
+    its neighbourhood with the least hash, under a new hash in every pass. The graph shrinks by a
+    constant factor per pass whatever its shape, so long chains are no slower than stars. All joins
+    are between stored tables, where Spark splits the partition of a hub by itself.
+    """
+    merges = []
+    edges = materialize(edges.select("src", "dst"))
+    for seed in count():
+        merge = materialize(_least_neighbours(edges, seed))
+        merges.append(merge)
+        edges = materialize(_contracted(edges, merge))
+        if edges.isEmpty():
+            break
+
+    components = merges.pop()
+    for merge in reversed(merges):
+        later = components.toDF("component", "merged_into")
+        components = merge.join(later, "component", "left").select(
+            "node", F.coalesce("merged_into", "component").alias("component")
+        )
+    return materialize(components)
+
+
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    src, dst = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
+        for end in ("src", "dst")
+    )
+    ends = edges.select(
+        F.explode(F.array("src", "dst")).alias("node"), F.least(src, dst).alias("least")
+    )
+    return ends.groupBy("node").agg(F.min("least")["node"].alias("component"))
+
+
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    moved = edges.join(merge.toDF("src", "one"), "src").join(merge.toDF("dst", "other"), "dst")
+    apart = moved.where(F.col("one") != F.col("other"))
+    return apart.select(
+        F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst")
+    ).distinct()
