@@ -9,6 +9,11 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 WEEK_SECONDS = 7 * DAY_SECONDS
 
+# How many days before the as-of date "this week" and "last week" begin. Both bounds are inclusive,
+# so this week has eight dates and last week seven.
+THIS_WEEK_REACH = 7
+LAST_WEEK_REACH = 14
+
 
 def checked_date(day: str) -> str:
     """``day`` itself. Raises ``ValueError`` unless it is a valid ``YYYY-MM-DD`` date."""
@@ -37,6 +42,12 @@ def utc_now() -> str:
     return datetime.now(UTC).isoformat(timespec="microseconds")
 
 
+def utc_instant(text: str) -> datetime:
+    """An ISO date or time; without an offset it is taken as UTC."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def folder_columns(day: Column) -> dict[str, Column]:
     """The ``year``, ``month`` and ``day`` columns that a date is filed under."""
     return {"year": day.substr(1, 4), "month": day.substr(6, 2), "day": day.substr(9, 2)}
@@ -81,9 +92,9 @@ def utc_hour(seconds: Column) -> Column:
 
 def in_this_week(as_of: str) -> Column:
     """Whether ``run_date`` is at most seven days before ``as_of``, or later."""
-    return F.col("run_date") >= days_after(as_of, -7)
+    return F.col("run_date") >= days_after(as_of, -THIS_WEEK_REACH)
 
 
 def in_this_or_last_week(as_of: str) -> Column:
     """Whether ``run_date`` is in this week or in the seven days before it."""
-    return F.col("run_date") >= days_after(as_of, -14)
+    return F.col("run_date") >= days_after(as_of, -LAST_WEEK_REACH)

@@ -7,9 +7,9 @@ SALTS = 1024
 
 
 def salted_lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner"
+    facts: DataFrame, dimension: DataFrame, *key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` with one row per ``key``; ``how`` is inner or left.
+    """Join ``facts`` to a ``dimension`` with few rows per ``key``; ``how`` is inner or left.
 
     Spark's own skew handling does not apply when one side comes straight from an aggregate on the
     join key, as most dimensions do. So the facts of a key are spread over up to ``SALTS`` tasks by
@@ -17,8 +17,8 @@ def salted_lookup(
     the salts that its facts use, so rare keys are not multiplied.
     """
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(dimension, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    copies = salted.select(*key, "_salt").distinct().join(dimension, list(key))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def within_range_of(rows: DataFrame, probe: DataFrame, column: str) -> DataFrame:

@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame
 PACKAGES = (
     "storylake.plans.ingest",
     "storylake.plans.reports",
+    "storylake.plans.archive",
+    "storylake.plans.upkeep",
+    "storylake.plans.trends",
+    "storylake.plans.threads",
+    "storylake.plans.estimates",
+    "storylake.streaming",
 )
 
 

@@ -42,6 +42,11 @@ def scratch_table(spark: SparkSession) -> str:
     return f"{scratch_database(spark)}.stories"
 
 
+def has_table(spark: SparkSession, table: str) -> bool:
+    """Whether a table of that name is registered."""
+    return spark.catalog.tableExists(quoted_table(table))
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of a registered table's registered partitions."""
     return spark.table(quoted_table(table))
@@ -62,7 +67,7 @@ def register_table(
 ) -> None:
     """Declare ``table`` over ``root``. Raises ``ValueError`` if it names another folder already."""
     location = storage.qualified(spark, root)
-    if spark.catalog.tableExists(quoted_table(table)):
+    if has_table(spark, table):
         registered = table_location(spark, table)
         if storage.qualified(spark, registered) != location:
             raise ValueError(f"{table} is registered over {registered}, not {location}")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storylake.functions.dates import date_of_folder, date_pieces, folder_columns, folder_date
-from storylake.functions.quoting import quoted
 from storylake.schemas import DAY_FOLDER, STORY, schema_of
 from storylake.sources import storage
+from storylake.sources.commits import CommitLog
 from storylake.sources.literals import literal_frame
 
 ANY_DAY = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
@@ -54,12 +54,14 @@ class DayTable:
         folders = storage.glob(self.spark, f"{self.root}/{ANY_DAY}")
         return [date_of_folder(folder) for folder in folders]
 
-    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
+    def read(self, dates: Iterable[str] | None = None, **options: str) -> DataFrame:
         """The rows with their folder columns. With ``dates``, no other folder is even listed."""
         paths = [self.root] if dates is None else [self.folder(day) for day in dates]
         schema = schema_of(self.schema, DAY_FOLDER)
+        if not paths or not storage.exists(self.spark, self.root):
+            return literal_frame(self.spark, [], schema)
         return self.spark.read.load(
-            paths, self.file_format, schema, basePath=self.root, lineSep="\n"
+            paths, self.file_format, schema, basePath=self.root, lineSep="\n", **options
         )
 
     def replace(
@@ -71,8 +73,7 @@ class DayTable:
         days in place. Returns the dates that received rows.
         """
         seen = Observation()
-        columns = [quoted(name) for name in self.schema.names]
-        filed = clustered_by_day(rows, date_column).select(*columns, *DAY_FOLDER.names)
+        filed = self._filed(rows, date_column)
         filed = filed.observe(seen, F.collect_set(folder_date()).alias("dates"))
         writer = day_writer(filed, self.file_format).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.root)
@@ -89,3 +90,19 @@ class DayTable:
                 nothing.write.mode("overwrite").save(folder, self.file_format)
             else:
                 storage.make_folder(self.spark, folder)
+
+    def append_once(self, number: int, rows: DataFrame) -> None:
+        """Add batch ``number`` to the days of its ``run_date``, however often this is called.
+
+        The batch is staged once and its files are then moved into the day folders. Each file is
+        in one place or the other, so a repeated call finishes what a failed one left.
+        """
+        staging = CommitLog(self.spark, f"{self.root}/_incoming")
+        writer = day_writer(self._filed(rows, "run_date"), self.file_format)
+        staged = staging.commit(number, writer.save)
+        for path in storage.glob(self.spark, f"{staged}/{ANY_DAY}/part-*"):
+            folder, _, name = path.rpartition("/")
+            storage.move(self.spark, path, f"{self.folder(date_of_folder(folder))}/{name}")
+
+    def _filed(self, rows: DataFrame, date_column: str) -> DataFrame:
+        return clustered_by_day(rows, date_column).select(*self.schema.names, *DAY_FOLDER.names)
