@@ -166,3 +166,5 @@ SELECT run_date, field, count(*) FILTER (kind <> 'NULL') AS filled,
 FROM expected JOIN days USING (run_date) LEFT JOIN entries USING (run_date, field)
 GROUP BY run_date, field, items, first_date
 """
+
+LAKE_ROUNDTRIP = "SELECT * FROM stories"

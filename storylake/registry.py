@@ -15,6 +15,7 @@ PACKAGES = (
     "storylake.plans.threads",
     "storylake.plans.estimates",
     "storylake.streaming",
+    "storylake.models",
 )
 
 
