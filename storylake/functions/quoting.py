@@ -1,5 +1,7 @@
 """Putting names and values into Spark SQL text safely."""
 
+import re
+
 
 def quoted(name: str) -> str:
     """One identifier, whatever characters it has."""
@@ -12,5 +14,5 @@ def quoted_table(name: str) -> str:
 
 
 def string_literal(value: str) -> str:
-    """A string constant."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string constant. Braces are escaped too, or Spark would substitute ``${...}`` in it."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"

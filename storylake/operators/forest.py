@@ -19,8 +19,8 @@ from storylake.sources.scratch import materialize
 
 # Jumps per pass. They share one shuffle of the table that they look up.
 JUMPS = 3
-# Enough for a depth of 4 ** 16, more than a 32-bit depth can express.
-MAX_PASSES = 16
+# Enough for a depth of 4 ** 15, about a billion, which still fits 32 bits.
+MAX_PASSES = 15
 
 
 def paths_to_top(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:

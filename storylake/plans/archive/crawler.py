@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylake.functions import json_objects
-from storylake.functions.dates import folder_date
+from storylake.functions.dates import date_pieces, folder_date
 from storylake.plans.archive import fields
 from storylake.schemas import DAY_FOLDER, STRING, schema_of
 from storylake.sources import catalog
 from storylake.sources.day_table import DayTable
+from storylake.sources.literals import literal_frame
 from storylake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,23 @@ def bootstrap(spark: SparkSession, root: str, database: str, location: str | Non
     return table
 
 
+def partition_totals(spark: SparkSession, table: str) -> DataFrame:
+    """What the table shows for each registered partition, also for one without rows."""
+    dates = catalog.registered_dates(spark, table)
+    partitions = literal_frame(spark, (date_pieces(day).values() for day in dates), DAY_FOLDER)
+    totals = (
+        catalog.read_table(spark, table)
+        .groupBy(*DAY_FOLDER.names)
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_distinct("id").alias("story_count"),
+            F.max("score").alias("max_score"),
+        )
+    )
+    joined = partitions.join(totals, DAY_FOLDER.names, "left")
+    return joined.fillna(0, ["record_count", "story_count"])
+
+
 def folder_changes(spark: SparkSession, table: str, root: str) -> FolderChanges:
     """Compare folder names with the catalog, and log the folders that have vanished."""
     present = set(DayTable(spark, root).dates())
@@ -85,7 +103,6 @@ def crawl(spark: SparkSession, table: str, root: str) -> DataFrame:
 
 
 def _records_of(spark: SparkSession, root: str, dates: list[str]) -> DataFrame:
-    text = DayTable(spark, root, schema_of(line=STRING), "text")
-    lines = text.read(dates, pathGlobFilter=catalog.DATA_FILES)
+    lines = DayTable(spark, root, schema_of(line=STRING), "text").read(dates)
     parsed = json_objects.with_json_object(lines, "line", "record")
     return parsed.where(F.col("record").isNotNull()).withColumn("folder_date", folder_date())

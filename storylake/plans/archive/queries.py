@@ -6,34 +6,16 @@ A job that is given no ``root`` or ``database`` works in a new scratch folder an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylake.functions.dates import date_pieces, folder_date, utc_instant
+from storylake.functions.dates import folder_date, utc_instant
 from storylake.plans.archive import audits, compaction, crawler, files, grouping, history
 from storylake.schemas import DAY_FOLDER
 from storylake.sources import catalog, scratch
 from storylake.sources.day_table import DayTable
-from storylake.sources.literals import literal_frame
 from storylake.sources.tables import LAKE_OBJECTS, RUN_MANIFESTS
 
 PAST_INSTANT = "2023-11-02T00:00:00"
 
 
-def _partition_totals(spark: SparkSession, table: str) -> DataFrame:
-    """What the table shows for each registered partition, also for one without rows."""
-    dates = catalog.registered_dates(spark, table)
-    partitions = literal_frame(spark, (date_pieces(day).values() for day in dates), DAY_FOLDER)
-    totals = (
-        catalog.read_table(spark, table)
-        .groupBy(*DAY_FOLDER.names)
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_distinct("id").alias("story_count"),
-            F.max("score").alias("max_score"),
-        )
-    )
-    joined = partitions.join(totals, DAY_FOLDER.names, "left")
-    return joined.fillna(0, ["record_count", "story_count"])
-
-
 def ndjson_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The archive's current records as story rows; unreadable lines are put under ``root``."""
     root = root or scratch.new_folder(spark, "unreadable_lines")
@@ -54,7 +36,7 @@ def catalog_bootstrap(
         if not DayTable(spark, root).dates():
             files.lay_out(files.current_files(LAKE_OBJECTS.read(spark, data_dir)), root, "append")
         table = crawler.bootstrap(spark, root, database, location)
-    return _partition_totals(spark, table)
+    return crawler.partition_totals(spark, table)
 
 
 def crawl_new_partitions(
@@ -69,7 +51,7 @@ def crawl_new_partitions(
     first = crawler.crawl_partitions(spark, table, mirror)
     files.lay_out(files.current_files(objects), mirror, "overwrite")
     second = crawler.crawl_partitions(spark, table, mirror)
-    return _partition_totals(spark, table).select(
+    return crawler.partition_totals(spark, table).select(
         *DAY_FOLDER.names,
         F.when(folder_date().isin(first.new), 1).otherwise(2).alias("added_by"),
         folder_date().isin(second.vanished).alias("vanished"),

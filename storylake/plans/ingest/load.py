@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 class Lake:
-    """A story lake under ``root``, registered as ``table`` in an existing database.
+    """A story lake under ``root``, registered as ``table``.
 
     Manifests and failure reports lie beside the table's folder, never inside it.
     """

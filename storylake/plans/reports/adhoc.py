@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from storylake.functions.dates import checked_date
-from storylake.functions.quoting import quoted, quoted_table, string_literal
+from storylake.functions.quoting import quoted, string_literal
 from storylake.sources import catalog
+from storylake.sources.day_table import dated_by_folder
 
 # The specifiers of DATE_FORMAT with Spark's pattern for each.
 DATE_SPECIFIERS = {
@@ -106,12 +107,9 @@ def run_query(spark: SparkSession, table: str, query: str, as_of: str | None = N
     """
     for name, definition in FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {RENAMED[name]}{definition}")
-    columns = ", ".join(
-        "concat_ws('-', year, month, day) AS run_date" if name == "run_date" else quoted(name)
-        for name in catalog.read_table(spark, table).columns
-    )
+    template = to_spark_sql(query, as_of).replace("{", "{{").replace("}", "}}")
     # Only a query may stand in parentheses.
     return spark.sql(
-        f"WITH stories AS (SELECT {columns} FROM {quoted_table(table)})\n"
-        f"({to_spark_sql(query, as_of)}\n)"
+        "WITH stories AS (SELECT * FROM {lake})\n(" + template + "\n)",
+        lake=dated_by_folder(catalog.read_table(spark, table)),
     )

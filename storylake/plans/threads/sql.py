@@ -97,3 +97,9 @@ SELECT author, group_name, count(*) OVER (PARTITION BY group_name) AS group_size
 FROM (SELECT author, min(origin) AS group_name FROM reached GROUP BY author)
 JOIN (SELECT author, count(*) AS partners FROM pairs GROUP BY author) USING (author)
 """
+
+REPLY_WEIGHTS = """
+SELECT c."by" AS src, p."by" AS dst, count(DISTINCT c.id)
+FROM thread_comments c JOIN thread_comments p ON p.id = c.parent
+WHERE src <> '' AND dst <> '' AND src <> dst GROUP BY ALL
+"""

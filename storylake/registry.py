@@ -1,4 +1,4 @@
-"""Finding the queries that run over a folder of input tables by their names."""
+"""Finding the library's jobs by their names."""
 
 import inspect
 from collections.abc import Callable
@@ -19,12 +19,20 @@ PACKAGES = (
 )
 
 
+def _public_functions(module_name: str) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: member
+        for name, member in vars(import_module(module_name)).items()
+        if inspect.isfunction(member) and member.__module__ == module_name and name[0] != "_"
+    }
+
+
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``queries`` module."""
-    found = {}
-    for package in PACKAGES:
-        module = import_module(f"{package}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
+    """The functions of ``(spark, data_dir)`` in every package's ``queries`` module."""
+    modules = (_public_functions(f"{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in module.items()}
+
+
+def all_commands() -> dict[str, Callable[..., DataFrame]]:
+    """The operations on an existing lake."""
+    return _public_functions("storylake.commands")

@@ -16,18 +16,15 @@ from storylake.functions.dates import date_of_folder, date_pieces
 from storylake.functions.quoting import quoted, quoted_table, string_literal
 from storylake.schemas import DAY_FOLDER, STORY, schema_of
 from storylake.sources import scratch, storage
+from storylake.sources.day_table import LINE_OPTIONS, without_unfinished_files
 
 log = logging.getLogger(__name__)
 
-# The files of a day folder that hold data, as opposed to markers and unfinished uploads.
-DATA_FILES = "*.{json,json.gz,txt}"
-TABLE_OPTIONS = {"mode": "DROPMALFORMED", "lineSep": "\n", "pathGlobFilter": DATA_FILES}
-
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists, by default in the session's warehouse."""
     place = f"LOCATION {string_literal(storage.qualified(spark, location))}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {place}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_table(database)} {place}")
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -49,7 +46,7 @@ def has_table(spark: SparkSession, table: str) -> bool:
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of a registered table's registered partitions."""
-    return spark.table(quoted_table(table))
+    return without_unfinished_files(spark.table(quoted_table(table)))
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -65,15 +62,20 @@ def register_table(
     schema: StructType = STORY,
     partitions: StructType = DAY_FOLDER,
 ) -> None:
-    """Declare ``table`` over ``root``. Raises ``ValueError`` if it names another folder already."""
+    """Declare ``table``, and its database if need be, over ``root``.
+
+    Raises ``ValueError`` if the name is taken by a table over another folder.
+    """
     location = storage.qualified(spark, root)
     if has_table(spark, table):
         registered = table_location(spark, table)
         if storage.qualified(spark, registered) != location:
             raise ValueError(f"{table} is registered over {registered}, not {location}")
         return
+    if database := table.rpartition(".")[0]:
+        create_database(spark, database)
     storage.make_folder(spark, root)
-    options = ", ".join(f"{key} {string_literal(value)}" for key, value in TABLE_OPTIONS.items())
+    options = ", ".join(f"{key} {string_literal(value)}" for key, value in LINE_OPTIONS.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quoted_table(table)} "
         f"({schema_of(schema, partitions).toDDL()}) USING json OPTIONS ({options}) "

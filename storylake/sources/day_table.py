@@ -15,6 +15,9 @@ from storylake.sources.literals import literal_frame
 
 ANY_DAY = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
 
+# Only a line feed ends a line, and a line that is no JSON object is no row.
+LINE_OPTIONS = {"lineSep": "\n", "mode": "DROPMALFORMED"}
+
 
 def clustered_by_day(rows: DataFrame, date_column: str) -> DataFrame:
     """Add the folder columns and bring each day's rows together, for few and well-sized files.
@@ -30,6 +33,11 @@ def day_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return writer.option("ignoreNullFields", False)
 
 
+def without_unfinished_files(scan: DataFrame) -> DataFrame:
+    """Leave the ``.tmp`` files of interrupted uploads out of a file scan. They are not opened."""
+    return scan.where(~F.col("_metadata.file_name").endswith(".tmp"))
+
+
 def dated_by_folder(stories: DataFrame) -> DataFrame:
     """Take ``run_date`` from the folder names, so that a filter on it skips whole folders."""
     return stories.withColumn("run_date", folder_date())
@@ -54,15 +62,14 @@ class DayTable:
         folders = storage.glob(self.spark, f"{self.root}/{ANY_DAY}")
         return [date_of_folder(folder) for folder in folders]
 
-    def read(self, dates: Iterable[str] | None = None, **options: str) -> DataFrame:
+    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The rows with their folder columns. With ``dates``, no other folder is even listed."""
         paths = [self.root] if dates is None else [self.folder(day) for day in dates]
         schema = schema_of(self.schema, DAY_FOLDER)
         if not paths or not storage.exists(self.spark, self.root):
             return literal_frame(self.spark, [], schema)
-        return self.spark.read.load(
-            paths, self.file_format, schema, basePath=self.root, lineSep="\n", **options
-        )
+        reader = self.spark.read.options(basePath=self.root, **LINE_OPTIONS)
+        return without_unfinished_files(reader.load(paths, self.file_format, schema))
 
     def replace(
         self, rows: DataFrame, dates: Iterable[str] = (), date_column: str = "run_date"

@@ -70,3 +70,10 @@ FROM (
 )
 GROUP BY author, session
 """
+
+HIT_ROWS = "SELECT id, run_date, score, title FROM stories WHERE id IS NOT NULL AND score > 200"
+
+REJECTED_RESPONSES = """
+SELECT DISTINCT response_id, status, body FROM item_responses
+WHERE status IS NULL OR status >= 400 OR len(json_keys(if(json_valid(body), body, '{}'))) = 0
+"""

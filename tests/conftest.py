@@ -5,7 +5,9 @@ import os
 import pytest
 
 from storylake.session import local_session
+from storylake.sources.tables import ALL_TABLES
 from tests import awkward_tables
+from tests.helpers import write_table
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +46,15 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """All tables without a single row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in ALL_TABLES:
+        write_table(folder, table, [])
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     """Each of the sample and the awkward tables."""

@@ -1,12 +1,14 @@
 """Building input rows and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
+import numpy
 import pyarrow
 import pyarrow.parquet
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -121,12 +123,38 @@ def assert_matches_sql(result, sql, data_dir, ordered=False):
     assert_same_rows(actual, expected, ordered)
 
 
+def exact_page_rank(edges, damping=0.85):
+    """PageRank of ``(src, dst, weight)`` edges by solving its linear system."""
+    nodes = sorted({end for src, dst, _ in edges for end in (src, dst)})
+    place = {node: n for n, node in enumerate(nodes)}
+    flow = numpy.zeros((len(nodes), len(nodes)))
+    for src, dst, weight in edges:
+        flow[place[dst], place[src]] = weight
+    flow[:, flow.sum(axis=0) == 0] = 1
+    system = numpy.eye(len(nodes)) - damping * flow / flow.sum(axis=0)
+    ranks = numpy.linalg.solve(system, numpy.full(len(nodes), (1 - damping) / len(nodes)))
+    return dict(zip(nodes, ranks, strict=True))
+
+
 def data_files(root):
     """Every visible file under ``root``, with the time of its last change."""
     files = (path for path in Path(root).rglob("*") if path.is_file())
     return {path: path.stat().st_mtime_ns for path in files if path.name[0] not in "._"}
 
 
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def executed_plan(result):
     """The physical plan as it stands after running ``result``."""
     result.collect()
