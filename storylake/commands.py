@@ -1,27 +1,54 @@
 """Operations on a lake that already exists, as opposed to the queries over input tables.
 
-Spark's default catalog lasts only as long as the session. So the commands that read a table take
-an optional ``root`` and register the table over it first; with a metastore the name is enough.
+A lake's ``root`` holds its manifests and, at the ``location`` ``<root>/raw/stories``, its day
+folders. Spark's default catalog lasts only as long as the session, so the commands that read a
+table can register it over a location first. With a metastore the name is enough.
 """
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storylake.functions.dates import date_pieces
+from storylake.functions.dates import date_pieces, in_folder
 from storylake.plans.archive import crawler
-from storylake.plans.reports import adhoc, batch
+from storylake.plans.ingest.load import Lake, StoryLoad
+from storylake.plans.ingest.rankings import TOP_N
+from storylake.plans.reports import adhoc, batch, reader
 from storylake.sources import catalog
+from storylake.sources.tables import ITEM_RESPONSES, RANK_LISTS
 
 
-def bootstrap(spark: SparkSession, root: str, database: str) -> DataFrame:
-    """Create a database, register the lake at a root as its story table, and total each day."""
-    return crawler.partition_totals(spark, crawler.bootstrap(spark, root, database))
+def _register(spark: SparkSession, table: str, location: str | None) -> None:
+    if location:
+        catalog.register_table(spark, table, location)
+        catalog.repair_partitions(spark, table)
+
+
+def resume(
+    spark: SparkSession, data_dir: str, root: str, table: str, attempt: int = 1, top_n: int = TOP_N
+) -> DataFrame:
+    """Load every landed run date that has no manifest yet, and list the manifests of those."""
+    lists, responses = RANK_LISTS.read(spark, data_dir), ITEM_RESPONSES.read(spark, data_dir)
+    lake = Lake(spark, root, table)
+    loaded = StoryLoad(lists, responses, lake, top_n).resume(attempt)
+    return lake.manifests.read().where(F.col("run_date").isin(loaded)).orderBy("run_date")
+
 
+def verify(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Check every day of a loaded lake against its manifest, disagreements first."""
+    return Lake(spark, root, table).verify().orderBy("consistent", "run_date")
 
-def crawl(spark: SparkSession, table: str, root: str) -> DataFrame:
+
+def bootstrap(spark: SparkSession, location: str, database: str) -> DataFrame:
+    """Create a database, register day folders as its story table, and total each day."""
+    return crawler.partition_totals(spark, crawler.bootstrap(spark, location, database))
+
+
+def crawl(spark: SparkSession, table: str, location: str) -> DataFrame:
     """Register a lake's new day folders and the fields that they bring."""
-    return crawler.crawl(spark, table, root)
+    return crawler.crawl(spark, table, location)
 
 
 def reports(
@@ -31,11 +58,10 @@ def reports(
     output: str,
     snapshot_date: str | None = None,
     months: Sequence[str] = (),
-    root: str | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     """Store all standing reports in a folder; snapshot and month default to the as-of date's."""
-    if root:
-        catalog.register_table(spark, table, root)
+    _register(spark, table, location)
     pieces = date_pieces(as_of)
     period = batch.ReportPeriod(
         as_of, snapshot_date or as_of, pieces["year"], months or [pieces["month"]]
@@ -44,10 +70,29 @@ def reports(
 
 
 def sql(
-    spark: SparkSession, table: str, query: str, as_of: str | None = None, root: str | None = None
+    spark: SparkSession,
+    table: str,
+    query: str,
+    as_of: str | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     """Run one Trino-style SELECT in which "stories" stands for the table."""
-    if root:
-        catalog.register_table(spark, table, root)
-        catalog.repair_partitions(spark, table)
+    _register(spark, table, location)
     return adhoc.run_query(spark, table, query, as_of)
+
+
+def front_page(
+    spark: SparkSession,
+    table: str,
+    day: str,
+    output: str,
+    template: str | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Write a day's first reader page to a local HTML file, if the day has any stories."""
+    _register(spark, table, location)
+    html = Path(template).read_text(encoding="utf-8") if template else reader.default_template()
+    pages = reader.render_pages(catalog.read_table(spark, table).where(in_folder(day)), html)
+    if first := pages.where(F.col("page") == 1).first():
+        Path(output).write_text(first.html, encoding="utf-8")
+    return pages.drop("html").orderBy("page")

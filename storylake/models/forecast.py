@@ -23,6 +23,8 @@ DECAYS = (1.0, 0.9, 0.8, 0.7, 0.6, 0.5, 0.3, 0.1)
 # The normal quantile for a 90% interval, and the shift that steadies the root of a small count.
 Z_90 = 1.645
 ANSCOMBE_SHIFT = 3 / 8
+# On that scale, the variance of a count that varies by chance alone.
+POISSON_VARIANCE = 1 / 4
 
 
 def _weekly_counts(history: DataFrame, as_of: str) -> DataFrame:
@@ -49,7 +51,7 @@ def _root(count: Column) -> Column:
 def _backtest(counts: DataFrame, coverage: Sequence[float]) -> tuple[float, float]:
     """The mean squared error, on the root scale, of the best decay, and that decay."""
     testable = [w for w in range(BACKTEST_WEEKS) if coverage[w] and any(coverage[w + 1 :])]
-    poisson_noise = (0.25, DECAYS[0])
+    poisson_noise = (POISSON_VARIANCE, DECAYS[0])
     if not testable:
         return poisson_noise
 
@@ -69,14 +71,14 @@ def forecast_domains(stories: DataFrame, as_of: str) -> DataFrame:
     """
     oldest = days_after(as_of, 1 - 7 * HISTORY_WEEKS)
     history = stories.where(F.col("run_date").between(oldest, as_of))
-    ages = ((date.fromisoformat(as_of) - date.fromisoformat(day)).days for day in run_dates(history))
-    loaded_days = Counter(age // 7 for age in ages)
+    today = date.fromisoformat(as_of)
+    loaded_days = Counter((today - date.fromisoformat(day)).days // 7 for day in run_dates(history))
     coverage = [loaded_days[week] / 7 for week in range(HISTORY_WEEKS)]
 
     counts = materialize(_weekly_counts(history, as_of))
     squared_error, decay = _backtest(counts, coverage)
     expected = F.expr(_weekly_rate(decay, coverage, 0))
-    margin = Z_90 * max(squared_error, 0.25) ** 0.5
+    margin = Z_90 * max(squared_error, POISSON_VARIANCE) ** 0.5
 
     def count_at(root: Column) -> Column:
         return F.greatest(F.greatest(root, F.lit(0)) ** 2 - ANSCOMBE_SHIFT, F.lit(0))

@@ -22,7 +22,8 @@ from storylake.models.training import apply_stored, derived_column, fit_and_stor
 TRAIT_WEIGHT = 3
 # A trait needs this many stories before half of its apparent effect is believed.
 PRIOR_STORIES = 5
-# The weights travel to every task, so their number is bounded: 32 MiB at most.
+# There is about one weight per story. They travel to every task, so they stop at 32 MiB.
+MIN_FEATURES = 2**16
 MAX_FEATURES = 2**22
 ITERATIONS = 25
 # The logistic curve with this slope is close to the normal distribution function.
@@ -61,7 +62,7 @@ def _submissions(stories: DataFrame) -> DataFrame:
 
 def _fit(examples: DataFrame) -> PipelineModel:
     count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
-    feature_count = min(2 ** (4 * count).bit_length(), MAX_FEATURES)
+    feature_count = min(max(2 ** count.bit_length(), MIN_FEATURES), MAX_FEATURES)
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_count)
     ridge = LinearRegression(
         solver="l-bfgs",

@@ -6,10 +6,9 @@ of age, the story's standing and its last move. A day's features use no later ro
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,21 +95,19 @@ def predict_score(stories: DataFrame, path: str, from_date: str) -> DataFrame:
     return predicted.select("id", "run_date", "score", "next_score", "predicted_score")
 
 
-def _fit_survival(examples: DataFrame) -> PipelineModel:
-    regression = LogisticRegression(family="binomial", regParam=REGULARIZATION, maxIter=25)
-    return PipelineModel([regression.fit(examples)])
-
-
 def train_survival(stories: DataFrame, path: str) -> None:
     """Learn which listed stories are listed again the next day, and store the model."""
     label = F.col("stays").cast("double").alias("label")
     examples = _decided_days(stories).select("features", label)
-    fit_and_store(examples, _fit_survival, derived_column("stay_probability", "0.5D"), path)
+    # With so few features, Newton's method needs a handful of passes where gradients need dozens.
+    logistic = GeneralizedLinearRegression(
+        family="binomial", regParam=REGULARIZATION, tol=1e-3, predictionCol="stay_probability"
+    )
+    even_odds = derived_column("stay_probability", "0.5D")
+    fit_and_store(examples, Pipeline(stages=[logistic]).fit, even_odds, path)
 
 
 def predict_survival(stories: DataFrame, path: str, from_date: str) -> DataFrame:
     """The chance of staying listed and the real outcome, for all days from ``from_date``."""
     predicted = apply_stored(_decided_days(stories).where(F.col("run_date") >= from_date), path)
-    if "probability" in predicted.columns:
-        predicted = predicted.withColumn("stay_probability", vector_to_array("probability")[1])
     return predicted.select("id", "run_date", "stays", "stay_probability")

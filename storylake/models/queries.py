@@ -7,6 +7,7 @@ that date on show how they do on new stories. Without a ``root`` they write to s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storylake.functions.dates import checked_date
 from storylake.models import forecast, hits, next_day, recommendations, topics
 from storylake.plans.reports.queries import AS_OF
 from storylake.sources.scratch import new_folder
@@ -16,7 +17,7 @@ SPLIT_DATE = "2024-01-22"
 
 
 def _training_rows(spark: SparkSession, data_dir: str, split_date: str) -> DataFrame:
-    return STORIES.read(spark, data_dir).where(F.col("run_date") < split_date)
+    return STORIES.read(spark, data_dir).where(F.col("run_date") < checked_date(split_date))
 
 
 def hit_story_classifier(

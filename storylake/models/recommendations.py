@@ -7,7 +7,7 @@ The work is linear in the number of links. Every pass joins stored tables, where
 partition of a hot author or domain by itself.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -43,22 +43,25 @@ def suggest_domains(
     return best.select("author", "rank", "domain")
 
 
-def _grow_communities(links: DataFrame, seeds: list, passes: int) -> tuple[DataFrame, DataFrame]:
+def _grow_communities(
+    links: DataFrame, seeds: list[Row], passes: int
+) -> tuple[DataFrame, DataFrame]:
     """Authors and domains, each with its number of ``links`` and ``weights`` per community."""
     numbers = range(len(seeds))
-    summed = F.expr(f"array({', '.join(f'sum(weights[{n}])' for n in numbers)})").alias("weights")
+    sums = ", ".join(f"coalesce(sum(weights[{n}]), 0)" for n in numbers)
+    summed = F.expr(f"array({sums})").alias("weights")
 
     def spread(weighted: DataFrame, source: str, target: str) -> DataFrame:
         along = links.join(weighted.select(source, "weights"), source, "left")
-        along = along.withColumn("weights", F.coalesce("weights", F.array_repeat(F.lit(0.0), len(seeds))))
         return materialize(along.groupBy(target).agg(summed, F.count("*").alias("links")))
 
-    pull = literal_frame(
-        links.sparkSession,
-        [(domain, [(n == own) / count for n in numbers]) for own, (domain, count) in enumerate(seeds)],
-        schema_of(domain=STRING, weights=ArrayType(DOUBLE)),
+    # Each seed domain shares one unit of its own community among its authors.
+    seeded = (
+        (domain, [1 / count if n == own else 0.0 for n in numbers])
+        for own, (domain, count) in enumerate(seeds)
     )
-    authors = spread(pull, "domain", "author")
+    schema = schema_of(domain=STRING, weights=ArrayType(DOUBLE))
+    authors = spread(literal_frame(links.sparkSession, seeded, schema), "domain", "author")
     for _ in range(passes):
         # Squaring favours an author's main interest, which keeps the communities apart.
         membership = _shares(F.transform("weights", lambda weight: weight * weight))

@@ -57,8 +57,8 @@ def assign_topics(stories: DataFrame, topics: int = TOPICS) -> DataFrame:
 
 
 def describe_topics(assigned: DataFrame, leading: int = LEADING_TERMS) -> DataFrame:
-    """Each topic's ``size`` and ``leading_terms``: those that are frequent in it and typical of it."""
-    uses = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
+    """Each topic's ``size`` and ``leading_terms``, which are frequent in it and rare outside."""
+    uses = assigned.withColumn("term", F.explode("terms")).groupBy("topic", "term").count()
     share_in_topic = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
     weighted = uses.withColumn("weight", F.col("count") * share_in_topic)
     leaders = top_per_group(weighted, ["topic"], [F.desc("weight"), "term"], leading)

@@ -31,7 +31,8 @@ def current_claims(manifests: DataFrame, quarantine_root: str) -> DataFrame:
 
 def reconcile(manifests: DataFrame, objects: DataFrame, quarantine_root: str) -> DataFrame:
     """Claimed and actual figures, with a verdict, for every path that has a file or a manifest."""
-    actual = files.file_totals(files.current_files(objects)).select(
+    existing = files.current_totals(objects).where(~F.col("deleted"))
+    actual = existing.select(
         "path", F.col("record_count").alias("actual_count"), F.col("top_score").alias("actual_top")
     )
     verdict = (
@@ -49,7 +50,6 @@ def reconcile(manifests: DataFrame, objects: DataFrame, quarantine_root: str) ->
 
 def missing_days(objects: DataFrame) -> DataFrame:
     """The dates within the archive's span for which a bucket has no record, and why."""
-    current = files.current_versions(objects).withColumn("deleted", F.col("body").isNull())
     state = (
         F.when(F.col("deleted"), "deleted")
         .when(F.col("record_count") == 0, "empty")
@@ -57,7 +57,7 @@ def missing_days(objects: DataFrame) -> DataFrame:
     )
     # A bucket has one data file per date, so its map is no larger than the calendar.
     states = F.map_from_entries(F.collect_list(F.struct("folder_date", state)))
-    buckets = files.file_totals(current).groupBy("bucket").agg(states.alias("states"))
+    buckets = files.current_totals(objects).groupBy("bucket").agg(states.alias("states"))
 
     day = F.unix_date(F.col("folder_date").try_cast("date"))
     span = files.data_versions(objects).agg(F.sequence(F.min(day), F.max(day))).scalar()

@@ -14,7 +14,6 @@ from storylake.plans.archive import fields, files
 from storylake.schemas import DAY_FOLDER, STORY
 from storylake.sources.commits import CommitLog
 from storylake.sources.day_table import clustered_by_day, day_writer
-from storylake.sources.scratch import materialize
 
 
 class CompactionError(RuntimeError):
@@ -50,7 +49,7 @@ def compact(objects: DataFrame, root: str) -> None:
     """Publish all current records under ``root``, with all their fields and their source path."""
     spark = objects.sparkSession
     records = files.records(files.current_files(objects))
-    counts = materialize(fields.field_counts(records, "folder_date"))
+    counts = fields.field_counts(records, "folder_date")
     rows = records.withColumn("entries", json_objects.as_map("record")).select(
         *_typed_columns(fields.discovered_fields(counts)),
         F.col("path").alias("source_path"),

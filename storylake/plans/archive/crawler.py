@@ -17,7 +17,6 @@ from storylake.schemas import DAY_FOLDER, STRING, schema_of
 from storylake.sources import catalog
 from storylake.sources.day_table import DayTable
 from storylake.sources.literals import literal_frame
-from storylake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,7 @@ class FolderChanges:
 
 
 def bootstrap(spark: SparkSession, root: str, database: str, location: str | None = None) -> str:
-    """Create ``database`` and register the lake at ``root`` as its story table, whose name it gives.
+    """Create ``database``, register the lake at ``root`` in it, and return the table's name.
 
     Only day folders become partitions, which leaves out manifests. ``location`` is the database's
     own folder. Calling this again changes nothing.
@@ -85,7 +84,7 @@ def crawl(spark: SparkSession, table: str, root: str) -> DataFrame:
     profile of the new folders' fields.
     """
     dates = folder_changes(spark, table, root).new
-    counts = materialize(fields.field_counts(_records_of(spark, root, dates), "folder_date"))
+    counts = fields.field_counts(_records_of(spark, root, dates), "folder_date")
     existing = catalog.data_columns(spark, table) if catalog.has_table(spark, table) else []
     types = {column.name: column.dataType.simpleString() for column in existing}
     for _, arrivals in groupby(fields.discovered_fields(counts), lambda field: field.first_date):

@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from storylake.functions import json_objects
 from storylake.functions.numbers import or_zero
+from storylake.sources.scratch import materialize
 
 # More distinct keys than this means that records use keys as data, which no table can hold.
 MAX_FIELDS = 10_000
@@ -78,7 +79,7 @@ def field_counts(records: DataFrame, folder: str) -> DataFrame:
     """Count the ``values`` of records by ``folder``, ``field``, JSON ``kind`` and ``sql_type``.
 
     ``kind`` is null for null values. ``records`` counts each record once, under its first field
-    or, if it has none, under a null one.
+    or, if it has none, under a null one. Raises ``ValueError`` beyond ``MAX_FIELDS`` fields.
     """
     entries = records.select(
         folder,
@@ -93,11 +94,14 @@ def field_counts(records: DataFrame, folder: str) -> DataFrame:
         .when(shape.contains("object") | shape.contains("variant"), "string")
         .otherwise(shape)
     )
-    return (
+    counts = materialize(
         shaped.withColumn("kind", _kind(shape))
         .groupBy(folder, "field", "kind", sql_type.alias("sql_type"))
         .agg(F.count("*").alias("values"), F.count_if(or_zero("place") == 0).alias("records"))
     )
+    if counts.agg(F.count_distinct("field")).first()[0] > MAX_FIELDS:
+        raise ValueError(f"The records have more than {MAX_FIELDS} different keys")
+    return counts
 
 
 def field_profile(counts: DataFrame) -> DataFrame:
@@ -128,14 +132,12 @@ def field_profile(counts: DataFrame) -> DataFrame:
 
 
 def discovered_fields(counts: DataFrame) -> list[Field]:
-    """From counts by ``folder_date``: all fields, oldest first. Raises beyond ``MAX_FIELDS``."""
+    """From counts by ``folder_date``: all fields, at most ``MAX_FIELDS``, oldest first."""
     found = (
         counts.where(F.col("field").isNotNull())
         .groupBy("field")
         .agg(F.min("folder_date"), F.collect_set("sql_type"))
-        .take(MAX_FIELDS + 1)
+        .collect()
     )
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"The records have more than {MAX_FIELDS} different keys")
     fields = (Field(name, first, reduce(wider_type, types)) for name, first, types in found)
     return sorted(fields, key=lambda field: (field.first_date, field.name))

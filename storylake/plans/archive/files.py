@@ -5,6 +5,7 @@ one complete JSON object. A version without a body is a deletion.
 """
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from storylake.functions import json_objects
 from storylake.functions.dates import folder_columns
 from storylake.functions.numbers import or_zero
 from storylake.functions.text import stripped
+from storylake.operators.calendar import run_dates
 from storylake.operators.latest import latest_per_key
 from storylake.schemas import DAY_FOLDER, INT, STORY, STRING, schema_of
 from storylake.sources.day_table import DayTable, clustered_by_day, day_writer
@@ -26,26 +28,40 @@ DATA_PATH = LAKE_ROOT + r"year=(\d{4})/month=(\d\d)/day=(\d\d)/stories\.json\z"
 UNREADABLE_LINE = schema_of(path=STRING, line_number=INT, line=STRING)
 
 
+def written_before(objects: DataFrame, instant: datetime) -> DataFrame:
+    """The storage as it stood just before ``instant``."""
+    return objects.where(F.col("written_at") < F.lit(instant))
+
+
 def data_versions(objects: DataFrame) -> DataFrame:
-    """All versions of data files, with their ``bucket`` and ``folder_date``."""
+    """All versions of data files, with ``bucket``, ``folder_date`` and ``deleted`` added."""
     named = objects.where(F.col("path").rlike(DATA_PATH)).withColumns(
         {
             "bucket": F.regexp_extract("path", DATA_PATH, 1),
             "folder_date": F.regexp_replace("path", DATA_PATH, "$2-$3-$4"),
+            "deleted": F.col("body").isNull(),
         }
     )
     return named.where(F.col("folder_date").try_cast("date").isNotNull())
 
 
-def current_versions(objects: DataFrame) -> DataFrame:
-    """The last version of each data file, deletions included."""
-    versions = data_versions(objects).drop("written_at")
+def newest(versions: DataFrame) -> DataFrame:
+    """The last version of each path, even if it is a deletion."""
     return latest_per_key(versions, ["path"], ["version_id"])
 
 
 def current_files(objects: DataFrame) -> DataFrame:
     """The data files that exist, empty ones included."""
-    return current_versions(objects).where(F.col("body").isNotNull())
+    versions = data_versions(objects).select("path", "version_id", "folder_date", "body")
+    return newest(versions).where(F.col("body").isNotNull())
+
+
+def current_totals(objects: DataFrame) -> DataFrame:
+    """The ``file_totals`` of each data file's last version, even if it is a deletion.
+
+    Totalling every version where it is read costs less than shuffling bodies to find the last.
+    """
+    return newest(file_totals(data_versions(objects)))
 
 
 def lines(files: DataFrame) -> DataFrame:
@@ -96,7 +112,8 @@ def scan_stories(objects: DataFrame, quarantine_root: str) -> DataFrame:
         )
     )
     quarantine = DayTable(objects.sparkSession, quarantine_root, UNREADABLE_LINE)
-    if quarantine.replace(parsed.where(F.col("line").isNotNull()), date_column="folder_date"):
+    scanned_dates = run_dates(parsed.withColumnRenamed("folder_date", "run_date"))
+    if quarantine.replace(parsed.where(F.col("line").isNotNull()), scanned_dates, "folder_date"):
         log.warning("Some lines of the archive are unreadable; see %s", quarantine_root)
     stories = parsed.where(F.col("story").isNotNull())
     filed = stories.withColumns(folder_columns(F.col("folder_date")))
@@ -111,4 +128,5 @@ def lay_out(files: DataFrame, root: str, mode: str = "errorifexists") -> None:
     """
     text = F.when(F.col("record").isNotNull(), F.col("line")).otherwise("")
     filed = clustered_by_day(lines(files).select(text.alias("line"), "folder_date"), "folder_date")
-    day_writer(filed.drop("folder_date"), "text").mode(mode).save(root)
+    writer = day_writer(filed.drop("folder_date"), "text")
+    writer.option("partitionOverwriteMode", "static").mode(mode).save(root)

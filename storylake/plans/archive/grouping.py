@@ -5,6 +5,7 @@ was put under the root, such as stray manifests, gets a table of its own instead
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylake.functions import json_objects
-from storylake.operators.latest import latest_per_key
 from storylake.plans.archive import fields, files
 from storylake.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 from storylake.sources import catalog
@@ -54,7 +54,7 @@ def folder_records(objects: DataFrame) -> DataFrame:
     """
     json_file = files.LAKE_ROOT + r"((?:[^/]+/)*)[^/_.][^/]*\.json\z"
     found = objects.where(F.col("path").rlike(json_file)).select("path", "version_id", "body")
-    current = latest_per_key(found, ["path"], ["version_id"])
+    current = files.newest(found)
     one_line = F.when(F.col("whole").isNotNull(), F.translate("body", "\n", " "))
     flattened = json_objects.with_json_object(current, "body", "whole").select(
         F.concat(F.lit("/"), F.regexp_extract("path", json_file, 2)).alias("source_folder"),
@@ -72,7 +72,7 @@ def _folder_shapes(records: DataFrame) -> DataFrame:
     return shapes.where(F.size("shape") > 0).withColumn("shape_id", F.sha2(F.to_json("shape"), 256))
 
 
-def _widened(types: dict[str, str], typed_fields) -> dict[str, str]:
+def _widened(types: dict[str, str], typed_fields: Iterable[tuple[str, str]]) -> dict[str, str]:
     merged = dict(types)
     for name, sql_type in typed_fields:
         merged[name] = fields.wider_type(merged.get(name, fields.VOID), sql_type)
@@ -99,7 +99,8 @@ def _form_tables(folders: DataFrame, min_similarity: float) -> tuple[list[TableS
             table = TableShape(name, types, types)
             tables.append(table)
         table.types = _widened(table.types, types.items())
-        placements.append((shape.shape_id, table.name, len(types), similarity(table.founder, types)))
+        closeness = similarity(table.founder, types)
+        placements.append((shape.shape_id, table.name, len(types), closeness))
     return tables, placements
 
 
@@ -115,10 +116,10 @@ def register_groups(
     records = folder_records(objects)
     folders = materialize(_folder_shapes(records))
     tables, placements = _form_tables(folders, min_similarity)
-    placed = folders.join(F.broadcast(literal_frame(spark, placements, PLACEMENT)), "shape_id")
+    placed = F.broadcast(literal_frame(spark, placements, PLACEMENT))
 
     layout = ["table_name", "source_folder"]
-    lines = records.join(placed, "source_folder").select("line", *layout)
+    lines = records.join(folders, "source_folder").join(placed, "shape_id").select("line", *layout)
     lines.hint("rebalance", *layout).write.partitionBy(*layout).text(root)
     counts = [literal_frame(spark, [], schema_of(SOURCE_FOLDER, record_count=BIGINT))]
     for table in tables:
@@ -127,6 +128,7 @@ def register_groups(
         catalog.register_table(spark, name, location, schema, SOURCE_FOLDER)
         catalog.repair_partitions(spark, name)
         counts.append(catalog.read_table(spark, name).groupBy("source_folder").count())
-    return placed.join(reduce(DataFrame.union, counts), "source_folder").select(
+    counted = folders.join(reduce(DataFrame.union, counts), "source_folder")
+    return counted.join(placed, "shape_id").select(
         "source_folder", "table_name", "field_count", "similarity", "record_count"
     )

@@ -5,38 +5,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storylake.operators.latest import latest_per_key
 from storylake.operators.ordered import with_previous
 from storylake.plans.archive import files
 
 
-def files_as_of(objects: DataFrame, instant: datetime) -> DataFrame:
-    """The data files as they stood just before ``instant``, and what became of each ``since``."""
-    in_time = F.col("written_at") < F.lit(instant)
-    versions = files.data_versions(objects).select(
-        "path",
-        "folder_date",
-        "version_id",
-        in_time.alias("in_time"),
-        F.when(in_time, F.col("body")).alias("body"),
-        F.struct("version_id", F.col("body").isNull().alias("deleted")).alias("newest"),
-    )
-    then = latest_per_key(versions, ["path"], ["in_time", "version_id"], newest=F.max("newest"))
+def restore(objects: DataFrame, instant: datetime, root: str) -> DataFrame:
+    """Write the lake as it stood just before ``instant`` under the new ``root``.
+
+    Returns each restored file's version and totals, and what has become of it ``since``.
+    """
+    earlier = files.written_before(objects, instant)
+    files.lay_out(files.current_files(earlier), root)
+
+    restored = files.current_totals(earlier).where(~F.col("deleted"))
+    heads = files.newest(files.data_versions(objects).select("path", "version_id", "deleted"))
     since = (
-        F.when(F.col("newest.version_id") == F.col("version_id"), "unchanged")
-        .when(F.col("newest.deleted"), "deleted")
+        F.when(F.col("head_id") == F.col("version_id"), "unchanged")
+        .when(F.col("head_deleted"), "deleted")
         .otherwise("replaced")
     )
-    existing = then.where(F.col("body").isNotNull())
-    return existing.select("path", "folder_date", "version_id", "body", since.alias("since"))
-
-
-def restore(objects: DataFrame, instant: datetime, root: str) -> DataFrame:
-    """Write the lake as of ``instant`` under the new ``root``, and describe each restored file."""
-    restored = files_as_of(objects, instant)
-    files.lay_out(restored, root)
-    totals = files.file_totals(restored)
-    return totals.select("path", "version_id", "record_count", "total_score", "since")
+    return restored.join(heads.toDF("path", "head_id", "head_deleted"), "path").select(
+        "path", "version_id", "record_count", "total_score", since.alias("since")
+    )
 
 
 def version_changes(objects: DataFrame) -> DataFrame:

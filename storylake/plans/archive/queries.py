@@ -27,7 +27,7 @@ def catalog_bootstrap(
 ) -> DataFrame:
     """Lay the archive out as a lake, register it, and total each partition through the catalog.
 
-    The setup runs twice, as it would on a redeployment. A ``root`` that holds days is used as it is.
+    The setup runs twice, as on a redeployment. A ``root`` that holds days is used as it is.
     """
     root = root or scratch.new_folder(spark, "stories")
     location = None if database else scratch.new_folder(spark, "database")
@@ -44,7 +44,7 @@ def crawl_new_partitions(
 ) -> DataFrame:
     """Crawl a mirror of the archive at a past instant and again now, and show what each found."""
     objects = LAKE_OBJECTS.read(spark, data_dir)
-    earlier = objects.where(F.col("written_at") < F.lit(utc_instant(first_crawl_at)))
+    earlier = files.written_before(objects, utc_instant(first_crawl_at))
     mirror, table = scratch.new_folder(spark, "stories"), catalog.scratch_table(spark)
     files.lay_out(files.current_files(earlier), mirror)
     catalog.register_table(spark, table, mirror)

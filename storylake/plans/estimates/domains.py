@@ -15,7 +15,7 @@ COUNTER_ERROR_FACTOR = 3.5
 def score_quantiles(
     stories: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
-    """Score percentiles of every domain: real scores whose rank is off by ``rank_error`` at most."""
+    """Score percentiles per domain: real scores whose rank is off by at most ``rank_error``."""
     shares = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("score", shares, math.ceil(1 / rank_error))
     return (

@@ -1,4 +1,4 @@
-"""Watching the source: where ranked ids get lost, and how its JSON drifts."""
+"""Watching the source: where ranked ids get lost, whether retries help, and how its JSON drifts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ def outcomes_by_day(
 ) -> DataFrame:
     """Per run date, its feeds, its listed positions and how many of them had each outcome."""
     counts = (
-        items.fetches(rankings.ranked_ids(lists, top_n), responses)
+        items.fetch_outcomes(rankings.ranked_ids(lists, top_n), responses)
         .groupBy("run_date")
         .agg(
             F.count("*").alias("listed"),
@@ -25,19 +25,49 @@ def outcomes_by_day(
     return days.join(counts, "run_date", "left").fillna(0)
 
 
+def retries_by_day(responses: DataFrame) -> DataFrame:
+    """Per run date, how many fetches were retried, and what that won and lost.
+
+    The load uses the last response only, so a retry that fails after a success loses the item.
+    """
+    fetch = ["run_date", "list_id", "item_id"]
+    delivered = ~F.col("outcome").isin(*items.FAILURES)
+    fetches = (
+        items.with_outcome(responses)
+        .select(*fetch, "response_id", delivered.alias("delivered"))
+        .distinct()
+        .groupBy(*fetch)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min_by("delivered", "response_id").alias("at_first"),
+            F.max_by("delivered", "response_id").alias("at_last"),
+            F.bool_or("delivered").alias("ever"),
+        )
+    )
+    return fetches.groupBy("run_date").agg(
+        F.count("*").alias("fetches"),
+        F.count_if(F.col("attempts") > 1).alias("retried"),
+        F.count_if(F.col("at_last") & ~F.col("at_first")).alias("recovered"),
+        F.count_if(F.col("ever") & ~F.col("at_last")).alias("lost_by_retry"),
+        F.count_if(~F.col("ever")).alias("never_delivered"),
+        F.max("attempts").alias("most_attempts"),
+    )
+
+
 def field_presence(responses: DataFrame) -> DataFrame:
     """Per run date and top-level key, in how many items it is filled, null or absent.
 
     A key that was ever seen is reported for every date, so one that disappears shows up.
     """
-    parsed = json_objects.with_json_object(items.successful_responses(responses), "body", "item")
-    entries = parsed.select(
-        "run_date", F.posexplode(json_objects.as_map("item")).alias("place", "field", "value")
-    )
+    parsed = json_objects.with_json_object(responses.where(items.succeeded()), "body", "item")
+    nullness = F.transform_values(json_objects.as_map("item"), lambda _, v: F.is_variant_null(v))
+    # Redeliveries are dropped from the items' shapes, which are far smaller than their bodies.
+    shapes = parsed.select("response_id", "run_date", F.map_entries(nullness).alias("shape"))
+    entries = shapes.distinct().select("run_date", F.posexplode("shape").alias("place", "entry"))
     counts = materialize(
-        entries.groupBy("run_date", "field").agg(
-            F.count_if(~F.is_variant_null("value")).alias("filled"),
-            F.count_if(F.is_variant_null("value")).alias("explicit_null"),
+        entries.groupBy("run_date", F.col("entry.key").alias("field")).agg(
+            F.count_if(~F.col("entry.value")).alias("filled"),
+            F.count_if(F.col("entry.value")).alias("explicit_null"),
             # Every item has exactly one first key, so these add up to the date's items.
             F.count_if(F.col("place") == 0).alias("first_keys"),
         )

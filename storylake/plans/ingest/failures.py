@@ -6,8 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylake.functions import json_objects
-from storylake.plans.ingest.items import FAILURES
+from storylake.operators.calendar import run_dates
+from storylake.plans.ingest.items import FAILURES, fetch_outcomes
 from storylake.schemas import BIGINT, INT, STRING, schema_of
 from storylake.sources.day_table import DayTable
 from storylake.sources.scratch import materialize
@@ -30,16 +30,17 @@ def failure_report(spark: SparkSession, root: str) -> DayTable:
     return DayTable(spark, root, FAILED_FETCH)
 
 
-def report_failures(fetched: DataFrame, report: DayTable, dates: Iterable[str] = ()) -> None:
-    """Store the failures among ``fetched`` in place of those that earlier runs reported."""
+def report_failures(fetched: DataFrame, report: DayTable, dates: Iterable[str]) -> None:
+    """Store the failures among ``fetched`` in place of those reported for ``dates`` before."""
     affected = report.replace(fetched.where(F.col("outcome").isin(*FAILURES)), dates)
     if affected:
         log.warning("Fetches failed on %s; see %s", ", ".join(sorted(affected)), report.root)
 
 
-def delivered_items(fetched: DataFrame, report: DayTable) -> DataFrame:
+def delivered_items(ranked: DataFrame, responses: DataFrame, report: DayTable) -> DataFrame:
     """The positions for which an item of any type came back. The others go to ``report``."""
-    described = (json_objects.field("item", key, "string").alias(key) for key in ("type", "title"))
-    judged = materialize(fetched.select(*FAILED_FETCH.names, *described))
-    report_failures(judged, report)
-    return judged.where(~F.col("outcome").isin(*FAILURES)).drop("status", "outcome")
+    judged = materialize(fetch_outcomes(ranked, responses, "type", "title"))
+    report_failures(judged, report, run_dates(judged))
+    return judged.where(~F.col("outcome").isin(*FAILURES)).select(
+        "feed_id", "run_date", "rank", "item_id", "response_id", "type", "title"
+    )

@@ -21,12 +21,6 @@ def succeeded() -> Column:
     return F.col("status").isNotNull() & (F.col("status") < FIRST_ERROR_STATUS)
 
 
-def successful_responses(responses: DataFrame) -> DataFrame:
-    """Each successful response once, however often it was delivered."""
-    successes = responses.where(succeeded())
-    return successes.select("response_id", "run_date", "status", "body").distinct()
-
-
 def with_outcome(responses: DataFrame) -> DataFrame:
     """Add ``item``, the parsed ``body``, and ``outcome``, one of ``OUTCOMES``."""
     outcome = (
@@ -39,15 +33,23 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     return json_objects.with_json_object(responses, "body", "item").withColumn("outcome", outcome)
 
 
+def _with_last_response(ranked: DataFrame, responses: DataFrame, *kept: Column | str) -> DataFrame:
+    # Retries and redeliveries are reduced before the join, so it has one response per key.
+    key = ["list_id", "item_id"]
+    answers = responses.select(*key, "response_id", "status", *kept)
+    return ranked.join(latest_per_key(answers, key, ["response_id"]), key, "left")
+
+
 def fetches(ranked: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every ranked position with its last response, if any, and the outcome.
+    """Every ranked position with its last response, if any, its ``item`` and its ``outcome``."""
+    return with_outcome(_with_last_response(ranked, responses, "body"))
 
-    Retries and redeliveries are reduced before the join, so it has one response per key, and
-    only the bodies that count are parsed.
-    """
-    key = ["list_id", "item_id"]
-    answers = responses.select(*key, "response_id", "status", "body")
-    return with_outcome(ranked.join(latest_per_key(answers, key, ["response_id"]), key, "left"))
+
+def fetch_outcomes(ranked: DataFrame, responses: DataFrame, *text_fields: str) -> DataFrame:
+    """Like ``fetches``, but with only some fields of the item, so that no body is shuffled."""
+    fields = (json_objects.field("item", key, "string").alias(key) for key in text_fields)
+    judged = _with_last_response(ranked, with_outcome(responses), "outcome", *fields)
+    return judged.fillna({"outcome": "unanswered"})
 
 
 def with_story_columns(judged: DataFrame, run_ts: str) -> DataFrame:
@@ -78,7 +80,8 @@ def with_story_columns(judged: DataFrame, run_ts: str) -> DataFrame:
 
 def clean_stories(responses: DataFrame, run_ts: str) -> DataFrame:
     """One lake row, with its ``response_id``, for each distinct response that holds a story."""
-    stories = with_outcome(successful_responses(responses)).where(F.col("outcome") == "kept")
+    successes = responses.where(succeeded()).select("response_id", "run_date", "status", "body")
+    stories = with_outcome(successes.distinct()).where(F.col("outcome") == "kept")
     return with_story_columns(stories, run_ts).select("response_id", *STORY.names)
 
 

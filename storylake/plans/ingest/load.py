@@ -13,7 +13,7 @@ from storylake.operators.joins import within_range_of
 from storylake.plans.ingest import items, rankings
 from storylake.plans.ingest.failures import failure_report, report_failures
 from storylake.schemas import STRING, schema_of
-from storylake.sources import catalog
+from storylake.sources import catalog, storage
 from storylake.sources.day_table import DayTable, dated_by_folder
 from storylake.sources.literals import literal_frame
 from storylake.sources.manifests import Manifests
@@ -28,6 +28,7 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str, table: str):
+        root = storage.qualified(spark, root)
         self.spark = spark
         self.table = table
         self.stories = DayTable(spark, f"{root}/raw/stories")
@@ -58,6 +59,18 @@ class Lake:
         days = folders.join(totals, "run_date", "left")
         return days.withColumns({name: or_zero(name) for name in figures})
 
+    def verify(self) -> DataFrame:
+        """For every date with a folder or a manifest, whether the two are ``consistent``."""
+        figures = F.struct("record_count", "top_score")
+        stored = self.day_totals(self.stories.dates()).select("run_date", figures.alias("stored"))
+        claimed = self.manifests.read().select("run_date", figures.alias("claimed"))
+        return stored.join(claimed, "run_date", "full").select(
+            "run_date",
+            F.col("stored.record_count").alias("lake_rows"),
+            F.col("claimed.record_count").alias("manifest_count"),
+            F.col("stored").eqNullSafe(F.col("claimed")).alias("consistent"),
+        )
+
 
 class StoryLoad:
     """Loads run dates from landed fetches into a lake.
@@ -76,8 +89,12 @@ class StoryLoad:
 
     def landed_dates(self, first: str | None = None, last: str | None = None) -> list[str]:
         """The run dates that have a ranked list, optionally from ``first`` to ``last``."""
-        landed = run_dates(self.lists)
-        return [day for day in landed if (first or day) <= day <= (last or day)]
+        lists = self.lists
+        if first:
+            lists = lists.where(F.col("run_date") >= checked_date(first))
+        if last:
+            lists = lists.where(F.col("run_date") <= checked_date(last))
+        return run_dates(lists)
 
     def run(self, dates: Sequence[str], attempt: int = 1) -> None:
         """Replace each of ``dates`` whole, even by a run without stories.

@@ -105,9 +105,8 @@ def items_for_ids(
 ) -> DataFrame:
     """Each top-ranked id with its fetched item; failed fetches are reported under ``root``."""
     ranked = top_ranked_ids(spark, data_dir, top_n)
-    fetched = items.fetches(ranked, ITEM_RESPONSES.read(spark, data_dir))
     report = failures.failure_report(spark, root or scratch.new_folder(spark, "failed_fetches"))
-    return failures.delivered_items(fetched, report)
+    return failures.delivered_items(ranked, ITEM_RESPONSES.read(spark, data_dir), report)
 
 
 def transform_stories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +132,11 @@ def fetch_outcome_audit(spark: SparkSession, data_dir: str, top_n: int = TOP_N)
     return audits.outcomes_by_day(lists, responses, top_n)
 
 
+def fetch_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date, how many fetches were retried, and how many items that recovered or lost."""
+    return audits.retries_by_day(ITEM_RESPONSES.read(spark, data_dir))
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date and JSON field, how often the source filled it, sent null or left it out."""
     return audits.field_presence(ITEM_RESPONSES.read(spark, data_dir))

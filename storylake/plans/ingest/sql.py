@@ -168,3 +168,18 @@ GROUP BY run_date, field, items, first_date
 """
 
 LAKE_ROUNDTRIP = "SELECT * FROM stories"
+
+FETCH_RETRY_AUDIT = f"""
+WITH {_RESPONSES},
+tries AS (
+    SELECT run_date, list(coalesce(status < 400 AND len(json_keys(doc)) > 0, false)
+                          ORDER BY response_id) AS good
+    FROM responses GROUP BY run_date, list_id, item_id
+)
+SELECT run_date, count(*) AS fetches, count(*) FILTER (len(good) > 1) AS retried,
+       count(*) FILTER (good[-1] AND NOT good[1]) AS recovered,
+       count(*) FILTER (list_contains(good, true) AND NOT good[-1]) AS lost_by_retry,
+       count(*) FILTER (NOT list_contains(good, true)) AS never_delivered,
+       max(len(good)) AS most_attempts
+FROM tries GROUP BY run_date
+"""

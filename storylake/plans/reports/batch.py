@@ -3,18 +3,19 @@
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storylake.plans.reports import library
+from storylake.schemas import BIGINT, STRING, schema_of
 from storylake.sources import catalog
+from storylake.sources.literals import literal_frame
 from storylake.sources.scratch import materialize
 
-CONCURRENT_REPORTS = 4
+CONCURRENT_REPORTS = 8
 UNREPORTED_COLUMNS = ("kids", "text", "time", "type", "run_ts")
+STORED_REPORT = schema_of(report=STRING, row_count=BIGINT, location=STRING)
 
 
 @dataclass(frozen=True)
@@ -54,18 +55,16 @@ def write_reports(spark: SparkSession, table: str, period: ReportPeriod, output:
     """
     catalog.repair_partitions(spark, table)
     stories = materialize(catalog.read_table(spark, table).drop(*UNREPORTED_COLUMNS))
+    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
+        # Each report is wrapped anew, so that every thread has its own copy of the job properties.
+        pending = [
+            pool.submit(inheritable_thread_target(spark)(_store), name, report, output)
+            for name, report in standing_reports(stories, period).items()
+        ]
+        return literal_frame(spark, (stored.result() for stored in pending), STORED_REPORT)
 
-    @inheritable_thread_target(spark)
-    def store(name: str, report: DataFrame) -> DataFrame:
-        location = f"{output}/{name}"
-        report.write.mode("overwrite").parquet(location)
-        stored = spark.read.schema(report.schema).parquet(location)
-        return stored.agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_count"),
-            F.lit(location).alias("location"),
-        )
 
-    reports = standing_reports(stories, period)
-    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        return reduce(DataFrame.union, pool.map(store, reports, reports.values()))
+def _store(name: str, report: DataFrame, output: str) -> tuple[str, int, str]:
+    location = f"{output}/{name}"
+    report.write.mode("overwrite").parquet(location)
+    return name, report.sparkSession.read.schema(report.schema).parquet(location).count(), location

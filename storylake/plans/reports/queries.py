@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storylake.plans.reports import adhoc, batch, library
+from storylake.plans.reports import adhoc, batch, library, reader
 from storylake.sources import catalog, scratch
 from storylake.sources.day_table import DayTable
 from storylake.sources.tables import STORIES
@@ -72,6 +72,13 @@ def adhoc_lake_sql(
     return adhoc.run_query(spark, table, query, as_of)
 
 
+def reader_pages(
+    spark: SparkSession, data_dir: str, page_size: int = reader.PAGE_SIZE
+) -> DataFrame:
+    """Every day's stories as HTML pages for an offline reader, the best first."""
+    return reader.render_pages(STORIES.read(spark, data_dir), reader.default_template(), page_size)
+
+
 def daily_top_by_score(spark: SparkSession, data_dir: str, day: str = SNAPSHOT_DATE) -> DataFrame:
     """The ten highest-scoring stories of one snapshot date."""
     return library.top_stories(STORIES.read(spark, data_dir), day)

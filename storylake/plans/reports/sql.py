@@ -143,3 +143,15 @@ DAILY_REPORT_BATCH = " UNION ALL ".join(
     f"SELECT '{name}' AS report, count(*) AS row_count FROM ({report})"
     for name, report in STANDING_REPORTS.items()
 )
+
+READER_ENTRIES = """
+SELECT run_date, row_number() OVER (PARTITION BY run_date ORDER BY score DESC, id) AS position,
+       id, title, url, score
+FROM (
+    SELECT * FROM stories WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY id, run_date
+        ORDER BY run_ts DESC, score DESC, descendants DESC, title DESC, url DESC) = 1
+)
+ORDER BY run_date, position
+"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storylake.operators.graph import connected_components, page_rank
+from storylake.operators.components import connected_components
 from storylake.operators.joins import salted_lookup
+from storylake.operators.pagerank import page_rank
 from storylake.plans.threads.replies import addressed_replies
 from storylake.sources.scratch import materialize
 

@@ -15,6 +15,11 @@ def direct_reply_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.direct_replies(*_comments_and_stories(spark, data_dir))
 
 
+def unfetched_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that threads point to but that were never fetched: the fetcher's to-do list."""
+    return replies.missing_items(*_comments_and_stories(spark, data_dir))
+
+
 def comment_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The story that every comment belongs to, and its depth in the thread."""
     return trees.thread_roots(*_comments_and_stories(spark, data_dir))

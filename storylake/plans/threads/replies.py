@@ -1,4 +1,4 @@
-"""Single replies: those to each story, and those between each pair of people."""
+"""Single replies: those to each story, the missing ones, and those between each pair of people."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from storylake.operators.joins import salted_lookup
 
 
 def direct_replies(comments: DataFrame, stories: DataFrame) -> DataFrame:
-    """Per story, how many of its listed replies were fetched, from how many people, and how fast."""
+    """Per story, its listed and its fetched replies, their authors, and the wait for the first."""
     rows = stories.where(F.col("id").isNotNull())
     listed = rows.select("id", F.explode("kids").alias("reply")).distinct()
     fetched = comments.select(
@@ -31,6 +31,30 @@ def direct_replies(comments: DataFrame, stories: DataFrame) -> DataFrame:
     return submissions.join(replies, "id", "left").fillna(0, counts).select("id", *counts, wait)
 
 
+def missing_items(comments: DataFrame, stories: DataFrame) -> DataFrame:
+    """The ids that some ``kids`` or ``parent`` names but that neither table holds.
+
+    ``listed_by`` is the newest post that lists the id, if any does. ``waiting_replies`` counts the
+    fetched comments that answer it: fetching it would connect them to their thread.
+    """
+    posts = stories.select("id", "kids").union(comments.select("id", "kids"))
+    listed = posts.select(F.col("id").alias("listed_by"), F.explode("kids").alias("id"))
+    answered = comments.select("id", "parent").distinct().toDF("reply", "id")
+    held = posts.select("id", F.lit(True).alias("held"))
+    mentions = listed.unionByName(answered, allowMissingColumns=True)
+    return (
+        mentions.unionByName(held, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.max("listed_by").alias("listed_by"),
+            F.count("reply").alias("waiting_replies"),
+            F.count("held").alias("held"),
+        )
+        .where(F.col("held") == 0)
+        .drop("held")
+    )
+
+
 def addressed_replies(comments: DataFrame, stories: DataFrame | None = None) -> DataFrame:
     """Each comment that answers another known person: ``replier``, ``recipient`` and ``time``.
 

@@ -103,3 +103,13 @@ SELECT c."by" AS src, p."by" AS dst, count(DISTINCT c.id)
 FROM thread_comments c JOIN thread_comments p ON p.id = c.parent
 WHERE src <> '' AND dst <> '' AND src <> dst GROUP BY ALL
 """
+
+UNFETCHED_REPLIES = """
+WITH mentions AS (
+    SELECT unnest(kids) AS id, id AS parent, NULL AS reply FROM stories
+    UNION ALL SELECT unnest(kids), id, NULL FROM thread_comments
+    UNION ALL SELECT parent, NULL, id FROM thread_comments
+)
+SELECT id, max(parent) AS listed_by, count(DISTINCT reply) AS waiting_replies
+FROM mentions ANTI JOIN thread_comments USING (id) ANTI JOIN stories USING (id) GROUP BY id
+"""

@@ -1,6 +1,6 @@
 """Profiles of the people who submit stories."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylake.functions.numbers import or_zero, reversed_order
@@ -89,7 +89,7 @@ def cohort_retention(stories: DataFrame) -> DataFrame:
     active_weeks = _with_author(stories).select("author", monday.alias("week")).distinct()
     cohort = F.min("week").over(Window.partitionBy("author"))
 
-    def weeks_since_cohort(week):
+    def weeks_since_cohort(week: Column | str) -> Column:
         return (F.datediff(week, "cohort") / 7).cast("int")
 
     # One map per cohort with one entry per week: no larger than the calendar.

@@ -42,16 +42,18 @@ def trending_terms(stories: DataFrame, as_of: str, min_stories: int = 3) -> Data
 def resubmitted_links(stories: DataFrame) -> DataFrame:
     """The links that were submitted as more than one story, and the submission that did best."""
     date = F.col("run_date").cast("date")
-    submissions = (
-        stories.withColumn("link", urls.link(F.col("url")))
+    # One row per id of a link and one per author, so that plain counts are distinct counts.
+    members = (
+        stories.withColumns({"link": urls.link(F.col("url")), "author": filled_or_null("by")})
         .where(F.col("id").isNotNull() & (F.col("link") != ""))
-        .groupBy("link", "id", filled_or_null("by").alias("author"))
+        .groupingSets([["link", "id"], ["link", "author"]], "link", "id", "author")
         .agg(F.min(date).alias("first"), F.max(date).alias("last"), F.max("score").alias("score"))
     )
-    standing = F.when(F.col("score").isNotNull(), F.struct("score", reversed_order("id")))
-    links = submissions.groupBy("link").agg(
-        F.count_distinct("id").alias("submissions"),
-        F.count_distinct("author").alias("authors"),
+    scored_story = F.col("id").isNotNull() & F.col("score").isNotNull()
+    standing = F.when(scored_story, F.struct("score", reversed_order("id")))
+    links = members.groupBy("link").agg(
+        F.count("id").alias("submissions"),
+        F.count("author").alias("authors"),
         F.min("id").alias("first_id"),
         F.min("first").cast("string").alias("first_seen"),
         F.max("last").cast("string").alias("last_seen"),

@@ -12,8 +12,15 @@ from storylake.operators.ordered import top_per_group, with_sums_before
 
 def velocity_history(stories: DataFrame, min_stories: int = 3, places: int = 20) -> DataFrame:
     """For every loaded day, the domains that had gained the most rows over the week before."""
-    days = stories.where(is_filled("domain")).groupBy("domain", "run_date").count()
-    # Each day's count is offered to all later days whose two weeks include it.
+    days = (
+        stories.where(is_filled("domain"))
+        .groupBy("domain", "run_date")
+        .count()
+        .withColumn("ever", F.sum("count").over(Window.partitionBy("domain")))
+        .where(F.col("ever") >= min_stories)
+    )
+    # Each day's count is offered to all later days whose two weeks include it. The window has
+    # brought a domain's days together, so these copies are summed without being shuffled.
     offered = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(LAST_WEEK_REACH))))
     offered = offered.withColumn("run_date", F.date_add("run_date", "age").cast("string"))
     recent = F.col("age") <= THIS_WEEK_REACH

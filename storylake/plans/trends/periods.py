@@ -1,8 +1,9 @@
 """The lake by day, month, year, weekday and hour."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylake.functions.dates import utc_hour, utc_weekday
@@ -11,66 +12,29 @@ from storylake.functions.text import filled_or_null
 from storylake.operators.ordered import value_at, with_positions
 from storylake.schemas import DAY_FOLDER
 
-# A level's place in this list is the number of date columns that it keeps.
-LEVELS = ("all", "year", "month", "day")
-
 
 def calendar_totals(stories: DataFrame) -> DataFrame:
-    """Rows, mean score and exact distinct stories, authors and domains at every level of ``LEVELS``.
+    """Rows, mean score and distinct stories, authors and domains per day, month, year and in all.
 
-    A ROLLUP with three distinct counts would shuffle sixteen copies of each row. Instead, each day
-    of a story, author or domain is marked with the coarsest period in which it is the first one.
-    Those marks add up, so all levels follow from a few numbers per day.
+    Each distinct count has a rollup of its own over one narrow column. In a single rollup, Spark
+    would copy the whole row for every pairing of level and distinct count.
     """
     date = DAY_FOLDER.names
-    members = {
-        "story_count": F.col("id").cast("string"),
-        "author_count": filled_or_null("by"),
-        "domain_count": filled_or_null("domain"),
-    }
-    by_member = F.posexplode(F.array(*members.values())).alias("kind", "member")
-    member_days = (
-        stories.select(*date, "score", by_member)
-        .groupBy("kind", "member", *date)
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("score").alias("scored"),
-            F.sum(F.col("score").cast("double")).alias("points"),
-        )
-    )
-    history = Window.partitionBy("kind", "member").orderBy(*date)
-    first_at_level = F.coalesce(
-        *(F.when(F.lag(name).over(history) != F.col(name), n) for n, name in enumerate(date, 1)),
-        F.lit(0),
-    )
-
-    def total(kind: int, value: Column | str) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, F.coalesce(value)))
-
-    day_totals = (
-        member_days.withColumn("first_at_level", first_at_level)
-        .groupBy(*date, "kind", "first_at_level")
-        .agg(
-            F.count("member").alias("members"),
-            *(F.sum(name).alias(name) for name in ("rows", "scored", "points")),
-        )
-    )
-    depth = F.col("depth")
-    levelled = day_totals.select("*", F.posexplode(F.lit(list(LEVELS))).alias("depth", "level"))
-    periods = levelled.withColumns(
-        {name: F.when(depth >= n, F.col(name)) for n, name in enumerate(date, 1)}
-    )
-    # The grand total exists even if the table is empty.
-    everything = stories.sparkSession.range(1).select(F.lit(LEVELS[0]).alias("level"))
-    newcomers = F.when(F.col("first_at_level") <= depth, F.col("members"))
-    return (
-        periods.unionByName(everything, allowMissingColumns=True)
-        .groupBy("level", *date)
-        .agg(
-            or_zero(total(0, "rows")).alias("row_count"),
-            *(or_zero(total(kind, newcomers)).alias(name) for kind, name in enumerate(members)),
-            F.try_divide(total(0, "points"), total(0, "scored")).alias("avg_score"),
-        )
+    periods = stories.rollup(*date)
+    parts = [
+        periods.agg(F.count("*").alias("row_count"), F.avg("score").alias("avg_score")),
+        periods.agg(F.count_distinct("id").alias("story_count")),
+        periods.agg(F.count_distinct(filled_or_null("by")).alias("author_count")),
+        periods.agg(F.count_distinct(filled_or_null("domain")).alias("domain_count")),
+        # A rollup of no rows lacks even the grand total.
+        stories.limit(0).agg(F.count("*").alias("row_count")),
+    ]
+    figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    counts = ("row_count", "story_count", "author_count", "domain_count")
+    finest = (F.when(F.col(name).isNotNull(), name) for name in reversed(date))
+    return figures.groupBy(F.coalesce(*finest, F.lit("all")).alias("level"), *date).agg(
+        *(or_zero(F.max(name)).alias(name) for name in counts),
+        F.max("avg_score").alias("avg_score"),
     )
 
 

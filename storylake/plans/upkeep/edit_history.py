@@ -21,7 +21,7 @@ STORY_VERSION = schema_of(
 
 
 class EditHistory:
-    """The table under ``root``. Days are merged in ascending order, once they are complete."""
+    """The table under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, root, STORY_VERSION, ["id", "version"])
@@ -31,26 +31,38 @@ class EditHistory:
         return self.table.read().drop("last_seen")
 
     def merge(self, stories: DataFrame) -> None:
-        """Extend the history by one or more days, closing and opening versions where they differ.
+        """Extend the history by further days, closing and opening versions where they differ.
 
-        Dates that a story's history already covers are skipped, so a merge can be repeated.
+        Dates that a story's history already covers are skipped, so a merge can be repeated. Late
+        rows for such dates are a case for ``restate``.
         """
-        rows = stories.where(F.col("id").isNotNull())
-        days = latest_per_key(
-            rows.select("id", "run_date", "run_ts", "title", "url"),
-            ["id", "run_date"],
-            ["run_ts", "title", "url"],
-        )
-        stored = within_range_of(self.table.read(), rows, "id")
-        timeline = _timeline(stored.where(F.col("valid_to").isNull()), days)
+        stored = within_range_of(self.table.read(), stories, "id")
+        timeline = _timeline(stored.where(F.col("valid_to").isNull()), _sightings(stories))
         self.table.merge(self.table.log.next_number(), _versions(timeline))
 
+    def restate(self, lake: DataFrame, late_rows: DataFrame) -> None:
+        """Rebuild the history of the stories in ``late_rows`` from the ``lake`` that holds them."""
+        affected = late_rows.select("id").distinct()
+        rebuilt = _versions(_sightings(lake).join(affected, "id"))
+        outdated = self.table.read().join(affected, "id")
+        self.table.merge(self.table.log.next_number(), rebuilt, outdated)
 
-def _timeline(open_versions: DataFrame, days: DataFrame) -> DataFrame:
-    """For each story with new days: its open version, if it has one, and then those days."""
-    sightings = days.select(
-        "id", "title", "url", *(F.col("run_date").alias(n) for n in ("valid_from", "last_seen"))
+
+def _sightings(stories: DataFrame) -> DataFrame:
+    """Each story's last title and link per day, in the shape of a version without a number."""
+    rows = stories.where(F.col("id").isNotNull()).select("id", "run_date", "run_ts", "title", "url")
+    return latest_per_key(rows, ["id", "run_date"], ["run_ts", "title", "url"]).select(
+        "id",
+        F.lit(None).cast("int").alias("version"),
+        "title",
+        "url",
+        F.col("run_date").alias("valid_from"),
+        F.col("run_date").alias("last_seen"),
     )
+
+
+def _timeline(open_versions: DataFrame, sightings: DataFrame) -> DataFrame:
+    """For each story with new days: its open version, if it has one, and then those days."""
     story = Window.partitionBy("id")
     is_stored = F.col("version").isNotNull()
     covered_to = F.coalesce(F.max(F.when(is_stored, F.col("last_seen"))).over(story), F.lit(""))

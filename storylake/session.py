@@ -15,6 +15,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterative jobs repeat the same few plans, which should be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,9 @@ from pyspark.sql.types import StructType
 
 from storylake import schemas
 
-BATCH_BYTES_PER_CORE = 256 * 2**20
+BATCH_BYTES_PER_PARTITION = 128 * 2**20
+# By default a stream ignores a file that is dated a week before the newest one it has seen.
+ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -23,8 +25,10 @@ class InputTable:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as they land. A backlog is cut into batches that fit the cluster."""
-        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        reader = spark.readStream.schema(self.schema).options(
+            maxBytesPerTrigger=partitions * BATCH_BYTES_PER_PARTITION, maxFileAge=ANY_AGE
+        )
         # A file stream refuses the path of a single file, but takes a glob that matches it.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 

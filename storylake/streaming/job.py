@@ -38,7 +38,7 @@ class StreamJob(ABC):
         """The stored output as of the last finished batch."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``"1 minute"``, or else until no input is left."""
+        """Run a batch at an interval such as ``"1 hour"``, or else until no input is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

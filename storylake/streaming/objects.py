@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylake.operators.latest import latest_per_key
 from storylake.plans.archive import files
 from storylake.schemas import BIGINT, INT, STRING, schema_of
 from storylake.sources.commits import KeyedTable
@@ -33,7 +32,7 @@ class ObjectMirror(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         heads = self.heads.read(before=number).withColumnRenamed("version_id", "head")
         newer = (
-            latest_per_key(batch, ["path"], ["version_id"])
+            files.newest(batch)
             .join(heads, "path", "left")
             .where(F.col("head").isNull() | (F.col("version_id") > F.col("head")))
             .persist()

@@ -2,7 +2,7 @@
 
 Each reads the files that have landed, stops, and returns its stored result. Given the same
 ``root`` again, it resumes from its checkpoint and reads only the files that are new. With
-``every``, such as ``"1 minute"``, it keeps running instead.
+``every``, such as ``"1 hour"``, it keeps running instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession

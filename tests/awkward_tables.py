@@ -182,7 +182,8 @@ def thread_comments(draw):
     rows = []
     for comment_id, parent in parents.items():
         replies = [reply for reply, above in parents.items() if above == comment_id]
-        offset = draw.choice([0, 1, 1800, 1801, 3600, 3601, 5402]) + 86_400 * draw.choice([0, 6, 7, 30])
+        offset = draw.choice([0, 1, 1800, 1801, 3600, 3601, 5402])
+        offset += 86_400 * draw.choice([0, 6, 7, 30])
         row = {
             "id": comment_id,
             "parent": parent,
@@ -209,7 +210,7 @@ def archive_line(draw, day):
     if day >= "2023-11-01":
         record |= {"views": draw.choice([None, 10]), "editor": None, "weight": 1, "shape": 1}
     if day >= "2023-11-03":
-        record |= {"weight": draw.choice([1, 0.5]), "shape": "round", "whole": 2.0, "huge": 10**25}
+        record |= {"weight": draw.choice([1, 0.5]), "shape": "square", "whole": 2.0, "huge": 10**25}
         record |= {"Views": 3, "a.b `c`": True, "meta": {"k": [1]}, "tags": ["x"], "day": "Fri"}
     return json.dumps(record, ensure_ascii=draw.random() < 0.5)
 

@@ -138,7 +138,7 @@ def exact_page_rank(edges, damping=0.85):
 
 def data_files(root):
     """Every visible file under ``root``, with the time of its last change."""
-    files = (path for path in Path(root).rglob("*") if path.is_file())
+    files = (path for path in Path(str(root).removeprefix("file:")).rglob("*") if path.is_file())
     return {path: path.stat().st_mtime_ns for path in files if path.name[0] not in "._"}
 
 
@@ -158,4 +158,4 @@ def settings(spark, values):
 def executed_plan(result):
     """The physical plan as it stands after running ``result``."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

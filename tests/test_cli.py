@@ -29,7 +29,7 @@ def test_a_loaded_lake_can_be_registered_reported_on_and_queried(
     table = ["--table", f"{database}.stories"]
     load = ["--data-dir", awkward_dir, "--run-date", "2024-02-11", "--root", str(tmp_path)]
     main(["daily_story_load", *load, "--top-n", "5", "--save", f"{tmp_path}/loaded"])
-    main(["bootstrap", "--root", stories, "--database", database])
+    main(["bootstrap", "--location", stories, "--database", database])
     main(["reports", *table, "--as-of", "2024-02-11", "--output", f"{tmp_path}/reports"])
     main(["sql", *table, "--query", "SELECT count(*) AS n FROM stories", "--save", f"{tmp_path}/n"])
 
@@ -38,3 +38,19 @@ def test_a_loaded_lake_can_be_registered_reported_on_and_queried(
     assert tuples(spark.read.parquet(f"{tmp_path}/n")) == [(loaded,)]
     assert spark.read.parquet(f"{tmp_path}/reports/field_audit").first().total == loaded
     assert "daily_top_by_score" in capsys.readouterr().out
+
+
+def test_a_lake_can_be_caught_up_verified_and_rendered(spark, awkward_dir, tmp_path):
+    table = ["--table", f"{unique_name('news')}.stories"]
+    lake = [*table, "--root", str(tmp_path)]
+    main(["resume", *lake, "--data-dir", awkward_dir])
+    # A made-up file that no load wrote.
+    (tmp_path / "raw/stories/year=2024/month=02/day=12/extra.json").write_text('{"id": 1}')
+    main(["verify", *lake, "--save", f"{tmp_path}/verdicts"])
+    verdicts = dict(tuples(spark.read.parquet(f"{tmp_path}/verdicts")["run_date", "consistent"]))
+    assert verdicts == {f"2024-02-{day}": day != 12 for day in range(10, 16)}
+
+    for day in ("2024-02-10", "2024-02-11"):
+        main(["front_page", *table, "--day", day, "--output", f"{tmp_path}/{day}.html"])
+    assert not (tmp_path / "2024-02-10.html").exists()
+    assert '"position":1,' in (tmp_path / "2024-02-11.html").read_text(encoding="utf-8")

@@ -116,7 +116,7 @@ def test_an_empty_rerun_empties_its_day_and_no_other(spark, load):
     before = data_files(load.lake.stories.folder(DATES[1]))
     load.run(DATES[2:])
     assert registered_rows(load) == [("01", 9), ("02", 9)]
-    assert data_files(load.lake.stories.folder(DATES[1])) == before
+    assert before and data_files(load.lake.stories.folder(DATES[1])) == before
 
 
 def test_resuming_loads_exactly_the_dates_without_a_manifest(load):
@@ -127,12 +127,14 @@ def test_resuming_loads_exactly_the_dates_without_a_manifest(load):
     assert load.resume(attempt=3) == []
     assert registered_rows(load) == [("01", 1), ("01", 2), ("02", 1), ("02", 2)]
     assert [row[-1] for row in manifests(load)] == [1, 2, 2]
-    assert data_files(load.lake.stories.folder(DATES[0])) == finished
+    assert finished and data_files(load.lake.stories.folder(DATES[0])) == finished
 
 
 def test_a_malformed_date_writes_nothing(load, tmp_path):
     with pytest.raises(ValueError):
         load.run([DATES[0], "2024-3-2"])
+    with pytest.raises(ValueError):
+        load.landed_dates(first="2024-3-2")
     assert data_files(tmp_path) == {}
 
 

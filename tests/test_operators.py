@@ -8,10 +8,12 @@ import numpy
 import pytest
 from pyspark.sql import functions as F
 
-from storylake.operators import forest, graph, ordered
+from storylake.operators import forest, ordered
 from storylake.operators.calendar import with_calendar
+from storylake.operators.components import connected_components
 from storylake.operators.joins import salted_lookup
 from storylake.operators.latest import latest_per_key
+from storylake.operators.pagerank import page_rank
 from storylake.schemas import BIGINT, STRING, schema_of
 from storylake.sources.literals import literal_frame
 from tests.helpers import assert_same_rows, exact_page_rank, settings, tuples
@@ -123,7 +125,7 @@ def test_page_rank_with_hubs_dead_ends_chains_and_traps(spark):
     chain = [(a, b, 1) for a, b in pairwise([0, *range(100, 120)])]
     trap = [(119, 200, 1), (200, 201, 3), (201, 200, 1)]
     edges = hub + chain + trap
-    ranks = graph.page_rank(numbers(spark, edges, "src", "dst", "weight"), edges_per_shard=7)
+    ranks = page_rank(numbers(spark, edges, "src", "dst", "weight"), edges_per_shard=7)
     found = tuples(ranks)
     assert {n: rank for n, rank, _ in found} == pytest.approx(exact_page_rank(edges), rel=0.01)
     assert sum(rank for _, rank, _ in found) == pytest.approx(1)
@@ -133,7 +135,7 @@ def test_page_rank_with_hubs_dead_ends_chains_and_traps(spark):
 def test_components_of_chains_stars_and_pairs(spark):
     edges = [*pairwise(range(200)), *((300, n) for n in range(301, 400)), (501, 500), (500, 501)]
     members = defaultdict(set)
-    for node, component in tuples(graph.connected_components(numbers(spark, edges, "src", "dst"))):
+    for node, component in tuples(connected_components(numbers(spark, edges, "src", "dst"))):
         members[component].add(node)
     expected = [set(range(200)), set(range(300, 400)), {500, 501}]
     assert sorted(members.values(), key=min) == expected

@@ -1,5 +1,6 @@
-"""The report batch and ad-hoc SQL over a registered lake."""
+"""The report batch and ad-hoc SQL over a registered lake, and the reader's pages."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -7,10 +8,10 @@ import pytest
 from pyspark.errors import ParseException
 
 from storylake.plans.ingest.load import Lake
-from storylake.plans.reports import adhoc, batch, library, queries, sql
+from storylake.plans.reports import adhoc, batch, library, queries, reader, sql
 from storylake.sources import catalog
 from storylake.sources.tables import STORIES
-from tests.helpers import assert_matches_sql, frame, story, tuples
+from tests.helpers import assert_matches_sql, frame, run_sql, story, tuples
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,22 @@ def test_a_query_may_have_its_own_with_clause_and_order(spark, table, awkward_di
 def test_only_queries_are_run(spark, table, statement):
     with pytest.raises(ParseException):
         adhoc.run_query(spark, table, statement.format(table))
+
+
+def test_reader_pages_hold_every_story_once_and_in_order(spark, data_dir):
+    pages = reader.render_pages(STORIES.read(spark, data_dir), reader.PLACEHOLDER, page_size=7)
+    expected = run_sql(sql.READER_ENTRIES, data_dir)
+    entries = []
+    for _, page, story_count, html in sorted(tuples(pages)):
+        stories = json.loads(html)
+        assert len(stories) == story_count
+        assert {(entry["position"] + 6) // 7 for entry in stories} == {page}
+        entries += [tuple(entry[name] for name in expected.column_names) for entry in stories]
+    assert entries == tuples(expected)
+
+
+def test_a_title_cannot_break_out_of_the_reader_script(spark):
+    # A made-up hostile title.
+    stories = frame(spark, STORIES, [story(1, title="</script><script>alert(1)</script>")])
+    html = reader.render_pages(stories, reader.default_template()).first().html
+    assert html.count("</script>") == 1 and "alert(1)" in html

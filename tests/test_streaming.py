@@ -1,5 +1,6 @@
 """Streaming jobs under shuffled arrival, restarts and crashes in the middle of a batch."""
 
+import os
 import random
 from itertools import count
 
@@ -136,6 +137,14 @@ def test_an_old_version_cannot_undo_a_deletion(inbox):
     assert ids_after(4, '\n{"id": 4}') == [(2, 4)]
 
 
+def test_a_file_with_an_old_date_is_not_skipped(inbox):
+    inbox.deliver(STORIES, [story(1)])
+    inbox.run(queries.stream_daily_stats)
+    inbox.deliver(STORIES, [story(2)])
+    os.utime(inbox.folder / "stories.parquet/1.parquet", (10**9, 10**9))
+    assert inbox.run(queries.stream_daily_stats).first().story_count == 2
+
+
 def test_a_running_job_picks_up_new_files(spark, inbox):
     inbox.deliver(STORIES, [story(1)])
     job = DailyStats(spark, inbox.root)

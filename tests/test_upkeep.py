@@ -56,6 +56,20 @@ def test_a_further_day_closes_and_opens_versions(spark, tmp_path):
     ]
 
 
+def test_a_late_run_can_take_a_version_back(spark, tmp_path):
+    rows = [story(n, f"2024-01-0{day}", title=t) for n in (1, 2) for day, t in enumerate("aba", 1)]
+    late = [story(1, "2024-01-02", title="a", run_ts="2024-01-05T00:00:00+00:00")]
+    history = EditHistory(spark, str(tmp_path))
+    history.merge(frame(spark, STORIES, rows))
+    history.restate(frame(spark, STORIES, rows + late), frame(spark, STORIES, late))
+    assert sorted(tuples(history.read().select("id", "version", "valid_to"))) == [
+        (1, 1, None),
+        (2, 1, "2024-01-02"),
+        (2, 2, "2024-01-03"),
+        (2, 3, None),
+    ]
+
+
 def test_overlapping_merges_give_the_same_history(spark, stories, awkward_dir, tmp_path):
     history = EditHistory(spark, str(tmp_path))
     for first, last in [("2023", "2024-01-20"), ("2024-01-15", "2024-02-05"), ("2024-02", "2025")]:
