@@ -8,13 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _sorted_dates(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.sort_array(F.collect_set("run_date")).alias("dates"))
-
-
 def run_dates(rows: DataFrame) -> list[str]:
     """The distinct values of ``run_date``, in ascending order."""
-    return _sorted_dates(rows).first().dates
+    return sorted(day for (day,) in rows.select("run_date").dropna().distinct().collect())
 
 
 def with_calendar(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -22,8 +18,11 @@ def with_calendar(rows: DataFrame, table: DataFrame) -> DataFrame:
 
     Adds ``day_number``, from 0, and ``previous_date`` and ``next_date``, null at the ends.
     """
-    numbered = _sorted_dates(table).select(
-        "dates", F.posexplode("dates").alias("day_number", "run_date")
+    numbered = (
+        table.select("run_date")
+        .distinct()
+        .agg(F.sort_array(F.collect_list("run_date")).alias("dates"))
+        .select("dates", F.posexplode("dates").alias("day_number", "run_date"))
     )
     calendar = numbered.select(
         "run_date",

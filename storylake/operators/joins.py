@@ -1,6 +1,6 @@
 """Joins for keys that may hold a large share of all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
@@ -21,11 +21,11 @@ def salted_lookup(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def within_range_of(rows: DataFrame, probe: DataFrame, column: str) -> DataFrame:
-    """The ``rows`` whose ``column`` lies between its least and greatest value in ``probe``.
+def in_range_of(probe: DataFrame, column: str) -> Column:
+    """Whether ``column`` lies between its least and greatest value in ``probe``.
 
     Ahead of a join on that column this loses no match, and where values grow over time, as ids
     do, Parquet statistics let the scan skip the table's history.
     """
     low, high = probe.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(F.lit(low), F.lit(high)))
+    return F.col(column).between(F.lit(low), F.lit(high))

@@ -79,7 +79,8 @@ def with_positions(histogram: DataFrame, group: Sequence[str], value: str) -> Da
     """Locate each bar of a histogram, one row per group and ``value`` with its ``count``.
 
     Adds ``last_position``, the place from 1 of the value's last copy in ascending order, and
-    ``group_count``. The window sees distinct values only, not the rows behind them.
+    ``group_count``. The window sees distinct values only, not the rows behind them, which suits
+    values that are small counts, such as scores: a group has no more bars than its highest score.
     """
     whole = Window.partitionBy(*group).orderBy(value)
     return histogram.withColumns(

@@ -12,6 +12,7 @@ from pyspark.sql.types import BinaryType
 
 from storylake.functions.dates import utc_date
 from storylake.functions.text import filled_or_null, is_filled
+from storylake.plans.estimates.lanes import by_lane
 from storylake.schemas import STRING, schema_of
 from storylake.sources.commits import KeyedTable
 
@@ -29,11 +30,18 @@ def _merged(sketches: Column | str) -> Column:
 
 def daily_reach(stories: DataFrame) -> DataFrame:
     """Each day's exact rows and estimated stories, authors and domains. Only sketches shuffle."""
-    return stories.groupBy("run_date").agg(
+    counted = {
+        "approx_stories": F.col("id"),
+        "approx_authors": filled_or_null("by"),
+        "approx_domains": filled_or_null("domain"),
+    }
+    lanes = by_lane(stories, "run_date").agg(
         F.count("*").alias("row_count"),
-        F.theta_sketch_estimate(_sketch("id")).alias("approx_stories"),
-        F.theta_sketch_estimate(_sketch(filled_or_null("by"))).alias("approx_authors"),
-        F.theta_sketch_estimate(_sketch(filled_or_null("domain"))).alias("approx_domains"),
+        *(_sketch(values).alias(name) for name, values in counted.items()),
+    )
+    return lanes.groupBy("run_date").agg(
+        F.sum("row_count").alias("row_count"),
+        *(F.theta_sketch_estimate(_merged(name)).alias(name) for name in counted),
     )
 
 
@@ -46,13 +54,12 @@ class CommenterSketches:
 
     def add(self, comments: DataFrame) -> None:
         """Merge comments, which may be late or repeated, into the sketches of their dates."""
-        days = (
-            comments.where(F.col("time").isNotNull() & is_filled("by"))
-            .groupBy(utc_date(F.col("time")).alias("activity_date"))
-            .agg(_sketch("by").alias("authors"), F.lit(True).alias("touched"))
-        )
+        active = comments.where(F.col("time").isNotNull() & is_filled("by"))
+        dated = active.withColumn("activity_date", utc_date(F.col("time")))
+        lanes = by_lane(dated, "activity_date").agg(_sketch("by").alias("authors"))
         merged = (
-            days.unionByName(self.table.read(), allowMissingColumns=True)
+            lanes.withColumn("touched", F.lit(True))
+            .unionByName(self.table.read(), allowMissingColumns=True)
             .groupBy("activity_date")
             .agg(_merged("authors").alias("authors"), F.bool_or("touched").alias("touched"))
         )

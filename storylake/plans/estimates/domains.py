@@ -1,4 +1,4 @@
-"""Estimates per domain with guaranteed error bounds, each from one pass."""
+"""Estimates per domain, each from one pass over the lake."""
 
 import math
 from collections.abc import Sequence
@@ -7,24 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylake.functions.text import is_filled
+from storylake.plans.estimates.lanes import by_lane
 
+# A KLL sketch is exact for up to this many scores. Beyond, its rank error is about 0.15%.
+KLL_SIZE = 2048
 # A frequent-items sketch with n counters is off by at most this many times rows / n.
 COUNTER_ERROR_FACTOR = 3.5
 
 
-def score_quantiles(
-    stories: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
-) -> DataFrame:
-    """Score percentiles per domain: real scores whose rank is off by at most ``rank_error``."""
-    shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("score", shares, math.ceil(1 / rank_error))
-    return (
-        stories.where(is_filled("domain") & F.col("score").isNotNull())
+def score_quantiles(stories: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Estimated score percentiles of every domain. Each is one of the domain's own scores."""
+    scored = stories.where(is_filled("domain") & F.col("score").isNotNull())
+    sketches = (
+        by_lane(scored, "domain")
+        .agg(F.kll_sketch_agg_bigint("score", KLL_SIZE).alias("scores"))
         .groupBy("domain")
-        .agg(
-            F.count("*").alias("scored_rows"),
-            *(quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)),
-        )
+        .agg(F.kll_merge_agg_bigint("scores", KLL_SIZE).alias("scores"))
+    )
+    shares = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_bigint("scores", shares)
+    return sketches.select(
+        "domain",
+        F.kll_sketch_get_n_bigint("scores").alias("scored_rows"),
+        *(quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)),
     )
 
 
@@ -38,9 +43,15 @@ def dominant_domains(stories: DataFrame, share: float = 0.01, error: float = 0.0
         raise ValueError("error must lie between 0 and share")
     counters = math.ceil(COUNTER_ERROR_FACTOR / (error / 2))
     candidates = min(math.ceil(1 / (share - error)), counters)
-    summary = stories.where(is_filled("domain")).agg(
-        F.expr(f"approx_top_k(domain, {candidates}, {counters})").alias("leaders"),
-        F.count("*").alias("total_rows"),
+    lanes = by_lane(stories.where(is_filled("domain"))).agg(
+        F.expr(f"approx_top_k_accumulate(domain, {counters})").alias("counts"),
+        F.count("*").alias("rows"),
+    )
+    # Spark cannot combine no sketches at all. Grouped by a constant, an empty table gives no row.
+    whole = lanes.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(counts, {counters})").alias("counts"),
+        F.sum("rows").alias("total_rows"),
     )
-    leaders = summary.select(F.inline("leaders").alias("domain", "approx_rows"), "total_rows")
-    return leaders.where(F.col("approx_rows") >= F.col("total_rows") * (share - error / 2))
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(counts, {candidates})"))
+    domains = whole.select(leaders.alias("domain", "approx_rows"), "total_rows")
+    return domains.where(F.col("approx_rows") >= F.col("total_rows") * (share - error / 2))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storylake.functions.dates import checked_date, utc_now
 from storylake.functions.numbers import or_zero
 from storylake.operators.calendar import run_dates
-from storylake.operators.joins import within_range_of
+from storylake.operators.joins import in_range_of
 from storylake.plans.ingest import items, rankings
 from storylake.plans.ingest.failures import failure_report, report_failures
 from storylake.schemas import STRING, schema_of
@@ -117,7 +117,7 @@ class StoryLoad:
     def write_days(self, dates: Sequence[str]) -> None:
         """The first half of a run: write and register the stories, and report failed fetches."""
         lists = self.lists.where(F.col("run_date").isin([checked_date(day) for day in dates]))
-        responses = within_range_of(self.responses, lists, "list_id")
+        responses = self.responses.where(in_range_of(lists, "list_id"))
         fetched = items.fetches(rankings.ranked_ids(lists, self.top_n), responses)
         rows = items.with_story_columns(fetched, utc_now()).drop("body").persist()
         try:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storylake.operators.joins import within_range_of
+from storylake.operators.joins import in_range_of
 from storylake.operators.latest import latest_per_key
 from storylake.schemas import BIGINT, INT, STRING, schema_of
 from storylake.sources.commits import KeyedTable
@@ -36,7 +36,7 @@ class EditHistory:
         Dates that a story's history already covers are skipped, so a merge can be repeated. Late
         rows for such dates are a case for ``restate``.
         """
-        stored = within_range_of(self.table.read(), stories, "id")
+        stored = self.table.read().where(in_range_of(stories, "id"))
         timeline = _timeline(stored.where(F.col("valid_to").isNull()), _sightings(stories))
         self.table.merge(self.table.log.next_number(), _versions(timeline))
 

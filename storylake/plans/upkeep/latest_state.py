@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylake.operators.joins import within_range_of
+from storylake.operators.joins import in_range_of
 from storylake.operators.latest import latest_per_key
 from storylake.schemas import BIGINT, STRING, schema_of
 from storylake.sources.commits import KeyedTable
@@ -47,7 +47,7 @@ class LatestStories:
                 "peak_score": F.col("score"),
             }
         )
-        known = within_range_of(self.read(), sightings, "id").withColumn("stored", F.struct("*"))
+        known = self.read().where(in_range_of(sightings, "id")).withColumn("stored", F.struct("*"))
         states = latest_per_key(
             known.unionByName(sightings.select(*STORY_STATE.names), allowMissingColumns=True),
             ["id"],

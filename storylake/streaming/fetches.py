@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylake.functions.dates import HOUR_SECONDS, utc_now
-from storylake.operators.joins import salted_lookup, within_range_of
+from storylake.operators.joins import in_range_of, salted_lookup
 from storylake.plans.ingest import items, rankings
 from storylake.schemas import BIGINT, IDS, INT, ITEM_RESPONSE, STORY, STRING, TIMESTAMP, schema_of
 from storylake.sources.commits import AppendTable, KeyedTable
@@ -117,8 +117,8 @@ class ListResponseJoin(StreamJob):
         is_list = F.col("response_id").isNull()
         new_lists = self._admit(batch.where(is_list), self.lists, "list_id", number)
         new_answers = self._admit(batch.where(~is_list), self.answers, "response_id", number)
-        lists = within_range_of(self.lists.read(before=number + 1), new_answers, "list_id")
-        old_answers = within_range_of(self.answers.read(before=number), new_lists, "list_id")
+        lists = self.lists.read(before=number + 1).where(in_range_of(new_answers, "list_id"))
+        old_answers = self.answers.read(before=number).where(in_range_of(new_lists, "list_id"))
         matches = self._match(lists, new_answers).union(self._match(new_lists, old_answers))
         self.matches.append(number, matches)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from storylake.operators.joins import within_range_of
+from storylake.operators.joins import in_range_of
 from storylake.sources.commits import AppendTable, KeyedTable
 
 
@@ -84,4 +84,4 @@ def unseen(rows: DataFrame, ledger: AppendTable, key: str, number: int) -> DataF
     """The ``rows`` whose ``key`` no batch before ``number`` has put into the ``ledger``."""
     if not ledger.log.folders(before=number):
         return rows
-    return rows.join(within_range_of(ledger.read(before=number), rows, key), key, "left_anti")
+    return rows.join(ledger.read(before=number).where(in_range_of(rows, key)), key, "left_anti")

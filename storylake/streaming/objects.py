@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storylake.operators.joins import in_range_of
 from storylake.plans.archive import files
 from storylake.schemas import BIGINT, INT, STRING, schema_of
 from storylake.sources.commits import KeyedTable
 from storylake.streaming.job import StreamJob
 
-FILE_VERSION = schema_of(path=STRING, version_id=BIGINT)
+FILE_VERSION = schema_of(folder_date=STRING, path=STRING, version_id=BIGINT)
 RECORD_FIELDS = schema_of(id=BIGINT, title=STRING, score=BIGINT, run_date=STRING)
-FILE_RECORD = schema_of(schema_of(path=STRING, line_number=INT, version_id=BIGINT), RECORD_FIELDS)
+FILE_RECORD = schema_of(FILE_VERSION, RECORD_FIELDS, line_number=INT)
 
 
 class ObjectMirror(StreamJob):
@@ -23,27 +24,31 @@ class ObjectMirror(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.heads = KeyedTable(spark, f"{root}/heads", FILE_VERSION, ["path"])
-        self.records = KeyedTable(spark, f"{root}/records", FILE_RECORD, ["path", "line_number"])
+        # With the date in the keys, a batch can skip the stored rows of other periods.
+        file = ["folder_date", "path"]
+        self.heads = KeyedTable(spark, f"{root}/heads", FILE_VERSION, file)
+        self.records = KeyedTable(spark, f"{root}/records", FILE_RECORD, [*file, "line_number"])
 
     def prepare(self, objects: DataFrame) -> DataFrame:
-        return files.data_versions(objects).select("path", "version_id", "body")
+        return files.data_versions(objects).select(*FILE_VERSION.names, "body")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        heads = self.heads.read(before=number).withColumnRenamed("version_id", "head")
+        nearby = in_range_of(batch, "folder_date")
+        heads = self.heads.read(before=number).where(nearby)
         newer = (
             files.newest(batch)
-            .join(heads, "path", "left")
+            .join(heads.select("path", F.col("version_id").alias("head")), "path", "left")
             .where(F.col("head").isNull() | (F.col("version_id") > F.col("head")))
             .persist()
         )
         try:
             fields = {name: files.story_field(name) for name in RECORD_FIELDS.names}
-            replaced = self.records.read(before=number).join(newer, "path", "left_semi")
+            stored = self.records.read(before=number).where(nearby)
+            replaced = stored.join(newer, "path", "left_semi")
             self.records.merge(number, files.records(newer).withColumns(fields), replaced)
             self.heads.merge(number, newer)
         finally:
             newer.unpersist()
 
     def result(self) -> DataFrame:
-        return self.records.read()
+        return self.records.read().select("path", "line_number", "version_id", *RECORD_FIELDS.names)

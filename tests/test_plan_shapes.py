@@ -25,6 +25,7 @@ LARGE_TABLES = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.maxMetadataStringLength": "1000",
 }
+STORY_ESTIMATES = ["approx_daily_reach", "approx_domain_score_quantiles", "approx_dominant_domains"]
 
 
 @pytest.fixture(autouse=True)
@@ -33,7 +34,7 @@ def large_tables(spark):
         yield
 
 
-@pytest.mark.parametrize("name", STANDING_REPORTS)
+@pytest.mark.parametrize("name", [*STANDING_REPORTS, *STORY_ESTIMATES])
 def test_a_report_scans_once_and_skips_the_bulky_columns(spark, sample_dir, name):
     plan = executed_plan(all_queries()[name](spark, sample_dir))
     (columns,) = re.findall(r"ReadSchema: (\S+)", plan)

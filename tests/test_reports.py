@@ -2,7 +2,6 @@
 
 import json
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import ParseException
@@ -35,7 +34,7 @@ def test_queries_for_one_day_open_no_other_day(spark, tmp_path):
     lake = Lake(spark, str(tmp_path), catalog.scratch_table(spark))
     lake.publish(frame(spark, STORIES, [story(1, "2024-01-01"), story(2, "2024-01-02")]))
     # A made-up file that fails any query which opens it.
-    (Path(lake.stories.folder("2024-01-01")) / "trap.json.gz").write_text("not gzip")
+    (tmp_path / "raw/stories/year=2024/month=01/day=01/trap.json.gz").write_text("not gzip")
     stories = catalog.read_table(spark, lake.table)
     with pytest.raises(Exception, match="trap.json.gz"):
         stories.count()
