@@ -15,9 +15,17 @@ THIS_WEEK_REACH = 7
 LAST_WEEK_REACH = 14
 
 
+def is_date(text: str) -> bool:
+    """Whether ``text`` is a valid ``YYYY-MM-DD`` date."""
+    try:
+        return date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False
+
+
 def checked_date(day: str) -> str:
-    """``day`` itself. Raises ``ValueError`` unless it is a valid ``YYYY-MM-DD`` date."""
-    if date.fromisoformat(day).isoformat() != day:
+    """``day`` itself. Raises ``ValueError`` unless it is a valid date."""
+    if not is_date(day):
         raise ValueError(f"Not a YYYY-MM-DD date: {day!r}")
     return day
 

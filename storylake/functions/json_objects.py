@@ -18,16 +18,19 @@ def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     text = F.col(text_column)
     checksum = F.xxhash64(text)
     framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    opens_object = F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
+    opens_object = F.btrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
     # Filters are not pushed through a generator, so the text is parsed once, not once per filter.
     parsed = F.explode(F.array(F.when(opens_object, F.try_parse_json(framed))))
     complete = F.try_variant_get(name, "$[1]", "bigint") == checksum
     return rows.withColumn(name, parsed).withColumn(name, F.when(complete, F.col(name)))
 
 
-def as_struct(parsed: str, schema: StructType) -> Column:
-    """The object read against ``schema``; a null, absent or unconvertible field is null."""
-    return F.try_variant_get(parsed, "$[0]", schema.simpleString())
+def as_struct(parsed: str, text_column: str, schema: StructType) -> Column:
+    """The object read against ``schema``; a null, absent or wrongly typed field is null.
+
+    For more than a few fields, reading the text again is faster than casting the variant.
+    """
+    return F.when(F.col(parsed).isNotNull(), F.from_json(text_column, schema))
 
 
 def as_map(parsed: str) -> Column:

@@ -7,6 +7,8 @@ non-ASCII letters, all of which occur in submitted links.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storylake.functions.quoting import quoted
+
 AUTHORITY = r"\A[\x00-\x20]*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
 
 
@@ -28,6 +30,6 @@ def domain(url: Column) -> Column:
     return F.when(labels.contains("."), labels).otherwise("")
 
 
-def link(url: Column) -> Column:
-    """``url`` without its fragment and trailing slashes: the page that it points to."""
-    return F.rtrim(F.substring_index(url, "#", 1), F.lit("/"))
+def link(url_column: str) -> Column:
+    """The URL without its fragment and trailing slashes: the page that it points to."""
+    return F.expr(f"TRIM(TRAILING '/' FROM substring_index({quoted(url_column)}, '#', 1))")

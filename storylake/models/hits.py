@@ -25,13 +25,13 @@ PRIOR_STORIES = 5
 # There is about one weight per story. They travel to every task, so they stop at 32 MiB.
 MIN_FEATURES = 2**16
 MAX_FEATURES = 2**22
-ITERATIONS = 25
+ITERATIONS = 15
 # The logistic curve with this slope is close to the normal distribution function.
 PROBIT_SLOPE = 1.702
 
 
 def _submissions(stories: DataFrame) -> DataFrame:
-    """Each scored story with its first date, its peak, and ``tokens`` for how it was first seen."""
+    """Each scored story with its ``peak``, and ``tokens`` for how it was first seen."""
 
     def first_known(name: str, value: Column) -> Column:
         sighting = F.struct("run_date", "run_ts", value.alias("value"))
@@ -41,7 +41,6 @@ def _submissions(stories: DataFrame) -> DataFrame:
         stories.where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(
-            F.min("run_date").alias("first_seen"),
             F.max("score").alias("peak"),
             first_known("time", F.col("time")),
             *(first_known(name, filled_or_null(name)) for name in ("title", "url", "domain", "by")),
@@ -57,7 +56,7 @@ def _submissions(stories: DataFrame) -> DataFrame:
     tags = F.array(*(F.concat_ws("=", F.lit(f"#{name}"), value) for name, value in traits.items()))
     words = terms(F.coalesce("title", F.lit("")))
     tokens = F.concat(F.flatten(F.array_repeat(tags, TRAIT_WEIGHT)), words)
-    return submissions.select("id", "first_seen", "peak", tokens.alias("tokens"))
+    return submissions.select("id", "peak", tokens.alias("tokens"))
 
 
 def _fit(examples: DataFrame) -> PipelineModel:
@@ -86,6 +85,8 @@ def train(stories: DataFrame, path: str) -> None:
 
 def predict(stories: DataFrame, path: str, first_seen_from: str) -> DataFrame:
     """For stories first seen on or after a date: whether each is a hit, and the model's chance."""
-    fresh = _submissions(stories).where(F.col("first_seen") >= first_seen_from)
+    recent = F.col("run_date") >= first_seen_from
+    seen_earlier = stories.where(~recent).select("id").distinct()
+    fresh = _submissions(stories.where(recent)).join(seen_earlier, "id", "left_anti")
     is_hit = (F.col("peak") > HIT_SCORE).alias("is_hit")
     return apply_stored(fresh, path).select("id", is_hit, "hit_probability")

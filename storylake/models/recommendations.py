@@ -28,7 +28,7 @@ PLACES_PER_BLOCK = 1024
 
 
 def suggest_domains(
-    stories: DataFrame, suggestions: int = 5, communities: int = COMMUNITIES, passes: int = PASSES
+    stories: DataFrame, suggestions: int = 5, communities: int = COMMUNITIES
 ) -> DataFrame:
     """For every author, ranked domains that occur in ``stories`` but not with that author."""
     linked = stories.where(is_filled("by") & is_filled("domain"))
@@ -36,16 +36,14 @@ def suggest_domains(
     seeds = links.groupBy("domain").count().orderBy(F.desc("count"), "domain").take(communities)
     if not seeds:
         return links.select("author", F.lit(1).alias("rank"), "domain")
-    authors, domains = _grow_communities(links, seeds, passes)
+    authors, domains = _grow_communities(links, seeds)
     candidates = _candidates(authors, _charts(domains), suggestions)
     unknown = candidates.join(links, ["author", "domain"], "left_anti")
     best = top_per_group(unknown, ["author"], ["place"], suggestions)
     return best.select("author", "rank", "domain")
 
 
-def _grow_communities(
-    links: DataFrame, seeds: list[Row], passes: int
-) -> tuple[DataFrame, DataFrame]:
+def _grow_communities(links: DataFrame, seeds: list[Row]) -> tuple[DataFrame, DataFrame]:
     """Authors and domains, each with its number of ``links`` and ``weights`` per community."""
     numbers = range(len(seeds))
     sums = ", ".join(f"coalesce(sum(weights[{n}]), 0)" for n in numbers)
@@ -62,7 +60,7 @@ def _grow_communities(
     )
     schema = schema_of(domain=STRING, weights=ArrayType(DOUBLE))
     authors = spread(literal_frame(links.sparkSession, seeded, schema), "domain", "author")
-    for _ in range(passes):
+    for _ in range(PASSES):
         # Squaring favours an author's main interest, which keeps the communities apart.
         membership = _shares(F.transform("weights", lambda weight: weight * weight))
         domains = spread(authors.withColumn("weights", membership), "author", "domain")
@@ -102,13 +100,13 @@ def _candidates(authors: DataFrame, charts: DataFrame, suggestions: int) -> Data
     homes = authors.withColumn("weights", F.array_prepend(weights, 0.0))
     community = F.array_position("weights", F.array_max("weights")).cast("int") - 1
     last = F.col("links") + suggestions - 1
-    # Counting in blocks keeps the arrays short for an author with very many domains.
+    # Counting in blocks shares an author with very many domains among tasks.
     blocks = homes.select(
         "author",
         "links",
         community.alias("community"),
         F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_BLOCK))).alias("start"),
-    )
+    ).repartition("author", "start")
     places = F.sequence("start", F.least(F.col("start") + PLACES_PER_BLOCK - 1, last))
     wanted = blocks.select("author", "community", F.explode(places).alias("place"))
     return salted_lookup(wanted, charts, "community", "place", spread_by="author")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def run_dates(rows: DataFrame) -> list[str]:
-    """The distinct values of ``run_date``, in ascending order."""
-    return sorted(day for (day,) in rows.select("run_date").dropna().distinct().collect())
+def run_dates(rows: DataFrame, column: str = "run_date") -> list[str]:
+    """The distinct dates in ``column``, in ascending order."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
 def with_calendar(rows: DataFrame, table: DataFrame) -> DataFrame:

@@ -14,12 +14,12 @@ from storylake.sources.day_table import DayTable
 def current_claims(manifests: DataFrame, quarantine_root: str) -> DataFrame:
     """What the last readable manifest says about each path. The unreadable ones are set aside."""
     parsed = json_objects.with_json_object(manifests, "body", "claim").withColumn(
-        "claim", json_objects.as_struct("claim", MANIFEST)
+        "claim", json_objects.as_struct("claim", "body", MANIFEST)
     )
     readable = F.col("claim.s3_path").isNotNull()
     unreadable = parsed.where(~readable).withColumn("date", utc_date(F.unix_seconds("written_at")))
     quarantine = DayTable(manifests.sparkSession, quarantine_root, MANIFEST_VERSION)
-    quarantine.replace(unreadable, date_column="date")
+    quarantine.overwrite(unreadable, date_column="date")
     claims = parsed.where(readable).select(
         F.col("claim.s3_path").alias("path"),
         "manifest_id",

@@ -58,9 +58,9 @@ def compact(objects: DataFrame, root: str) -> None:
     filed = clustered_by_day(rows, "folder_date").drop("folder_date")
 
     def write_and_check(folder: str) -> None:
-        day_writer(filed, "parquet").save(folder)
-        filed.limit(0).write.parquet(f"{folder}/_schema")
-        check_record_counts(spark.read.schema(filed.schema).parquet(folder), counts)
+        day_writer(filed, "parquet").save(f"{folder}/days")
+        filed.limit(0).write.parquet(f"{folder}/schema")
+        check_record_counts(_read_generation(spark, folder), counts)
 
     generations = CommitLog(spark, root)
     generations.commit(generations.next_number(), write_and_check)
@@ -71,10 +71,13 @@ def read_compacted(spark: SparkSession, root: str) -> DataFrame:
     generations = CommitLog(spark, root).folders()
     if not generations:
         raise FileNotFoundError(f"No compacted table has been published under {root}")
-    folder = generations[max(generations)]
+    return _read_generation(spark, generations[max(generations)])
+
+
+def _read_generation(spark: SparkSession, folder: str) -> DataFrame:
     # Inference would read the folder values as numbers, and fails if there is no day at all.
-    schema = spark.read.parquet(f"{folder}/_schema/*.parquet").schema
-    return spark.read.schema(schema).parquet(folder)
+    schema = spark.read.parquet(f"{folder}/schema").schema
+    return spark.read.schema(schema).parquet(f"{folder}/days")
 
 
 def day_summary(compacted: DataFrame) -> DataFrame:

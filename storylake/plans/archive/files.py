@@ -108,11 +108,11 @@ def scan_stories(objects: DataFrame, quarantine_root: str) -> DataFrame:
             "folder_date",
             "line_number",
             F.when(unreadable, F.col("line")).alias("line"),
-            json_objects.as_struct("record", STORY).alias("story"),
+            json_objects.as_struct("record", "line", STORY).alias("story"),
         )
     )
     quarantine = DayTable(objects.sparkSession, quarantine_root, UNREADABLE_LINE)
-    scanned_dates = run_dates(parsed.withColumnRenamed("folder_date", "run_date"))
+    scanned_dates = run_dates(parsed, "folder_date")
     if quarantine.replace(parsed.where(F.col("line").isNotNull()), scanned_dates, "folder_date"):
         log.warning("Some lines of the archive are unreadable; see %s", quarantine_root)
     stories = parsed.where(F.col("story").isNotNull())

@@ -74,7 +74,7 @@ def with_story_columns(judged: DataFrame, run_ts: str) -> DataFrame:
         "kids_count": F.size(kids).cast("bigint"),
         "run_ts": F.lit(run_ts),
     }
-    typed = judged.withColumn("_given", json_objects.as_struct("item", ITEM))
+    typed = judged.withColumn("_given", json_objects.as_struct("item", "body", ITEM))
     return typed.withColumns(cleaned).drop("_given", "item")
 
 

@@ -38,7 +38,10 @@ class Lake:
 
     def publish(self, stories: DataFrame, dates: Sequence[str] = ()) -> list[str]:
         """Replace and register the days of ``stories`` and ``dates``, and return them all."""
-        replaced = sorted(self.stories.replace(stories, dates) | set(dates))
+        written = self.stories.replace(stories, dates)
+        if emptied := set(dates) - written:
+            log.warning("No stories for %s; now empty in the lake", ", ".join(sorted(emptied)))
+        replaced = sorted(written | emptied)
         catalog.add_partitions(self.spark, self.table, replaced)
         return replaced
 

@@ -122,7 +122,7 @@ def extract_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_roundtrip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the stories as day folders of newline-delimited JSON, and read them back."""
     lake = DayTable(spark, root or scratch.new_folder(spark, "stories"))
-    lake.replace(STORIES.read(spark, data_dir))
+    lake.overwrite(STORIES.read(spark, data_dir))
     return lake.read()
 
 

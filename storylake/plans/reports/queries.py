@@ -34,7 +34,7 @@ def _register_stories(spark: SparkSession, data_dir: str, table: str | None) ->
     table = table or catalog.scratch_table(spark)
     lake = DayTable(spark, scratch.new_folder(spark, "stories"))
     catalog.register_table(spark, table, lake.root)
-    lake.replace(STORIES.read(spark, data_dir))
+    lake.overwrite(STORIES.read(spark, data_dir))
     return table
 
 

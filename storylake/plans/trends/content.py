@@ -44,7 +44,7 @@ def resubmitted_links(stories: DataFrame) -> DataFrame:
     date = F.col("run_date").cast("date")
     # One row per id of a link and one per author, so that plain counts are distinct counts.
     members = (
-        stories.withColumns({"link": urls.link(F.col("url")), "author": filled_or_null("by")})
+        stories.withColumns({"link": urls.link("url"), "author": filled_or_null("by")})
         .where(F.col("id").isNotNull() & (F.col("link") != ""))
         .groupingSets([["link", "id"], ["link", "author"]], "link", "id", "author")
         .agg(F.min(date).alias("first"), F.max(date).alias("last"), F.max("score").alias("score"))

@@ -16,7 +16,7 @@ from storylake.functions.dates import date_of_folder, date_pieces
 from storylake.functions.quoting import quoted, quoted_table, string_literal
 from storylake.schemas import DAY_FOLDER, STORY, schema_of
 from storylake.sources import scratch, storage
-from storylake.sources.day_table import LINE_OPTIONS, without_unfinished_files
+from storylake.sources.day_table import LINE_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +45,9 @@ def has_table(spark: SparkSession, table: str) -> bool:
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of a registered table's registered partitions."""
-    return without_unfinished_files(spark.table(quoted_table(table)))
+    """The rows of a table's registered partitions. Files of unfinished uploads are not opened."""
+    # Spark ignores the option pathGlobFilter for partitions that the catalog lists.
+    return spark.table(quoted_table(table)).where(~F.col("_metadata.file_name").endswith(".tmp"))
 
 
 def table_location(spark: SparkSession, table: str) -> str:

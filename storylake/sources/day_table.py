@@ -3,11 +3,18 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storylake.functions.dates import date_of_folder, date_pieces, folder_columns, folder_date
+from storylake.functions.dates import (
+    date_of_folder,
+    date_pieces,
+    folder_columns,
+    folder_date,
+    is_date,
+)
+from storylake.operators.calendar import run_dates
 from storylake.schemas import DAY_FOLDER, STORY, schema_of
 from storylake.sources import storage
 from storylake.sources.commits import CommitLog
@@ -15,8 +22,10 @@ from storylake.sources.literals import literal_frame
 
 ANY_DAY = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
 
-# Only a line feed ends a line, and a line that is no JSON object is no row.
-LINE_OPTIONS = {"lineSep": "\n", "mode": "DROPMALFORMED"}
+# Only a line feed ends a line, a line that is no JSON object is no row, and no text is too long.
+LINE_OPTIONS = {"lineSep": "\n", "mode": "DROPMALFORMED", "maxStringLen": str(2**31 - 1)}
+# Any file name that does not end in ".tmp", as those of unfinished uploads do.
+FINISHED_FILES = "*{[!p],[!m]p,[!t]mp,[!.]tmp}"
 
 
 def clustered_by_day(rows: DataFrame, date_column: str) -> DataFrame:
@@ -33,11 +42,6 @@ def day_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return writer.option("ignoreNullFields", False)
 
 
-def without_unfinished_files(scan: DataFrame) -> DataFrame:
-    """Leave the ``.tmp`` files of interrupted uploads out of a file scan. They are not opened."""
-    return scan.where(~F.col("_metadata.file_name").endswith(".tmp"))
-
-
 def dated_by_folder(stories: DataFrame) -> DataFrame:
     """Take ``run_date`` from the folder names, so that a filter on it skips whole folders."""
     return stories.withColumn("run_date", folder_date())
@@ -60,7 +64,7 @@ class DayTable:
     def dates(self) -> list[str]:
         """The dates that have a folder, even an empty one, in ascending order."""
         folders = storage.glob(self.spark, f"{self.root}/{ANY_DAY}")
-        return [date_of_folder(folder) for folder in folders]
+        return [day for day in map(date_of_folder, folders) if is_date(day)]
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The rows with their folder columns. With ``dates``, no other folder is even listed."""
@@ -69,22 +73,23 @@ class DayTable:
         if not paths or not storage.exists(self.spark, self.root):
             return literal_frame(self.spark, [], schema)
         reader = self.spark.read.options(basePath=self.root, **LINE_OPTIONS)
-        return without_unfinished_files(reader.load(paths, self.file_format, schema))
+        return reader.load(paths, self.file_format, schema, pathGlobFilter=FINISHED_FILES)
 
-    def replace(
-        self, rows: DataFrame, dates: Iterable[str] = (), date_column: str = "run_date"
-    ) -> set[str]:
-        """Replace every day that occurs in ``rows``, empty the other ``dates``, and keep the rest.
+    def overwrite(self, rows: DataFrame, date_column: str = "run_date") -> None:
+        """Replace every day that occurs in ``rows``, and keep all others.
 
         New files are staged and swapped in when the job commits, so a failed job leaves the old
-        days in place. Returns the dates that received rows.
+        days in place.
         """
-        seen = Observation()
-        filed = self._filed(rows, date_column)
-        filed = filed.observe(seen, F.collect_set(folder_date()).alias("dates"))
-        writer = day_writer(filed, self.file_format).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, date_column).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.root)
-        written = set(seen.get["dates"])
+
+    def replace(
+        self, rows: DataFrame, dates: Iterable[str] = (), date_column: str = "run_date"
+    ) -> set[str]:
+        """``overwrite``, and empty those ``dates`` that got no rows. Returns the dates that did."""
+        written = set(run_dates(rows, date_column))
+        self.overwrite(rows, date_column)
         self.empty(set(dates) - written)
         return written
 
@@ -105,11 +110,11 @@ class DayTable:
         in one place or the other, so a repeated call finishes what a failed one left.
         """
         staging = CommitLog(self.spark, f"{self.root}/_incoming")
-        writer = day_writer(self._filed(rows, "run_date"), self.file_format)
-        staged = staging.commit(number, writer.save)
+        staged = staging.commit(number, self._writer(rows, "run_date").save)
         for path in storage.glob(self.spark, f"{staged}/{ANY_DAY}/part-*"):
             folder, _, name = path.rpartition("/")
             storage.move(self.spark, path, f"{self.folder(date_of_folder(folder))}/{name}")
 
-    def _filed(self, rows: DataFrame, date_column: str) -> DataFrame:
-        return clustered_by_day(rows, date_column).select(*self.schema.names, *DAY_FOLDER.names)
+    def _writer(self, rows: DataFrame, date_column: str) -> DataFrameWriter:
+        filed = clustered_by_day(rows, date_column).select(*self.schema.names, *DAY_FOLDER.names)
+        return day_writer(filed, self.file_format)

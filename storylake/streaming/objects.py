@@ -33,22 +33,21 @@ class ObjectMirror(StreamJob):
         return files.data_versions(objects).select(*FILE_VERSION.names, "body")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        nearby = in_range_of(batch, "folder_date")
-        heads = self.heads.read(before=number).where(nearby)
-        newer = (
-            files.newest(batch)
-            .join(heads.select("path", F.col("version_id").alias("head")), "path", "left")
-            .where(F.col("head").isNull() | (F.col("version_id") > F.col("head")))
-            .persist()
-        )
+        arrived = files.newest(batch).persist()
         try:
+            nearby = in_range_of(arrived, "folder_date")
+            heads = self.heads.read(before=number).where(nearby)
+            known = heads.select("path", F.col("version_id").alias("head"))
+            is_newer = F.col("head").isNull() | (F.col("version_id") > F.col("head"))
+            newer = arrived.join(known, "path", "left").where(is_newer)
+
             fields = {name: files.story_field(name) for name in RECORD_FIELDS.names}
             stored = self.records.read(before=number).where(nearby)
             replaced = stored.join(newer, "path", "left_semi")
             self.records.merge(number, files.records(newer).withColumns(fields), replaced)
             self.heads.merge(number, newer)
         finally:
-            newer.unpersist()
+            arrived.unpersist()
 
     def result(self) -> DataFrame:
         return self.records.read().select("path", "line_number", "version_id", *RECORD_FIELDS.names)

@@ -88,6 +88,7 @@ def test_a_vanished_folder_is_logged_and_keeps_its_partition(spark, tmp_path, ca
     file.unlink()
     file.parent.rmdir()
     write_day(spark, tmp_path, "2023-11-02", {"id": 2})
+    (tmp_path / "year=2023/month=11/day=31").mkdir()
 
     changes = crawler.crawl_partitions(spark, table, str(tmp_path))
     assert changes == crawler.FolderChanges(new=["2023-11-02"], vanished=[DAY])

@@ -1,9 +1,12 @@
 """The command line, from a load to reports and ad-hoc SQL."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from storylake.cli import build_parser, main
-from storylake.registry import all_queries
+from storylake.registry import all_commands, all_queries
 from storylake.sources.scratch import unique_name
 from tests.helpers import tuples
 
@@ -14,6 +17,11 @@ def test_every_query_is_a_subcommand_that_needs_only_its_tables():
         assert parser.parse_args([name, "--data-dir", "tables"]).job is query
 
 
+def test_the_documentation_lists_exactly_the_jobs_that_exist():
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == [*all_commands(), *all_queries()]
+
+
 def test_options_take_the_types_of_their_parameters():
     parse = build_parser().parse_args
     assert parse("domain_spike_days --data-dir d --factor 2.5".split()).factor == 2.5

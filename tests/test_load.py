@@ -82,6 +82,12 @@ def test_absent_fields_get_defaults_and_explicit_nulls_stay(spark):
     assert [null[name] for name in names] == [None, None, None, None, "", "", [], None]
 
 
+def test_a_wrongly_typed_field_does_not_spoil_the_others(spark):
+    item = {"score": "many", "kids": {"a": [1]}, "time": 1.5, "type": "story", "id": 4, "by": "ann"}
+    (row,) = clean(spark, item)
+    assert (row.score, row.kids, row.time, row.id, row.by) == (None, [], None, 4, "ann")
+
+
 def test_a_smaller_top_is_a_subset(spark, awkward_dir):
     lists = RANK_LISTS.read(spark, awkward_dir)
     assert_same_rows(rankings.ranked_ids(lists, 3), rankings.ranked_ids(lists).where("rank <= 3"))

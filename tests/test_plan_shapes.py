@@ -14,7 +14,8 @@ from storylake.plans.trends import queries as trends
 from storylake.registry import all_queries
 from storylake.sources.day_table import DayTable
 from storylake.sources.scratch import materialize
-from storylake.sources.tables import STORIES
+from storylake.sources.tables import ITEM_RESPONSES, STORIES
+from storylake.streaming.fetches import StoryIngest
 from tests.helpers import data_files, executed_plan, settings
 
 # As if no table were small enough to broadcast, and a few kilobytes made a large partition.
@@ -48,8 +49,9 @@ def test_date_filters_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(run_date,2024-01-28)" in weeks
 
 
-def test_a_body_is_parsed_once(spark, sample_dir):
-    assert executed_plan(ingest.transform_stories(spark, sample_dir)).count("parseJson") == 1
+def test_a_body_is_checked_once_and_read_once_for_all_filters_and_fields(spark, sample_dir):
+    plan = executed_plan(ingest.transform_stories(spark, sample_dir))
+    assert (plan.count("parseJson"), plan.count("from_json")) == (1, 1)
 
 
 @pytest.mark.parametrize("query", [trends.daily_top_all_days, trends.domain_velocity_history])
@@ -85,3 +87,9 @@ def test_a_hot_day_is_written_by_several_tasks(spark, sample_dir, tmp_path):
     lake.replace(in_several_files.withColumn("run_date", hot))
     files_per_day = Counter(str(path.parent) for path in data_files(tmp_path))
     assert files_per_day[lake.folder("2024-03-01")] > 1
+
+
+def test_a_stream_batch_of_one_day_is_written_by_several_tasks(spark, sample_dir, tmp_path):
+    job = StoryIngest(spark, str(tmp_path))
+    job.run(ITEM_RESPONSES.stream(spark, sample_dir).withColumn("run_date", F.lit("2024-03-01")))
+    assert len(data_files(job.lake.folder("2024-03-01"))) > 1

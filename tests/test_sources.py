@@ -37,6 +37,16 @@ def test_a_line_has_every_story_field_with_nulls_written_out(lake):
     assert json.loads(path.read_text()) == {name: expected[name] for name in STORY.names}
 
 
+def test_a_text_beyond_the_json_readers_default_limit_survives(spark, lake):
+    length = 21_000_000
+    lake.overwrite(frame(spark, STORIES, [story(9, text="a" * length)]))
+    table = catalog.scratch_table(spark)
+    catalog.register_table(spark, table, lake.root)
+    catalog.repair_partitions(spark, table)
+    for rows in (lake.read(), catalog.read_table(spark, table)):
+        assert tuples(rows.agg(F.max(F.length("text")))) == [(length,)]
+
+
 def test_replacing_days_empties_those_without_rows_and_leaves_the_others(spark, lake):
     untouched = data_files(lake.folder("2024-01-01"))
     dates = ["2024-01-02", "2024-01-03", "2024-01-04"]
@@ -113,7 +123,7 @@ def test_registered_table_skips_damaged_lines_and_stray_files(spark, lake):
         catalog.repair_partitions(spark, table)
     rows = catalog.read_table(spark, table)
     assert sorted(tuples(rows.select("id"))) == [(1,), (2,), (3,), (4,), (6,)]
-    assert rows.count() == 5
+    assert rows.count() == lake.read(lake.dates()).count() == 5
     assert catalog.registered_dates(spark, table) == lake.dates()
 
 
