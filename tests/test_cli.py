@@ -19,7 +19,7 @@ def test_every_query_is_a_subcommand_that_needs_only_its_tables():
 
 def test_the_documentation_lists_exactly_the_jobs_that_exist():
     page = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
-    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == [*all_commands(), *all_queries()]
+    assert re.findall(r"^- `(\w+)`", page, re.MULTILINE) == [*all_commands(), *all_queries()]
 
 
 def test_options_take_the_types_of_their_parameters():
