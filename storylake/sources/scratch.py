@@ -1,12 +1,16 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storylake.sources import storage
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -39,5 +43,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     storage.make_temporary_folder(spark, folder)
+    return _stored(rows, folder)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``materialize`` whose tables last only as long as the ``with`` block."""
+    with storage.folder_for_block(spark, shared_root(spark) + "/storylake") as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{unique_name('table')}")
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,5 +1,9 @@
 """File operations through Hadoop's file system API, so that any URI Spark can read works."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +46,18 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name in ``parent``, and remove it after the ``with`` block."""
+    path = f"{parent}/work_{uuid4().hex}"
+    make_temporary_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+
+
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It must not exist yet."""
     file_system, location = _resolve(spark, path)

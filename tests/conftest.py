@@ -1,13 +1,11 @@
 """The Spark session and the folders of input tables that all tests share."""
 
-import os
-
 import pytest
 
 from storylake.session import local_session
 from storylake.sources.tables import ALL_TABLES
 from tests import awkward_tables
-from tests.helpers import write_table
+from tests.helpers import required_path, write_table
 
 
 @pytest.fixture(scope="session")
@@ -29,13 +27,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Sample tables with a few thousand rows each."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return required_path("TEST_DATA_DIR", "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Sample tables that are large enough to judge estimates and models by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return required_path("TEST_DATA_DIR", "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building input rows and comparing results."""
 
 import math
+import os
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from importlib import import_module
@@ -11,11 +12,19 @@ import duckdb
 import numpy
 import pyarrow
 import pyarrow.parquet
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from storylake.sources.tables import ALL_TABLES
 
 
+def required_path(variable, name):
+    """``name`` in the folder that an environment variable gives; without it the test fails."""
+    if variable not in os.environ:
+        pytest.fail(f"Set {variable} to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ[variable], name)
+
+
 def instant(text):
     """A UTC time from its ISO form."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
