@@ -1,0 +1,39 @@
+"""Files that tasks stream to and from shared storage, in formats for which Spark has no source."""
+
+import os
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def _resolve(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path as Hadoop spells it, which is without percent escapes."""
+    if not re.match(r"\w+:/", path):
+        return fs.LocalFileSystem(), os.path.abspath(path)
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading at any position."""
+    file_system, location = _resolve(path)
+    return file_system.open_input_file(location)
+
+
+@contextmanager
+def create_file(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears under its name only once it is complete.
+
+    A task that is lost leaves at most a hidden draft, and its retry publishes the same name.
+    """
+    file_system, location = _resolve(path)
+    folder, _, name = location.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+        yield stream
+    file_system.move(draft, location)
