@@ -34,8 +34,8 @@ class Settings:
 
     feature_bits: int = 18
     longest_ngram: int = 2
-    alpha: float = 2.0
-    beta: float = 1.0
+    alpha: float = 5.0
+    beta: float = 0.3
     l1: float = 0.01
     l2: float = 0.01
     epochs: int = 3
