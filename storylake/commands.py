@@ -1,12 +1,12 @@
 """Operations on a lake that already exists, as opposed to the queries over input tables.
 
-A lake's ``root`` holds its manifests and, at the ``location`` ``<root>/raw/stories``, its day
+A lake's ``root`` holds its manifests and, at the ``location`` ``<root>/<prefix>``, its day
 folders. Spark's default catalog lasts only as long as the session, so the commands that read a
 table can register it over a location first. With a metastore the name is enough.
 """
 
+import logging
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,11 @@ from storylake.plans.ingest.load import Lake, StoryLoad
 from storylake.plans.ingest.rankings import TOP_N
 from storylake.plans.reports import adhoc, batch, reader
 from storylake.sources import catalog
+from storylake.sources.day_table import STORY_PREFIX, dated_by_folder
 from storylake.sources.tables import ITEM_RESPONSES, RANK_LISTS
 
+log = logging.getLogger(__name__)
+
 
 def _register(spark: SparkSession, table: str, location: str | None) -> None:
     if location:
@@ -27,18 +30,24 @@ def _register(spark: SparkSession, table: str, location: str | None) -> None:
 
 
 def resume(
-    spark: SparkSession, data_dir: str, root: str, table: str, attempt: int = 1, top_n: int = TOP_N
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    table: str,
+    attempt: int = 1,
+    top_n: int = TOP_N,
+    prefix: str = STORY_PREFIX,
 ) -> DataFrame:
     """Load every landed run date that has no manifest yet, and list the manifests of those."""
     lists, responses = RANK_LISTS.read(spark, data_dir), ITEM_RESPONSES.read(spark, data_dir)
-    lake = Lake(spark, root, table)
+    lake = Lake(spark, root, table, prefix)
     loaded = StoryLoad(lists, responses, lake, top_n).resume(attempt)
     return lake.manifests.read().where(F.col("run_date").isin(loaded)).orderBy("run_date")
 
 
-def verify(spark: SparkSession, root: str, table: str) -> DataFrame:
+def verify(spark: SparkSession, root: str, table: str, prefix: str = STORY_PREFIX) -> DataFrame:
     """Check every day of a loaded lake against its manifest, disagreements first."""
-    return Lake(spark, root, table).verify().orderBy("consistent", "run_date")
+    return Lake(spark, root, table, prefix).verify().orderBy("consistent", "run_date")
 
 
 def bootstrap(spark: SparkSession, location: str, database: str) -> DataFrame:
@@ -89,10 +98,10 @@ def front_page(
     template: str | None = None,
     location: str | None = None,
 ) -> DataFrame:
-    """Write a day's first reader page to a local HTML file, if the day has any stories."""
+    """Write all of a day's stories as linked HTML pages, from page-1.html on, into a folder."""
     _register(spark, table, location)
-    html = Path(template).read_text(encoding="utf-8") if template else reader.default_template()
-    pages = reader.render_pages(catalog.read_table(spark, table).where(in_folder(day)), html)
-    if first := pages.where(F.col("page") == 1).first():
-        Path(output).write_text(first.html, encoding="utf-8")
-    return pages.drop("html").orderBy("page")
+    stories = dated_by_folder(catalog.read_table(spark, table).where(in_folder(day)))
+    pages = reader.export_pages(stories, reader.load_template(template), output)
+    if pages.isEmpty():
+        log.warning("No stories yet for %s; %s is unchanged", day, output)
+    return pages.orderBy("page")

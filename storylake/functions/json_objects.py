@@ -1,53 +1,146 @@
-"""Strict parsing of text that should hold exactly one JSON object.
+"""Strict reading of text that should hold exactly one JSON object, whatever its size or depth.
 
-``from_json`` cannot tell an absent key from an explicit null, and all of Spark's JSON parsers stop
-after the first value and ignore what follows it. The text is therefore parsed into a variant as
-``[text, checksum of text]``: only if the text is one complete value does the checksum come out as
-the second element. Read the parsed column with the accessors of this module.
+``from_json`` alone will not do. It ignores what follows the first value, cannot tell an absent key
+from an explicit null, and has a limit on the length of keys that no option lifts. So the text is
+parsed between two copies of its checksum, which come out in their places only if it is one complete
+value. And a key that is null or very long is first replaced by a short mark that it was there.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-JSON_WHITE_SPACE = " \t\r\n"
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from storylake.schemas import STRING, schema_of
 
-def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
-    """Add column ``name``: the parsed text, or null unless it is one complete JSON object."""
+JSON_WHITE_SPACE = " \t\r\n"
+NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
+
+# A string literal, and one character inside a valid one.
+QUOTED = r'"(?:[^"\\]++|\\[\s\S])*+"'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_NAME = _CHARACTER + "{0,256}+"
+# Everything from the last match up to the next key that is long or null, and that key's start.
+_UP_TO_MARKED_KEY = (
+    rf'\G((?:[^"]++|{QUOTED}(?!\s*+:)|"{_NAME}"(?!\s*+:\s*+null))*+"{_NAME}){_CHARACTER}*+"'
+)
+_MARK, _MARK_AS_JSON = "\x7f", r"\\u007f"
+_CHECKSUM = f"{_MARK}checksum"
+
+
+def with_json_object(
+    rows: DataFrame, text_column: str, name: str, keys: Iterable[str] = ()
+) -> DataFrame:
+    """Add column ``name``, which is null unless the text is one complete JSON object.
+
+    The accessors of this module can read its top-level ``keys`` from that column.
+    """
     text = F.col(text_column)
-    checksum = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    checksum = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit(f'{{"{_CHECKSUM}":'), checksum, F.lit("}"))
+    marked = F.regexp_replace(text, _UP_TO_MARKED_KEY, f'$1{_MARK_AS_JSON}":"",""')
+    framed = F.concat(F.lit('{"parts":['), F.concat_ws(",", seal, marked, seal), F.lit("]}"))
+    wanted = [_CHECKSUM, *(key + ending for key in keys for ending in ("", _MARK))]
+    schema = schema_of(parts=ArrayType(schema_of(**dict.fromkeys(wanted, STRING))), damaged=STRING)
     opens_object = F.btrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
-    # Filters are not pushed through a generator, so the text is parsed once, not once per filter.
-    parsed = F.explode(F.array(F.when(opens_object, F.try_parse_json(framed))))
-    complete = F.try_variant_get(name, "$[1]", "bigint") == checksum
-    return rows.withColumn(name, parsed).withColumn(name, F.when(complete, F.col(name)))
-
+    frame = F.when(opens_object, F.from_json(framed, schema, NO_LIMITS | STRICT))
 
-def as_struct(parsed: str, text_column: str, schema: StructType) -> Column:
-    """The object read against ``schema``; a null, absent or wrongly typed field is null.
-
-    For more than a few fields, reading the text again is faster than casting the variant.
-    """
-    return F.when(F.col(parsed).isNotNull(), F.from_json(text_column, schema))
+    parts = F.col(name)["parts"]
+    complete = F.col(name)["damaged"].isNull() & (F.size(parts) == 3)
+    for place in (0, 2):
+        complete &= F.get(parts, place)[_CHECKSUM] == checksum
+    # Filters are not pushed through a generator, so the text is parsed once, not once per filter.
+    parsed = rows.withColumn(name, F.explode(F.array(frame)))
+    return parsed.withColumn(name, F.when(complete, F.get(parts, 1)))
 
 
-def as_map(parsed: str) -> Column:
-    """The object's top-level keys, each with its value as a variant."""
-    return F.try_variant_get(parsed, "$[0]", "map<string,variant>")
+def field(parsed: str, key: str, data_type: DataType = STRING) -> Column:
+    """One top-level value; null if it is null, absent or unconvertible."""
+    return converted(F.col(parsed)[key], data_type)
 
 
-def field(parsed: str, key: str, sql_type: str) -> Column:
-    """One top-level value; null if it is null, absent or unconvertible."""
-    return F.try_variant_get(parsed, f"$[0].{key}", sql_type)
+def as_struct(parsed: str, schema: StructType) -> Column:
+    """The fields of ``schema`` together, or null where there is no object."""
+    fields = (field(parsed, column.name, column.dataType).alias(column.name) for column in schema)
+    return F.when(F.col(parsed).isNotNull(), F.struct(*fields))
 
 
 def has_key(parsed: str, key: str) -> Column:
     """Whether the object has the top-level key, even with the value null."""
-    return field(parsed, key, "variant").isNotNull()
+    return F.coalesce(F.col(parsed)[key], F.col(parsed)[key + _MARK]).isNotNull()
 
 
 def has_any_key(text_column: str) -> Column:
     """Whether the text of a JSON object is more than ``{}``."""
     return F.col(text_column).contains('"')
+
+
+def with_readable_keys(text: Column) -> Column:
+    """Valid JSON in which a key is cut to 4,096 characters, well within what a JSON table reads."""
+    name = _CHARACTER + "{0,4096}+"
+    return F.regexp_replace(
+        text, rf'\G((?:[^"]++|{QUOTED}(?!\s*+:)|"{name}")*+"{name}){_CHARACTER}*+"', '$1"'
+    )
+
+
+def members(text: Column) -> Column:
+    """Each top-level ``key`` of a valid JSON object, with its ``value`` exactly as written.
+
+    Spark's parsers respell numbers and refuse deep nesting here, so the text is cut at the commas
+    that lie outside all strings and inner brackets.
+    """
+    inner = F.regexp_extract(text, r"(?s)\{\s*+(.*)\}", 1)
+    between_commas = rf'(?:[^",\[]++|{QUOTED}|\[(?:[^\[\]{{"]*+\])?+)++'
+
+    def cut(pieces: Column) -> Column:
+        def advance(state: Column, piece: Column) -> Column:
+            outside = F.regexp_replace(piece, QUOTED, "")
+            opened, closed = (F.regexp_count(outside, F.lit(b)) for b in (r"[\[{]", r"[\]}]"))
+            depth, passed = state["depth"] + opened - closed, state["passed"] + 1
+            ends = F.when(depth == 0, F.concat(state["ends"], F.array(passed)))
+            return _scan_state(depth, passed, ends.otherwise(state["ends"]))
+
+        def joined(state: Column) -> Column:
+            ends = state["ends"]
+            return F.transform(
+                F.slice(ends, 2, F.size(ends)),
+                lambda end, n: F.array_join(F.slice(pieces, ends[n] + 1, end - ends[n]), ","),
+            )
+
+        return F.aggregate(pieces, _scan_state(F.lit(0), F.lit(0), F.lit([0])), advance, joined)
+
+    def split_member(member: Column) -> Column:
+        key = unquoted(F.regexp_extract(member, QUOTED, 0))
+        padded = F.regexp_extract(member, rf"(?s){QUOTED}\s*:(.*)", 1)
+        return F.struct(key.alias("key"), F.btrim(padded, F.lit(JSON_WHITE_SPACE)).alias("value"))
+
+    # Passing the pieces through a one-element array has them computed once.
+    pieces = F.array(F.regexp_extract_all(inner, F.lit(between_commas), 0))
+    return F.transform(F.transform(pieces, cut)[0], split_member)
+
+
+def _scan_state(depth: Column, passed: Column, ends: Column) -> Column:
+    return F.struct(depth.alias("depth"), passed.alias("passed"), ends.alias("ends"))
+
+
+def unquoted(value: Column) -> Column:
+    """The content of a JSON string, null for ``null``, and any other value as it is written."""
+    decoded = F.from_json(F.concat(F.lit("["), value, F.lit("]")), ArrayType(STRING), NO_LIMITS)
+    return (
+        F.when(~value.startswith('"'), F.when(value != "null", value))
+        .when(value.contains("\\"), decoded[0])
+        .otherwise(F.btrim(value, F.lit('"')))
+    )
+
+
+def converted(value: Column, data_type: DataType) -> Column:
+    """An unquoted value in ``data_type``; null if it does not fit."""
+    if isinstance(data_type, ArrayType):
+        return F.from_json(value, data_type, NO_LIMITS)
+    return value.try_cast(data_type)

@@ -8,14 +8,13 @@ from storylake.functions.dates import utc_date
 from storylake.operators.latest import latest_per_key
 from storylake.plans.archive import files
 from storylake.schemas import MANIFEST, MANIFEST_VERSION
-from storylake.sources.day_table import DayTable
+from storylake.sources.day_table import STORY_PREFIX, DayTable
 
 
 def current_claims(manifests: DataFrame, quarantine_root: str) -> DataFrame:
     """What the last readable manifest says about each path. The unreadable ones are set aside."""
-    parsed = json_objects.with_json_object(manifests, "body", "claim").withColumn(
-        "claim", json_objects.as_struct("claim", "body", MANIFEST)
-    )
+    parsed = json_objects.with_json_object(manifests, "body", "claim", MANIFEST.names)
+    parsed = parsed.withColumn("claim", json_objects.as_struct("claim", MANIFEST))
     readable = F.col("claim.s3_path").isNotNull()
     unreadable = parsed.where(~readable).withColumn("date", utc_date(F.unix_seconds("written_at")))
     quarantine = DayTable(manifests.sparkSession, quarantine_root, MANIFEST_VERSION)
@@ -29,9 +28,11 @@ def current_claims(manifests: DataFrame, quarantine_root: str) -> DataFrame:
     return latest_per_key(claims, ["path"], ["manifest_id"])
 
 
-def reconcile(manifests: DataFrame, objects: DataFrame, quarantine_root: str) -> DataFrame:
+def reconcile(
+    manifests: DataFrame, objects: DataFrame, quarantine_root: str, prefix: str = STORY_PREFIX
+) -> DataFrame:
     """Claimed and actual figures, with a verdict, for every path that has a file or a manifest."""
-    existing = files.current_totals(objects).where(~F.col("deleted"))
+    existing = files.current_totals(objects, prefix).where(~F.col("deleted"))
     actual = existing.select(
         "path", F.col("record_count").alias("actual_count"), F.col("top_score").alias("actual_top")
     )
@@ -48,7 +49,7 @@ def reconcile(manifests: DataFrame, objects: DataFrame, quarantine_root: str) ->
     )
 
 
-def missing_days(objects: DataFrame) -> DataFrame:
+def missing_days(objects: DataFrame, prefix: str = STORY_PREFIX) -> DataFrame:
     """The dates within the archive's span for which a bucket has no record, and why."""
     state = (
         F.when(F.col("deleted"), "deleted")
@@ -57,10 +58,10 @@ def missing_days(objects: DataFrame) -> DataFrame:
     )
     # A bucket has one data file per date, so its map is no larger than the calendar.
     states = F.map_from_entries(F.collect_list(F.struct("folder_date", state)))
-    buckets = files.current_totals(objects).groupBy("bucket").agg(states.alias("states"))
+    buckets = files.current_totals(objects, prefix).groupBy("bucket").agg(states.alias("states"))
 
     day = F.unix_date(F.col("folder_date").try_cast("date"))
-    span = files.data_versions(objects).agg(F.sequence(F.min(day), F.max(day))).scalar()
+    span = files.data_versions(objects, prefix).agg(F.sequence(F.min(day), F.max(day))).scalar()
     expected = buckets.withColumn("span", span).withColumn("day", F.explode("span"))
     run_date = F.date_from_unix_date("day").cast("string")
     reason = F.coalesce(F.col("states")[run_date], F.lit("never_written"))

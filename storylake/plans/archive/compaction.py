@@ -4,36 +4,63 @@ Each compaction writes a new generation of the table, which readers see only aft
 counts have been checked against the source.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from storylake.functions import json_objects
 from storylake.functions.dates import folder_date
+from storylake.functions.json_objects import NO_LIMITS
 from storylake.functions.numbers import or_zero
 from storylake.plans.archive import fields, files
-from storylake.schemas import DAY_FOLDER, STORY
+from storylake.schemas import DAY_FOLDER, STORY, STRING, schema_of
 from storylake.sources.commits import CommitLog
-from storylake.sources.day_table import clustered_by_day, day_writer
+from storylake.sources.day_table import STORY_PREFIX, clustered_by_day, day_writer
+from storylake.sources.literals import literal_frame
 
 
 class CompactionError(RuntimeError):
     """The written table does not hold the source's records, so it was not published."""
 
 
-def _typed_columns(found: list[fields.Field]) -> list[Column]:
-    """The story columns and every further field. A name that is taken gets underscores added."""
+def _schema(found: list[fields.Field]) -> StructType:
+    """The story columns and every further field."""
     types = {column.name: column.dataType.simpleString() for column in STORY}
     for field in found:
         types[field.name] = fields.wider_type(types.get(field.name, fields.VOID), field.sql_type)
-    taken = {"", "source_path", "folder_date", *DAY_FOLDER.names}
-    columns = []
-    for key, sql_type in types.items():
-        name = key
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        columns.append(F.col("entries")[key].cast(fields.storable_type(sql_type)).alias(name))
-    return columns
+    return fields.table_schema(types, ["source_path", "folder_date", *DAY_FOLDER.names])
+
+
+def _typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
+    """The records in the columns of ``schema``, with their ``source_path`` and ``folder_date``.
+
+    A record is respelled with the numbers of its columns as keys and then parsed once, so the work
+    follows its own fields and not the width of the table. Text columns get values as written.
+    """
+    listed = [
+        {"key": column.metadata["key"], "to": {"number": n, "is_text": column.dataType == STRING}}
+        for n, column in enumerate(schema)
+    ]
+    layout = "array<struct<key: string, to: struct<number: int, is_text: boolean>>>"
+    targets = F.map_from_entries(F.from_json(F.lit(json.dumps(listed)), layout, NO_LIMITS))
+
+    def respell(member: Column) -> Column:
+        target = F.col("targets")[member.key]
+        as_text = target.is_text & ~member.value.startswith('"') & (member.value != "null")
+        in_quotes = F.regexp_extract(F.to_json(F.array(member.value)), json_objects.QUOTED, 0)
+        value = F.when(as_text, in_quotes).otherwise(member.value)
+        return F.format_string('"%d":%s', target.number, value)
+
+    members = F.array_join(F.transform(json_objects.members(F.col("line")), respell), ",")
+    numbered = StructType([StructField(str(n), column.dataType) for n, column in enumerate(schema)])
+    row = F.from_json(F.concat(F.lit("{"), members, F.lit("}")), numbered, NO_LIMITS)
+    # As a subquery, the map of targets is built once and not for every record.
+    constant = records.sparkSession.range(1, numPartitions=1).select(targets).scalar()
+    with_targets = records.withColumn("targets", constant)
+    rows = with_targets.select(F.inline(F.array(row)), "path", "folder_date")
+    return rows.toDF(*schema.names, "source_path", "folder_date")
 
 
 def check_record_counts(written: DataFrame, source_counts: DataFrame) -> None:
@@ -45,21 +72,21 @@ def check_record_counts(written: DataFrame, source_counts: DataFrame) -> None:
         raise CompactionError(f"{wrong.folder_date} is off by {wrong.surplus:+d} records")
 
 
-def compact(objects: DataFrame, root: str) -> None:
-    """Publish all current records under ``root``, with all their fields and their source path."""
+def compact(objects: DataFrame, root: str, prefix: str = STORY_PREFIX) -> None:
+    """Publish all current records under ``root``, with all their fields and their source path.
+
+    A column's metadata has the ``key`` that it holds, since a key that clashes must be renamed.
+    """
     spark = objects.sparkSession
-    records = files.records(files.current_files(objects))
+    records = files.records(files.current_files(objects, prefix))
     counts = fields.field_counts(records, "folder_date")
-    rows = records.withColumn("entries", json_objects.as_map("record")).select(
-        *_typed_columns(fields.discovered_fields(counts)),
-        F.col("path").alias("source_path"),
-        "folder_date",
-    )
-    filed = clustered_by_day(rows, "folder_date").drop("folder_date")
+    schema = _schema(fields.discovered_fields(counts))
+    filed = clustered_by_day(_typed_rows(records, schema), "folder_date").drop("folder_date")
+    no_rows = literal_frame(spark, [], schema_of(schema_of(schema, source_path=STRING), DAY_FOLDER))
 
     def write_and_check(folder: str) -> None:
         day_writer(filed, "parquet").save(f"{folder}/days")
-        filed.limit(0).write.parquet(f"{folder}/schema")
+        no_rows.write.parquet(f"{folder}/schema")
         check_record_counts(_read_generation(spark, folder), counts)
 
     generations = CommitLog(spark, root)
@@ -82,7 +109,8 @@ def _read_generation(spark: SparkSession, folder: str) -> DataFrame:
 
 def day_summary(compacted: DataFrame) -> DataFrame:
     """Per day of the compacted table: source files, records, stories and totals."""
-    views = F.col("views") if "views" in compacted.columns else F.lit(None)
+    names = {column.metadata.get("key"): column.name for column in compacted.schema}
+    views = F.col(names["views"]) if "views" in names else F.lit(None)
     return compacted.groupBy(*DAY_FOLDER.names).agg(
         F.count_distinct("source_path").alias("source_files"),
         F.count("*").alias("record_count"),

@@ -3,9 +3,9 @@
 A crawl only adds: it never drops a partition or a column, and never touches a data file.
 """
 
+import json
 import logging
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ from storylake.sources.literals import literal_frame
 
 log = logging.getLogger(__name__)
 
+# The table property in which crawls remember what a column type cannot say, such as that a field
+# has only been null. It is in hex, as Spark hides values with words like "token" or "secret".
+FIELD_TYPES = "storylake.field_types"
+
 
 @dataclass(frozen=True)
 class FolderChanges:
@@ -61,6 +65,7 @@ def partition_totals(spark: SparkSession, table: str) -> DataFrame:
 
 def folder_changes(spark: SparkSession, table: str, root: str) -> FolderChanges:
     """Compare folder names with the catalog, and log the folders that have vanished."""
+    catalog.finish_redeclaration(spark, table)
     present = set(DayTable(spark, root).dates())
     known = set(catalog.registered_dates(spark, table) if catalog.has_table(spark, table) else ())
     changes = FolderChanges(sorted(present - known), sorted(known - present))
@@ -80,27 +85,36 @@ def crawl(spark: SparkSession, table: str, root: str) -> DataFrame:
     """Register the new day folders and the fields that they bring; create the table if needed.
 
     Only new folders are read, in one pass. Their fields become columns in date order, a column is
-    widened if new values need it, and older partitions read the new columns as null. Returns the
-    profile of the new folders' fields.
+    widened if new values need it, and older partitions read the new columns as null. Crawling day
+    by day or all at once gives the same table. A field whose name clashes with another column's is
+    a column of the view ``<table>_all_fields``. Returns the profile of the new folders' fields.
     """
     dates = folder_changes(spark, table, root).new
     counts = fields.field_counts(_records_of(spark, root, dates), "folder_date")
-    existing = catalog.data_columns(spark, table) if catalog.has_table(spark, table) else []
-    types = {column.name: column.dataType.simpleString() for column in existing}
-    for _, arrivals in groupby(fields.discovered_fields(counts), lambda field: field.first_date):
-        for field in arrivals:
-            known = types.get(field.name, fields.VOID)
-            types[field.name] = fields.wider_type(known, field.sql_type)
-        schema = fields.table_schema(types, DAY_FOLDER.names)
-        catalog.register_table(spark, table, root, schema)
-        catalog.evolve_table(spark, table, schema)
+    types, tables = _known_types(spark, table), []
+    for field in fields.discovered_fields(counts):
+        types[field.name] = fields.wider_type(types.get(field.name, fields.VOID), field.sql_type)
     if types:
-        catalog.add_partitions(spark, table, dates)
-        if shadowed := set(types) - set(catalog.data_columns(spark, table).names):
-            log.warning("Names of other columns hide these fields: %s", ", ".join(sorted(shadowed)))
+        schema = fields.table_schema(types, DAY_FOLDER.names)
+        tables = catalog.declare_fields(spark, table, root, schema)
+        catalog.set_table_property(spark, table, FIELD_TYPES, json.dumps(types).encode().hex())
+    # The partitions of the table itself come last, as they mark the folders as crawled.
+    for name in reversed(tables):
+        unregistered = dates if name == table else folder_changes(spark, name, root).new
+        catalog.add_partitions(spark, name, unregistered)
     return fields.field_profile(counts).where(~F.col("column_name").isin(DAY_FOLDER.names))
 
 
+def _known_types(spark: SparkSession, table: str) -> dict[str, str]:
+    if not catalog.has_table(spark, table):
+        return {}
+    noted = catalog.table_property(spark, table, FIELD_TYPES)
+    types = json.loads(bytes.fromhex(noted)) if noted else {}
+    for column in catalog.data_columns(spark, table):
+        types.setdefault(column.name, column.dataType.simpleString())
+    return types
+
+
 def _records_of(spark: SparkSession, root: str, dates: list[str]) -> DataFrame:
     lines = DayTable(spark, root, schema_of(line=STRING), "text").read(dates)
     parsed = json_objects.with_json_object(lines, "line", "record")

@@ -10,22 +10,32 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from storylake.functions import json_objects
 from storylake.functions.numbers import or_zero
+from storylake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
 from storylake.sources.scratch import materialize
 
-# More distinct keys than this means that records use keys as data, which no table can hold.
-MAX_FIELDS = 10_000
-
-# The type of a field that has only been null.
+# The type of a field that has only been null, and that of integers which a double would round.
 VOID = "void"
+LONG = "long"
+EXACT_IN_DOUBLE = 2**53
+DOUBLE_DIGITS = 17
+
+COLUMN_TYPES = {
+    VOID: STRING,
+    "boolean": BOOLEAN,
+    "bigint": BIGINT,
+    LONG: BIGINT,
+    "double": DOUBLE,
+    "string": STRING,
+}
 
 
 @dataclass(frozen=True)
 class Field:
-    """A top-level key, the first folder date that has it, and the SQL type of its values."""
+    """A top-level key, the first folder date that has it, and the type of its values."""
 
     name: str
     first_date: str
@@ -33,75 +43,107 @@ class Field:
 
 
 def wider_type(one: str, other: str) -> str:
-    """The narrowest SQL type for the values of two. A string column holds any JSON as text."""
+    """The narrowest type that holds the values of two without loss. A string holds any JSON."""
     if one == other or other == VOID:
         return one
     if one == VOID:
         return other
     if one.startswith("array<") and other.startswith("array<"):
-        elements = (name.removeprefix("array<").removesuffix(">") for name in (one, other))
-        return f"array<{wider_type(*elements)}>"
-    return "double" if {one, other} == {"bigint", "double"} else "string"
+        return f"array<{wider_type(_element_type(one), _element_type(other))}>"
+    beside_bigint = {one, other} - {"bigint"}
+    return beside_bigint.pop() if beside_bigint in ({LONG}, {"double"}) else "string"
 
 
 def storable_type(sql_type: str) -> DataType:
     """The column type for ``sql_type``; text where no value has shown the type yet."""
-    return DataType.fromDDL(sql_type.replace(VOID, "string"))
+    if sql_type.startswith("array<"):
+        return ArrayType(storable_type(_element_type(sql_type)))
+    return COLUMN_TYPES.get(sql_type) or DataType.fromDDL(sql_type)
+
+
+def _element_type(sql_type: str) -> str:
+    return sql_type.removeprefix("array<").removesuffix(">")
 
 
 def table_schema(types: dict[str, str], reserved: Iterable[str]) -> StructType:
-    """Columns for fields. Spark ignores case in names, so only a name's first spelling gets one."""
-    taken = {name.lower() for name in reserved}
+    """A column for every field, with the field's name as ``key`` in its metadata.
+
+    Spark ignores case in names, so a name that is taken in any spelling gets underscores added.
+    """
+    taken = {"", *(name.lower() for name in reserved)}
     columns = []
-    for name, sql_type in types.items():
-        if name.lower() not in taken:
-            taken.add(name.lower())
-            columns.append(StructField(name, storable_type(sql_type)))
+    for key, sql_type in types.items():
+        name = key
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(StructField(name, storable_type(sql_type), metadata={"key": key}))
     return StructType(columns)
 
 
-def _kind(shape: Column) -> Column:
-    # A variant stores 2.0 and an integer beyond 64 bits alike; only the text tells them apart.
-    written = F.from_json("line", "map<string,string>")[F.col("field")]
-    long_integer = (F.abs(F.col("value").cast("double")) >= 2.0**63) & written.rlike(r"\A-?\d+\z")
+def _kind(value: Column) -> Column:
+    return (
+        F.when(value.startswith('"'), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?\d++\z"), "integer")
+        .when(value != "null", "number")
+    )
+
+
+def _plain_type(value: Column) -> Column:
+    """The type of a written value, taking anything nested as text."""
+    kind, integer, real = _kind(value), value.try_cast("bigint"), F.abs(value.try_cast("double"))
+    digits = F.length(F.btrim(F.regexp_replace(value, r"[-.]|[eE].*", ""), F.lit("0")))
+    fits_double = (digits == 0) | (digits <= DOUBLE_DIGITS) & real.between(1e-300, 1e300)
     return (
-        F.when(shape == VOID, None)
-        .when(shape == "bigint", "integer")
-        .when(shape.isin("string", "boolean"), shape)
-        .when(shape.startswith("array"), "array")
-        .when(shape.startswith("object"), "object")
-        .when(long_integer, "integer")
-        .otherwise("number")
+        F.when(kind.isNull(), VOID)
+        .when(kind.isin("string", "boolean"), kind)
+        .when((kind == "integer") & integer.between(-EXACT_IN_DOUBLE, EXACT_IN_DOUBLE), "bigint")
+        .when((kind == "integer") & integer.isNotNull(), LONG)
+        .when((kind == "number") & fits_double, "double")
+        .otherwise("string")
     )
 
 
+def _types(value: Column) -> Column:
+    """The types that a column must hold for a written value: one for each kind of array element."""
+    elements = F.regexp_extract_all(
+        F.substr(value, F.lit(2)), F.lit(rf'{json_objects.QUOTED}|[\[{{]|[^\s,\]"]++'), 0
+    )
+    is_flat = ~F.exists(elements, lambda element: element.isin("[", "{"))
+    element_types = F.array_union(F.array(F.lit(VOID)), F.transform(elements, _plain_type))
+    array_types = F.transform(element_types, lambda name: F.format_string("array<%s>", name))
+    plain = F.array(_plain_type(value))
+    return F.when(value.startswith("[") & is_flat, array_types).otherwise(plain)
+
+
 def field_counts(records: DataFrame, folder: str) -> DataFrame:
-    """Count the ``values`` of records by ``folder``, ``field``, JSON ``kind`` and ``sql_type``.
+    """Count the ``values`` of records by ``folder``, ``field``, JSON ``kind`` and ``sql_types``.
 
     ``kind`` is null for null values. ``records`` counts each record once, under its first field
-    or, if it has none, under a null one. Raises ``ValueError`` beyond ``MAX_FIELDS`` fields.
+    or, if it has none, under a null one.
     """
-    entries = records.select(
+    listed = F.posexplode_outer(json_objects.members(F.col("line"))).alias("place", "member")
+    value = F.col("member.value")
+    described = records.select(folder, listed).select(
         folder,
-        "line",
-        F.posexplode_outer(json_objects.as_map("record")).alias("place", "field", "value"),
+        "place",
+        F.col("member.key").alias("field"),
+        _kind(value).alias("kind"),
+        _types(value).alias("sql_types"),
     )
-    shape = F.lower(F.schema_of_variant("value"))
-    shaped = entries.withColumn("shape", F.regexp_replace(shape, r"decimal\(\d+,\d+\)", "double"))
-    shape = F.col("shape")
-    sql_type = (
-        F.when((F.col("kind") == "integer") & (shape != "bigint"), "string")
-        .when(shape.contains("object") | shape.contains("variant"), "string")
-        .otherwise(shape)
-    )
-    counts = materialize(
-        shaped.withColumn("kind", _kind(shape))
-        .groupBy(folder, "field", "kind", sql_type.alias("sql_type"))
-        .agg(F.count("*").alias("values"), F.count_if(or_zero("place") == 0).alias("records"))
+    return materialize(
+        described.groupBy(folder, "field", "kind", "sql_types").agg(
+            F.count("*").alias("values"), F.count_if(or_zero("place") == 0).alias("records")
+        )
     )
-    if counts.agg(F.count_distinct("field")).first()[0] > MAX_FIELDS:
-        raise ValueError(f"The records have more than {MAX_FIELDS} different keys")
-    return counts
+
+
+def field_types(counts: DataFrame) -> DataFrame:
+    """The counts of fields, with a row for each ``sql_type`` that their values need."""
+    return counts.where(F.col("field").isNotNull()).withColumn("sql_type", F.explode("sql_types"))
 
 
 def field_profile(counts: DataFrame) -> DataFrame:
@@ -132,12 +174,8 @@ def field_profile(counts: DataFrame) -> DataFrame:
 
 
 def discovered_fields(counts: DataFrame) -> list[Field]:
-    """From counts by ``folder_date``: all fields, at most ``MAX_FIELDS``, oldest first."""
-    found = (
-        counts.where(F.col("field").isNotNull())
-        .groupBy("field")
-        .agg(F.min("folder_date"), F.collect_set("sql_type"))
-        .collect()
-    )
+    """From counts by ``folder_date``: all fields, oldest first. They are the table's schema."""
+    by_field = field_types(counts).groupBy("field")
+    found = by_field.agg(F.min("folder_date"), F.collect_set("sql_type")).collect()
     fields = (Field(name, first, reduce(wider_type, types)) for name, first, types in found)
     return sorted(fields, key=lambda field: (field.first_date, field.name))

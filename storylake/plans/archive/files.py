@@ -5,6 +5,8 @@ one complete JSON object. A version without a body is a deletion.
 """
 
 import logging
+import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +19,12 @@ from storylake.functions.text import stripped
 from storylake.operators.calendar import run_dates
 from storylake.operators.latest import latest_per_key
 from storylake.schemas import DAY_FOLDER, INT, STORY, STRING, schema_of
-from storylake.sources.day_table import DayTable, clustered_by_day, day_writer
+from storylake.sources.day_table import STORY_PREFIX, DayTable, clustered_by_day, day_writer
 from storylake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-LAKE_ROOT = r"\As3://([^/]+)/raw/stories/"
-DATA_PATH = LAKE_ROOT + r"year=(\d{4})/month=(\d\d)/day=(\d\d)/stories\.json\z"
+DATA_FILE = r"year=(\d{4})/month=(\d\d)/day=(\d\d)/stories\.json\z"
 
 UNREADABLE_LINE = schema_of(path=STRING, line_number=INT, line=STRING)
 
@@ -33,12 +34,18 @@ def written_before(objects: DataFrame, instant: datetime) -> DataFrame:
     return objects.where(F.col("written_at") < F.lit(instant))
 
 
-def data_versions(objects: DataFrame) -> DataFrame:
+def lake_root(prefix: str) -> str:
+    """A pattern for the start of a path under ``prefix``, which captures the bucket."""
+    return r"\As3://([^/]+)/" + "".join(f"{re.escape(part)}/" for part in prefix.split("/") if part)
+
+
+def data_versions(objects: DataFrame, prefix: str = STORY_PREFIX) -> DataFrame:
     """All versions of data files, with ``bucket``, ``folder_date`` and ``deleted`` added."""
-    named = objects.where(F.col("path").rlike(DATA_PATH)).withColumns(
+    data_path = lake_root(prefix) + DATA_FILE
+    named = objects.where(F.col("path").rlike(data_path)).withColumns(
         {
-            "bucket": F.regexp_extract("path", DATA_PATH, 1),
-            "folder_date": F.regexp_replace("path", DATA_PATH, "$2-$3-$4"),
+            "bucket": F.regexp_extract("path", data_path, 1),
+            "folder_date": F.regexp_replace("path", data_path, "$2-$3-$4"),
             "deleted": F.col("body").isNull(),
         }
     )
@@ -50,46 +57,47 @@ def newest(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["path"], ["version_id"])
 
 
-def current_files(objects: DataFrame) -> DataFrame:
+def current_files(objects: DataFrame, prefix: str = STORY_PREFIX) -> DataFrame:
     """The data files that exist, empty ones included."""
-    versions = data_versions(objects).select("path", "version_id", "folder_date", "body")
+    versions = data_versions(objects, prefix).select("path", "version_id", "folder_date", "body")
     return newest(versions).where(F.col("body").isNotNull())
 
 
-def current_totals(objects: DataFrame) -> DataFrame:
+def current_totals(objects: DataFrame, prefix: str = STORY_PREFIX) -> DataFrame:
     """The ``file_totals`` of each data file's last version, even if it is a deletion.
 
     Totalling every version where it is read costs less than shuffling bodies to find the last.
     """
-    return newest(file_totals(data_versions(objects)))
+    return newest(file_totals(data_versions(objects, prefix)))
 
 
-def lines(files: DataFrame) -> DataFrame:
+def lines(files: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Replace ``body`` by ``line_number``, from 1, ``line`` and its parsed ``record`` or null.
 
-    An empty or deleted file gives one blank line, so no file is lost to a later grouping.
+    ``record`` holds the values of ``keys``. An empty or deleted file gives one blank line, so no
+    file is lost to a later grouping.
     """
     pieces = F.split(F.coalesce("body", F.lit("")), "\n")
     split = files.select("*", F.posexplode(pieces).alias("line_number", "line")).drop("body")
     numbered = split.withColumn("line_number", F.col("line_number") + 1)
-    return json_objects.with_json_object(numbered, "line", "record")
+    return json_objects.with_json_object(numbered, "line", "record", keys)
 
 
-def records(files: DataFrame) -> DataFrame:
+def records(files: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The ``lines`` that hold a record."""
-    return lines(files).where(F.col("record").isNotNull())
+    return lines(files, keys).where(F.col("record").isNotNull())
 
 
 def story_field(name: str) -> Column:
     """One story column of ``record``, in its declared type."""
-    return json_objects.field("record", name, STORY[name].dataType.simpleString())
+    return json_objects.field("record", name, STORY[name].dataType)
 
 
 def file_totals(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by its ``record_count``, ``top_score`` and ``total_score``."""
     described_by = [name for name in files.columns if name != "body"]
     return (
-        lines(files)
+        lines(files, ["score"])
         .groupBy(*described_by)
         .agg(
             F.count("record").alias("record_count"),
@@ -99,16 +107,16 @@ def file_totals(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_stories(objects: DataFrame, quarantine_root: str) -> DataFrame:
+def scan_stories(objects: DataFrame, quarantine_root: str, prefix: str = STORY_PREFIX) -> DataFrame:
     """The current records as story rows. Other lines, unless blank, are written to a quarantine."""
     unreadable = F.col("record").isNull() & (stripped(F.col("line")) != "")
     parsed = materialize(
-        lines(current_files(objects)).select(
+        lines(current_files(objects, prefix), STORY.names).select(
             "path",
             "folder_date",
             "line_number",
             F.when(unreadable, F.col("line")).alias("line"),
-            json_objects.as_struct("record", "line", STORY).alias("story"),
+            json_objects.as_struct("record", STORY).alias("story"),
         )
     )
     quarantine = DayTable(objects.sparkSession, quarantine_root, UNREADABLE_LINE)
@@ -120,13 +128,17 @@ def scan_stories(objects: DataFrame, quarantine_root: str) -> DataFrame:
     return filed.select("path", "story.*", *DAY_FOLDER.names)
 
 
-def lay_out(files: DataFrame, root: str, mode: str = "errorifexists") -> None:
+def lay_out(
+    files: DataFrame, root: str, mode: str = "errorifexists", for_story_table: bool = False
+) -> None:
     """Write the files of all buckets as one lake of day folders, with their records verbatim.
 
     Any other line is written blank, which readers skip. So a day whose files hold no record still
-    gets its folder.
+    gets its folder. Spark's JSON tables skip a record with a huge key, so a copy that is made
+    ``for_story_table``, which has no column for such a key, gets it shortened.
     """
-    text = F.when(F.col("record").isNotNull(), F.col("line")).otherwise("")
+    line = json_objects.with_readable_keys(F.col("line")) if for_story_table else F.col("line")
+    text = F.when(F.col("record").isNotNull(), line).otherwise("")
     filed = clustered_by_day(lines(files).select(text.alias("line"), "folder_date"), "folder_date")
     writer = day_writer(filed.drop("folder_date"), "text")
     writer.option("partitionOverwriteMode", "static").mode(mode).save(root)

@@ -1,58 +1,46 @@
-"""Sorting the folders under the lake root into tables by the shape of their records.
+"""Sorting the folders under a lake's prefix into tables by the shape of their records.
 
 Story folders differ a little as fields come and go, and belong in one table. Anything else that
-was put under the root, such as stray manifests, gets a table of its own instead of polluting it.
+was put under the prefix, such as stray manifests, gets a table of its own instead of polluting it.
+
+A folder's shape maps its fields to families of types. From the shape with the most records down,
+each one that is unlike all earlier founders founds a table, and then every shape joins the closest
+founder. Shapes are compared in Spark; only the founders and the tables' schemas leave it.
 """
 
 import re
-from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storylake.functions import json_objects
 from storylake.plans.archive import fields, files
-from storylake.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
+from storylake.schemas import STRING, schema_of
 from storylake.sources import catalog
-from storylake.sources.literals import literal_frame
+from storylake.sources.day_table import STORY_PREFIX
 from storylake.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.7
-# Folders of equal shape are judged together. More shapes than this are not a lake of tables.
-MAX_SHAPES = 1000
 
-MAIN_TABLE = "stories"
 SOURCE_FOLDER = schema_of(source_folder=STRING)
-PLACEMENT = schema_of(shape_id=STRING, table_name=STRING, field_count=INT, similarity=DOUBLE)
-
-
-@dataclass
-class TableShape:
-    """A table in the making: the field types of its founding folders, and of all its folders."""
-
-    name: str
-    founder: dict[str, str]
-    types: dict[str, str]
 
 
-def similarity(one: dict[str, str], other: dict[str, str]) -> float:
+def similarity(one: Column, other: Column) -> Column:
     """The share of two shapes' fields that both have, in types that fit one typed column."""
-
-    def fit(name: str) -> bool:
-        types = {one[name], other[name]} - {fields.VOID}
-        return len(types) < 2 or fields.wider_type(*types) != "string"
-
-    return 2 * sum(map(fit, one.keys() & other.keys())) / (len(one) + len(other))
+    fits = F.map_zip_with(
+        one, other, lambda _, a, b: (a == b) | F.concat(a, b).contains(fields.VOID)
+    )
+    return 2 * F.size(F.map_filter(fits, lambda _, fit: fit)) / (F.size(one) + F.size(other))
 
 
-def folder_records(objects: DataFrame) -> DataFrame:
-    """The records of all current JSON files under the lake root, with their ``source_folder``.
+def folder_records(objects: DataFrame, prefix: str = STORY_PREFIX) -> DataFrame:
+    """The records of all current JSON files under ``prefix``, with their ``source_folder``.
 
     All buckets form one lake. A file that is one indented JSON object counts as one record.
     """
-    json_file = files.LAKE_ROOT + r"((?:[^/]+/)*)[^/_.][^/]*\.json\z"
+    json_file = files.lake_root(prefix) + r"((?:[^/]+/)*)[^/_.][^/]*\.json\z"
     found = objects.where(F.col("path").rlike(json_file)).select("path", "version_id", "body")
     current = files.newest(found)
     one_line = F.when(F.col("whole").isNotNull(), F.translate("body", "\n", " "))
@@ -63,72 +51,88 @@ def folder_records(objects: DataFrame) -> DataFrame:
     return files.records(flattened)
 
 
-def _folder_shapes(records: DataFrame) -> DataFrame:
-    counts = fields.field_counts(records, "source_folder")
-    typed_field = F.when(F.col("field").isNotNull(), F.struct("field", "sql_type"))
-    shapes = counts.groupBy("source_folder").agg(
-        F.sort_array(F.collect_set(typed_field)).alias("shape"), F.sum("records").alias("records")
+def _folder_shapes(counts: DataFrame) -> DataFrame:
+    """Each folder's ``shape`` and ``records``. A field with several kinds of value is text."""
+    kinds = F.collect_set(F.replace("kind", F.lit("integer"), F.lit("number")))
+    family = F.when(F.size(kinds) > 1, "string").otherwise(F.get(kinds, 0))
+    families = counts.groupBy("source_folder", "field").agg(
+        F.coalesce(family, F.lit(fields.VOID)).alias("family"), F.sum("records").alias("records")
+    )
+    entries = F.collect_list(F.when(F.col("field").isNotNull(), F.struct("field", "family")))
+    shapes = families.groupBy("source_folder").agg(
+        F.map_from_entries(F.sort_array(entries)).alias("shape"), F.sum("records").alias("records")
     )
     return shapes.where(F.size("shape") > 0).withColumn("shape_id", F.sha2(F.to_json("shape"), 256))
 
 
-def _widened(types: dict[str, str], typed_fields: Iterable[tuple[str, str]]) -> dict[str, str]:
-    merged = dict(types)
-    for name, sql_type in typed_fields:
-        merged[name] = fields.wider_type(merged.get(name, fields.VOID), sql_type)
-    return merged
-
-
-def _form_tables(folders: DataFrame, min_similarity: float) -> tuple[list[TableShape], list[tuple]]:
-    """Most records first, each shape joins the table with the closest founder or founds one."""
-    shapes = (
-        folders.groupBy("shape_id", "shape")
-        .agg(F.min("source_folder").alias("folder"), F.sum("records").alias("records"))
-        .orderBy(F.desc("records"), "folder")
-        .take(MAX_SHAPES + 1)
+def _place_shapes(folders: DataFrame, main_table: str, min_similarity: float) -> DataFrame:
+    """Each ``shape_id`` with its ``table_name`` and its ``similarity`` to that table's founder."""
+    shapes = folders.groupBy("shape_id").agg(
+        F.first("shape").alias("shape"),
+        F.min("source_folder").alias("folder"),
+        F.sum("records").alias("records"),
+        F.lit(main_table).alias("table_name"),
+        F.lit(-1.0).alias("similarity"),
     )
-    if len(shapes) > MAX_SHAPES:
-        raise ValueError(f"The folders have more than {MAX_SHAPES} different schemas")
-    tables, placements = [], []
-    for shape in shapes:
-        types = _widened({}, shape.shape)
-        table = max(tables, key=lambda table: similarity(table.founder, types), default=None)
-        if table is None or similarity(table.founder, types) < min_similarity:
-            words = re.findall("[a-z0-9]+", shape.folder.lower())
-            name = "_".join([MAIN_TABLE, str(len(tables)), *words]) if tables else MAIN_TABLE
-            table = TableShape(name, types, types)
-            tables.append(table)
-        table.types = _widened(table.types, types.items())
-        closeness = similarity(table.founder, types)
-        placements.append((shape.shape_id, table.name, len(types), closeness))
-    return tables, placements
+    for number in count():
+        homeless = shapes.where(F.col("similarity") < min_similarity)
+        by_size = homeless.orderBy(F.desc("records"), "folder")
+        founder = by_size.select("folder", F.to_json("shape").alias("shape")).first()
+        if founder is None:
+            return shapes.select("shape_id", "table_name", "similarity")
+        words = re.findall("[a-z0-9]+", founder.folder.lower())
+        name = "_".join([main_table, str(number), *words]) if number else main_table
+        founding_shape = F.from_json(F.lit(founder.shape), "map<string,string>")
+        closeness = similarity(F.col("shape"), founding_shape)
+        is_closer = closeness > F.col("similarity")
+        moves = {
+            "table_name": F.when(is_closer, name).otherwise(F.col("table_name")),
+            "similarity": F.greatest(closeness, "similarity"),
+        }
+        shapes = materialize(shapes.withColumns(moves))
+
+
+def _table_types(counts: DataFrame, placed: DataFrame) -> dict[str, dict[str, str]]:
+    typed = fields.field_types(counts).join(placed, "source_folder")
+    found = typed.groupBy("table_name", "field").agg(F.collect_set("sql_type"))
+    tables = {}
+    for table, field, types in sorted(found.collect()):
+        tables.setdefault(table, {})[field] = reduce(fields.wider_type, types)
+    return tables
 
 
 def register_groups(
-    objects: DataFrame, root: str, database: str, min_similarity: float = MIN_SIMILARITY
+    objects: DataFrame,
+    root: str,
+    database: str,
+    min_similarity: float = MIN_SIMILARITY,
+    prefix: str = STORY_PREFIX,
 ) -> DataFrame:
     """Lay the folders out under the new ``root``, grouped into tables, and register those.
 
-    Returns per folder its table, its number of fields, its similarity to the table's founder, and
-    its records as the registered table shows them.
+    The first table is named after the end of ``prefix``. Returns per folder its table, its number
+    of fields, its similarity to the table's founder, and its records as they were written.
     """
+    if not 0 <= min_similarity <= 1:
+        raise ValueError("A similarity lies between 0 and 1")
     spark = objects.sparkSession
-    records = folder_records(objects)
-    folders = materialize(_folder_shapes(records))
-    tables, placements = _form_tables(folders, min_similarity)
-    placed = F.broadcast(literal_frame(spark, placements, PLACEMENT))
+    records = folder_records(objects, prefix)
+    counts = fields.field_counts(records, "source_folder")
+    folders = materialize(_folder_shapes(counts))
+    main_table = ["lake", *re.findall("[a-z0-9]+", prefix.lower())][-1]
+    placed = materialize(
+        folders.join(_place_shapes(folders, main_table, min_similarity), "shape_id").select(
+            "source_folder", "table_name", F.size("shape").alias("field_count"), "similarity"
+        )
+    )
 
     layout = ["table_name", "source_folder"]
-    lines = records.join(folders, "source_folder").join(placed, "shape_id").select("line", *layout)
+    lines = records.join(placed, "source_folder").select("line", *layout)
     lines.hint("rebalance", *layout).write.partitionBy(*layout).text(root)
-    counts = [literal_frame(spark, [], schema_of(SOURCE_FOLDER, record_count=BIGINT))]
-    for table in tables:
-        name, location = f"{database}.{table.name}", f"{root}/table_name={table.name}"
-        schema = fields.table_schema(table.types, SOURCE_FOLDER.names)
-        catalog.register_table(spark, name, location, schema, SOURCE_FOLDER)
-        catalog.repair_partitions(spark, name)
-        counts.append(catalog.read_table(spark, name).groupBy("source_folder").count())
-    counted = folders.join(reduce(DataFrame.union, counts), "source_folder")
-    return counted.join(placed, "shape_id").select(
-        "source_folder", "table_name", "field_count", "similarity", "record_count"
-    )
+    for table, types in _table_types(counts, placed).items():
+        schema = fields.table_schema(types, SOURCE_FOLDER.names)
+        name, location = f"{database}.{table}", f"{root}/table_name={table}"
+        for declared in catalog.declare_fields(spark, name, location, schema, SOURCE_FOLDER):
+            catalog.repair_partitions(spark, declared)
+    written = spark.read.schema(lines.schema).text(root, lineSep="\n").groupBy("source_folder")
+    return placed.join(written.agg(F.count("*").alias("record_count")), "source_folder")

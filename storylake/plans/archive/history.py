@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from storylake.operators.ordered import with_previous
 from storylake.plans.archive import files
+from storylake.sources.day_table import STORY_PREFIX
 
 
-def restore(objects: DataFrame, instant: datetime, root: str) -> DataFrame:
+def restore(
+    objects: DataFrame, instant: datetime, root: str, prefix: str = STORY_PREFIX
+) -> DataFrame:
     """Write the lake as it stood just before ``instant`` under the new ``root``.
 
     Returns each restored file's version and totals, and what has become of it ``since``.
     """
     earlier = files.written_before(objects, instant)
-    files.lay_out(files.current_files(earlier), root)
+    files.lay_out(files.current_files(earlier, prefix), root)
 
-    restored = files.current_totals(earlier).where(~F.col("deleted"))
-    heads = files.newest(files.data_versions(objects).select("path", "version_id", "deleted"))
+    restored = files.current_totals(earlier, prefix).where(~F.col("deleted"))
+    versions = files.data_versions(objects, prefix)
+    heads = files.newest(versions.select("path", "version_id", "deleted"))
     since = (
         F.when(F.col("head_id") == F.col("version_id"), "unchanged")
         .when(F.col("head_deleted"), "deleted")
@@ -29,12 +33,12 @@ def restore(objects: DataFrame, instant: datetime, root: str) -> DataFrame:
     )
 
 
-def version_changes(objects: DataFrame) -> DataFrame:
+def version_changes(objects: DataFrame, prefix: str = STORY_PREFIX) -> DataFrame:
     """Per version after a file's first, how many stories it added, removed, rescored and kept.
 
     Versions are paired by their ids alone, so files that were written once are never parsed.
     """
-    versions = files.data_versions(objects).select("version_id", "path")
+    versions = files.data_versions(objects, prefix).select("version_id", "path")
     steps = with_previous(versions, ["path"], "version_id", "previous_version_id")
     step = ["version_id", "path", "previous_version_id"]
     sides = (
@@ -44,8 +48,9 @@ def version_changes(objects: DataFrame) -> DataFrame:
     )
     later = F.col("side") == F.col("version_id")
     score = files.story_field("score")
+    flagged = sides.withColumn("is_deletion", later & F.col("body").isNull())
     stories = (
-        files.lines(sides.withColumn("is_deletion", later & F.col("body").isNull()))
+        files.lines(flagged, ["id", "score"])
         .groupBy(*step, files.story_field("id").alias("id"))
         .agg(
             F.bool_or(~later).alias("was_in"),

@@ -1,29 +1,48 @@
 """The archive jobs over a folder of input tables.
 
 A job that is given no ``root`` or ``database`` works in a new scratch folder and database.
+``prefix`` is where the story table lies in each bucket.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylake.functions.dates import folder_date, utc_instant
-from storylake.plans.archive import audits, compaction, crawler, files, grouping, history
+from storylake.plans.archive import (
+    audits,
+    compaction,
+    crawler,
+    expiry,
+    files,
+    grouping,
+    history,
+    reader_export,
+)
+from storylake.plans.reports.reader import load_template
 from storylake.schemas import DAY_FOLDER
 from storylake.sources import catalog, scratch
-from storylake.sources.day_table import DayTable
-from storylake.sources.tables import LAKE_OBJECTS, RUN_MANIFESTS
+from storylake.sources.day_table import STORY_PREFIX, DayTable
+from storylake.sources.tables import LAKE_OBJECTS, RUN_MANIFESTS, ZONE_OBJECTS
 
 PAST_INSTANT = "2023-11-02T00:00:00"
+EXPIRY_CUTOFF = "2023-11-05T00:00:00"
+EXPORT_DAY = "2023-11-02"
 
 
-def ndjson_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def ndjson_scan(
+    spark: SparkSession, data_dir: str, root: str | None = None, prefix: str = STORY_PREFIX
+) -> DataFrame:
     """The archive's current records as story rows; unreadable lines are put under ``root``."""
     root = root or scratch.new_folder(spark, "unreadable_lines")
-    return files.scan_stories(LAKE_OBJECTS.read(spark, data_dir), root)
+    return files.scan_stories(LAKE_OBJECTS.read(spark, data_dir), root, prefix)
 
 
 def catalog_bootstrap(
-    spark: SparkSession, data_dir: str, root: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    database: str | None = None,
+    prefix: str = STORY_PREFIX,
 ) -> DataFrame:
     """Lay the archive out as a lake, register it, and total each partition through the catalog.
 
@@ -34,22 +53,26 @@ def catalog_bootstrap(
     database = database or scratch.unique_name("storylake")
     for _ in range(2):
         if not DayTable(spark, root).dates():
-            files.lay_out(files.current_files(LAKE_OBJECTS.read(spark, data_dir)), root, "append")
+            current = files.current_files(LAKE_OBJECTS.read(spark, data_dir), prefix)
+            files.lay_out(current, root, "append", for_story_table=True)
         table = crawler.bootstrap(spark, root, database, location)
     return crawler.partition_totals(spark, table)
 
 
 def crawl_new_partitions(
-    spark: SparkSession, data_dir: str, first_crawl_at: str = PAST_INSTANT
+    spark: SparkSession,
+    data_dir: str,
+    first_crawl_at: str = PAST_INSTANT,
+    prefix: str = STORY_PREFIX,
 ) -> DataFrame:
     """Crawl a mirror of the archive at a past instant and again now, and show what each found."""
     objects = LAKE_OBJECTS.read(spark, data_dir)
     earlier = files.written_before(objects, utc_instant(first_crawl_at))
     mirror, table = scratch.new_folder(spark, "stories"), catalog.scratch_table(spark)
-    files.lay_out(files.current_files(earlier), mirror)
+    files.lay_out(files.current_files(earlier, prefix), mirror, for_story_table=True)
     catalog.register_table(spark, table, mirror)
     first = crawler.crawl_partitions(spark, table, mirror)
-    files.lay_out(files.current_files(objects), mirror, "overwrite")
+    files.lay_out(files.current_files(objects, prefix), mirror, "overwrite", for_story_table=True)
     second = crawler.crawl_partitions(spark, table, mirror)
     return crawler.partition_totals(spark, table).select(
         *DAY_FOLDER.names,
@@ -59,10 +82,12 @@ def crawl_new_partitions(
     )
 
 
-def crawl_merge_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_merge_new_columns(
+    spark: SparkSession, data_dir: str, prefix: str = STORY_PREFIX
+) -> DataFrame:
     """Crawl a mirror of the archive into a table that gains columns by date, and profile them."""
     mirror = scratch.new_folder(spark, "stories")
-    files.lay_out(files.current_files(LAKE_OBJECTS.read(spark, data_dir)), mirror)
+    files.lay_out(files.current_files(LAKE_OBJECTS.read(spark, data_dir), prefix), mirror)
     return crawler.crawl(spark, catalog.scratch_table(spark), mirror)
 
 
@@ -72,6 +97,7 @@ def crawl_group_compatible_schemas(
     min_similarity: float = grouping.MIN_SIMILARITY,
     root: str | None = None,
     database: str | None = None,
+    prefix: str = STORY_PREFIX,
 ) -> DataFrame:
     """Register the folders under the lake root as one table per family of schemas."""
     return grouping.register_groups(
@@ -79,40 +105,90 @@ def crawl_group_compatible_schemas(
         root or scratch.new_folder(spark, "tables"),
         database or catalog.scratch_database(spark),
         min_similarity,
+        prefix,
     )
 
 
-def archive_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def crawl_zone_tables(
+    spark: SparkSession,
+    data_dir: str,
+    min_similarity: float = grouping.MIN_SIMILARITY,
+    root: str | None = None,
+    database: str | None = None,
+    prefix: str = "raw",
+) -> DataFrame:
+    """Sort the folders of a zone that many jobs write to into tables, one per kind of record."""
+    return grouping.register_groups(
+        ZONE_OBJECTS.read(spark, data_dir),
+        root or scratch.new_folder(spark, "tables"),
+        database or catalog.scratch_database(spark),
+        min_similarity,
+        prefix,
+    )
+
+
+def archive_compaction(
+    spark: SparkSession, data_dir: str, root: str | None = None, prefix: str = STORY_PREFIX
+) -> DataFrame:
     """Compact the archive into a Parquet table, and total each day of that table."""
     root = root or scratch.new_folder(spark, "compacted")
-    compaction.compact(LAKE_OBJECTS.read(spark, data_dir), root)
+    compaction.compact(LAKE_OBJECTS.read(spark, data_dir), root, prefix)
     return compaction.day_summary(compaction.read_compacted(spark, root))
 
 
 def lake_restore_as_of(
-    spark: SparkSession, data_dir: str, instant: str = PAST_INSTANT, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    instant: str = PAST_INSTANT,
+    root: str | None = None,
+    prefix: str = STORY_PREFIX,
 ) -> DataFrame:
     """Rebuild the lake as it stood at a past instant, and list the restored files."""
     root = root or scratch.new_folder(spark, "restored")
-    return history.restore(LAKE_OBJECTS.read(spark, data_dir), utc_instant(instant), root)
+    return history.restore(LAKE_OBJECTS.read(spark, data_dir), utc_instant(instant), root, prefix)
 
 
-def object_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_version_expiry(
+    spark: SparkSession, data_dir: str, cutoff: str = EXPIRY_CUTOFF, root: str | None = None
+) -> DataFrame:
+    """Copy the archive without the versions that no restore from the cutoff on can need."""
+    root = root or scratch.new_folder(spark, "pruned")
+    return expiry.expire_versions(LAKE_OBJECTS.read(spark, data_dir), utc_instant(cutoff), root)
+
+
+def reader_day_export(
+    spark: SparkSession,
+    data_dir: str,
+    day: str = EXPORT_DAY,
+    template: str | None = None,
+    root: str | None = None,
+    prefix: str = STORY_PREFIX,
+) -> DataFrame:
+    """Write each bucket's offline reader with one whole day, or report that it has no stories."""
+    root = root or scratch.new_folder(spark, "readers")
+    versions = files.data_versions(LAKE_OBJECTS.read(spark, data_dir), prefix)
+    return reader_export.export_day(versions, day, load_template(template), root)
+
+
+def object_version_diff(
+    spark: SparkSession, data_dir: str, prefix: str = STORY_PREFIX
+) -> DataFrame:
     """The stories that each re-run or deletion added to, removed from or rescored in a file."""
-    return history.version_changes(LAKE_OBJECTS.read(spark, data_dir))
+    return history.version_changes(LAKE_OBJECTS.read(spark, data_dir), prefix)
 
 
 def manifest_reconciliation(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, prefix: str = STORY_PREFIX
 ) -> DataFrame:
     """Check each manifest against its data file; unreadable manifests are put under ``root``."""
     return audits.reconcile(
         RUN_MANIFESTS.read(spark, data_dir),
         LAKE_OBJECTS.read(spark, data_dir),
         root or scratch.new_folder(spark, "unreadable_manifests"),
+        prefix,
     )
 
 
-def missing_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_load_days(spark: SparkSession, data_dir: str, prefix: str = STORY_PREFIX) -> DataFrame:
     """The days that each bucket lacks, with the reason, so that they can be loaded again."""
-    return audits.missing_days(LAKE_OBJECTS.read(spark, data_dir))
+    return audits.missing_days(LAKE_OBJECTS.read(spark, data_dir), prefix)

@@ -165,3 +165,17 @@ SELECT bucket, folder_date AS run_date,
             ELSE 'empty' END AS reason
 FROM expected LEFT JOIN heads USING (bucket, folder_date) ANTI JOIN records USING (version_id)
 """
+
+ARCHIVE_VERSION_EXPIRY = """
+WITH based AS (
+    SELECT *, max(version_id) FILTER (written_at < TIMESTAMPTZ '2023-11-05 00:00:00+00')
+                  OVER (PARTITION BY path) AS base
+    FROM lake_objects
+)
+SELECT version_id, path,
+       CASE WHEN version_id < base THEN 'expire_superseded'
+            WHEN version_id = base AND body IS NULL THEN 'expire_marker'
+            ELSE 'keep' END AS action,
+       coalesce(strlen(body), 0) AS size_bytes
+FROM based
+"""

@@ -33,7 +33,7 @@ def retries_by_day(responses: DataFrame) -> DataFrame:
     fetch = ["run_date", "list_id", "item_id"]
     delivered = ~F.col("outcome").isin(*items.FAILURES)
     fetches = (
-        items.with_outcome(responses)
+        items.with_outcome(responses, keys=())
         .select(*fetch, "response_id", delivered.alias("delivered"))
         .distinct()
         .groupBy(*fetch)
@@ -60,14 +60,17 @@ def field_presence(responses: DataFrame) -> DataFrame:
     A key that was ever seen is reported for every date, so one that disappears shows up.
     """
     parsed = json_objects.with_json_object(responses.where(items.succeeded()), "body", "item")
-    nullness = F.transform_values(json_objects.as_map("item"), lambda _, v: F.is_variant_null(v))
+    shape = F.transform(
+        json_objects.members(F.col("body")),
+        lambda member: F.struct(member.key.alias("key"), (member.value == "null").alias("is_null")),
+    )
     # Redeliveries are dropped from the items' shapes, which are far smaller than their bodies.
-    shapes = parsed.select("response_id", "run_date", F.map_entries(nullness).alias("shape"))
+    shapes = parsed.dropna(subset="item").select("response_id", "run_date", shape.alias("shape"))
     entries = shapes.distinct().select("run_date", F.posexplode("shape").alias("place", "entry"))
     counts = materialize(
         entries.groupBy("run_date", F.col("entry.key").alias("field")).agg(
-            F.count_if(~F.col("entry.value")).alias("filled"),
-            F.count_if(F.col("entry.value")).alias("explicit_null"),
+            F.count_if(~F.col("entry.is_null")).alias("filled"),
+            F.count_if(F.col("entry.is_null")).alias("explicit_null"),
             # Every item has exactly one first key, so these add up to the date's items.
             F.count_if(F.col("place") == 0).alias("first_keys"),
         )

@@ -1,5 +1,7 @@
 """Judging the responses to item fetches, and cleaning the stories among them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +23,17 @@ def succeeded() -> Column:
     return F.col("status").isNotNull() & (F.col("status") < FIRST_ERROR_STATUS)
 
 
-def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add ``item``, the parsed ``body``, and ``outcome``, one of ``OUTCOMES``."""
+def with_outcome(responses: DataFrame, keys: Sequence[str] = tuple(ITEM.names)) -> DataFrame:
+    """Add ``item``, the ``keys`` of the parsed ``body``, and ``outcome``, one of ``OUTCOMES``."""
     outcome = (
         F.when(F.col("response_id").isNull(), "unanswered")
         .when(~succeeded(), "failed")
         .when(F.col("item").isNull() | ~json_objects.has_any_key("body"), "bad_body")
-        .when(json_objects.field("item", "type", "string") == "story", "kept")
+        .when(json_objects.field("item", "type") == "story", "kept")
         .otherwise("not_story")
     )
-    return json_objects.with_json_object(responses, "body", "item").withColumn("outcome", outcome)
+    parsed = json_objects.with_json_object(responses, "body", "item", ["type", *keys])
+    return parsed.withColumn("outcome", outcome)
 
 
 def _with_last_response(ranked: DataFrame, responses: DataFrame, *kept: Column | str) -> DataFrame:
@@ -42,13 +45,14 @@ def _with_last_response(ranked: DataFrame, responses: DataFrame, *kept: Column |
 
 def fetches(ranked: DataFrame, responses: DataFrame) -> DataFrame:
     """Every ranked position with its last response, if any, its ``item`` and its ``outcome``."""
-    return with_outcome(_with_last_response(ranked, responses, "body"))
+    useful_body = F.when(succeeded(), F.col("body")).alias("body")
+    return with_outcome(_with_last_response(ranked, responses, useful_body))
 
 
 def fetch_outcomes(ranked: DataFrame, responses: DataFrame, *text_fields: str) -> DataFrame:
     """Like ``fetches``, but with only some fields of the item, so that no body is shuffled."""
-    fields = (json_objects.field("item", key, "string").alias(key) for key in text_fields)
-    judged = _with_last_response(ranked, with_outcome(responses), "outcome", *fields)
+    fields = (json_objects.field("item", key).alias(key) for key in text_fields)
+    judged = _with_last_response(ranked, with_outcome(responses, text_fields), "outcome", *fields)
     return judged.fillna({"outcome": "unanswered"})
 
 
@@ -74,7 +78,7 @@ def with_story_columns(judged: DataFrame, run_ts: str) -> DataFrame:
         "kids_count": F.size(kids).cast("bigint"),
         "run_ts": F.lit(run_ts),
     }
-    typed = judged.withColumn("_given", json_objects.as_struct("item", "body", ITEM))
+    typed = judged.withColumn("_given", json_objects.as_struct("item", ITEM))
     return typed.withColumns(cleaned).drop("_given", "item")
 
 
@@ -87,8 +91,8 @@ def clean_stories(responses: DataFrame, run_ts: str) -> DataFrame:
 
 def url_domains(responses: DataFrame) -> DataFrame:
     """Every distinct URL in any readable body, with its domain under both rules for bare hosts."""
-    parsed = json_objects.with_json_object(responses, "body", "item")
-    found = parsed.select(json_objects.field("item", "url", "string").alias("url")).dropna()
+    parsed = json_objects.with_json_object(responses, "body", "item", ["url"])
+    found = parsed.select(json_objects.field("item", "url").alias("url")).dropna()
     url = F.col("url")
     return found.distinct().withColumns(
         {"domain": urls.domain(url), "domain_or_host": urls.domain_or_host(url)}

@@ -14,7 +14,7 @@ from storylake.plans.ingest import items, rankings
 from storylake.plans.ingest.failures import failure_report, report_failures
 from storylake.schemas import STRING, schema_of
 from storylake.sources import catalog, storage
-from storylake.sources.day_table import DayTable, dated_by_folder
+from storylake.sources.day_table import STORY_PREFIX, DayTable, dated_by_folder
 from storylake.sources.literals import literal_frame
 from storylake.sources.manifests import Manifests
 
@@ -22,16 +22,18 @@ log = logging.getLogger(__name__)
 
 
 class Lake:
-    """A story lake under ``root``, registered as ``table``.
+    """A story lake under ``root``, with its days under ``prefix`` and registered as ``table``.
 
     Manifests and failure reports lie beside the table's folder, never inside it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, table: str):
+    def __init__(self, spark: SparkSession, root: str, table: str, prefix: str = STORY_PREFIX):
+        if not prefix.strip("/"):
+            raise ValueError("The stories need a folder of their own beside the manifests")
         root = storage.qualified(spark, root)
         self.spark = spark
         self.table = table
-        self.stories = DayTable(spark, f"{root}/raw/stories")
+        self.stories = DayTable(spark, f"{root}/{prefix.strip('/')}")
         self.manifests = Manifests(spark, f"{root}/manifests")
         self.failures = failure_report(spark, f"{root}/failed_fetches")
         catalog.register_table(spark, table, self.stories.root)
@@ -78,8 +80,9 @@ class Lake:
 class StoryLoad:
     """Loads run dates from landed fetches into a lake.
 
-    Any number of dates is loaded by one set of Spark jobs. A date's manifest is written last and
-    marks it as finished. Every step replaces what it finds, so a load can always be repeated.
+    Any number of dates is loaded by one set of Spark jobs. A date's manifest marks it as finished:
+    it is withdrawn first and written last. Every step replaces what it finds, so a load can always
+    be repeated.
     """
 
     def __init__(
@@ -124,6 +127,7 @@ class StoryLoad:
         fetched = items.fetches(rankings.ranked_ids(lists, self.top_n), responses)
         rows = items.with_story_columns(fetched, utc_now()).drop("body").persist()
         try:
+            self.lake.manifests.withdraw(dates)
             self.lake.publish(rows.where(F.col("outcome") == "kept"), dates)
             report_failures(rows, self.lake.failures, dates)
         finally:

@@ -13,7 +13,7 @@ from storylake.plans.ingest import audits, failures, items, rankings
 from storylake.plans.ingest.load import Lake, StoryLoad
 from storylake.plans.ingest.rankings import TOP_N
 from storylake.sources import catalog, scratch
-from storylake.sources.day_table import DayTable
+from storylake.sources.day_table import STORY_PREFIX, DayTable
 from storylake.sources.tables import ITEM_RESPONSES, RANK_LISTS, STORIES
 
 
@@ -23,9 +23,10 @@ def _story_load(
     root: str | None = None,
     table: str | None = None,
     top_n: int = TOP_N,
+    prefix: str = STORY_PREFIX,
 ) -> StoryLoad:
     root = root or scratch.new_folder(spark, "lake")
-    lake = Lake(spark, root, table or catalog.scratch_table(spark))
+    lake = Lake(spark, root, table or catalog.scratch_table(spark), prefix)
     lists, responses = RANK_LISTS.read(spark, data_dir), ITEM_RESPONSES.read(spark, data_dir)
     return StoryLoad(lists, responses, lake, top_n)
 
@@ -37,9 +38,10 @@ def daily_story_load(
     top_n: int = TOP_N,
     root: str | None = None,
     table: str | None = None,
+    prefix: str = STORY_PREFIX,
 ) -> DataFrame:
     """Load one run date into the lake and return its rows as the registered table shows them."""
-    load = _story_load(spark, data_dir, root, table, top_n)
+    load = _story_load(spark, data_dir, root, table, top_n, prefix)
     load.run([run_date])
     return catalog.read_table(spark, load.lake.table).where(in_folder(run_date))
 
@@ -52,9 +54,10 @@ def story_backfill(
     top_n: int = TOP_N,
     root: str | None = None,
     table: str | None = None,
+    prefix: str = STORY_PREFIX,
 ) -> DataFrame:
     """Load all landed run dates, or those in a range, and return the lake's manifests."""
-    load = _story_load(spark, data_dir, root, table, top_n)
+    load = _story_load(spark, data_dir, root, table, top_n, prefix)
     load.run(load.landed_dates(first_date, last_date))
     return load.lake.manifests.read().drop("attempt")
 

@@ -14,6 +14,9 @@ SNAPSHOT_DATE = "2024-01-15"
 YEAR = "2024"
 MONTHS = ("01", "12")
 
+# The property that marks a table as published by these jobs.
+PUBLISHED = "storylake.published"
+
 # An analyst's question: how did each domain do on every day of the last two weeks?
 RECENT_DOMAIN_DAYS = """
 SELECT DATE_FORMAT(CAST(run_date AS DATE), '%a %d %b %Y') AS "snapshot",
@@ -29,20 +32,33 @@ GROUP BY 1, 2, 3;
 """
 
 
-def _register_stories(spark: SparkSession, data_dir: str, table: str | None) -> str:
-    """Store the stories as a JSON lake and declare a table over it, as yet without partitions."""
+def _publish_stories(
+    spark: SparkSession, data_dir: str, table: str | None, lake_root: str | None
+) -> str:
+    """Store the stories as a JSON lake and declare a table over it, without adding partitions.
+
+    A table that was published this way before is refreshed where it lies. Any other table is
+    written to only if ``lake_root`` names its folder.
+    """
     table = table or catalog.scratch_table(spark)
-    lake = DayTable(spark, scratch.new_folder(spark, "stories"))
+    if catalog.has_table(spark, table) and catalog.table_property(spark, table, PUBLISHED):
+        lake_root = lake_root or catalog.table_location(spark, table)
+    lake = DayTable(spark, lake_root or scratch.new_folder(spark, "stories"))
     catalog.register_table(spark, table, lake.root)
+    catalog.set_table_property(spark, table, PUBLISHED, "true")
     lake.overwrite(STORIES.read(spark, data_dir))
     return table
 
 
 def registered_table_top10(
-    spark: SparkSession, data_dir: str, day: str = AS_OF, table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: str = AS_OF,
+    table: str | None = None,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """Publish the stories under a table name and answer one day's top ten through that name."""
-    table = _register_stories(spark, data_dir, table)
+    table = _publish_stories(spark, data_dir, table, lake_root)
     catalog.repair_partitions(spark, table)
     return library.headlines(catalog.read_table(spark, table), day)
 
@@ -56,27 +72,34 @@ def daily_report_batch(
     months: Sequence[str] = MONTHS,
     table: str | None = None,
     root: str | None = None,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """Publish the stories as a table and store all standing reports over it under ``root``."""
-    table = _register_stories(spark, data_dir, table)
+    table = _publish_stories(spark, data_dir, table, lake_root)
     period = batch.ReportPeriod(as_of, snapshot_date, year, months)
     return batch.write_reports(spark, table, period, root or scratch.new_folder(spark, "reports"))
 
 
 def adhoc_lake_sql(
-    spark: SparkSession, data_dir: str, query: str = RECENT_DOMAIN_DAYS, as_of: str = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    query: str = RECENT_DOMAIN_DAYS,
+    as_of: str = AS_OF,
+    table: str | None = None,
+    lake_root: str | None = None,
 ) -> DataFrame:
-    """Publish the stories as a table and run an analyst's Trino-style query against it."""
-    table = _register_stories(spark, data_dir, None)
-    catalog.repair_partitions(spark, table)
+    """Run an analyst's Trino-style query against the story table, publishing it if it is new."""
+    if not (table and catalog.has_table(spark, table)):
+        table = _publish_stories(spark, data_dir, table, lake_root)
+        catalog.repair_partitions(spark, table)
     return adhoc.run_query(spark, table, query, as_of)
 
 
 def reader_pages(
     spark: SparkSession, data_dir: str, page_size: int = reader.PAGE_SIZE
 ) -> DataFrame:
-    """Every day's stories as HTML pages for an offline reader, the best first."""
-    return reader.render_pages(STORIES.read(spark, data_dir), reader.default_template(), page_size)
+    """Every day's stories that have an id, as HTML pages for an offline reader, the best first."""
+    return reader.render_pages(STORIES.read(spark, data_dir), reader.load_template(), page_size)
 
 
 def daily_top_by_score(spark: SparkSession, data_dir: str, day: str = SNAPSHOT_DATE) -> DataFrame:

@@ -1,43 +1,84 @@
 """Rendering each day's stories as the HTML pages of an offline reader."""
 
 from importlib import resources
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storylake.operators.latest import latest_per_key
 from storylake.operators.ordered import with_sums_before
 from storylake.plans.upkeep.cleaning import OBSERVATION_ORDER
 from storylake.schemas import STORY
+from storylake.sources.scratch import materialize
+from storylake.sources.task_files import write_texts
 
 # The mark in a template that is replaced by the page's stories as a JSON array.
 PLACEHOLDER = "__STORIES_DATA__"
+# An optional mark that is replaced by links to the neighbouring pages of an exported day.
+PAGE_LINKS = "<!-- page links -->"
 PAGE_SIZE = 200
 
 
-def default_template() -> str:
-    """A plain list of links with points and comments."""
-    return resources.files(__package__).joinpath("reader.html").read_text(encoding="utf-8")
+def load_template(path: str | None = None) -> str:
+    """The template in a local file, by default a plain list of links with points and comments."""
+    source = Path(path) if path else resources.files(__package__).joinpath("reader.html")
+    return source.read_bytes().decode()
+
+
+def script_safe(json_text: Column) -> Column:
+    """JSON without a literal "<", so that no title can close the script element around it."""
+    return F.replace(json_text, F.lit("<"), F.lit("\\u003c"))
+
+
+def filled(template: str, stories_json: Column, links: Column | None = None) -> Column:
+    """``template`` with its marks replaced. Raises ``ValueError`` if it has no ``PLACEHOLDER``."""
+    if PLACEHOLDER not in template:
+        raise ValueError(f"The template does not contain {PLACEHOLDER}")
+    page = F.lit(template)
+    if links is not None:
+        page = F.replace(page, F.lit(PAGE_LINKS), links)
+    return F.replace(page, F.lit(PLACEHOLDER), stories_json)
 
 
 def render_pages(stories: DataFrame, template: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """All stories of every run date, each once and the best first, as ``html`` pages from 1.
 
-    A story's JSON has the lake's columns and its ``position`` in the day. No task holds more than
-    a page of a day's stories.
+    A row without an id is no identifiable story and is left out. A story's JSON has the lake's
+    columns and its ``position`` in the day. No task holds more than a page of a day's stories.
     """
-    if PLACEHOLDER not in template:
-        raise ValueError(f"The template does not contain {PLACEHOLDER}")
+    html = filled(template, F.col("stories_json")).alias("html")
+    return _paginate(stories, page_size).select("run_date", "page", "story_count", html)
+
+
+def export_pages(
+    day_stories: DataFrame, template: str, folder: str, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Write all pages of one day as ``page-1.html`` and so on, linked in order, and list them."""
+    pages, page = materialize(_paginate(day_stories, page_size)), F.col("page")
+    link = '<a href="page-%d.html">{}</a>'
+    links = F.concat_ws(
+        " ",
+        F.when(page > 1, F.format_string(link.format("Previous"), page - 1)),
+        F.when(page < pages.count(), F.format_string(link.format("Next"), page + 1)),
+    )
+    html = filled(template, F.col("stories_json"), links)
+    location = write_texts(pages, folder, F.format_string("page-%d.html", page), html)
+    return pages.select("run_date", "page", "story_count", location.alias("location"))
+
+
+def _paginate(stories: DataFrame, page_size: int) -> DataFrame:
+    key = ["id", "run_date"]
     rows = stories.where(F.col("id").isNotNull()).select(*STORY.names)
-    latest = latest_per_key(rows, ["id", "run_date"], OBSERVATION_ORDER)
-    ranked = with_sums_before(latest, ["run_date"], [F.desc("score"), "id"], ahead=F.lit(1))
+    # Only scores are ranked; the bulky columns join their places afterwards.
+    deciding = OBSERVATION_ORDER[: OBSERVATION_ORDER.index("score") + 1]
+    scores = latest_per_key(rows.select(*key, *deciding), key, deciding).select(*key, "score")
+    places = with_sums_before(scores, ["run_date"], [F.desc("score"), "id"], ahead=F.lit(1))
+    ranked = latest_per_key(rows, key, OBSERVATION_ORDER).join(places.drop("score"), key)
 
     entry = F.struct((F.col("ahead") + 1).alias("position"), *STORY.names)
     as_json = F.to_json(F.sort_array(F.collect_list(entry)), {"ignoreNullFields": "false"})
-    # Escaping "<" keeps a title from closing the script element that the JSON stands in.
-    escaped = F.replace(as_json, F.lit("<"), F.lit("\\u003c"))
     page = (F.floor(F.col("ahead") / page_size) + 1).alias("page")
     return ranked.groupBy("run_date", page).agg(
-        F.count("*").alias("story_count"),
-        F.replace(F.lit(template), F.lit(PLACEHOLDER), escaped).alias("html"),
+        F.count("*").alias("story_count"), script_safe(as_json).alias("stories_json")
     )

@@ -4,22 +4,29 @@ Tables are external: nothing here copies, rewrites or removes a data file. Every
 called again without effect.
 """
 
+import json
 import logging
 from collections.abc import Iterable
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from storylake.functions.dates import date_of_folder, date_pieces
+from storylake.functions.json_objects import NO_LIMITS
 from storylake.functions.quoting import quoted, quoted_table, string_literal
-from storylake.schemas import DAY_FOLDER, STORY, schema_of
+from storylake.schemas import DAY_FOLDER, STORY, STRING, schema_of
 from storylake.sources import scratch, storage
 from storylake.sources.day_table import LINE_OPTIONS
 
 log = logging.getLogger(__name__)
 
+# Endings of the names of a table's next entry, and of the view that has its renamed columns too.
+SUCCESSOR = "__successor"
+ALL_FIELDS = "_all_fields"
+
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists, by default in the session's warehouse."""
@@ -50,10 +57,13 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(quoted_table(table)).where(~F.col("_metadata.file_name").endswith(".tmp"))
 
 
+def _details(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted_table(table)} AS JSON").first()[0])
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder that a table is registered over."""
-    details = spark.sql(f"DESCRIBE EXTENDED {quoted_table(table)} AS JSON")
-    return unquote(details.select(F.get_json_object(details[0], "$.location")).first()[0])
+    return unquote(_details(spark, table)["location"])
 
 
 def register_table(
@@ -62,6 +72,7 @@ def register_table(
     root: str,
     schema: StructType = STORY,
     partitions: StructType = DAY_FOLDER,
+    file_format: str = "json",
 ) -> None:
     """Declare ``table``, and its database if need be, over ``root``.
 
@@ -79,7 +90,7 @@ def register_table(
     options = ", ".join(f"{key} {string_literal(value)}" for key, value in LINE_OPTIONS.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quoted_table(table)} "
-        f"({schema_of(schema, partitions).toDDL()}) USING json OPTIONS ({options}) "
+        f"({schema_of(schema, partitions).toDDL()}) USING {file_format} OPTIONS ({options}) "
         f"PARTITIONED BY ({', '.join(map(quoted, partitions.names))}) "
         f"LOCATION {string_literal(location)}"
     )
@@ -113,12 +124,25 @@ def registered_dates(spark: SparkSession, table: str) -> list[str]:
 
 def data_columns(spark: SparkSession, table: str) -> StructType:
     """The table's columns without those that come from folder names."""
-    columns = read_table(spark, table).schema
-    return StructType([column for column in columns if column.name not in DAY_FOLDER.names])
+    from_folders = _details(spark, table).get("partition_columns", [])
+    columns = spark.table(quoted_table(table)).schema
+    return StructType([column for column in columns if column.name not in from_folders])
+
+
+def table_property(spark: SparkSession, table: str, name: str) -> str | None:
+    """One of the table's properties, if it is set."""
+    properties = spark.sql(f"SHOW TBLPROPERTIES {quoted_table(table)}")
+    return dict(properties.collect()).get(name)
+
+
+def set_table_property(spark: SparkSession, table: str, name: str, value: str) -> None:
+    """Note something about the table in the catalog."""
+    setting = f"{string_literal(name)} = {string_literal(value)}"
+    spark.sql(f"ALTER TABLE {quoted_table(table)} SET TBLPROPERTIES ({setting})")
 
 
 def evolve_table(spark: SparkSession, table: str, schema: StructType) -> None:
-    """Give the table the columns and types of ``schema``; columns that it omits stay."""
+    """Give a table of day folders the columns and types of ``schema``; other columns stay."""
     present = {column.name: column for column in data_columns(spark, table)}
     added = StructType([column for column in schema if column.name not in present])
     retyped = {
@@ -127,14 +151,74 @@ def evolve_table(spark: SparkSession, table: str, schema: StructType) -> None:
         if column.name in present and column.dataType != present[column.name].dataType
     }
     if retyped:
-        # Spark cannot change a column's type in a file table, so the entry is declared anew.
-        root, dates = table_location(spark, table), registered_dates(spark, table)
-        if spark.catalog.getTable(quoted_table(table)).tableType != "EXTERNAL":
-            raise ValueError(f"Cannot change column types of the managed table {table}")
-        spark.sql(f"DROP TABLE {quoted_table(table)}")
-        register_table(spark, table, root, StructType(list((present | retyped).values())))
-        add_partitions(spark, table, dates)
+        _redeclare(spark, table, StructType(list((present | retyped).values())))
         log.info("Widened columns of %s: %s", table, ", ".join(retyped))
     if added:
         spark.sql(f"ALTER TABLE {quoted_table(table)} ADD COLUMNS ({added.toDDL()})")
         log.info("Added columns to %s: %s", table, ", ".join(added.names))
+
+
+def _redeclare(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Spark cannot change a file table's types, so a complete new entry takes over the name."""
+    if spark.catalog.getTable(quoted_table(table)).tableType != "EXTERNAL":
+        raise ValueError(f"Cannot change column types of the managed table {table}")
+    successor, predecessor = table + SUCCESSOR, scratch.unique_name(table)
+    spark.sql(f"DROP TABLE IF EXISTS {quoted_table(successor)}")
+    register_table(spark, successor, table_location(spark, table), schema)
+    add_partitions(spark, successor, registered_dates(spark, table))
+    for name, value in spark.sql(f"SHOW TBLPROPERTIES {quoted_table(table)}").collect():
+        set_table_property(spark, successor, name, value)
+    try:
+        _rename(spark, table, predecessor)
+    finally:
+        finish_redeclaration(spark, table)
+    spark.sql(f"DROP TABLE {quoted_table(predecessor)}")
+
+
+def finish_redeclaration(spark: SparkSession, table: str) -> None:
+    """Give a table its name back if a change of its types was killed between two renames."""
+    if not has_table(spark, table) and has_table(spark, table + SUCCESSOR):
+        _rename(spark, table + SUCCESSOR, table)
+
+
+def _rename(spark: SparkSession, table: str, name: str) -> None:
+    spark.sql(f"ALTER TABLE {quoted_table(table)} RENAME TO {quoted_table(name)}")
+
+
+def declare_fields(
+    spark: SparkSession,
+    table: str,
+    root: str,
+    schema: StructType,
+    partitions: StructType = DAY_FOLDER,
+) -> list[str]:
+    """Register or evolve ``table`` for columns whose metadata names the JSON ``key`` they hold.
+
+    A JSON table can only have columns that are named as their keys. If there are others, such as
+    ``ID_`` for ``ID`` beside ``id``, the view ``<table>_all_fields`` has every column, reading the
+    same files through a table of lines. Returns the tables that need the folders as partitions.
+    """
+    plain = [column for column in schema if column.name == column.metadata["key"]]
+    register_table(spark, table, root, StructType(plain), partitions)
+    evolve_table(spark, table, StructType(plain))
+    if len(plain) == len(schema):
+        return [table]
+
+    lines, options = f"{table}_lines", ", ".join(map(string_literal, chain(*NO_LIMITS.items())))
+    register_table(spark, lines, root, schema_of(line=STRING), partitions, "text")
+
+    def parsed(columns: list[StructField]) -> str:
+        keyed = StructType([StructField(c.metadata["key"], c.dataType) for c in columns])
+        return f"from_json(line, {string_literal(keyed.json())}, map({options}))"
+
+    renamed = (
+        f"{parsed([column])}[{string_literal(column.metadata['key'])}] AS {quoted(column.name)}"
+        for column in schema
+        if column.name != column.metadata["key"]
+    )
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quoted_table(table + ALL_FIELDS)} AS "
+        f"SELECT inline(array({parsed(plain)})), {', '.join([*renamed, *partitions.names])} "
+        f"FROM {quoted_table(lines)} WHERE contains(line, '}}')"
+    )
+    return [table, lines]

@@ -14,16 +14,19 @@ from storylake.functions.dates import (
     folder_date,
     is_date,
 )
+from storylake.functions.json_objects import NO_LIMITS
 from storylake.operators.calendar import run_dates
 from storylake.schemas import DAY_FOLDER, STORY, schema_of
 from storylake.sources import storage
 from storylake.sources.commits import CommitLog
 from storylake.sources.literals import literal_frame
 
+# Where the story table lies in a lake or bucket, unless a job is told otherwise.
+STORY_PREFIX = "raw/stories"
 ANY_DAY = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
 
-# Only a line feed ends a line, a line that is no JSON object is no row, and no text is too long.
-LINE_OPTIONS = {"lineSep": "\n", "mode": "DROPMALFORMED", "maxStringLen": str(2**31 - 1)}
+# Only a line feed ends a line, a line that is no JSON object is no row, and no value is too big.
+LINE_OPTIONS = {"lineSep": "\n", "mode": "DROPMALFORMED", **NO_LIMITS}
 # Any file name that does not end in ".tmp", as those of unfinished uploads do.
 FINISHED_FILES = "*{[!p],[!m]p,[!t]mp,[!.]tmp}"
 

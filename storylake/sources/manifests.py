@@ -1,10 +1,12 @@
 """The audit trail of the load: one JSON manifest per run date."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storylake.functions.dates import checked_date
 from storylake.schemas import MANIFEST
 from storylake.sources import storage
 from storylake.sources.literals import literal_frame
@@ -23,6 +25,13 @@ class Manifests:
         writer = filed.write.partitionBy("date").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").json(self.root)
 
+    def withdraw(self, dates: Iterable[str]) -> None:
+        """Replace the manifests of ``dates`` with none, so that those days count as unfinished."""
+        for day in dates:
+            folder = f"{self.root}/date={checked_date(day)}"
+            if storage.exists(self.spark, folder):
+                literal_frame(self.spark, [], MANIFEST).write.mode("overwrite").json(folder)
+
     def read(self) -> DataFrame:
         """All complete manifests, whether written on one line or indented over several."""
         if not storage.exists(self.spark, self.root):

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that match ``pattern``, sorted."""
     file_system, location = _resolve(spark, pattern)

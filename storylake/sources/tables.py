@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storylake import schemas
+from storylake.sources import storage
 
 BATCH_BYTES_PER_PARTITION = 128 * 2**20
 # By default a stream ignores a file that is dated a week before the newest one it has seen.
@@ -29,6 +30,9 @@ class InputTable:
         reader = spark.readStream.schema(self.schema).options(
             maxBytesPerTrigger=partitions * BATCH_BYTES_PER_PARTITION, maxFileAge=ANY_AGE
         )
+        path = f"{data_dir}/{self.name}.parquet"
+        if storage.is_folder(spark, path):
+            return reader.parquet(path).select(*self.schema.names)
         # A file stream refuses the path of a single file, but takes a glob that matches it.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
@@ -39,5 +43,14 @@ STORIES = InputTable("stories", schemas.schema_of(schemas.STORY, schemas.DAY_FOL
 THREAD_COMMENTS = InputTable("thread_comments", schemas.COMMENT)
 LAKE_OBJECTS = InputTable("lake_objects", schemas.OBJECT_VERSION)
 RUN_MANIFESTS = InputTable("run_manifests", schemas.MANIFEST_VERSION)
-
-ALL_TABLES = (RANK_LISTS, ITEM_RESPONSES, STORIES, THREAD_COMMENTS, LAKE_OBJECTS, RUN_MANIFESTS)
+ZONE_OBJECTS = InputTable("zone_objects", schemas.OBJECT_VERSION)
+
+ALL_TABLES = (
+    RANK_LISTS,
+    ITEM_RESPONSES,
+    STORIES,
+    THREAD_COMMENTS,
+    LAKE_OBJECTS,
+    RUN_MANIFESTS,
+    ZONE_OBJECTS,
+)

@@ -7,6 +7,7 @@ from storylake.operators.joins import in_range_of
 from storylake.plans.archive import files
 from storylake.schemas import BIGINT, INT, STRING, schema_of
 from storylake.sources.commits import KeyedTable
+from storylake.sources.day_table import STORY_PREFIX
 from storylake.streaming.job import StreamJob
 
 FILE_VERSION = schema_of(folder_date=STRING, path=STRING, version_id=BIGINT)
@@ -22,15 +23,16 @@ class ObjectMirror(StreamJob):
     cannot bring the file back.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = STORY_PREFIX):
         super().__init__(spark, root)
+        self.prefix = prefix
         # With the date in the keys, a batch can skip the stored rows of other periods.
         file = ["folder_date", "path"]
         self.heads = KeyedTable(spark, f"{root}/heads", FILE_VERSION, file)
         self.records = KeyedTable(spark, f"{root}/records", FILE_RECORD, [*file, "line_number"])
 
     def prepare(self, objects: DataFrame) -> DataFrame:
-        return files.data_versions(objects).select(*FILE_VERSION.names, "body")
+        return files.data_versions(objects, self.prefix).select(*FILE_VERSION.names, "body")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = files.newest(batch).persist()
@@ -44,7 +46,8 @@ class ObjectMirror(StreamJob):
             fields = {name: files.story_field(name) for name in RECORD_FIELDS.names}
             stored = self.records.read(before=number).where(nearby)
             replaced = stored.join(newer, "path", "left_semi")
-            self.records.merge(number, files.records(newer).withColumns(fields), replaced)
+            records = files.records(newer, RECORD_FIELDS.names).withColumns(fields)
+            self.records.merge(number, records, replaced)
             self.heads.merge(number, newer)
         finally:
             arrived.unpersist()

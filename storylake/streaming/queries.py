@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storylake.schemas import DAY_FOLDER
 from storylake.sources import tables
+from storylake.sources.day_table import STORY_PREFIX
 from storylake.sources.scratch import new_folder
 from storylake.streaming.fetches import FetchErrorWindows, ListResponseJoin, StoryIngest
 from storylake.streaming.objects import ObjectMirror
@@ -75,10 +76,14 @@ def stream_hit_alerts(
 
 
 def stream_object_changes(
-    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    every: str | None = None,
+    prefix: str = STORY_PREFIX,
 ) -> DataFrame:
     """Keep a story table in step with replacements and deletions in versioned storage."""
-    job = ObjectMirror(spark, root or new_folder(spark, "object_mirror"))
+    job = ObjectMirror(spark, root or new_folder(spark, "object_mirror"), prefix)
     return job.run(tables.LAKE_OBJECTS.stream(spark, data_dir), every=every)
 
 

@@ -271,7 +271,7 @@ def run_manifests(draw, objects):
 
 
 def write_all(folder, seed=11):
-    """Store all six tables in ``folder``, each in a shuffled order."""
+    """Store all tables in ``folder``, each in a shuffled order."""
     draw = random.Random(seed)
     lists, objects = rank_lists(draw), lake_objects(draw)
     contents = [
@@ -281,6 +281,7 @@ def write_all(folder, seed=11):
         (tables.THREAD_COMMENTS, thread_comments(draw)),
         (tables.LAKE_OBJECTS, objects),
         (tables.RUN_MANIFESTS, run_manifests(draw, objects)),
+        (tables.ZONE_OBJECTS, objects),
     ]
     for table, rows in contents:
         write_table(folder, table, draw.sample(rows, len(rows)))

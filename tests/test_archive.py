@@ -1,15 +1,19 @@
 """Crawling, grouping, compacting and restoring. All file contents are made up."""
 
 import json
+from collections import defaultdict
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from storylake.plans.archive import compaction, crawler, fields, grouping, queries
+from storylake.plans.reports.reader import PLACEHOLDER
+from storylake.schemas import DOUBLE, schema_of
 from storylake.sources import catalog, scratch
 from storylake.sources.day_table import DayTable
-from storylake.sources.tables import LAKE_OBJECTS, RUN_MANIFESTS
+from storylake.sources.tables import LAKE_OBJECTS, RUN_MANIFESTS, ZONE_OBJECTS
 from tests.awkward_tables import data_path
 from tests.helpers import assert_same_rows, data_files, frame, instant, tuples, write_table
 
@@ -43,6 +47,8 @@ def stored_records(root):
     [
         ("void", "bigint", "bigint"),
         ("bigint", "double", "double"),
+        ("long", "double", "string"),
+        ("long", "bigint", "long"),
         ("boolean", "bigint", "string"),
         ("array<void>", "array<bigint>", "array<bigint>"),
         ("array<bigint>", "bigint", "string"),
@@ -116,13 +122,55 @@ def test_crawls_add_and_widen_columns_and_read_only_new_folders(spark, tmp_path)
         (2, None, 0.5, 7, None, "02"),
         (3, None, None, None, ["a"], "03"),
     ]
+    everything = spark.table(table + catalog.ALL_FIELDS).select("id", "ID_", "day_")
+    assert sorted(tuples(everything)) == [(1, None, None), (2, None, None), (3, 9, "Fri")]
     assert data_files(tmp_path) == files
 
 
-def test_records_that_use_keys_as_data_are_refused(spark, tmp_path):
-    write_day(spark, tmp_path, DAY, {f"key{n}": n for n in range(fields.MAX_FIELDS + 1)})
-    with pytest.raises(ValueError, match="different keys"):
-        crawler.crawl(spark, catalog.scratch_table(spark), str(tmp_path))
+def test_crawling_by_day_gives_the_same_table_as_crawling_at_once(spark, tmp_path):
+    by_day, at_once = catalog.scratch_table(spark), catalog.scratch_table(spark)
+    days = [{"token": None, "tags": [], "n": 2**53 + 1}, {"token": 1, "tags": [2], "n": 0.5}]
+    for number, record in enumerate(days, 1):
+        write_day(spark, tmp_path, f"2023-11-0{number}", record)
+        crawler.crawl(spark, by_day, str(tmp_path))
+    crawler.crawl(spark, at_once, str(tmp_path))
+    for table in (by_day, at_once):
+        rows = catalog.read_table(spark, table).orderBy("day").select("n", "tags", "token")
+        assert tuples(rows) == [(str(2**53 + 1), [], None), ("0.5", [2], 1)]
+
+
+@pytest.mark.parametrize("step", ["add_partitions", "_rename", "finish_redeclaration"])
+def test_a_stop_while_widening_loses_no_table(spark, tmp_path, monkeypatch, step):
+    def stop(*_):
+        raise InterruptedError
+
+    write_day(spark, tmp_path, DAY, {"id": 1})
+    table = crawler.bootstrap(spark, str(tmp_path), scratch.unique_name("news"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(catalog, step, stop)
+        catalog.evolve_table(spark, table, schema_of(id=DOUBLE))
+    assert crawler.crawl_partitions(spark, table, str(tmp_path)).new == []
+    catalog.evolve_table(spark, table, schema_of(id=DOUBLE))
+    assert tuples(catalog.read_table(spark, table).select("id")) == [(1.0,)]
+
+
+def test_any_number_of_shapes_can_be_grouped(spark, tmp_path):
+    usual = {f"field{n}": n for n in range(20)}
+    shapes = [usual | {f"extra{bit}": 1 for bit in range(10) if n >> bit & 1} for n in range(1001)]
+    files = [(f"s3://b/raw/teams/{n}/a.json", as_lines(shape)) for n, shape in enumerate(shapes)]
+    write_table(tmp_path, ZONE_OBJECTS, versions(*files))
+    placed = queries.crawl_zone_tables(spark, str(tmp_path)).select("table_name", "record_count")
+    assert tuples(placed) == [("raw", 1)] * 1001
+
+
+def test_kinds_of_record_in_a_zone_get_separate_tables(spark, sample_dir):
+    tables = defaultdict(set)
+    for row in queries.crawl_zone_tables(spark, sample_dir).collect():
+        assert row.similarity >= grouping.MIN_SIMILARITY
+        if "manifest" not in row.source_folder:
+            tables[row.source_folder.split("/")[1]].add(row.table_name)
+    for one, other in combinations(["stories", "comments", "users"], 2):
+        assert tables[one] and tables[other] and tables[one].isdisjoint(tables[other])
 
 
 def test_folders_are_grouped_by_the_shape_of_their_records(spark, tmp_path):
@@ -167,7 +215,7 @@ def test_compaction_keeps_every_field_and_can_be_repeated(spark, tmp_path):
         compaction.compact(objects, str(tmp_path))
         assert sorted(tuples(compaction.read_compacted(spark, str(tmp_path)).select(columns))) == [
             (1, None, 1.0, None, None, None, paths[0], "01"),
-            (2, 3, 0.5, '{"k":[1]}', "Fri", str(10**25), paths[1], "02"),
+            (2, 3, 0.5, '{"k": [1]}', "Fri", str(10**25), paths[1], "02"),
         ]
 
 
@@ -188,3 +236,51 @@ def test_the_restored_lake_holds_the_reported_records(spark, awkward_dir, tmp_pa
     totals = (len(records), sum(record.get("score") or 0 for record in records))
     assert tuples(restored.agg(F.sum("record_count"), F.sum("total_score"))) == [totals]
     assert stored_records(tmp_path / "then/year=2023/month=10/day=28") == [{"id": 77, "score": 900}]
+
+
+def test_compaction_tells_spellings_apart_and_rounds_no_integer(spark, tmp_path):
+    bodies = [as_lines({"Views": 100, "n": 2**53 + 1}), as_lines({"views": 7, "n": 0.5})]
+    paths = [data_path("one.test", day) for day in (DAY, "2023-11-02")]
+    write_table(tmp_path, LAKE_OBJECTS, versions(*zip(paths, bodies, strict=True)))
+    days = queries.archive_compaction(spark, str(tmp_path), f"{tmp_path}/table")
+    assert sorted(tuples(days.select("day", "total_views"))) == [("01", 0), ("02", 7)]
+    stored = compaction.read_compacted(spark, f"{tmp_path}/table").select("n")
+    assert set(tuples(stored)) == {(str(2**53 + 1),), ("0.5",)}
+
+
+def test_expiry_keeps_later_restores_and_finds_nothing_a_second_time(spark, awkward_dir, tmp_path):
+    cutoff = queries.PAST_INSTANT
+    decisions = queries.archive_version_expiry(spark, awkward_dir, cutoff, str(tmp_path))
+    expired = decisions.where("action != 'keep'")
+    assert not expired.isEmpty()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/expired"), expired)
+    (tmp_path / "lake_objects.parquet").symlink_to(tmp_path / "archive")
+    assert_same_rows(*(queries.lake_restore_as_of(spark, str(d)) for d in (tmp_path, awkward_dir)))
+    again = queries.archive_version_expiry(spark, str(tmp_path), cutoff)
+    assert_same_rows(again, decisions.where("action = 'keep'"))
+
+
+def test_a_reader_holds_its_whole_day_and_is_replaced_only_by_another(spark, tmp_path):
+    def export(*bodies):
+        paths = (data_path(b, DAY).replace("raw/stories", "a.b/c") for b in ("one", "two", "three"))
+        write_table(tmp_path, LAKE_OBJECTS, versions(*zip(paths, bodies, strict=True)))
+        options = {"template": f"{tmp_path}/template", "root": f"{tmp_path}/out", "prefix": "a.b/c"}
+        rows = queries.reader_day_export(spark, str(tmp_path), DAY, **options).collect()
+        return {row.bucket: row for row in rows}
+
+    (tmp_path / "template").write_bytes(f"<é>\r\n{PLACEHOLDER}$1".encode())
+    records = [{"id": n % 400 or None, "title": "\\</script>", "new": [n]} for n in range(450)]
+    first = export(as_lines(*records) + '\r\n{"cut', "", None)
+    assert {bucket: (row.status, row.story_count) for bucket, row in first.items()} == {
+        "one": ("ready", 450),
+        "two": ("ready", 0),
+        "three": ("no_stories_yet", 0),
+    }
+    assert json.loads(first["one"].stories_json) == records and "<" not in first["one"].stories_json
+    assert (first["three"].stories_json, first["three"].location) == (None, None)
+
+    export(None, "{}", None)
+    assert {path.name: path.read_bytes().decode() for path in data_files(tmp_path / "out")} == {
+        "one.html": f"<é>\r\n{first['one'].stories_json}$1",
+        "two.html": "<é>\r\n[{}]$1",
+    }

@@ -1,6 +1,7 @@
 """Column expressions against Python's own implementations. All texts and URLs are made up."""
 
 import random
+import json
 import sys
 import unicodedata
 from datetime import UTC, datetime
@@ -25,7 +26,7 @@ def evaluate(spark, expression, values, kind=STRING):
 
 def parse(spark, texts):
     rows = literal_frame(spark, [(value,) for value in texts], schema_of(value=STRING))
-    return json_objects.with_json_object(rows, "value", "parsed")
+    return json_objects.with_json_object(rows, "value", "parsed", ["n"])
 
 
 def test_domain_keeps_the_last_two_labels_as_written(spark):
@@ -87,11 +88,32 @@ def test_only_one_complete_object_is_parsed(spark):
 def test_an_absent_key_differs_from_a_null_one(spark):
     bodies = ['{"n": 9007199254740993}', '{"n": null}', '{"N": 1}', '{"inner": {"n": 1}}']
     seen = parse(spark, bodies).select(
-        json_objects.has_key("parsed", "n"), json_objects.field("parsed", "n", "bigint")
+        json_objects.has_key("parsed", "n"), json_objects.field("parsed", "n", BIGINT)
     )
     assert tuples(seen) == [(True, 2**53 + 1), (True, None), (False, None), (False, None)]
 
 
+def test_validity_and_members_agree_with_python_on_damaged_objects(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def members_of(body):
+        try:
+            parsed = json.loads(body, parse_constant=refuse, object_pairs_hook=tuple)
+        except ValueError:
+            return None
+        return parsed if isinstance(parsed, tuple) else None
+
+    # An object made up to be awkward, with each of its characters dropped or replaced in turn.
+    whole = r'{"n" : null, "a,\"":[1,{"b":"]}"},[2, 3]],"\u006d":"\": null\\", "":-1.0e3 ,"z":{ }}'
+    edits = product(range(len(whole)), ["", '"', "\n"])
+    bodies = [whole[:place] + new + whole[place + 1 :] for place, new in edits]
+    members = F.when(F.col("parsed").isNotNull(), json_objects.members(F.col("value")))
+    for body, found in parse(spark, [whole, *bodies]).select("value", members).collect():
+        decoded = found and [(k, json.loads(v, object_pairs_hook=tuple)) for k, v in found]
+        assert (decoded and tuple(decoded)) == members_of(body), body
+
+
 def test_quotients_are_rounded_exactly(spark):
     pairs = list(product([-201, -1, 0, 201, 1005, 2675, 10**15 + 5], [1, 3, 8, 200, 1000]))
     rows = literal_frame(spark, [*pairs, (1, 0)], schema_of(a=BIGINT, b=BIGINT))

@@ -152,3 +152,11 @@ def test_backfill_takes_a_date_range(spark, awkward_dir):
 def test_a_run_has_one_utc_time(spark, awkward_dir):
     ((run_ts,),) = tuples(queries.daily_story_load(spark, awkward_dir).select("run_ts").distinct())
     assert datetime.fromisoformat(run_ts).utcoffset() == timedelta(0)
+
+
+def test_resuming_repairs_a_rerun_that_stopped_before_its_manifest(load):
+    load.run(DATES)
+    StoryLoad(load.lists, load.responses, load.lake, top_n=1).write_days(DATES[:1])
+    assert load.resume(attempt=2) == DATES[:1]
+    assert registered_rows(load) == [("01", 1), ("01", 2), ("02", 1), ("02", 2)]
+    assert all(row.consistent for row in load.lake.verify().collect())
