@@ -1,5 +1,6 @@
 """Dates as ``YYYY-MM-DD`` strings, and UTC arithmetic that ignores the session's time zone."""
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -50,6 +51,11 @@ def utc_now() -> str:
     return datetime.now(UTC).isoformat(timespec="microseconds")
 
 
+def utc_today() -> str:
+    """The present date in UTC."""
+    return datetime.now(UTC).date().isoformat()
+
+
 def utc_instant(text: str) -> datetime:
     """An ISO date or time; without an offset it is taken as UTC."""
     instant = datetime.fromisoformat(text)
@@ -98,11 +104,16 @@ def utc_hour(seconds: Column) -> Column:
     return F.floor(F.pmod(seconds, F.lit(DAY_SECONDS)) / HOUR_SECONDS).cast("int")
 
 
+def on_dates(test: Callable[[Column], Column]) -> Column:
+    """Whether a story's date passes ``test``, so that a filter skips folders and row groups."""
+    return test(F.col("run_date")) & test(folder_date())
+
+
 def in_this_week(as_of: str) -> Column:
-    """Whether ``run_date`` is at most seven days before ``as_of``, or later."""
-    return F.col("run_date") >= days_after(as_of, -THIS_WEEK_REACH)
+    """Whether a story's date is at most seven days before ``as_of``, or later."""
+    return on_dates(lambda day: day >= days_after(as_of, -THIS_WEEK_REACH))
 
 
 def in_this_or_last_week(as_of: str) -> Column:
-    """Whether ``run_date`` is in this week or in the seven days before it."""
-    return F.col("run_date") >= days_after(as_of, -LAST_WEEK_REACH)
+    """Whether a story's date is in this week or in the seven days before it."""
+    return on_dates(lambda day: day >= days_after(as_of, -LAST_WEEK_REACH))

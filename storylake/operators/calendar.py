@@ -7,12 +7,30 @@ data. That bound is what allows them to be broadcast or held in a Python list.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storylake.functions.dates import date_of_folder, is_date, on_dates
+
 
 def run_dates(rows: DataFrame, column: str = "run_date") -> list[str]:
     """The distinct dates in ``column``, in ascending order."""
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
+def from_newest_days(stories: DataFrame, days: int) -> DataFrame:
+    """Stories that include all those of the newest ``days`` dates.
+
+    If the table lies in day folders, older ones are not opened. Their names tell how far to go
+    back, and a further step is taken only where folders turn out to be empty.
+    """
+    named = {date_of_folder(path.rpartition("/")[0]) for path in stories.inputFiles()}
+    folders, reach = sorted(filter(is_date, named)), days
+    while 0 < reach < len(folders):
+        recent = stories.where(on_dates(lambda day: day >= folders[-reach]))
+        if (missing := days - len(run_dates(recent))) <= 0:
+            return recent
+        reach += missing
+    return stories
+
+
 def with_calendar(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Place each row's ``run_date`` among the dates of ``table``, skipping days without a load.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storylake.functions.dates import in_folder, in_this_or_last_week, in_this_week
 from storylake.functions.numbers import HIT_SCORE, reversed_order, rounded_quotient
 from storylake.functions.text import is_filled
+from storylake.operators.calendar import from_newest_days
 
 # The score bands: the score at which each one but the last ends, and their labels.
 BAND_LIMITS = (50, 100, 200, 500, 1000)
@@ -223,7 +224,8 @@ def daily_winner(stories: DataFrame, limit: int = 30) -> DataFrame:
     for name in ("id", "title", "domain", "by"):
         standing += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
     best = F.min(F.when(F.col("score").isNotNull(), F.struct(*standing)))
-    winners = stories.groupBy("run_date").agg(
+    recent = from_newest_days(stories, limit)
+    winners = recent.groupBy("run_date").agg(
         best["title"].alias("top_story"),
         best["domain"].alias("top_domain"),
         best["by"].alias("top_author"),

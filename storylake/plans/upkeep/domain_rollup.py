@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storylake.functions.dates import on_dates
 from storylake.functions.text import is_filled
 from storylake.operators.calendar import run_dates
 from storylake.schemas import BIGINT, STRING, schema_of
@@ -33,11 +34,12 @@ class DomainRollup:
         """Recompute the dates that ``batch`` touches from the ``lake`` that now includes it.
 
         Distinct counts cannot be added up across batches, and recomputing a day makes a repeated
-        refresh harmless. Other days are neither read nor written. Returns the dates.
+        refresh harmless. Other days are not written, nor read if the lake lies in day folders.
+        Returns the dates.
         """
         dates = run_dates(batch)
         summary = (
-            lake.where(F.col("run_date").isin(dates) & is_filled("domain"))
+            lake.where(on_dates(lambda day: day.isin(dates)) & is_filled("domain"))
             .groupBy("run_date", "domain")
             .agg(
                 F.count("*").alias("story_count"),
