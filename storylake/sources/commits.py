@@ -31,14 +31,18 @@ class CommitLog:
         numbered = ((int(name.partition("_")[0]), f"{self.root}/{name}") for name in names)
         return {number: path for number, path in numbered if before is None or number < before}
 
+    def folder(self, number: int) -> str | None:
+        """The folder of one commit, if it has been made."""
+        markers = storage.glob(self.spark, f"{self.root}/_committed/{number:012d}_*")
+        return f"{self.root}/{markers[0].rpartition('/')[2]}" if markers else None
+
     def next_number(self) -> int:
         """The number that follows the last commit."""
         return max(self.folders(), default=-1) + 1
 
     def commit(self, number: int, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder and make it visible, unless ``number`` is committed."""
-        committed = self.folders().get(number)
-        if committed:
+        if committed := self.folder(number):
             return committed
         name = scratch.unique_name(f"{number:012d}")
         write(f"{self.root}/{name}")
@@ -46,7 +50,8 @@ class CommitLog:
         return f"{self.root}/{name}"
 
 
-def _scan(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+def scan(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of some Parquet folders, which may be none."""
     if not folders:
         return literal_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(*folders)
@@ -62,12 +67,12 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or what it held before commit ``before``."""
-        return _scan(self.spark, list(self.log.folders(before).values()), self.schema)
+        return scan(self.spark, list(self.log.folders(before).values()), self.schema)
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Add ``rows`` as commit ``number`` and return them as stored."""
         folder = self.log.commit(number, rows.to(self.schema).write.parquet)
-        return _scan(self.spark, [folder], self.schema)
+        return scan(self.spark, [folder], self.schema)
 
 
 class KeyedTable:
@@ -96,9 +101,9 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or what it held before commit ``before``."""
         layers = self._layers(before)
-        rows = _scan(self.spark, layers[:1], self._stored_schema)
+        rows = scan(self.spark, layers[:1], self._stored_schema)
         if len(layers) > 1:
-            changes = _scan(self.spark, layers[1:], self._stored_schema)
+            changes = scan(self.spark, layers[1:], self._stored_schema)
             untouched = rows.join(changes, self.key, "left_anti")
             rows = untouched.unionByName(latest_per_key(changes, self.key, ["_commit"]))
         return rows.where(~F.col("_deleted")).select(*self.schema.names)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylake.functions.dates import HOUR_SECONDS, utc_now
-from storylake.operators.joins import in_range_of, salted_lookup
+from storylake.operators.joins import salted_lookup
 from storylake.plans.ingest import items, rankings
 from storylake.schemas import BIGINT, IDS, INT, ITEM_RESPONSE, STORY, STRING, TIMESTAMP, schema_of
 from storylake.sources.commits import AppendTable, KeyedTable
 from storylake.sources.day_table import DayTable
+from storylake.sources.ledger import Ledger
 from storylake.streaming.job import StreamJob, unseen
 
 RESPONSE_ID = schema_of(response_id=BIGINT)
@@ -21,13 +22,13 @@ class StoryIngest(StreamJob):
         super().__init__(spark, root)
         self.lake = DayTable(spark, f"{root}/stories", schema_of(RESPONSE_ID, STORY))
         self.rejects = DayTable(spark, f"{root}/rejects", schema_of(ITEM_RESPONSE, outcome=STRING))
-        self.seen = AppendTable(spark, f"{root}/seen", RESPONSE_ID)
+        self.seen = Ledger(spark, f"{root}/seen", RESPONSE_ID, "response_id")
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return responses.select(*ITEM_RESPONSE.names)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        judged = items.with_outcome(unseen(batch.distinct(), self.seen, "response_id", number))
+        judged = items.with_outcome(unseen(batch, self.seen, "response_id", number))
         failed = F.col("outcome").isin(*items.FAILURES)
         rows = items.with_story_columns(judged, utc_now())
         rows = rows.withColumn("body", F.when(failed, F.col("body"))).persist()
@@ -50,9 +51,8 @@ class FetchErrorWindows(StreamJob):
     def __init__(self, spark: SparkSession, root: str, window: str = "5 minutes"):
         super().__init__(spark, root)
         self.window = window
-        self.seen = AppendTable(
-            spark, f"{root}/seen", schema_of(RESPONSE_ID, window_start=TIMESTAMP, status=INT)
-        )
+        counted = schema_of(RESPONSE_ID, window_start=TIMESTAMP, status=INT)
+        self.seen = Ledger(spark, f"{root}/seen", counted, "response_id")
         schema = schema_of(window_start=TIMESTAMP, **dict.fromkeys(self.counts, BIGINT))
         self.windows = KeyedTable(spark, f"{root}/windows", schema, ["window_start"])
 
@@ -61,7 +61,7 @@ class FetchErrorWindows(StreamJob):
         return responses.select("response_id", start.alias("window_start"), "status")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        fresh = self.seen.append(number, unseen(batch.distinct(), self.seen, "response_id", number))
+        fresh = self.seen.append(number, unseen(batch, self.seen, "response_id", number))
         added = fresh.groupBy("window_start").agg(
             F.count("*").alias("responses"),
             F.count_if(F.col("status").isNull()).alias("timeouts"),
@@ -104,8 +104,8 @@ class ListResponseJoin(StreamJob):
         super().__init__(spark, root)
         self.top_n = top_n
         self.max_wait_seconds = max_wait_seconds
-        self.lists = AppendTable(spark, f"{root}/lists", self.list_schema)
-        self.answers = AppendTable(spark, f"{root}/answers", self.answer_schema)
+        self.lists = Ledger(spark, f"{root}/lists", self.list_schema, "list_id")
+        self.answers = Ledger(spark, f"{root}/answers", self.answer_schema, "list_id")
         self.matches = AppendTable(spark, f"{root}/matches", self.match_schema)
 
     def prepare(self, lists: DataFrame, responses: DataFrame) -> DataFrame:
@@ -117,8 +117,8 @@ class ListResponseJoin(StreamJob):
         is_list = F.col("response_id").isNull()
         new_lists = self._admit(batch.where(is_list), self.lists, "list_id", number)
         new_answers = self._admit(batch.where(~is_list), self.answers, "response_id", number)
-        lists = self.lists.read(before=number + 1).where(in_range_of(new_answers, "list_id"))
-        old_answers = self.answers.read(before=number).where(in_range_of(new_lists, "list_id"))
+        lists = self.lists.near(new_answers, before=number).unionByName(new_lists)
+        old_answers = self.answers.near(new_lists, before=number)
         matches = self._match(lists, new_answers).union(self._match(new_lists, old_answers))
         self.matches.append(number, matches)
 
@@ -126,9 +126,9 @@ class ListResponseJoin(StreamJob):
         return self.matches.read()
 
     @staticmethod
-    def _admit(rows: DataFrame, table: AppendTable, key: str, number: int) -> DataFrame:
-        distinct = rows.select(*table.schema.names).distinct()
-        return table.append(number, unseen(distinct, table, key, number))
+    def _admit(rows: DataFrame, table: Ledger, identity: str, number: int) -> DataFrame:
+        fresh = unseen(rows.select(*table.schema.names), table, identity, number)
+        return table.append(number, fresh)
 
     def _match(self, lists: DataFrame, answers: DataFrame) -> DataFrame:
         ranked = rankings.positions(lists)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from storylake.operators.joins import in_range_of
-from storylake.sources.commits import AppendTable, KeyedTable
+from storylake.sources.commits import KeyedTable
+from storylake.sources.ledger import Ledger
 
 
 class StreamJob(ABC):
@@ -70,7 +70,7 @@ class AggregateJob(StreamJob):
         self.table = KeyedTable(spark, f"{root}/table", self.schema, self.key)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        if number in self.table.log.folders():
+        if self.table.log.folder(number):
             # The table has this batch, but the state store commits only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
@@ -80,8 +80,6 @@ class AggregateJob(StreamJob):
         return self.table.read()
 
 
-def unseen(rows: DataFrame, ledger: AppendTable, key: str, number: int) -> DataFrame:
-    """The ``rows`` whose ``key`` no batch before ``number`` has put into the ``ledger``."""
-    if not ledger.log.folders(before=number):
-        return rows
-    return rows.join(ledger.read(before=number).where(in_range_of(rows, key)), key, "left_anti")
+def unseen(rows: DataFrame, ledger: Ledger, identity: str, number: int) -> DataFrame:
+    """The distinct ``rows`` whose ``identity`` no batch before ``number`` put into ``ledger``."""
+    return rows.distinct().join(ledger.near(rows, before=number), identity, "left_anti")

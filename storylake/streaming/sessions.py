@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from storylake.functions.text import is_filled
 from storylake.schemas import BIGINT, STRING, schema_of
-from storylake.sources.commits import AppendTable, KeyedTable
+from storylake.sources.commits import KeyedTable
+from storylake.sources.ledger import Ledger
 from storylake.streaming.job import StreamJob, unseen
 
 ACTIVITY = schema_of(id=BIGINT, author=STRING, time=BIGINT)
@@ -58,7 +59,7 @@ class CommentSessions(StreamJob):
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = GAP_SECONDS):
         super().__init__(spark, root)
         self.gap_seconds = gap_seconds
-        self.seen = AppendTable(spark, f"{root}/seen", ACTIVITY)
+        self.seen = Ledger(spark, f"{root}/seen", ACTIVITY, "id")
         # With both times in the key, a filter on them reaches the stored files.
         key = ["author", "start_time", "end_time"]
         self.sessions = KeyedTable(spark, f"{root}/sessions", SESSION, key)
@@ -68,7 +69,7 @@ class CommentSessions(StreamJob):
         return known.select("id", F.col("by").alias("author"), "time")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        fresh = self.seen.append(number, unseen(batch.distinct(), self.seen, "id", number))
+        fresh = self.seen.append(number, unseen(batch, self.seen, "id", number))
         earliest, latest = fresh.agg(F.min("time"), F.max("time")).first()
         if earliest is None:
             return

@@ -7,7 +7,7 @@ from storylake.functions.numbers import HIT_SCORE
 from storylake.functions.text import is_filled
 from storylake.plans.reports.library import day_figures
 from storylake.schemas import BIGINT, DOUBLE, STRING, schema_of
-from storylake.sources.commits import AppendTable
+from storylake.sources.ledger import Ledger
 from storylake.streaming.job import AggregateJob, StreamJob, unseen
 
 
@@ -95,7 +95,7 @@ class HitAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, hit_score: int = HIT_SCORE):
         super().__init__(spark, root)
         self.hit_score = hit_score
-        self.alerts = AppendTable(spark, f"{root}/alerts", self.schema)
+        self.alerts = Ledger(spark, f"{root}/alerts", self.schema, "id")
 
     def prepare(self, stories: DataFrame) -> DataFrame:
         hits = stories.where(F.col("id").isNotNull() & (F.col("score") > self.hit_score))
