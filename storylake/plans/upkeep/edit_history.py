@@ -7,79 +7,59 @@ from storylake.operators.joins import in_range_of
 from storylake.operators.latest import latest_per_key
 from storylake.schemas import BIGINT, INT, STRING, schema_of
 from storylake.sources.commits import KeyedTable
+from storylake.sources.ledger import Ledger
 
-# ``valid_to`` is exclusive, and null for the open version. ``last_seen`` is bookkeeping.
+# A story's last title and link on one day, as far as one batch knows.
+SIGHTING = schema_of(id=BIGINT, run_date=STRING, run_ts=STRING, title=STRING, url=STRING)
+
+# ``valid_to`` is exclusive, and null for the open version.
 STORY_VERSION = schema_of(
-    id=BIGINT,
-    version=INT,
-    title=STRING,
-    url=STRING,
-    valid_from=STRING,
-    valid_to=STRING,
-    last_seen=STRING,
+    id=BIGINT, version=INT, title=STRING, url=STRING, valid_from=STRING, valid_to=STRING
 )
 
 
 class EditHistory:
-    """The table under ``root``."""
+    """The table under ``root``, beside the sightings that it is derived from."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, root, STORY_VERSION, ["id", "version"])
+        self._sightings = Ledger(spark, f"{root}/sightings", SIGHTING, "id")
 
     def read(self) -> DataFrame:
         """All versions of all stories."""
-        return self.table.read().drop("last_seen")
+        return self.table.read()
 
     def merge(self, stories: DataFrame) -> None:
-        """Extend the history by further days, closing and opening versions where they differ.
+        """Take in a batch of rows, which may be new, late or repeated.
 
-        Dates that a story's history already covers are skipped, so a merge can be repeated. Late
-        rows for such dates are a case for ``restate``.
+        A late row can split a version or take one back, so the batch's stories are restated from
+        all their sightings. Batches in any order give the same history.
         """
-        stored = self.table.read().where(in_range_of(stories, "id"))
-        timeline = _timeline(stored.where(F.col("valid_to").isNull()), _sightings(stories))
-        self.table.merge(self.table.log.next_number(), _versions(timeline))
-
-    def restate(self, lake: DataFrame, late_rows: DataFrame) -> None:
-        """Rebuild the history of the stories in ``late_rows`` from the ``lake`` that holds them."""
-        affected = late_rows.select("id").distinct()
-        rebuilt = _versions(_sightings(lake).join(affected, "id"))
-        outdated = self.table.read().join(affected, "id")
-        self.table.merge(self.table.log.next_number(), rebuilt, outdated)
-
-
-def _sightings(stories: DataFrame) -> DataFrame:
-    """Each story's last title and link per day, in the shape of a version without a number."""
-    rows = stories.where(F.col("id").isNotNull()).select("id", "run_date", "run_ts", "title", "url")
-    return latest_per_key(rows, ["id", "run_date"], ["run_ts", "title", "url"]).select(
-        "id",
-        F.lit(None).cast("int").alias("version"),
-        "title",
-        "url",
-        F.col("run_date").alias("valid_from"),
-        F.col("run_date").alias("last_seen"),
-    )
+        number = self._sightings.log.next_number()
+        arrived = self._sightings.append(number, _last_of_each_day(stories))
+        affected = arrived.select("id")
+        known = self._sightings.near(affected, before=number + 1).join(affected, "id", "left_semi")
+        stored = self.table.read().where(in_range_of(affected, "id"))
+        outdated = stored.join(affected, "id", "left_semi")
+        restated = _versions(_last_of_each_day(known))
+        self.table.merge(self.table.log.next_number(), restated, outdated)
 
 
-def _timeline(open_versions: DataFrame, sightings: DataFrame) -> DataFrame:
-    """For each story with new days: its open version, if it has one, and then those days."""
-    story = Window.partitionBy("id")
-    is_stored = F.col("version").isNotNull()
-    covered_to = F.coalesce(F.max(F.when(is_stored, F.col("last_seen"))).over(story), F.lit(""))
-    reaches = F.when(is_stored, F.max("last_seen").over(story)).otherwise(F.col("last_seen"))
-    both = open_versions.unionByName(sightings, allowMissingColumns=True)
-    return both.withColumn("wanted", reaches > covered_to).where("wanted")
+def _last_of_each_day(rows: DataFrame) -> DataFrame:
+    sightings = rows.where(F.col("id").isNotNull()).select(*SIGHTING.names)
+    return latest_per_key(sightings, ["id", "run_date"], ["run_ts", "title", "url"])
 
 
-def _versions(timeline: DataFrame) -> DataFrame:
-    """Number the stretches of equal title and link, going on from the open version's number."""
-    by_date = Window.partitionBy("id").orderBy("last_seen")
+def _versions(sightings: DataFrame) -> DataFrame:
+    """A version for each day on which a story's title or link differs from the day before."""
+    by_date = Window.partitionBy("id").orderBy("run_date")
     content = F.struct("title", "url")
     edited = ~content.eqNullSafe(F.lag(content).over(by_date))
-    steps = timeline.withColumn("step", F.coalesce("version", edited.cast("int")))
-    versions = (
-        steps.withColumn("version", F.sum("step").over(by_date).cast("int"))
-        .groupBy("id", "version", "title", "url")
-        .agg(F.min("valid_from").alias("valid_from"), F.max("last_seen").alias("last_seen"))
+    first_days = sightings.withColumn("edited", edited).where("edited")
+    return first_days.withColumns(
+        {
+            "version": F.row_number().over(by_date),
+            "valid_from": F.col("run_date"),
+            "valid_to": F.lead("run_date").over(by_date),
+        }
     )
-    return versions.withColumn("valid_to", F.lead("valid_from").over(by_date))

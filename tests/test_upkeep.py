@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from storylake.plans.upkeep import cleaning, sql
+from storylake.plans.upkeep import cleaning, queries, sql
 from storylake.plans.upkeep.domain_rollup import DomainRollup
 from storylake.plans.upkeep.edit_history import EditHistory
 from storylake.plans.upkeep.latest_state import LatestStories
@@ -61,7 +61,7 @@ def test_a_late_run_can_take_a_version_back(spark, tmp_path):
     late = [story(1, "2024-01-02", title="a", run_ts="2024-01-05T00:00:00+00:00")]
     history = EditHistory(spark, str(tmp_path))
     history.merge(frame(spark, STORIES, rows))
-    history.restate(frame(spark, STORIES, rows + late), frame(spark, STORIES, late))
+    history.merge(frame(spark, STORIES, late))
     assert sorted(tuples(history.read().select("id", "version", "valid_to"))) == [
         (1, 1, None),
         (2, 1, "2024-01-02"),
@@ -77,6 +77,14 @@ def test_overlapping_merges_give_the_same_history(spark, stories, awkward_dir, t
     assert_matches_sql(history.read(), sql.STORY_EDIT_HISTORY, awkward_dir)
 
 
+def test_runs_merged_in_any_order_give_the_same_history(spark, stories, awkward_dir, tmp_path):
+    history = EditHistory(spark, str(tmp_path))
+    for batch in (2, 0):
+        history.merge(stories.where(F.pmod(F.xxhash64("run_ts"), F.lit(3)) == batch))
+    completed = queries.story_edit_history(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(completed, sql.STORY_EDIT_HISTORY, awkward_dir)
+
+
 def test_a_late_run_rewrites_only_its_own_date(spark, tmp_path):
     early = frame(spark, STORIES, [story(1, "2024-01-01"), story(1, "2024-01-02")])
     late = frame(spark, STORIES, [story(1, "2024-01-01", score=5), story(2, "2024-01-01")])
