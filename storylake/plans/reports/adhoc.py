@@ -1,115 +1,154 @@
 """Analysts' own queries over the story table, written in the Trino (Presto) dialect.
 
-Spark parses and plans the query. Only the few spellings that it would reject or misread are
-replaced beforehand: double-quoted names, backslashes in strings, ``VARCHAR`` without a length,
-and the functions in ``FUNCTIONS`` and ``RENAMED``. Two differences remain: ``/`` on integers gives
-a fraction (use ``DIV``), and ascending sorts put nulls first (add ``NULLS LAST``).
+Spark parses and plans the query. What it would reject or misread is respelled beforehand: quoted
+names and strings, subscripts from 1, nulls last in sorts, casts, and the functions in
+``trino_functions``. What cannot be respelled is refused with a ``DialectError``: any other of
+Spark's functions, since a shared name need not mean the same, and ``/`` on integers or decimals,
+which the dialect truncates or rounds.
 """
 
 import re
-from functools import reduce
+from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from storylake.functions.dates import checked_date
 from storylake.functions.quoting import quoted, string_literal
+from storylake.plans.reports import trino_functions
 from storylake.sources import catalog
 from storylake.sources.day_table import dated_by_folder
 
-# The specifiers of DATE_FORMAT with Spark's pattern for each.
-DATE_SPECIFIERS = {
-    "%Y": "yyyy",
-    "%y": "yy",
-    "%M": "MMMM",
-    "%b": "MMM",
-    "%m": "MM",
-    "%c": "M",
-    "%d": "dd",
-    "%e": "d",
-    "%j": "DDD",
-    "%W": "EEEE",
-    "%a": "EEE",
-    "%H": "HH",
-    "%h": "hh",
-    "%i": "mm",
-    "%S": "ss",
-    "%s": "ss",
-    "%p": "a",
-    "%T": "HH:mm:ss",
-}
-
-
-def _fill_specifier(text: str, specifier: str) -> str:
-    # The test is constant for a constant layout, so unused specifiers cost no formatting.
-    value = f"date_format(moment, '{DATE_SPECIFIERS[specifier]}')"
-    return f"replace({text}, '{specifier}', if(contains(layout, '{specifier}'), {value}, ''))"
-
-
-# Functions whose arguments differ from Spark's, as SQL functions that Spark inlines.
-FUNCTIONS = {
-    "date_format": (
-        "(moment TIMESTAMP, layout STRING) RETURNS STRING RETURN replace("
-        + reduce(_fill_specifier, DATE_SPECIFIERS, "replace(layout, '%%', chr(0))")
-        + ", chr(0), '%')"
-    ),
-    "from_unixtime": "(seconds DOUBLE) RETURNS TIMESTAMP RETURN timestamp_seconds(seconds)",
-}
-
-# Functions that Spark knows under another name.
-RENAMED = {
-    "approx_distinct": "approx_count_distinct",
-    "arbitrary": "any_value",
-    "strpos": "instr",
-    **{name: f"trino_{name}" for name in FUNCTIONS},
-}
-
-# Comments and quoted text come first, so that nothing inside them is taken for code.
-_SPELLINGS = re.compile(
-    rf"""(?P<comment>--[^\n]*|/\*(?!\+).*?\*/)
-      | '(?P<string>(?:[^']|'')*)'
-      | "(?P<name>(?:[^"]|"")*)"
-      | \b(?P<shift>date_add|date_diff)\s*\(\s*'(?P<unit>[a-z]+)'
-      | \b(?P<function>{"|".join(RENAMED)})(?=\s*\()
-      | \b(?P<today>current_date)\b(?:\s*\(\s*\))?
-      | \b(?P<varchar>as\s+varchar)(?=\s*\))""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
-
-
-def to_spark_sql(query: str, as_of: str | None = None) -> str:
-    """``query`` in Spark's spelling. ``as_of``, if given, stands in for ``CURRENT_DATE``."""
-
-    def respell(found: re.Match) -> str:
-        match found.lastgroup:
-            case "comment":
-                return " "
-            case "string":
-                return string_literal(found["string"].replace("''", "'"))
-            case "name":
-                return quoted(found["name"].replace('""', '"'))
-            case "unit":
-                return f"{found['shift']}({found['unit']}"
-            case "function":
-                return RENAMED[found["function"].lower()]
-            case "today":
-                return f"DATE '{checked_date(as_of)}'" if as_of else found[0]
-            case _:
-                return "AS STRING"
-
-    return _SPELLINGS.sub(respell, query).strip().removesuffix(";")
+_QUOTED = re.compile(r"""--[^\n]*|/\*.*?\*/|'(?:[^']|'')*'|"(?:[^"]|"")*\"""", re.DOTALL)
+_CALL = re.compile(r"\b(\w+)\s*\(")
+_SORT_ENDS = "limit|offset|fetch|rows|range"
+_INTEGER_TYPES = "tinyint|smallint|int|integer|bigint"
+
+
+class DialectError(ValueError):
+    """The query uses something to which Spark might give another meaning than the dialect."""
 
 
 def run_query(spark: SparkSession, table: str, query: str, as_of: str | None = None) -> DataFrame:
     """Plan one SELECT, in which ``stories`` stands for the registered ``table``.
 
-    In ``stories``, a filter on ``run_date`` alone skips the other days' folders. Other tables can
-    be named as usual. Statements that would change anything are a syntax error.
+    Under either name, a filter on ``run_date`` alone skips the other days' folders. ``as_of``, if
+    given, stands in for ``CURRENT_DATE``. Statements that would change anything are a syntax error.
     """
-    for name, definition in FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {RENAMED[name]}{definition}")
-    template = to_spark_sql(query, as_of).replace("{", "{{").replace("}", "}}")
-    # Only a query may stand in parentheses.
-    return spark.sql(
-        "WITH stories AS (SELECT * FROM {lake})\n(" + template + "\n)",
-        lake=dated_by_folder(catalog.read_table(spark, table)),
-    )
+    code, quotations = _set_quotations_aside(query, table)
+    code = _respell_calls(spark, _sort_nulls_last(code), quotations).replace("[", "[-1 + ")
+    if as_of:
+        today = f"DATE '{checked_date(as_of)}'"
+        code = re.sub(r"(?i)\bcurrent_date\b(\s*\(\s*\))?", today, code)
+    spark.sql(trino_functions.DATE_FORMAT_DEFINITION)
+    lake = dated_by_folder(catalog.read_table(spark, table))
+
+    def plan(code: str) -> DataFrame:
+        text = re.sub(r"\0(\d+)\0", lambda mark: _spark_quotation(quotations[int(mark[1])]), code)
+        template = text.replace("{", "{{").replace("}", "}}")
+        # Only a query may stand in parentheses.
+        return spark.sql("WITH stories AS (SELECT * FROM {lake})\n(" + template + "\n)", lake=lake)
+
+    result = plan(code)
+    # Spark's DIV takes exactly the operands on which the two dialects' "/" differ.
+    for slash in re.finditer("/", code):
+        try:
+            plan(f"{code[: slash.start()]} DIV {code[slash.end() :]}")
+        except AnalysisException:
+            continue
+        raise DialectError("To divide integers or decimals, cast one to DOUBLE or write DIV")
+    return result
+
+
+def _set_quotations_aside(query: str, table: str) -> tuple[str, list[str]]:
+    """The code with numbered marks for its strings and quoted names, and those as written."""
+    quotations = []
+
+    def mark(found: re.Match) -> str:
+        if found["table"]:
+            return "stories"
+        if found[0][0] in "-/":
+            return " "
+        quotations.append(found[0])
+        return f"\0{len(quotations) - 1}\0"
+
+    parts = map(re.escape, table.split("."))
+    name = r"\s*\.\s*".join(rf'(?:"{part}"|\b{part}\b)' for part in parts)
+    code = re.sub(rf"(?is)(?P<table>(?<!\.){name})|{_QUOTED.pattern}", mark, query)
+    return code.strip().removesuffix(";"), quotations
+
+
+def _content(quotation: str) -> str:
+    return quotation[1:-1].replace(2 * quotation[0], quotation[0])
+
+
+def _spark_quotation(quotation: str) -> str:
+    return (string_literal if quotation[0] == "'" else quoted)(_content(quotation))
+
+
+def _item_ends(code: str, start: int, keywords: str = "(?!)") -> Iterator[int]:
+    """Where each item of a list ends that runs up to a closing bracket or one of ``keywords``."""
+    depth = 0
+    for found in re.compile(rf"(?i)[\[\](),]|\b(?:{keywords})\b|\Z").finditer(code, start):
+        if found[0] in ("(", "["):
+            depth += 1
+        elif depth:
+            depth -= found[0] in (")", "]")
+        else:
+            yield found.start()
+            if found[0] != ",":
+                return
+
+
+def _sort_nulls_last(code: str) -> str:
+    sorts = re.finditer(r"(?i)\border\s+by\b", code)
+    ends = [end for sort in sorts for end in _item_ends(code, sort.end(), _SORT_ENDS)]
+    for end in sorted(ends, reverse=True):
+        if not re.search(r"(?i)\bnulls\s+(first|last)\s*\Z", code[:end]):
+            code = f"{code[:end]} NULLS LAST {code[end:]}"
+    return code
+
+
+def _respell_calls(spark: SparkSession, code: str, quotations: list[str]) -> str:
+    """Rewrite calls from the last to the first, so that inner ones are done before outer ones."""
+    for call in reversed(list(_CALL.finditer(code))):
+        name, ends = call[1].lower(), list(_item_ends(code, call.end()))
+        arguments = [code[a + 1 : b].strip() for a, b in zip([call.end() - 1, *ends], ends)]
+        if spelling := _spelling(name, arguments, quotations):
+            code = code[: call.start()] + spelling + code[ends[-1] + 1 :]
+        elif name not in trino_functions.UNCHANGED and spark.catalog.functionExists(quoted(name)):
+            raise DialectError(f"{name} with {len(arguments)} arguments is not supported")
+    return code
+
+
+def _spelling(name: str, arguments: list[str], quotations: list[str]) -> str | None:
+    def constant(argument: str) -> str:
+        if not re.fullmatch(r"\0\d+\0", argument):
+            raise DialectError(f"The unit or layout of {name} must be a string constant")
+        return _content(quotations[int(argument[1:-1])])
+
+    match name, arguments:
+        case "cast" | "try_cast", [argument]:
+            to_integer = rf"(?is)\A(.*)(\bas\s+(?:{_INTEGER_TYPES}))\Z"
+            rounded = re.sub(to_integer, r"round(\1) \2", argument)
+            return f"{name}({re.sub(r'(?i)varchar$', 'STRING', rounded)})"
+        case "date_diff", [unit, start, end] if constant(unit).isalpha():
+            return f"date_diff({constant(unit)}, {start}, {end})"
+        case "date_parse", [text, layout]:
+            quotations.append("'" + _date_pattern(constant(layout)).replace("'", "''") + "'")
+            return f"to_timestamp({text}, \0{len(quotations) - 1}\0)"
+        case "extract", [argument]:
+            return f"extract({re.sub(r'(?i)^(dow|day_of_week) ', 'DOW_ISO ', argument)})"
+    template = trino_functions.REWRITTEN.get((name, len(arguments)))
+    return template and template.format(*arguments)
+
+
+def _date_pattern(layout: str) -> str:
+    def translate(found: re.Match) -> str:
+        if not found[0].startswith("%"):
+            return "'" + found[0].replace("'", "''") + "'"
+        if found[0] not in trino_functions.DATE_PATTERNS:
+            raise DialectError(f"DATE_PARSE does not support {found[0]}")
+        return trino_functions.DATE_PATTERNS[found[0]]
+
+    return re.sub(r"%.?|[^%]+", translate, layout)

@@ -8,13 +8,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from storylake.plans.reports import library
+from storylake.plans.reports.narrow_copy import refreshed_copy
 from storylake.schemas import BIGINT, STRING, schema_of
 from storylake.sources import catalog
 from storylake.sources.literals import literal_frame
-from storylake.sources.scratch import materialize
 
 CONCURRENT_REPORTS = 8
-UNREPORTED_COLUMNS = ("kids", "text", "time", "type", "run_ts")
 STORED_REPORT = schema_of(report=STRING, row_count=BIGINT, location=STRING)
 
 
@@ -50,11 +49,12 @@ def standing_reports(stories: DataFrame, period: ReportPeriod) -> dict[str, Data
 def write_reports(spark: SparkSession, table: str, period: ReportPeriod, output: str) -> DataFrame:
     """Replace each report's Parquet folder under ``output``; return their names, sizes and places.
 
-    The lake's JSON is parsed once into a narrow columnar copy that all reports read. They run side
-    by side, because each one ends in a single small task that would leave the cluster idle.
+    All reports read a narrow columnar copy of the lake that is kept beside them, so only the JSON
+    of new and changed days is parsed. They run side by side, because each one ends in a single
+    small task that would leave the cluster idle.
     """
     catalog.repair_partitions(spark, table)
-    stories = materialize(catalog.read_table(spark, table).drop(*UNREPORTED_COLUMNS))
+    stories = refreshed_copy(spark, table, f"{output}/_lake_copy")
     with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
         # Each report is wrapped anew, so that every thread has its own copy of the job properties.
         pending = [

@@ -8,9 +8,19 @@ from pyspark.errors import ParseException
 
 from storylake.plans.ingest.load import Lake
 from storylake.plans.reports import adhoc, batch, library, queries, reader, sql
+from storylake.plans.reports.narrow_copy import refreshed_copy
 from storylake.sources import catalog
 from storylake.sources.tables import STORIES
-from tests.helpers import assert_matches_sql, frame, run_sql, story, tuples
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    frame,
+    run_sql,
+    story,
+    tuples,
+    write_table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -40,8 +50,32 @@ def test_queries_for_one_day_open_no_other_day(spark, tmp_path):
         stories.count()
 
     assert len(library.headlines(stories, "2024-01-02").collect()) == 1
-    today = "SELECT id FROM stories WHERE run_date >= DATE_FORMAT(CURRENT_DATE, '%Y-%m-%d')"
-    assert tuples(adhoc.run_query(spark, lake.table, today, "2024-01-02")) == [(2,)]
+    for name in ("stories", lake.table, '"' + lake.table.replace(".", '"."') + '"'):
+        today = f"SELECT id FROM {name} WHERE run_date >= DATE_FORMAT(CURRENT_DATE, '%Y-%m-%d')"
+        found = queries.adhoc_lake_sql(spark, "unused", today, "2024-01-02", lake.table)
+        assert tuples(found) == [(2,)]
+
+
+def test_published_tables_can_be_published_again_but_others_are_left_alone(spark, table, tmp_path):
+    write_table(tmp_path, STORIES, [story(1, "2024-01-15"), story(2, queries.AS_OF, title="Late")])
+    named = {"data_dir": str(tmp_path), "table": catalog.scratch_table(spark)}
+    runs = [queries.daily_report_batch(spark, root=f"{tmp_path}/out", **named) for _ in range(2)]
+    assert_same_rows(*runs)
+    for day, title in [("2024-01-15", "A title"), (queries.AS_OF, "Late")]:
+        top = queries.registered_table_top10(spark, day=day, **named)
+        assert tuples(top.select("title")) == [(title,)]
+    with pytest.raises(ValueError, match="is registered over"):
+        queries.registered_table_top10(spark, str(tmp_path), table=table)
+
+
+def test_the_copy_for_reports_is_redone_only_for_days_that_changed(spark, tmp_path):
+    lake, root = Lake(spark, str(tmp_path), catalog.scratch_table(spark)), f"{tmp_path}/copy"
+    lake.publish(frame(spark, STORIES, [story(n, f"2024-01-0{n}") for n in (1, 2, 3)]))
+    refreshed_copy(spark, lake.table, root)
+    untouched = data_files(f"{root}/days/year=2024/month=01/day=01")
+    lake.publish(frame(spark, STORIES, [story(7, "2024-01-02")]), ["2024-01-03"])
+    assert sorted(tuples(refreshed_copy(spark, lake.table, root).select("id"))) == [(1,), (7,)]
+    assert untouched and untouched.items() <= data_files(root).items()
 
 
 @pytest.mark.parametrize(
@@ -56,6 +90,20 @@ def test_queries_for_one_day_open_no_other_day(spark, tmp_path):
         ("'it''s \\d -- CURRENT_DATE' /* it's a comment */", "it's \\d -- CURRENT_DATE"),
         ("'${spark.app.name}'", "${spark.app.name}"),
         ("CAST(strpos('abc', 'c') AS VARCHAR)", "3"),
+        ("CAST(DATE_ADD('day', -7, CURRENT_DATE) AS VARCHAR)", "2024-02-25"),
+        ("hour(date_add('hour', 2, TIMESTAMP '2024-01-02 15:04:05'))", 17),
+        ("CAST(date_trunc('month', CURRENT_DATE) AS VARCHAR)", "2024-03-01"),
+        ("date_format(date_trunc('hour', TIMESTAMP '2024-01-02 15:04:05'), '%e %T')", "2 15:00:00"),
+        ("split('a.b', '.')", ["a", "b"]),
+        ("split('a|b', '|')[1]", "a"),
+        ("DATE_FORMAT(DATE '2023-01-01', '%x-%v')", "2022-52"),
+        ("day_of_week(date_parse('2024-03-03T10', '%Y-%m-%dT%H'))", 7),
+        ("EXTRACT(DOW FROM CURRENT_DATE)", 7),
+        ("CAST(7 AS DOUBLE) / NULLIF(2, 0)", 3.5),
+        ("CAST(2.7 AS INTEGER)", 3),
+        ("greatest(1, NULL)", None),
+        ("(SELECT n FROM (VALUES (NULL), (2), (1)) AS t(n) ORDER BY n LIMIT 1)", 1),
+        ("(SELECT n FROM (VALUES (NULL), (2)) AS t(n) ORDER BY n NULLS FIRST, 1 LIMIT 1)", None),
     ],
 )
 def test_trino_spellings(spark, table, expression, value):
@@ -64,6 +112,24 @@ def test_trino_spellings(spark, table, expression, value):
     assert (result.columns, tuples(result)) == (['a "b"'], [(value,)])
 
 
+@pytest.mark.parametrize(
+    "expression", ["7 / 2", "SUM(score) / COUNT(*)", "repeat('a', 2)", "date_parse('1', '%Q')"]
+)
+def test_what_spark_would_misread_is_refused(spark, table, expression):
+    with pytest.raises(adhoc.DialectError):
+        adhoc.run_query(spark, table, f"SELECT {expression} FROM stories")
+
+
+def test_an_unknown_date_specifier_is_an_error(spark, table):
+    with pytest.raises(Exception, match="unsupported specifier"):
+        adhoc.run_query(spark, table, "SELECT date_format(CURRENT_DATE, '%Q')").collect()
+
+
+def test_arrays_can_be_unnested(spark, table, awkward_dir):
+    query = "SELECT id, kid FROM stories CROSS JOIN UNNEST(kids) AS t(kid)"
+    assert_matches_sql(adhoc.run_query(spark, table, query), query, awkward_dir)
+
+
 def test_a_query_may_have_its_own_with_clause_and_order(spark, table, awkward_dir):
     query = f"""
         WITH recent AS (
@@ -102,5 +168,5 @@ def test_reader_pages_hold_every_story_once_and_in_order(spark, data_dir):
 def test_a_title_cannot_break_out_of_the_reader_script(spark):
     # A made-up hostile title.
     stories = frame(spark, STORIES, [story(1, title="</script><script>alert(1)</script>")])
-    html = reader.render_pages(stories, reader.default_template()).first().html
+    html = reader.render_pages(stories, reader.load_template()).first().html
     assert html.count("</script>") == 1 and "alert(1)" in html
