@@ -1,22 +1,21 @@
 """Forecasting how many distinct stories each domain will have listed next week.
 
-The forecast is an exponentially weighted mean of the domain's past weeks. How fast old weeks fade
-is chosen by a backtest over all domains together, since most have too few stories to tell alone.
+The forecast is an exponentially weighted mean of all the domain's past weeks. How fast old weeks
+fade is chosen by a backtest over all domains together, as most have too few stories to tell alone.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storylake.functions.dates import days_after
+from storylake.functions.dates import days_after, on_dates
 from storylake.functions.text import is_filled
 from storylake.operators.calendar import run_dates
 from storylake.sources.scratch import materialize
 
-HISTORY_WEEKS = 12
 BACKTEST_WEEKS = 3
 # The weight of a week relative to the one after it: from a plain mean to nearly the last week only.
 DECAYS = (1.0, 0.9, 0.8, 0.7, 0.6, 0.5, 0.3, 0.1)
@@ -27,20 +26,32 @@ ANSCOMBE_SHIFT = 3 / 8
 POISSON_VARIANCE = 1 / 4
 
 
-def _weekly_counts(history: DataFrame, as_of: str) -> DataFrame:
-    """Per domain, ``weeks``: its distinct stories in each week, the newest first."""
+def _weekly_counts(history: DataFrame, as_of: str, loaded_weeks: Sequence[int]) -> DataFrame:
+    """Per domain, its distinct stories in the newest ``weeks``, and by decay in all ``older`` ones.
+
+    Older weeks are weighted relative to the newest loaded one among them.
+    """
     weeks_ago = F.floor(F.datediff(F.lit(as_of), "run_date") / 7).alias("weeks_ago")
     linked = history.where(F.col("id").isNotNull() & is_filled("domain"))
-    counts = (F.count_if(F.col("weeks_ago") == week) for week in range(HISTORY_WEEKS))
-    listings = linked.select("domain", "id", weeks_ago).distinct()
-    return listings.groupBy("domain").agg(F.array(*counts).alias("weeks"))
+    counts = (F.count_if(F.col("weeks_ago") == week) for week in range(BACKTEST_WEEKS))
+    age = F.col("weeks_ago") - _first_older(loaded_weeks)
+    older = (F.sum(F.when(age >= 0, F.pow(F.lit(decay), age)).otherwise(0)) for decay in DECAYS)
+    listings = linked.select("domain", "id", weeks_ago).distinct().groupBy("domain")
+    return listings.agg(F.array(*counts).alias("weeks"), F.array(*older).alias("older"))
+
+
+def _first_older(loaded_weeks: Sequence[int]) -> int:
+    return min((week for week in loaded_weeks if week >= BACKTEST_WEEKS), default=BACKTEST_WEEKS)
 
 
-def _weekly_rate(decay: float, coverage: Sequence[float], from_week: int) -> str:
-    """SQL for the stories per fully loaded week, judging by ``from_week`` and older ones."""
-    weights = {week: decay**week for week in range(from_week, HISTORY_WEEKS)}
+def _weekly_rate(decay: float, coverage: Mapping[int, float], from_week: int) -> str:
+    """SQL for the stories per fully loaded week, judging by ``from_week`` and all older ones."""
+    loaded = [week for week in coverage if week >= from_week]
+    weights = {week: decay ** (week - min(loaded)) for week in loaded}
     exposure = sum(weight * coverage[week] for week, weight in weights.items()) or 1.0
-    return " + ".join(f"weeks[{week}] * {weight / exposure}D" for week, weight in weights.items())
+    counts = {week: f"weeks[{week}]" for week in range(from_week, BACKTEST_WEEKS)}
+    counts[_first_older(loaded)] = f"older[{DECAYS.index(decay)}]"
+    return " + ".join(f"{n} * {weights.get(week, 0) / exposure}D" for week, n in counts.items())
 
 
 def _root(count: Column) -> Column:
@@ -48,9 +59,9 @@ def _root(count: Column) -> Column:
     return F.sqrt(count + ANSCOMBE_SHIFT)
 
 
-def _backtest(counts: DataFrame, coverage: Sequence[float]) -> tuple[float, float]:
+def _backtest(counts: DataFrame, coverage: Mapping[int, float]) -> tuple[float, float]:
     """The mean squared error, on the root scale, of the best decay, and that decay."""
-    testable = [w for w in range(BACKTEST_WEEKS) if coverage[w] and any(coverage[w + 1 :])]
+    testable = [w for w in range(BACKTEST_WEEKS) if w in coverage and w < max(coverage)]
     poisson_noise = (POISSON_VARIANCE, DECAYS[0])
     if not testable:
         return poisson_noise
@@ -65,17 +76,16 @@ def _backtest(counts: DataFrame, coverage: Sequence[float]) -> tuple[float, floa
 
 
 def forecast_domains(stories: DataFrame, as_of: str) -> DataFrame:
-    """Each recent domain's expected stories in the seven days after ``as_of``, with a 90% interval.
+    """Each domain's expected stories in the seven days after ``as_of``, with a 90% interval.
 
     Rows after ``as_of`` are not used, and days without a load do not count as quiet ones.
     """
-    oldest = days_after(as_of, 1 - 7 * HISTORY_WEEKS)
-    history = stories.where(F.col("run_date").between(oldest, as_of))
+    history = stories.where(on_dates(lambda day: day <= as_of))
     today = date.fromisoformat(as_of)
     loaded_days = Counter((today - date.fromisoformat(day)).days // 7 for day in run_dates(history))
-    coverage = [loaded_days[week] / 7 for week in range(HISTORY_WEEKS)]
+    coverage = {week: days / 7 for week, days in loaded_days.items()}
 
-    counts = materialize(_weekly_counts(history, as_of))
+    counts = materialize(_weekly_counts(history, as_of, list(coverage)))
     squared_error, decay = _backtest(counts, coverage)
     expected = F.expr(_weekly_rate(decay, coverage, 0))
     margin = Z_90 * max(squared_error, POISSON_VARIANCE) ** 0.5

@@ -6,6 +6,7 @@ that the regression's error lifts its prediction over the threshold.
 """
 
 import math
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
@@ -22,9 +23,8 @@ from storylake.models.training import apply_stored, derived_column, fit_and_stor
 TRAIT_WEIGHT = 3
 # A trait needs this many stories before half of its apparent effect is believed.
 PRIOR_STORIES = 5
-# There is about one weight per story. They travel to every task, so they stop at 32 MiB.
-MIN_FEATURES = 2**16
-MAX_FEATURES = 2**22
+# The number of hashed weights. It should exceed the authors, domains and words that recur.
+NUM_FEATURES = 2**16
 ITERATIONS = 15
 # The logistic curve with this slope is close to the normal distribution function.
 PROBIT_SLOPE = 1.702
@@ -59,10 +59,9 @@ def _submissions(stories: DataFrame) -> DataFrame:
     return submissions.select("id", "peak", tokens.alias("tokens"))
 
 
-def _fit(examples: DataFrame) -> PipelineModel:
+def _fit(examples: DataFrame, num_features: int) -> PipelineModel:
     count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
-    feature_count = min(max(2 ** count.bit_length(), MIN_FEATURES), MAX_FEATURES)
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_count)
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
     ridge = LinearRegression(
         solver="l-bfgs",
         maxIter=ITERATIONS,
@@ -76,11 +75,12 @@ def _fit(examples: DataFrame) -> PipelineModel:
     return PipelineModel([hasher, ridge, chance])
 
 
-def train(stories: DataFrame, path: str) -> None:
+def train(stories: DataFrame, path: str, num_features: int = NUM_FEATURES) -> None:
     """Learn from ``stories`` and store the model. A peak of 0 means unknown and is left out."""
     known = _submissions(stories).where(F.col("peak") > 0)
     examples = known.select("tokens", F.log1p("peak").alias("label"))
-    fit_and_store(examples, _fit, derived_column("hit_probability", "0.5D"), path)
+    fit = partial(_fit, num_features=num_features)
+    fit_and_store(examples, fit, derived_column("hit_probability", "0.5D"), path)
 
 
 def predict(stories: DataFrame, path: str, first_seen_from: str) -> DataFrame:

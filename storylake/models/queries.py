@@ -5,9 +5,8 @@ that date on show how they do on new stories. Without a ``root`` they write to s
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storylake.functions.dates import checked_date
+from storylake.functions.dates import checked_date, on_dates
 from storylake.models import forecast, hits, next_day, recommendations, topics
 from storylake.plans.reports.queries import AS_OF
 from storylake.sources.scratch import new_folder
@@ -17,15 +16,19 @@ SPLIT_DATE = "2024-01-22"
 
 
 def _training_rows(spark: SparkSession, data_dir: str, split_date: str) -> DataFrame:
-    return STORIES.read(spark, data_dir).where(F.col("run_date") < checked_date(split_date))
+    return STORIES.read(spark, data_dir).where(on_dates(lambda day: day < checked_date(split_date)))
 
 
 def hit_story_classifier(
-    spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    split_date: str = SPLIT_DATE,
+    root: str | None = None,
+    num_features: int = hits.NUM_FEATURES,
 ) -> DataFrame:
     """The chance that each new story passes 200 points, from what is known at submission."""
     root = root or new_folder(spark, "hit_model")
-    hits.train(_training_rows(spark, data_dir, split_date), root)
+    hits.train(_training_rows(spark, data_dir, split_date), root, num_features)
     return hits.predict(STORIES.read(spark, data_dir), root, split_date)
 
 

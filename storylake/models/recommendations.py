@@ -38,8 +38,9 @@ def suggest_domains(
         return links.select("author", F.lit(1).alias("rank"), "domain")
     authors, domains = _grow_communities(links, seeds)
     candidates = _candidates(authors, _charts(domains), suggestions)
-    unknown = candidates.join(links, ["author", "domain"], "left_anti")
-    best = top_per_group(unknown, ["author"], ["place"], suggestions)
+    merged = candidates.groupBy("author", "domain").agg(F.min("standing").alias("standing"))
+    unknown = merged.join(links, ["author", "domain"], "left_anti")
+    best = top_per_group(unknown, ["author"], ["standing", "domain"], suggestions)
     return best.select("author", "rank", "domain")
 
 
@@ -82,29 +83,34 @@ def _shares(weights: Column) -> Column:
 
 
 def _charts(domains: DataFrame) -> DataFrame:
-    """Every domain's ``place``, from 0, in each community. Community 0 goes by popularity alone."""
+    """The ``place``, from 0, and ``standing`` of domains in each community that links to them.
+
+    Community 0 has all domains, by popularity alone.
+    """
     popularity = PRIOR_LINKS * F.col("links") / domains.agg(F.sum("links")).first()[0]
     entries = domains.select(
         "*", F.posexplode(F.array_prepend("weights", 0.0)).alias("community", "weight")
     )
-    appeal = F.round(F.col("weight") + popularity, DECIMALS).alias("appeal")
-    scored = entries.select("community", "domain", appeal, "links")
-    order = [F.desc("appeal"), F.desc("links"), "domain"]
-    charts = with_sums_before(scored, ["community"], order, place=F.lit(1))
-    return charts.select("community", "place", "domain")
+    appeal = F.round(F.col("weight") + popularity, DECIMALS)
+    standing = F.struct((-appeal).alias("appeal"), (-F.col("links")).alias("links"))
+    charted = entries.where((F.col("community") == 0) | (F.col("weight") > 0))
+    scored = charted.select("community", "domain", standing.alias("standing"))
+    return with_sums_before(scored, ["community"], ["standing", "domain"], place=F.lit(1))
 
 
 def _candidates(authors: DataFrame, charts: DataFrame, suggestions: int) -> DataFrame:
-    """As much of each author's chart as holds enough new domains even if all their own lead it."""
+    """As much of an author's own and the general chart as is sure to hold enough new domains."""
     weights = F.transform(_shares(F.col("weights")), lambda share: F.round(share, DECIMALS))
-    homes = authors.withColumn("weights", F.array_prepend(weights, 0.0))
-    community = F.array_position("weights", F.array_max("weights")).cast("int") - 1
+    own = F.array_position("weights", F.array_max("weights")).cast("int") - 1
+    homes = authors.withColumn("weights", F.array_prepend(weights, 0.0)).withColumn(
+        "community", F.explode(F.array_distinct(F.array(own, F.lit(0))))
+    )
     last = F.col("links") + suggestions - 1
     # Counting in blocks shares an author with very many domains among tasks.
     blocks = homes.select(
         "author",
         "links",
-        community.alias("community"),
+        "community",
         F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_BLOCK))).alias("start"),
     ).repartition("author", "start")
     places = F.sequence("start", F.least(F.col("start") + PLACES_PER_BLOCK - 1, last))

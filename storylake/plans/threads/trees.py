@@ -8,6 +8,7 @@ from storylake.operators.forest import paths_to_top, subtree_totals
 from storylake.operators.joins import salted_lookup
 from storylake.operators.latest import latest_per_key
 from storylake.operators.ordered import with_sums_before
+from storylake.sources.scratch import materialize
 
 
 def _links(comments: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def reading_order(comments: DataFrame, stories: DataFrame) -> DataFrame:
         .groupBy("parent", "id")
         .agg(F.min("place").alias("place"))
     )
-    links = _links(comments)
+    links = materialize(_links(comments))
     siblings = (
         links.join(subtree_totals(links), "id")
         .join(places, ["parent", "id"], "left")

@@ -207,3 +207,12 @@ def test_a_steady_domain_stays_steady_across_days_without_a_load(spark):
     assert (row.domain, row.week_start, row.week_end) == ("a.test", "2024-01-25", "2024-01-31")
     assert row.forecast_low < row.forecast_stories == pytest.approx(14)
     assert row.forecast_high > 14
+
+
+def test_a_domain_last_seen_twenty_weeks_ago_still_gets_a_forecast(spark, tmp_path):
+    rows = [story(n, days_after(queries.AS_OF, -7 * n)) for n in range(20)]
+    rows.append(story(99, days_after(queries.AS_OF, -140), domain="old.test"))
+    write_table(tmp_path, STORIES, rows)
+    found = queries.domain_volume_forecast(spark, str(tmp_path))
+    expected = dict(tuples(found.select("domain", "forecast_stories")))
+    assert 0 < expected["old.test"] < expected["a.test"]

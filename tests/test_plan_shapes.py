@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from storylake.operators import forest
+from storylake.models import recommendations
+from storylake.operators import components, forest, pagerank
 from storylake.plans.ingest import queries as ingest
 from storylake.plans.reports import queries as reports
 from storylake.plans.reports.sql import STANDING_REPORTS
@@ -49,9 +50,9 @@ def test_date_filters_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(run_date,2024-01-28)" in weeks
 
 
-def test_a_body_is_checked_once_and_read_once_for_all_filters_and_fields(spark, sample_dir):
+def test_a_body_and_its_list_of_replies_are_each_parsed_once(spark, sample_dir):
     plan = executed_plan(ingest.transform_stories(spark, sample_dir))
-    assert (plan.count("parseJson"), plan.count("from_json")) == (1, 1)
+    assert re.findall(r"from_json\((\w+)", plan) == ["ArrayType", "StructField"]
 
 
 @pytest.mark.parametrize("query", [trends.daily_top_all_days, trends.domain_velocity_history])
@@ -67,17 +68,28 @@ def test_a_report_over_a_full_grid_needs_no_cross_join(spark, sample_dir, name):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_the_join_on_a_hot_parent_is_split(spark, monkeypatch):
-    plans, materialize = [], forest.materialize
-
-    def record_and_materialize(rows):
-        plans.append(executed_plan(rows))
+@pytest.mark.parametrize(
+    ("operator", "columns"),
+    [
+        (forest.paths_to_top, ["id", "parent"]),
+        (components.connected_components, ["dst", "src"]),
+        (pagerank.page_rank, ["dst", "src"]),
+        (recommendations.suggest_domains, ["by", "domain"]),
+    ],
+)
+def test_the_join_on_a_hot_key_is_split(spark, monkeypatch, operator, columns):
+    def stop_at_split_join(rows):
+        if "skew=true" in executed_plan(rows):
+            raise InterruptedError
         return materialize(rows)
 
-    monkeypatch.setattr(forest, "materialize", record_and_materialize)
-    parent = F.when(F.col("id") % 3 == 0, 1).otherwise(-F.col("id"))
-    forest.paths_to_top(spark.range(1, 60_000, numPartitions=8).withColumn("parent", parent))
-    assert any("skew=true" in plan for plan in plans)
+    monkeypatch.setattr(f"{operator.__module__}.materialize", stop_at_split_join)
+    hot = F.when(F.col("id") % 3 == 0, 1).otherwise(-F.col("id"))
+    ends = [end.cast("string" if "by" in columns else "long") for end in (F.col("id"), hot)]
+    links = spark.range(1, 60_000, numPartitions=8).select(*ends).toDF(*columns)
+    several_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, several_tasks), pytest.raises(InterruptedError):
+        operator(links.withColumn("weight", F.lit(1)))
 
 
 def test_a_hot_day_is_written_by_several_tasks(spark, sample_dir, tmp_path):
