@@ -8,9 +8,27 @@ from typing import get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storylake.functions.dates import date_pieces, utc_today
 from storylake.registry import all_commands, all_queries
 from storylake.session import build_session
 
+# The queries default to the dates of the sample data, which a real run must never fall back on.
+# Here a job runs for today in UTC, and these other points in time have to be named.
+UNGUESSABLE = "borders cutoff dates first_crawl_at instant split_date stop_date".split()
+
+
+def _default(parameter: inspect.Parameter) -> object:
+    """The value of an option that is left out, or ``parameter.empty`` if it is required."""
+    today = utc_today()
+    year, month, _ = date_pieces(today).values()
+    defaults = {
+        **dict.fromkeys(["as_of", "day", "run_date", "snapshot_date"], today),
+        **dict.fromkeys(UNGUESSABLE, parameter.empty),
+        "year": year,
+        "months": [month],
+    }
+    return None if parameter.default is None else defaults.get(parameter.name, parameter.default)
+
 
 def _add_subcommand(subparsers, name: str, job: Callable[..., DataFrame]) -> None:
     description = inspect.getdoc(job)
@@ -18,14 +36,15 @@ def _add_subcommand(subparsers, name: str, job: Callable[..., DataFrame]) -> Non
     parser.set_defaults(job=job)
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        required = parameter.default is parameter.empty
+        default = _default(parameter)
+        required = default is parameter.empty
         parser.add_argument(
             "--" + parameter.name.replace("_", "-"),
             type=parameter.annotation if parameter.annotation in (int, float) else str,
             nargs="+" if get_origin(parameter.annotation) is Sequence else None,
             required=required,
-            default=None if required else parameter.default,
-            help="default: %(default)s" if parameter.default and not required else None,
+            default=None if required else default,
+            help="default: %(default)s" if default and not required else None,
         )
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="else print N rows")

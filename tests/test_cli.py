@@ -1,20 +1,28 @@
 """The command line, from a load to reports and ad-hoc SQL."""
 
+import inspect
 import re
 from pathlib import Path
 
 import pytest
 
-from storylake.cli import build_parser, main
+from storylake.cli import UNGUESSABLE, build_parser, main
+from storylake.functions.dates import utc_today
+from storylake.plans.ingest.load import Lake
 from storylake.registry import all_commands, all_queries
 from storylake.sources.scratch import unique_name
-from tests.helpers import tuples
+from storylake.sources.tables import STORIES
+from tests.helpers import frame, story, tuples
 
 
-def test_every_query_is_a_subcommand_that_needs_only_its_tables():
+def test_every_query_is_a_subcommand_that_never_falls_back_on_a_sample_date():
     parser = build_parser()
     for name, query in all_queries().items():
-        assert parser.parse_args([name, "--data-dir", "tables"]).job is query
+        times = set(UNGUESSABLE) & set(inspect.signature(query).parameters)
+        named = [f"--{option.replace('_', '-')}=2030-01-01" for option in times]
+        options = parser.parse_args([name, "--data-dir", "tables", *named])
+        assert options.job is query and not re.search("'202[34]", repr(options))
+    assert parser.parse_args(["daily_story_load", "--data-dir", "d"]).run_date == utc_today()
 
 
 def test_the_documentation_lists_exactly_the_jobs_that_exist():
@@ -48,17 +56,27 @@ def test_a_loaded_lake_can_be_registered_reported_on_and_queried(
     assert "daily_top_by_score" in capsys.readouterr().out
 
 
-def test_a_lake_can_be_caught_up_verified_and_rendered(spark, awkward_dir, tmp_path):
+def test_a_lake_under_any_prefix_can_be_caught_up_and_verified(spark, awkward_dir, tmp_path):
     table = ["--table", f"{unique_name('news')}.stories"]
-    lake = [*table, "--root", str(tmp_path)]
+    lake = [*table, "--root", str(tmp_path), "--prefix", "bronze/news"]
     main(["resume", *lake, "--data-dir", awkward_dir])
     # A made-up file that no load wrote.
-    (tmp_path / "raw/stories/year=2024/month=02/day=12/extra.json").write_text('{"id": 1}')
+    (tmp_path / "bronze/news/year=2024/month=02/day=12/extra.json").write_text('{"id": 1}')
     main(["verify", *lake, "--save", f"{tmp_path}/verdicts"])
     verdicts = dict(tuples(spark.read.parquet(f"{tmp_path}/verdicts")["run_date", "consistent"]))
     assert verdicts == {f"2024-02-{day}": day != 12 for day in range(10, 16)}
 
+
+def test_the_front_page_has_the_whole_day_or_says_that_there_is_none(spark, tmp_path, caplog):
+    lake = Lake(spark, str(tmp_path), f"{unique_name('news')}.stories")
+    lake.publish(frame(spark, STORIES, [story(n, "2024-02-11") for n in range(450)]))
     for day in ("2024-02-10", "2024-02-11"):
-        main(["front_page", *table, "--day", day, "--output", f"{tmp_path}/{day}.html"])
-    assert not (tmp_path / "2024-02-10.html").exists()
-    assert '"position":1,' in (tmp_path / "2024-02-11.html").read_text(encoding="utf-8")
+        main(["front_page", "--table", lake.table, "--day", day, "--output", f"{tmp_path}/{day}"])
+    assert not (tmp_path / "2024-02-10").exists() and "No stories yet for 2024-02-10" in caplog.text
+
+    positions, names = [], ["page-1.html"]
+    while names:
+        page = (tmp_path / "2024-02-11" / names[0]).read_text(encoding="utf-8")
+        positions += map(int, re.findall(r'"position":(\d+)', page))
+        names = re.findall(r'href="([^"]+)">Next', page)
+    assert positions == list(range(1, 451))
