@@ -15,8 +15,6 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from storylake.sources.tables import ALL_TABLES
-
 
 def required_path(variable, name):
     """``name`` in the folder that an environment variable gives; without it the test fails."""
@@ -80,11 +78,9 @@ def run_sql(sql, data_dir):
     """Run DuckDB SQL over the input tables in ``data_dir``, giving an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in ALL_TABLES:
-            path = Path(data_dir) / f"{table.name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
