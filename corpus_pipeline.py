@@ -3,8 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
 ``documents``, ``labels`` and ``benchmark``. The four filters return the rows that they keep,
 unchanged and with all their columns, whatever those are called. They refer to documents by id, so a
-row without an id goes, and of rows with one id the one with the greatest text is judged. A null text
-counts as empty, texts of any length count whole, and an empty table stays empty.
+row without an id goes, and of rows with one id the one with the greatest text is judged. A null
+text counts as empty, texts of any length count whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
