@@ -1,12 +1,13 @@
 """Ragged data inside a task: flat numpy values with offsets, and their Arrow counterparts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+SMALL_BATCH_BYTES = 2**20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -46,6 +47,13 @@ def portions(weights: np.ndarray, budget: int) -> Iterator[slice]:
         yield slice(start, start + length)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut by the bytes of ``column``, for work that may take a hundred times as many."""
+    for batch in batches:
+        for some in portions(pc.binary_length(batch[column]).to_numpy(), SMALL_BATCH_BYTES):
+            yield batch[some]
+
+
 def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of unsigned 64-bit values."""
     mixed = first * ODD_MULTIPLIER

@@ -47,12 +47,13 @@ def index_shards(
 ) -> Iterator[IndexShard]:
     """The index of all items with ``min_words``, one shard at a time.
 
-    A shard has at most ``shard_words`` words besides its last item. Term statistics are those of the
-    whole benchmark, so the split changes no score.
+    A shard has at most ``shard_words`` words besides its last item. Term statistics are those of
+    the whole benchmark, so the split changes no score.
     """
     parts = [F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer")]
     distinct = items.select(F.col("item_id").cast("long").alias("item_id"), *parts).distinct()
-    hashed = map_batches(distinct, _hash_items, "item_id long, question array<long>, answer array<long>")
+    schema = "item_id long, question array<long>, answer array<long>"
+    hashed = map_batches(distinct, _hash_items, schema)
     length = F.size("question") + F.size("answer")
     numbered = hashed.where(length >= min_words).withColumn("row", F.monotonically_increasing_id())
     placed = with_sums_before(store(numbered), [], ["row"], words_before=length)

@@ -154,7 +154,8 @@ def _broadcast_definition(rows: DataFrame, tokenizer_file: str) -> Broadcast:
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(map(model.get, model_options))
-        or any(" " in t["content"] or any(map(t.get, token_options)) for t in parsed["added_tokens"])
+        or any(" " in token["content"] for token in parsed["added_tokens"])
+        or any(token.get(option) for token in parsed["added_tokens"] for option in token_options)
     ):
         raise ValueError(f"{tokenizer_file} does not define a plain byte-level BPE")
     return rows.sparkSession.sparkContext.broadcast(definition)

@@ -35,9 +35,9 @@ class LeakRule:
 
     A passage retrieves an item if it earns ``bm25_share`` of the score that the item's own text
     would. A word of the item is covered if it lies in a run of ``run_words`` that the document has
-    too; a shorter question or answer must be there whole. It is a leak if at least ``min_words`` are
-    covered, and ``item_overlap`` of question and answer together or ``question_overlap`` of the
-    question. Items with fewer words than that are too common a phrase to prove anything.
+    too; a shorter question or answer must be there whole. It is a leak if at least ``min_words``
+    are covered, and ``item_overlap`` of question and answer together or ``question_overlap`` of
+    the question. Items with fewer words than that are too common a phrase to prove anything.
     """
 
     bm25_share: float = 0.35

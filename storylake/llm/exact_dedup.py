@@ -107,9 +107,10 @@ def _recipes(chunked: DataFrame, store: Store) -> DataFrame:
     """Replace each row's chunks by its ``recipe``, the list of their identifiers.
 
     An identifier is a fingerprint and a variant: the chunk's place among the different chunks with
-    that fingerprint. Comparing the bytes of all chunks finds the few fingerprints that have several.
+    that fingerprint. Comparing the bytes of all chunks finds the few fingerprints with several.
     """
-    zipped = F.arrays_zip(F.col("fingerprints").alias("fingerprint"), F.col("chunks").alias("chunk"))
+    fingerprints, chunks = F.col("fingerprints"), F.col("chunks")
+    zipped = F.arrays_zip(fingerprints.alias("fingerprint"), chunks.alias("chunk"))
     uses = chunked.select("row", F.posexplode(zipped)).select("row", "pos", "col.*")
     distinct_chunks = uses.select("fingerprint", "chunk").distinct()
     ambiguous = store(distinct_chunks.groupBy("fingerprint").count().where(F.col("count") > 1))

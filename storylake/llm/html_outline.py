@@ -11,7 +11,8 @@ RAW_TEXT = set("script style title textarea noscript iframe noembed noframes".sp
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = set("article center div main section table td".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | set("address blockquote caption dd dt figcaption li p pre summary th".split())
+PROSE = set("address blockquote caption dd dt figcaption li p pre summary th".split())
+PARAGRAPHS = HEADINGS | PROSE
 PAGE_FRAME = set("aside dialog footer form header menu nav".split())
 OTHER_BLOCKS = set("details dl fieldset figure hgroup hr ol tbody tfoot thead tr ul".split())
 WIDGETS = set("audio button canvas datalist object select svg template video".split())
@@ -115,7 +116,7 @@ def _traits(tag: str, attributes: str) -> Traits:
     names = [*classes, *(values.get(name, "") for name in ("id", "role", "itemprop"))]
     worded = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
     words = {w for name in worded if not MODIFIER_WORDS.intersection(name[:1]) for w in name}
-    labels = {f".{name}" for name in classes} or {f"#{name}" for name in values.get("id", "").split()}
+    labels = {f".{c}" for c in classes} or {f"#{name}" for name in values.get("id", "").split()}
     stable = sorted({re.sub(r"[^\W_]*\d[^\W_]*", "*", label) for label in labels})
     hidden = "hidden" in values or bool(INVISIBLE_STYLE.search(values.get("style", "")))
     return Traits(tag + "".join(stable), frozenset(words), hidden)
@@ -173,10 +174,11 @@ class _Reader:
         if not self._open_counts.get(tag):
             if tag in ("p", "br"):
                 self.text(" ")
+            return
         # Formatting that ends inside a later block must not end that block.
-        elif tag not in FORMATTING or self._open[-1].tag not in BLOCKS:
-            while self._pop() != tag and (tag not in FORMATTING or self._open[-1].tag not in BLOCKS):
-                pass
+        while tag not in FORMATTING or self._open[-1].tag not in BLOCKS:
+            if self._pop() == tag:
+                break
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):

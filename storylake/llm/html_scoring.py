@@ -108,7 +108,8 @@ class Page:
             prose, all_prose = (chars[e] - link_chars[e] for e in (element, None))
             may_wrap = element.tag in (*CONTAINERS, "form") and element in holds_article
             is_discussion = element.traits.words & DISCUSSION_WORDS
-            return may_wrap and not is_discussion and 2 * (prose - heading_chars[element]) > all_prose
+            has_most_prose = 2 * (prose - heading_chars[element]) > all_prose
+            return may_wrap and has_most_prose and not is_discussion
 
         clutter, in_article, title_bars = set(), set(), set()
         for element in self._elements[1:]:

@@ -38,9 +38,9 @@ def near_duplicate_classes(
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Words are parted by ASCII white space and have A to Z in lower case. A document's set is its
-    distinct runs of ``width`` words, as 64-bit hashes; a shorter text is one shingle. Documents link
-    if their intersection is at least ``percent`` of their union. Null and blank texts have the empty
-    set and link to nothing. Texts of any length count whole, and ids are made unique by
+    distinct runs of ``width`` words, as 64-bit hashes; a shorter text is one shingle. Documents
+    link if their intersection is at least ``percent`` of their union. Null and blank texts have the
+    empty set and link to nothing. Texts of any length count whole, and ids are made unique by
     ``one_row_per_id``.
     """
     if not 0 < percent <= 100:
@@ -111,7 +111,7 @@ class _GroupedPrefixJoin:
         """A row per group and prefix shingle, with the ``rest`` of the set from that shingle on.
 
         The smaller set of a pair must meet the larger within a shorter prefix still, where it is
-        ``early``. A posting that is too late even for the smallest early one of its list is dropped.
+        ``early``. A posting that is too late even for the smallest early one of its list goes.
         """
         heads = members.groupBy("group").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
         place, size = F.col("pos"), F.col("size")

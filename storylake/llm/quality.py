@@ -14,18 +14,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylake.llm.arrays import portions
+from storylake.llm.arrays import small_batches
 from storylake.llm.documents import texts
 from storylake.llm.quality_features import SparseRows, featurize
 from storylake.llm.runtime import map_partitions, working_tables
 
 MAX_EXAMPLES = 50_000
-FEATURIZED_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -55,7 +53,8 @@ class QualityModel:
         Null and blank texts get the score of the bias alone. Every row is returned, also with a
         null or repeated id.
         """
-        settings, weights = self.settings, documents.sparkSession.sparkContext.broadcast(self.weights)
+        settings = self.settings
+        weights = documents.sparkSession.sparkContext.broadcast(self.weights)
 
         def score_partition(batches: Iterator[pa.RecordBatch]):
             for part, (rows, features, values) in _featurized(batches, settings):
@@ -88,9 +87,9 @@ def train(
 ) -> QualityModel:
     """Learn ``labels`` (``doc_id``, ``label`` of 0 or 1) from the texts of ``documents``.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. Null ids and
-    labels are ignored, several labels for one id count as their mean, and repeated rows count once.
-    Without any example, every score is 0.5.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. Null ids
+    and labels are ignored, several labels for one id count as their mean, and repeated rows count
+    once. Without any example, every score is 0.5.
     """
     spark = documents.sparkSession
     lot = F.xxhash64("doc_id")
@@ -145,10 +144,8 @@ def _valid_texts(documents: DataFrame) -> DataFrame:
 def _featurized(
     batches: Iterator[pa.RecordBatch], settings: Settings
 ) -> Iterator[tuple[pa.RecordBatch, SparseRows]]:
-    for batch in batches:
-        for some in portions(pc.binary_length(batch["text"]).to_numpy(), FEATURIZED_BYTES):
-            part = batch[some]
-            yield part, featurize(part["text"], settings.feature_bits, settings.longest_ngram)
+    for part in small_batches(batches, "text"):
+        yield part, featurize(part["text"], settings.feature_bits, settings.longest_ngram)
 
 
 def _examples(batches: Iterator[pa.RecordBatch], settings: Settings):

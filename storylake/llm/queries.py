@@ -48,7 +48,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when strings of 100 bytes stay only where they first occur."""
     spans = F.col("removed")
-    lost = F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start)
+    lost = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",

@@ -1,20 +1,15 @@
 """What the operators need from a session: Python tasks of bounded size, and working space."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from pathlib import Path
-from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import storylake
-from storylake.llm import files
 from storylake.sources import scratch, storage
+from storylake.sources.task_files import ship_library
 
 BATCH_BYTES = 4 * 2**20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -22,8 +17,6 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 Columns = Sequence[Sequence]
 
-_supplied_contexts = WeakSet()
-
 
 def prepare(spark: SparkSession) -> None:
     """Send the library to the executors, and limit the session's Arrow batches by size.
@@ -32,24 +25,11 @@ def prepare(spark: SparkSession) -> None:
     derives from one such batch would take gigabytes.
     """
     spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    package = Path(storylake.__file__).parent
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    folder = storage.qualified(spark, scratch.new_folder(spark, "code"))
-    storage.make_temporary_folder(spark, folder)
-    path = f"{folder}/{scratch.unique_name(package.name)}.zip"
-    with files.create_file(path) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    """A function for tasks that turns columns (Arrow, numpy or lists) into a batch of ``schema``."""
+    """A function for tasks that turns Arrow, numpy or list columns into a batch of ``schema``."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def make(columns: Columns) -> pa.RecordBatch:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storylake.llm import files, runtime
+from storylake.llm import runtime
 from storylake.llm.arrays import binary_array, offsets_of
 from storylake.llm.documents import identified_texts
 from storylake.llm.token_file import TokenFileReader, TokenFileWriter
@@ -24,6 +24,7 @@ from storylake.llm.word_cache import TOKEN_ID, WordCache
 from storylake.operators.ordered import with_sums_before
 from storylake.sources.scratch import materialize
 from storylake.sources.storage import qualified
+from storylake.sources.task_files import create_file, open_file
 
 SHARD_TOKENS = 2**18
 WORDS_PER_CALL = 256
@@ -40,9 +41,9 @@ def write_token_store(
 ) -> None:
     """Tokenise whole texts, end each with ``end_id``, and store them by ascending ``doc_id``.
 
-    ``folder`` must be new. The tokenizer may be any of the tokenizers library that splits at spaces;
-    it adds no special tokens. A null or empty text is stored as ``end_id`` alone, ids are made
-    unique by ``one_row_per_id``, and an empty table gives a store without files.
+    ``folder`` must be new. The tokenizer may be any of the tokenizers library that splits at
+    spaces; it adds no special tokens. A null or empty text is stored as ``end_id`` alone, ids are
+    made unique by ``one_row_per_id``, and an empty table gives a store without files.
     """
     spark = documents.sparkSession
     text = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -54,7 +55,7 @@ def write_token_store(
         if (first := next(batches, None)) is None:
             return
         name = f"part-{TaskContext.get().partitionId():06d}.repair"
-        with files.create_file(f"{folder}/{name}") as stream:
+        with create_file(f"{folder}/{name}") as stream:
             writer = TokenFileWriter(stream, shard_tokens)
             for batch in chain([first], batches):
                 ids, offsets = _encoder(definition.value).encode(batch["text"])
@@ -65,7 +66,8 @@ def write_token_store(
 
     partitions = runtime.shuffle_partitions(spark)
     ranges = identified_texts(documents).repartitionByRange(partitions, "doc_id")
-    written = runtime.map_partitions(ranges.sortWithinPartitions("doc_id"), write_range, FILE_SCHEMA)
+    in_order = ranges.sortWithinPartitions("doc_id")
+    written = runtime.map_partitions(in_order, write_range, FILE_SCHEMA)
     manifest = with_sums_before(materialize(written), [], ["first_doc_id"], start=F.col("n_tokens"))
     manifest.write.parquet(f"{folder}/manifest")
 
@@ -78,7 +80,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_files(batches: Iterator[pa.RecordBatch]):
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with files.open_file(entry["path"]) as file:
+            with open_file(entry["path"]) as file:
                 for doc_ids, offsets, ids in TokenFileReader(file).scan():
                     packed = binary_array(ids, offsets - offsets[0])
                     yield doc_ids, entry["start"] + offsets[:-1], np.diff(offsets), packed
@@ -92,7 +94,7 @@ def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray:
     """The ids of one document, without expanding any other. Raises ``KeyError`` if it is absent."""
     covers = F.lit(doc_id).between(F.col("first_doc_id"), F.col("last_doc_id"))
     if entry := _manifest(spark, folder).where(covers).first():
-        with files.open_file(entry.path) as file:
+        with open_file(entry.path) as file:
             reader = TokenFileReader(file)
             place = np.searchsorted(reader.doc_ids, doc_id)
             if reader.doc_ids[place] == doc_id:

@@ -15,16 +15,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylake.llm import files, runtime
+from storylake.llm import runtime
 from storylake.llm.documents import one_row_per_id
 from storylake.llm.warc_format import Record, pack_record, parse_records
 from storylake.operators.joins import salted_lookup
 from storylake.sources.scratch import materialize
+from storylake.sources.task_files import create_file, open_file
 
 MIN_REVISIT_BYTES = 100
 NO_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 RECORD_SCHEMA = (
     "page_id long, url string, date string, record_type string, record_id string, "
@@ -109,7 +112,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     responses, revisits = headers.where(~is_revisit), headers.where(is_revisit)
     originals = responses.groupBy("declared_digest").agg(F.min(content).alias("content"))
-    resolved = salted_lookup(revisits, originals, "declared_digest", spread_by="page_id", how="left")
+    resolved = salted_lookup(
+        revisits, originals, "declared_digest", spread_by="page_id", how="left"
+    )
     return resolved.unionByName(responses.withColumn("content", content)).select(
         "page_id",
         "content.payload_bytes",
@@ -147,7 +152,7 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: str):
         "Content-Type": "application/warc-fields",
     }
     responses = revisits = 0
-    with files.create_file(f"{folder}/{name}") as stream:
+    with create_file(f"{folder}/{name}") as stream:
         stream.write(pack_record(about, b"software: storylake\r\nformat: WARC File Format 1.1\r\n"))
         for capture in chain([first], captures):
             stream.write(_pack_capture(folder, **capture))
@@ -188,7 +193,7 @@ def _record_id(folder: str, name: object) -> str:
 def _read_files(batches: Iterator[pa.RecordBatch]):
     rows, size = [], 0
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        with files.open_file(path) as file:
+        with open_file(path) as file:
             for record in parse_records(file):
                 if record.fields.get("warc-type") in ("response", "revisit"):
                     rows.append(_record_row(record))

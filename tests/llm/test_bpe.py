@@ -56,7 +56,7 @@ def test_any_ids_decode_like_the_library(spark, byte_tokenizer):
     sequences = [chance.choices([*range(400), 50256, 60000], k=20) for _ in range(200)]
     rows = [(-1, None, "old"), *((n, packed(ids), "old") for n, ids in enumerate(sequences))]
     encoded = table(spark, rows, "doc_id long, token_ids binary, text string")
-    expected = {n: (library.decode(ids, skip_special_tokens=False),) for n, ids in enumerate(sequences)}
+    expected = dict(enumerate(zip(library.decode_batch(sequences, skip_special_tokens=False))))
     decoded = bpe.decode(encoded, byte_tokenizer).select("doc_id", "text")
     assert by_first(decoded) == expected | {-1: ("",)}
 

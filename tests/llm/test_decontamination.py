@@ -34,7 +34,8 @@ def test_wand_finds_exactly_the_entries_above_the_threshold(monkeypatch, thresho
     hits = index.search(query_of[numbers >= 0], numbers[numbers >= 0], threshold)
     found = {(q, e): score for some in hits for q, e, score in zip(*some)}
     scores = asked @ impacts
-    assert found == pytest.approx({(q, e): scores[q, e] for q, e in np.argwhere(scores >= threshold)})
+    expected = {(q, e): scores[q, e] for q, e in np.argwhere(scores >= threshold)}
+    assert found == pytest.approx(expected)
 
 
 def test_planted_items_are_found_wherever_they_lie_and_clean_texts_are_not(spark, odd_texts):
@@ -66,7 +67,7 @@ def test_planted_items_are_found_wherever_they_lie_and_clean_texts_are_not(spark
 
 def test_odd_items_and_repeated_rows(spark):
     text, other = prose(1, 20), prose(2, 20)
-    items = [(1, text, None), (1, text, None), (None, None, other), (3, None, None), (4, "ba ko", "")]
+    items = [(1, text, None)] * 2 + [(None, None, other), (3, None, None), (4, "ba ko", "")]
     rows = [(1, text), (1, text), (None, text), (2, other), (3, "ba ko")]
     leaks = find_leaks(documents(spark, rows), items_table(spark, items))
     assert by_first(leaks) == {1: (1, 1, 1, None), 2: (None, 1, None, 1)}
@@ -78,7 +79,8 @@ def test_empty_tables(spark, rows, items):
 
 
 def test_the_last_sentence_of_a_plain_item_is_its_answer(spark):
-    rows = table(spark, [(1, "A. B?\nC d. "), (2, "Only one."), (3, None)], "item_id long, text string")
+    texts = [(1, "A. B?\nC d. "), (2, "Only one."), (3, None)]
+    rows = table(spark, texts, "item_id long, text string")
     expected = {1: ("A. B?\n", "C d. "), 2: ("Only one.", ""), 3: (None, None)}
     assert by_first(completion_items(rows)) == expected
 

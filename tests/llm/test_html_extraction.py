@@ -14,6 +14,7 @@ from tests.llm.corpus import by_first, pages, prose
 
 BODY = "<h1>Title</h1><p>First part.</p><p>Second <a href='/x'>part</a>.</p>"
 ARTICLE = "Title First part. Second part."
+TAG_OR_CHARACTER = r"</?(p|b|a|h1|h2|li|td|tr|div|span|svg|header)/?>|[x <>&\"=]"
 NOISE = prose(1, 80)
 MENU = "<a href=/a>Home</a> | <a href=/b>About us</a> | <a href=/c>Contact</a>"
 
@@ -39,8 +40,8 @@ def alone(page):
         f"<div class=cookie-notice><p>{NOISE}</div><div role=navigation>{NOISE}</div><div>{BODY}",
         f"<title>T</title><style>p{{}}</style><script>a='</p><p>'</script><!-- <p>x -->{BODY}<!--",
         "<article><header><h1>Title</h1><p>By me</header><p>First part.<p>Second part.</article>",
-        "<div class=t><h1>Title</h1><div class=s1><p>First part.</div><div class=s2><p>Second part.",
-        '<ARTICLE data-x="a>b"><H1>Title</H2><P><B>First<BR>part.<P>Sec</B>ond\n <i>part</i>.</div>',
+        "<div><h1>Title</h1><div class=s1><p>First part.</div><div class=s2><p>Second part.",
+        '<ARTICLE x="a>b"><H1>Title</H2><P><B>First<BR>part.<P>Sec</B>ond\n <i>part</i>.</div>',
     ],
 )
 def test_layouts(page):
@@ -52,8 +53,8 @@ def test_layouts(page):
     [
         ("<p>a &lt;b&gt; &amp;amp; &#233;&#x41; &copy &am 1 < 2", "a <b> &amp; éA © &am 1 < 2"),
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A �"),
-        ("<article>a<ul><li>b<li>c<ol><li>d</ol></ul>e<table><tr><td>f<td>g</table>", "a b c d e f g"),
-        ("<article><p><a href=x>All link</a><pre><span class=comment># c</span></pre>", "All link # c"),
+        ("<article>a<ul><li>b<li>c<ol><li>d</ol></ul>e<table><tr><td>f<td>g", "a b c d e f g"),
+        ("<article><p><a href=x>A link</a><pre><span class=comment># c</span></pre>", "A link # c"),
         (f"<nav>{MENU}</nav><article></article><footer>{NOISE}</footer>", ""),
         ("<div><b>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
     ],
@@ -64,7 +65,7 @@ def test_text_rules(page, text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.from_regex(r"</?(p|b|a|h1|h2|li|td|tr|div|span|svg|header)/?>|[x <>&\"=]", fullmatch=True)))
+@given(st.lists(st.from_regex(TAG_OR_CHARACTER, fullmatch=True)))
 def test_any_soup_of_tags_is_read(parts):
     text = alone("".join(parts))
     assert text == " ".join(text.split())
@@ -86,7 +87,7 @@ def test_the_host_overrules_a_page_whose_article_is_short(spark, broadcast_bytes
 
 def test_odd_rows_are_all_returned(spark, odd_texts):
     long_text = odd_texts[-1]
-    rows = [(None, None, BODY), (1, "no url", None), (1, "no url", None), (2, "", f"<p>{long_text}")]
+    rows = [(None, None, BODY), *[(1, "no url", None)] * 2, (2, "", f"<p>{long_text}")]
     result = extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
     assert [row.text for row in result] == [ARTICLE, "", "", long_text]
     assert extract_main_text(pages(spark, [])).count() == 0

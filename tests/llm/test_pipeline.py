@@ -23,7 +23,8 @@ def corpus_dir(spark, tmp_path_factory):
     untidy = [*ROWS.items(), (5, CLEAN[5]), (None, prose(600, 50))]
     documents(spark, untidy).write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = table(spark, [(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -39,7 +40,8 @@ def test_each_filter_drops_its_own_kind_and_keeps_rows_as_they_are(spark, corpus
 
 def test_a_run_encodes_the_clean_documents(spark, corpus_dir):
     encoded = corpus_pipeline.run(spark, corpus_dir).collect()
-    assert {row.doc_id: row.n_tokens > 0 for row in encoded} == {n: bool(t) for n, t in CLEAN.items()}
+    has_tokens = {row.doc_id: row.n_tokens > 0 for row in encoded}
+    assert has_tokens == {n: bool(text) for n, text in CLEAN.items()}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

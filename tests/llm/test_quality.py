@@ -4,7 +4,6 @@ import math
 import zlib
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from storylake.llm import quality, queries
@@ -55,7 +54,8 @@ def test_a_model_generalises_ignores_partitioning_and_can_be_stored(spark, tmp_p
 
 def test_without_examples_every_score_is_a_half(spark):
     model = quality.train(documents(spark, []), labels_table(spark, []))
-    assert by_first(model.score(documents(spark, [(1, None), (2, "a b")]))) == {1: (0.5,), 2: (0.5,)}
+    scores = model.score(documents(spark, [(1, None), (2, "a b")]))
+    assert by_first(scores) == {1: (0.5,), 2: (0.5,)}
     assert model.score(documents(spark, [])).count() == 0
 
 

@@ -41,7 +41,7 @@ def test_a_filter_on_either_dimension_skips_three_quarters_of_the_shards(spark,
 
 @pytest.mark.parametrize("count", [3, 500])
 def test_nulls_ties_and_repeated_rows_are_dealt_evenly_and_stably(spark, count):
-    rows = [(n // 2 or None, n % 3 and 1 or None, "x" * 9999 * (n % 5 == 0), 0) for n in range(count)]
+    rows = [(n // 2 or None, n % 3 or None, "x" * 9999 * (n % 5 == 0), 0) for n in range(count)]
     frame = table(spark, rows, "doc_id long, a int, b string, shard int")
     sharded = assign_shards(frame, ["a", "b"], 7)
     assert sharded.count() == count and set(frame.columns) < set(sharded.columns)

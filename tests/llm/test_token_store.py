@@ -37,7 +37,8 @@ def test_any_stretch_of_a_stored_grammar_expands_to_its_ids(motif, copies, data)
 
 
 def test_the_most_frequent_pair_wins_an_overlap():
-    ids = [n for k in range(10) for n in (1, 2, 3, 10 + k)] + [n for k in range(5) for n in (2, 3, 30 + k)]
+    ids = [n for k in range(10) for n in (1, 2, 3, 10 + k)]
+    ids += [n for k in range(5) for n in (2, 3, 30 + k)]
     rules = grammar.compress(np.array(ids))
     assert list(zip(rules.lefts, rules.rights, rules.lengths)) == [(2, 3, 2), (1, 35, 3)]
 
@@ -51,7 +52,8 @@ def test_odd_texts_survive_the_store(spark, tmp_path, word_tokenizer, odd_texts)
     chance = random.Random(1)
     pieces = [*" \t\n'sAΣ1é!́  漢", "  ", "<|endoftext|>"]
     texts = odd_texts + ["".join(chance.choices(pieces, k=30)) for _ in range(300)]
-    rows, folder = dict(zip(chance.sample(range(-999, 999, 2), len(texts)), texts)), f"{tmp_path}/a b"
+    rows = dict(zip(chance.sample(range(-999, 999, 2), len(texts)), texts))
+    folder = f"{tmp_path}/a b"
     write_token_store(documents(spark, rows.items()), folder, word_tokenizer, 2, shard_tokens=1000)
     expected = stream_of(rows, word_tokenizer)
     assert by_first(read_token_store(spark, folder)) == expected
@@ -68,7 +70,8 @@ def test_odd_texts_survive_the_store(spark, tmp_path, word_tokenizer, odd_texts)
 )
 def test_empty_tables_and_repeated_rows(spark, tmp_path, word_tokenizer, rows, texts):
     write_token_store(documents(spark, rows), f"{tmp_path}/store", word_tokenizer, 2)
-    assert by_first(read_token_store(spark, f"{tmp_path}/store")) == stream_of(texts, word_tokenizer)
+    stored = read_token_store(spark, f"{tmp_path}/store")
+    assert by_first(stored) == stream_of(texts, word_tokenizer)
 
 
 def test_a_cut_off_file_is_refused():
@@ -78,7 +81,7 @@ def test_a_cut_off_file_is_refused():
 
 def test_a_full_word_cache_starts_afresh(monkeypatch):
     monkeypatch.setattr(word_cache, "CACHE_BYTES", 20)
-    cache = word_cache.WordCache(lambda words: pa.array([len(w).to_bytes(4, "little") for w in words]))
+    cache = word_cache.WordCache(lambda words: pa.array([bytes([len(w), 0, 0, 0]) for w in words]))
     for _ in range(3):
         ids, offsets = cache.encode(pa.array(["a bb  c", "", "bb a"]))
         assert (ids.tolist(), offsets.tolist()) == ([1, 4, 2, 2, 2], [0, 3, 3, 5])

@@ -58,7 +58,7 @@ def test_a_revisit_names_its_response_and_carries_no_payload(spark, tmp_path):
 
 def test_foreign_archives_are_rewritten_with_fresh_headers(spark, tmp_path):
     text = "t" * 150
-    captures = [("response", "a", "T", text), ("response", "b", "T", text), ("revisit", "c", "T", "")]
+    captures = [("response", name, "T", text) for name in "ab"] + [("revisit", "c", "T", "")]
     captures += [("revisit", "orphan", "U", ""), ("request", "ignored", "V", "")]
     (tmp_path / "old.warc").write_bytes("".join(foreign_record(*c) for c in captures).encode())
     restored = warc.restore_pages(warc.read_archives(spark, str(tmp_path)))
