@@ -50,6 +50,7 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+NAME_PART = re.compile(r"[^\W_]+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
@@ -57,9 +58,10 @@ LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Traits(NamedTuple):
-    """What a start tag says about its element. ``step`` is its tag and classes without numbers."""
+    """What a start tag says about its element. ``pattern`` is its ``step`` without numbers."""
 
     step: str
+    pattern: str
     words: frozenset[str]
     hidden: bool
 
@@ -117,9 +119,10 @@ def _traits(tag: str, attributes: str) -> Traits:
     worded = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
     words = {w for name in worded if not MODIFIER_WORDS.intersection(name[:1]) for w in name}
     labels = {f".{c}" for c in classes} or {f"#{name}" for name in values.get("id", "").split()}
-    stable = sorted({re.sub(r"[^\W_]*\d[^\W_]*", "*", label) for label in labels})
+    stable = {NAME_PART.sub(lambda p: p[0] if p[0].isalpha() else "*", label) for label in labels}
+    step, pattern = (tag + "".join(sorted(names)) for names in (labels, stable))
     hidden = "hidden" in values or bool(INVISIBLE_STYLE.search(values.get("style", "")))
-    return Traits(tag + "".join(stable), frozenset(words), hidden)
+    return Traits(step, pattern, frozenset(words), hidden)
 
 
 class _Open(NamedTuple):

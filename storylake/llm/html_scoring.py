@@ -1,6 +1,6 @@
 """Judging which containers of one page could hold its article."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 from storylake.llm.html_outline import (
@@ -17,24 +17,26 @@ from storylake.llm.html_outline import (
 
 PATH_STEPS = 6
 LANDMARKS = ("article", "main")
+OWN_HEADER_WORDS = {"article", "entry", "post", "story"}
 MENU_LINKS = 3
 MENU_LINK_SHARE = 0.7
 
 # Weights of a character outside any paragraph, and of one that lies a container further down.
 LOOSE_TEXT_WEIGHT = 0.25
-NESTING_WEIGHT = 0.75
+NESTING_WEIGHT = 0.5
 # Factors for a container that is marked up as the article, named like it, or holds the title.
-LANDMARK_FACTORS = {"article": 8.0, "main": 3.0}
+LANDMARK_FACTORS = {"article": 16.0, "main": 4.0}
 NAME_FACTOR = 1.25
-TITLE_FACTOR = 2.0
+TITLE_FACTOR = 3.0
 
 
 class Page:
     """A page's text without clutter, and a score for the generalised path of each container.
 
     A path names the last few containers down to one, by tag and classes without numbers, so that it
-    is the same on all pages of a template. Containers with one path, such as the sections of an
-    article, count and are extracted together.
+    is the same on all pages of a template. Numbers stay only where they tell siblings apart, as in
+    "col-8" beside "col-4". Containers with one path, such as the sections of an article, count and
+    are extracted together.
     """
 
     def __init__(self, html: str):
@@ -44,17 +46,13 @@ class Page:
         self._elements = [element for element in self._elements if element not in clutter]
         self._blocks = [block for block in self._blocks if block.element not in clutter]
 
-        self._container_of, self._paths, steps = {}, {}, {}
+        self._container_of = {}
         for element in self._elements:
-            around = self._container_of.get(element.parent)
-            if around is None or element.tag in CONTAINERS:
-                steps[element] = (*steps.get(around, ()), element.traits.step)[-PATH_STEPS:]
-                self._paths[element] = ">".join(steps[element])
-            self._container_of[element] = element if element in steps else around
-        # Containers without any name would all share a path, so paragraphs tell them apart.
-        for container in {self._container_of[e] for e in self._elements if e.tag == "p"}:
-            if container.traits.step in ("div", "td"):
-                self._paths[container] += ":has(p)"
+            is_container = element.tag in CONTAINERS or element.parent is None
+            self._container_of[element] = (
+                element if is_container else self._container_of[element.parent]
+            )
+        self._paths = self._name_paths(page.elements)
 
     def best_path(self) -> str | None:
         """The path that the page would choose on its own, or ``None`` if it has no prose."""
@@ -87,6 +85,24 @@ class Page:
                 inside.add(element)
         return " ".join(block.text for block in self._blocks if block.element in inside)
 
+    def _name_paths(self, with_clutter: list[Element]) -> dict[Element, str]:
+        spellings, contents = defaultdict(set), defaultdict(set)
+        for element in with_clutter:
+            spellings[element.parent, element.traits.pattern].add(element.traits.step)
+            contents[self._container_of.get(element)].add(element.tag)
+        steps, paths = {None: ()}, {}
+        for container in dict.fromkeys(self._container_of.values()):
+            step, pattern, *_ = container.traits
+            is_ambiguous = len(spellings[container.parent, pattern]) > 1
+            step = step if is_ambiguous and container.tag != "section" else pattern
+            around = self._container_of.get(container.parent)
+            steps[container] = (*steps[around], step)[-PATH_STEPS:]
+            # Containers without any name would all share a path, so their content tells them apart.
+            held = [tag for tag in ("h1", "p") if tag in contents[container]]
+            ending = f":has({held[0]})" if held and step in ("div", "td") else ""
+            paths[container] = ">".join(steps[container]) + ending
+        return paths
+
     def _find_clutter(self) -> set[Element]:
         """The elements that are, or lie in, a page's frame, adverts, menus or comments."""
         chars, link_chars, links, heading_chars = Counter(), Counter(), Counter(), Counter()
@@ -124,9 +140,12 @@ class Page:
                 and links[element] >= MENU_LINKS
                 and link_chars[element] >= MENU_LINK_SHARE * chars[element]
             )
+            is_own_header = marks == {"header"} and (
+                element in in_article or tag in HEADINGS or element.traits.words & OWN_HEADER_WORDS
+            )
             if parent in clutter:
                 clutter.add(element)
-            elif parent in title_bars or marks == {"header"} and element in in_article:
+            elif parent in title_bars or is_own_header:
                 # Of an article's own header the headings stay; bylines and buttons go.
                 (title_bars if heading_chars[element] else clutter).add(element)
             elif is_menu or marks and tag != "main" and not wraps_article(element):

@@ -31,6 +31,10 @@ def alone(page):
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><main>{BODY}</main><footer>{NOISE}",
         f"<div id=top-menu>{MENU}</div><div class=x>{BODY}</div><div class=sideBar-widget>{NOISE}",
         f"<div>{MENU}</div><div>{BODY}</div><div>Made by hand</div>",
+        f"<div class=row><div class=col-8>{BODY}</div><div class=col-4><p>{prose(3, 12)}</div>",
+        f"<div>{BODY}</div><div><p>{prose(3, 6)}<p>{prose(4, 6)}</div>",
+        "<div class=post><div class=post-header><h1>Title</h1></div><p>First part.<p>Second part.",
+        "<section id=part-1><h2>Title</h2><p>First part.</section><section id=part-2>Second part.",
         f"<table><tr><td>{MENU}<td>{BODY}<tr><td class=footer>{NOISE}</table>",
         f"<form id=page><div class='sidebar-layout'><article>{BODY}</article></div></form>",
         f"<div class='page has-sidebar'><div class='post tag-social'>{BODY}</div><aside>{NOISE}",
