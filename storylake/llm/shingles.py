@@ -34,7 +34,9 @@ def shared_shingles(
 ) -> DataFrame:
     """``doc_id`` and ``shingle`` wherever another text has it too, out of ``total`` in all."""
     pack = partial(_pack, width=width, buckets=total // bucket_shingles + 1)
-    blocks = map_batches(texts, pack, "bucket long, shingles binary, id_steps binary")
+    # Packing depends on the batches, so a task that is run again must see the same ones.
+    in_order = texts.sortWithinPartitions("doc_id")
+    blocks = map_batches(in_order, pack, "bucket long, shingles binary, id_steps binary")
     sieve = partial(_sieve, limit=2 * bucket_shingles)
     return map_groups(blocks, ["bucket"], sieve, "doc_id long, shingle long")
 
