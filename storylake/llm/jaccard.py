@@ -16,6 +16,7 @@ partition of a hot key.
 from dataclasses import dataclass
 from itertools import count
 from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ SIMILARITY_PERCENT = 75
 PAIRS_PER_POSTING = 8
 
 
+class SimilarPairs(NamedTuple):
+    """``links`` between distinct sets, and the ``members`` that share each set."""
+
+    links: DataFrame
+    members: DataFrame
+
+
 def near_duplicate_classes(
     documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -43,17 +51,11 @@ def near_duplicate_classes(
     empty set and link to nothing. Texts of any length count whole, and ids are made unique by
     ``one_row_per_id``.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("The similarity is a percentage above 0")
-    texts = identified_texts(documents)
     with working_tables(documents.sparkSession) as store:
         join = _GroupedPrefixJoin(percent, store)
-        sizes = store(shingle_counts(texts, width))
-        total = sizes.agg(F.sum("size")).first()[0] or 0
-        sets = join.ordered_sets(store(shared_shingles(texts, width, total)), sizes)
-        twins = store(sets.groupBy("identity").agg(F.min("doc_id").alias("doc_id")))
-        classes = join.classes(sets, twins.select("doc_id")).select("doc_id", "component")
-        by_identity = store(twins.join(classes, "doc_id").drop("doc_id"))
+        sizes, sets, twins = join.prepare(documents, width)
+        classes = join.classes(sets, twins).select("doc_id", "component")
+        by_identity = store(twins.join(classes, "doc_id").select("identity", "component"))
         linked = sets.select("doc_id", "identity").join(by_identity, "identity")
         result = sizes.join(linked, "doc_id", "left").select(
             "doc_id",
@@ -63,12 +65,40 @@ def near_duplicate_classes(
         return materialize(result)
 
 
+def similar_pairs(
+    documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+) -> SimilarPairs:
+    """Every link under the rules of ``near_duplicate_classes``, without expanding exact copies.
+
+    The smallest id of those with one set is their ``representative``, as ``members`` lists for each
+    ``doc_id`` that shares enough to have a partner. ``links`` pairs representatives: ``doc_id``,
+    the greater ``other``, and their ``similarity``. There can be quadratically many.
+    """
+    with working_tables(documents.sparkSession) as store:
+        join = _GroupedPrefixJoin(percent, store)
+        _, sets, twins = join.prepare(documents, width)
+        representatives = twins.select("identity", F.col("doc_id").alias("representative"))
+        members = sets.join(representatives, "identity").select("doc_id", "representative")
+        return SimilarPairs(materialize(join.all_links(sets, twins)), materialize(members))
+
+
 @dataclass(frozen=True)
 class _GroupedPrefixJoin:
     percent: int
     store: Store
 
-    def ordered_sets(self, shared: DataFrame, sizes: DataFrame) -> DataFrame:
+    def prepare(self, documents: DataFrame, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All sizes, the sets that could link, and one twin for each distinct set among those."""
+        if not 0 < self.percent <= 100:
+            raise ValueError("The similarity is a percentage above 0")
+        texts = identified_texts(documents)
+        sizes = self.store(shingle_counts(texts, width))
+        total = sizes.agg(F.sum("size")).first()[0] or 0
+        sets = self._ordered_sets(self.store(shared_shingles(texts, width, total)), sizes)
+        twins = sets.groupBy("identity", "group").agg(F.min("doc_id").alias("doc_id"))
+        return sizes, sets, self.store(twins)
+
+    def _ordered_sets(self, shared: DataFrame, sizes: DataFrame) -> DataFrame:
         """The documents that share enough to link at all, with their shared ``shingles`` in order.
 
         A document's own shingles are the rarest and would come first, so ``size`` stands in for
@@ -92,10 +122,23 @@ class _GroupedPrefixJoin:
             .withColumn("identity", F.struct(*(F.xxhash64(F.lit(n), *content) for n in (1, 2))))
         )
 
-    def classes(self, sets: DataFrame, chosen: DataFrame) -> DataFrame:
-        """``doc_id``, ``group`` and ``component`` for the ``chosen`` ids among ``sets``."""
-        members = sets.join(chosen, "doc_id").select("doc_id", "group")
-        members = self.store(members.withColumn("component", F.col("doc_id")))
+    def all_links(self, sets: DataFrame, twins: DataFrame) -> DataFrame:
+        """The verified pairs of ``twins``, from within each group and from all pairs of groups."""
+        members = twins.select("doc_id", "group", F.col("group").alias("component"))
+        each_alone = {"component": F.col("group"), "outsider": F.lit(True)}
+        entries = self._postings(sets, members).withColumns(each_alone)
+        fellows = members.join(twins.select("group", F.col("doc_id").alias("other")), "group")
+        within = fellows.where(F.col("doc_id") < F.col("other")).drop("group")
+        pairs = self._remaining_pairs(entries, members).unionByName(within)
+        return self._verified(pairs, sets).select(
+            F.least("doc_id", "other").alias("doc_id"),
+            F.greatest("doc_id", "other").alias("other"),
+            "similarity",
+        )
+
+    def classes(self, sets: DataFrame, twins: DataFrame) -> DataFrame:
+        """``doc_id``, ``group`` and ``component`` of the ``twins``."""
+        members = twins.select("doc_id", "group", F.col("doc_id").alias("component"))
         postings = self._postings(sets, members)
         budget, pairs_before = PAIRS_PER_POSTING * postings.count(), inf
         for turn in count():
@@ -188,21 +231,24 @@ class _GroupedPrefixJoin:
         expanded = group_pairs.join(members, ["group", "component"]).join(partners, "partner")
         return expanded.select("doc_id", "component", "other")
 
-    def _linked(self, members: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """``members`` after verifying ``pairs`` and uniting the classes of those that link."""
-        own = sets.select("doc_id", "size", "shingles")
-        others = own.join(members, "doc_id").select(
-            F.col("doc_id").alias("other"), F.struct("size", "shingles", "component").alias("its")
-        )
-        overlap = F.size(F.array_intersect("shingles", "its.shingles"))
-        links = self.store(
+    def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs of ``doc_id`` and ``other`` whose sets link, with their ``similarity``."""
+        content = F.struct("size", "shingles")
+        overlap = F.size(F.array_intersect("own.shingles", "its.shingles"))
+        sizes = F.col("own.size"), F.col("its.size")
+        return (
             pairs.where(F.col("doc_id") != F.col("other"))
-            .join(own, "doc_id")
-            .join(self.store(others), "other")
-            .where(self._enough(overlap, F.col("size"), F.col("its.size")))
-            .select(F.col("component").alias("src"), F.col("its.component").alias("dst"))
-            .distinct()
+            .join(sets.select("doc_id", content.alias("own")), "doc_id")
+            .join(sets.select(F.col("doc_id").alias("other"), content.alias("its")), "other")
+            .where(self._enough(overlap, *sizes))
+            .select(*pairs.columns, (overlap / (sum(sizes) - overlap)).alias("similarity"))
         )
+
+    def _linked(self, members: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """``members`` after verifying ``pairs`` and uniting the classes of those that link."""
+        others = members.select(F.col("doc_id").alias("other"), F.col("component").alias("dst"))
+        verified = self._verified(pairs, sets).join(others, "other")
+        links = self.store(verified.select(F.col("component").alias("src"), "dst").distinct())
         if links.isEmpty():
             return members
         united = connected_components(links).select("node", F.col("component").alias("root"))

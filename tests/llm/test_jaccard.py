@@ -47,6 +47,20 @@ def test_dense_overlaps_that_leaders_cannot_settle(spark, width, percent):
     assert by_first(result) == brute_force(rows, width, percent)
 
 
+def test_all_links_between_distinct_sets_can_be_listed(spark):
+    chance = random.Random(7)
+    rows = {n: " ".join(chance.choices("abcdefghij", k=chance.randint(1, 9))) for n in range(200)}
+    first_with = {frozenset(text.split()): n for n, text in reversed(rows.items())}
+    expected = [
+        (*sorted([a, b]), len(one & other) / len(one | other))
+        for (one, a), (other, b) in combinations(first_with.items(), 2)
+        if 4 * len(one & other) >= 3 * len(one | other)
+    ]
+    links, members = jaccard.similar_pairs(documents(spark, rows.items()), width=1)
+    assert sorted(links.collect()) == sorted(expected)
+    assert by_first(members) == {n: (first_with[frozenset(t.split())],) for n, t in rows.items()}
+
+
 def test_a_large_family_takes_few_comparisons(spark, monkeypatch):
     source, passage, compared = prose(3, 200), prose(4, 70), []
     rows = {n: edited(source, n, n % 9) for n in range(600)}
