@@ -152,7 +152,7 @@ class _Reader:
             self.end_block()
         if tag == "br":
             self.text(" ")
-        self_closed = tag not in BLOCKS | FORMATTING and attributes.endswith("/")
+        self_closed = attributes.endswith("/") and tag not in BLOCKS | FORMATTING
         if tag in VOID or tag in ("html", "head", "body") or self_closed:
             return
         _, element, muted = self._open[-1]
