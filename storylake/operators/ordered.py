@@ -18,10 +18,14 @@ Order = Sequence[Column | str]
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 
-    Spark applies the limit in every task ahead of the shuffle, for limits up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    Spark applies a small limit in every task ahead of the shuffle. For a larger one it would send
+    whole groups to single tasks, so the rows are then ranked in slices.
     """
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    else:
+        rows = with_sums_before(rows, group, order, rank=F.lit(1))
+        rank = (F.col("rank") + 1).cast("int")
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 

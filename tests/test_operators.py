@@ -139,3 +139,9 @@ def test_components_of_chains_stars_and_pairs(spark):
         members[component].add(node)
     expected = [set(range(200)), set(range(300, 400)), {500, 501}]
     assert sorted(members.values(), key=min) == expected
+
+
+def test_a_long_top_list_is_ranked_like_a_short_one(spark):
+    rows = spark.range(5000).withColumn("group", F.col("id") % 2)
+    top = ordered.top_per_group(rows, ["group"], [F.desc("id")], 1500)
+    assert sorted(tuples(top)) == [(n, n % 2, 2500 - n // 2) for n in range(2000, 5000)]
