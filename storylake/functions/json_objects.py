@@ -6,7 +6,8 @@ parsed between two copies of its checksum, which come out in their places only i
 value. And a key that is null or very long is first replaced by a short mark that it was there.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +24,14 @@ STRICT = {
 }
 
 # A string literal, and one character inside a valid one.
-QUOTED = r'"(?:[^"\\]++|\\[\s\S])*+"'
+QUOTED = r'"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"'
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 _NAME = _CHARACTER + "{0,256}+"
+_UNMARKED_STRING = rf'(?:"[^"\\]{{0,256}}+"|{QUOTED}(?!\s*+:)|"{_NAME}")(?!\s*+:\s*+null)'
 # Everything from the last match up to the next key that is long or null, and that key's start.
-_UP_TO_MARKED_KEY = (
-    rf'\G((?:[^"]++|{QUOTED}(?!\s*+:)|"{_NAME}"(?!\s*+:\s*+null))*+"{_NAME}){_CHARACTER}*+"'
-)
+_UP_TO_MARKED_KEY = rf'\G([^"]*+(?:{_UNMARKED_STRING}[^"]*+)*+"{_NAME}){_CHARACTER}*+"'
+# Separators, and then a scalar, a container that holds no other, or else a single bracket.
+_TOKEN = rf'[\s,:]*+({QUOTED}|[-+.\w]++|[\[{{](?:(?:[^\[\]{{}}"]++|{QUOTED})*+[\]}}])?|[\]}}])'
 _MARK, _MARK_AS_JSON = "\x7f", r"\\u007f"
 _CHECKSUM = f"{_MARK}checksum"
 
@@ -48,7 +50,7 @@ def with_json_object(
     framed = F.concat(F.lit('{"parts":['), F.concat_ws(",", seal, marked, seal), F.lit("]}"))
     wanted = [_CHECKSUM, *(key + ending for key in keys for ending in ("", _MARK))]
     schema = schema_of(parts=ArrayType(schema_of(**dict.fromkeys(wanted, STRING))), damaged=STRING)
-    opens_object = F.btrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
+    opens_object = text.rlike(r"\A\s*+\{")
     frame = F.when(opens_object, F.from_json(framed, schema, NO_LIMITS | STRICT))
 
     parts = F.col(name)["parts"]
@@ -61,8 +63,11 @@ def with_json_object(
 
 
 def field(parsed: str, key: str, data_type: DataType = STRING) -> Column:
-    """One top-level value; null if it is null, absent or unconvertible."""
-    return converted(F.col(parsed)[key], data_type)
+    """One top-level scalar or array of numbers; null if it is null, absent or unconvertible."""
+    value = F.col(parsed)[key]
+    if isinstance(data_type, ArrayType):
+        value = F.when(value.startswith("["), F.regexp_extract_all(value, F.lit(r"[^\[\],]+"), 0))
+    return value.try_cast(data_type)
 
 
 def as_struct(parsed: str, schema: StructType) -> Column:
@@ -92,55 +97,54 @@ def with_readable_keys(text: Column) -> Column:
 def members(text: Column) -> Column:
     """Each top-level ``key`` of a valid JSON object, with its ``value`` exactly as written.
 
-    Spark's parsers respell numbers and refuse deep nesting here, so the text is cut at the commas
-    that lie outside all strings and inner brackets.
+    Spark's parsers respell numbers and refuse deep nesting here, so the text is cut into tokens.
     """
-    inner = F.regexp_extract(text, r"(?s)\{\s*+(.*)\}", 1)
-    between_commas = rf'(?:[^",\[]++|{QUOTED}|\[(?:[^\[\]{{"]*+\])?+)++'
+    inner = F.regexp_extract(text, r"(?s)\{(.*)\}", 1)
+    tokens, spaced = (F.regexp_extract_all(inner, F.lit(_TOKEN), group) for group in (1, 0))
 
-    def cut(pieces: Column) -> Column:
-        def advance(state: Column, piece: Column) -> Column:
-            outside = F.regexp_replace(piece, QUOTED, "")
-            opened, closed = (F.regexp_count(outside, F.lit(b)) for b in (r"[\[{]", r"[\]}]"))
-            depth, passed = state["depth"] + opened - closed, state["passed"] + 1
-            ends = F.when(depth == 0, F.concat(state["ends"], F.array(passed)))
-            return _scan_state(depth, passed, ends.otherwise(state["ends"]))
+    def top_level(bare: Column) -> Column:
+        is_nested = F.arrays_overlap(bare, F.lit(["[", "{"]))
+        return F.when(is_nested, _once(spaced, partial(_rejoined, bare))).otherwise(bare)
 
-        def joined(state: Column) -> Column:
-            ends = state["ends"]
-            return F.transform(
-                F.slice(ends, 2, F.size(ends)),
-                lambda end, n: F.array_join(F.slice(pieces, ends[n] + 1, end - ends[n]), ","),
-            )
+    def paired(parts: Column) -> Column:
+        def member(key: Column, number: Column) -> Column:
+            value = F.get(parts, 2 * number + 1)
+            return F.struct(_unquoted(key).alias("key"), value.alias("value"))
 
-        return F.aggregate(pieces, _scan_state(F.lit(0), F.lit(0), F.lit([0])), advance, joined)
+        return F.transform(F.filter(parts, lambda _, place: place % 2 == 0), member)
 
-    def split_member(member: Column) -> Column:
-        key = unquoted(F.regexp_extract(member, QUOTED, 0))
-        padded = F.regexp_extract(member, rf"(?s){QUOTED}\s*:(.*)", 1)
-        return F.struct(key.alias("key"), F.btrim(padded, F.lit(JSON_WHITE_SPACE)).alias("value"))
+    return _once(_once(tokens, top_level), paired)
 
-    # Passing the pieces through a one-element array has them computed once.
-    pieces = F.array(F.regexp_extract_all(inner, F.lit(between_commas), 0))
-    return F.transform(F.transform(pieces, cut)[0], split_member)
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed one time however often it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
 
-def _scan_state(depth: Column, passed: Column, ends: Column) -> Column:
-    return F.struct(depth.alias("depth"), passed.alias("passed"), ends.alias("ends"))
 
+def _rejoined(bare: Column, spaced: Column) -> Column:
+    """The tokens, with all those from a single bracket to its partner joined into one."""
 
-def unquoted(value: Column) -> Column:
-    """The content of a JSON string, null for ``null``, and any other value as it is written."""
-    decoded = F.from_json(F.concat(F.lit("["), value, F.lit("]")), ArrayType(STRING), NO_LIMITS)
-    return (
-        F.when(~value.startswith('"'), F.when(value != "null", value))
-        .when(value.contains("\\"), decoded[0])
-        .otherwise(F.btrim(value, F.lit('"')))
-    )
+    def advance(state: Column, token: Column) -> Column:
+        step = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        depth, passed = state["depth"] + step, state["passed"] + 1
+        ends = F.when(depth == 0, F.concat(state["ends"], F.array(passed)))
+        return _scan_state(depth, passed, ends.otherwise(state["ends"]))
 
+    def join(state: Column) -> Column:
+        def up_to(end: Column, number: Column) -> Column:
+            start = state["ends"][number]
+            return F.concat_ws("", bare[start], F.slice(spaced, start + 2, end - start - 1))
 
-def converted(value: Column, data_type: DataType) -> Column:
-    """An unquoted value in ``data_type``; null if it does not fit."""
-    if isinstance(data_type, ArrayType):
-        return F.from_json(value, data_type, NO_LIMITS)
-    return value.try_cast(data_type)
+        return F.transform(F.slice(state["ends"], 2, F.size(bare)), up_to)
+
+    return F.aggregate(bare, _scan_state(F.lit(0), F.lit(0), F.lit([0])), advance, join)
+
+
+def _scan_state(depth: Column, passed: Column, ends: Column) -> Column:
+    return F.struct(depth.alias("depth"), passed.alias("passed"), ends.alias("ends"))
+
+
+def _unquoted(literal: Column) -> Column:
+    decoded = F.from_json(F.concat(F.lit("["), literal, F.lit("]")), ArrayType(STRING), NO_LIMITS)
+    plain = F.substr(literal, F.lit(2), F.length(literal) - 2)
+    return F.when(literal.contains("\\"), decoded[0]).otherwise(plain)

@@ -40,18 +40,18 @@ def _typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
     follows its own fields and not the width of the table. Text columns get values as written.
     """
     listed = [
-        {"key": column.metadata["key"], "to": {"number": n, "is_text": column.dataType == STRING}}
-        for n, column in enumerate(schema)
+        {"key": c.metadata["key"], "to": {"label": f'"{n}":', "is_text": c.dataType == STRING}}
+        for n, c in enumerate(schema)
     ]
-    layout = "array<struct<key: string, to: struct<number: int, is_text: boolean>>>"
+    layout = "array<struct<key: string, to: struct<label: string, is_text: boolean>>>"
     targets = F.map_from_entries(F.from_json(F.lit(json.dumps(listed)), layout, NO_LIMITS))
 
     def respell(member: Column) -> Column:
         target = F.col("targets")[member.key]
-        as_text = target.is_text & ~member.value.startswith('"') & (member.value != "null")
+        as_text = ~member.value.startswith('"') & (member.value != "null") & target.is_text
         in_quotes = F.regexp_extract(F.to_json(F.array(member.value)), json_objects.QUOTED, 0)
         value = F.when(as_text, in_quotes).otherwise(member.value)
-        return F.format_string('"%d":%s', target.number, value)
+        return F.concat(target.label, value)
 
     members = F.array_join(F.transform(json_objects.members(F.col("line")), respell), ",")
     numbered = StructType([StructField(str(n), column.dataType) for n, column in enumerate(schema)])

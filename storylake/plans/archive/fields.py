@@ -17,10 +17,10 @@ from storylake.functions.numbers import or_zero
 from storylake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
 from storylake.sources.scratch import materialize
 
-# The type of a field that has only been null, and that of integers which a double would round.
+# The type of a field that has only been null, and that of integers which a double may round.
 VOID = "void"
 LONG = "long"
-EXACT_IN_DOUBLE = 2**53
+EXACT_IN_DOUBLE = r"\A-?\d{1,15}+\z"
 DOUBLE_DIGITS = 17
 
 COLUMN_TYPES = {
@@ -98,9 +98,10 @@ def _plain_type(value: Column) -> Column:
     digits = F.length(F.btrim(F.regexp_replace(value, r"[-.]|[eE].*", ""), F.lit("0")))
     fits_double = (digits == 0) | (digits <= DOUBLE_DIGITS) & real.between(1e-300, 1e300)
     return (
-        F.when(kind.isNull(), VOID)
-        .when(kind.isin("string", "boolean"), kind)
-        .when((kind == "integer") & integer.between(-EXACT_IN_DOUBLE, EXACT_IN_DOUBLE), "bigint")
+        F.when(value.startswith('"'), "string")
+        .when(value.rlike(EXACT_IN_DOUBLE), "bigint")
+        .when(kind.isNull(), VOID)
+        .when(kind == "boolean", "boolean")
         .when((kind == "integer") & integer.isNotNull(), LONG)
         .when((kind == "number") & fits_double, "double")
         .otherwise("string")
@@ -114,7 +115,7 @@ def _types(value: Column) -> Column:
     )
     is_flat = ~F.exists(elements, lambda element: element.isin("[", "{"))
     element_types = F.array_union(F.array(F.lit(VOID)), F.transform(elements, _plain_type))
-    array_types = F.transform(element_types, lambda name: F.format_string("array<%s>", name))
+    array_types = F.transform(element_types, lambda t: F.concat(F.lit("array<"), t, F.lit(">")))
     plain = F.array(_plain_type(value))
     return F.when(value.startswith("[") & is_flat, array_types).otherwise(plain)
 

@@ -50,9 +50,9 @@ def test_date_filters_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(run_date,2024-01-28)" in weeks
 
 
-def test_a_body_and_its_list_of_replies_are_each_parsed_once(spark, sample_dir):
+def test_a_body_is_parsed_once_for_all_filters_and_fields(spark, sample_dir):
     plan = executed_plan(ingest.transform_stories(spark, sample_dir))
-    assert re.findall(r"from_json\((\w+)", plan) == ["ArrayType", "StructField"]
+    assert (plan.count("parseJson"), plan.count("from_json")) == (0, 1)
 
 
 @pytest.mark.parametrize("query", [trends.daily_top_all_days, trends.domain_velocity_history])
