@@ -58,7 +58,8 @@ def find_leaks(
     Case, punctuation and spacing do not matter. Null texts, questions and answers are empty, and
     the overlap of an empty part is null. Texts and items of any length are searched whole. Repeated
     items count once, an item without an id is reported without one, and document ids are made
-    unique by ``one_row_per_id``. The corpus is read once per ``shard_words`` of benchmark.
+    unique by ``one_row_per_id``. The corpus is read once per ``shard_words`` of benchmark. Other
+    columns are ignored, and if either table is empty there are no leaks.
     """
     spark = documents.sparkSession
     texts = identified_texts(documents).withColumn("text", F.make_valid_utf8("text"))

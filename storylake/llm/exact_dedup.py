@@ -30,6 +30,7 @@ def exact_duplicates(documents: DataFrame, fingerprint_bits: int = 64) -> DataFr
     hashed; null and blank texts are one group. Exactly one row of a group is kept: that with the
     most characters, then the smallest id, a null id last. Repeated rows each count and are each
     returned. ``fingerprint_bits`` changes how often chunks must be told apart, never the result.
+    Other columns are ignored, and an empty table gives no rows.
     """
     with working_tables(documents.sparkSession) as store:
         recipes = _recipes(store(chunk_texts(documents, fingerprint_bits)), store)

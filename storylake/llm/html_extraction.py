@@ -33,7 +33,7 @@ def extract_main_text(
     space reduced to single spaces. A page takes the first of its host's winning paths that it has.
     Without one, as with a null URL, it takes its own best path. Null, empty and textless pages give
     the empty text. Pages of any length are read whole, and every row is returned, also with a null
-    or repeated id.
+    or repeated id. Other columns are ignored, and an empty table gives no rows.
 
     The winners are broadcast while they take at most ``broadcast_bytes``, so that no page moves.
     Beyond that the pages are joined to them by salted host.

@@ -51,7 +51,7 @@ class QualityModel:
         """``doc_id`` and ``score``, the probability of label 1, from nothing but the whole text.
 
         Null and blank texts get the score of the bias alone. Every row is returned, also with a
-        null or repeated id.
+        null or repeated id. Other columns are ignored, and an empty table gives no rows.
         """
         settings = self.settings
         weights = documents.sparkSession.sparkContext.broadcast(self.weights)

@@ -32,7 +32,7 @@ def assign_shards(
     Shards are consecutive runs of the curve whose row counts are at most one apart. Dimensions have
     any sortable type, and null sorts first. Rows in one cell follow ``tie_break``, nulls first;
     repeated rows take neighbouring places. All rows and columns are kept, except that columns with
-    the three new names are replaced.
+    the three new names are replaced. An empty table stays empty.
     """
     if shards < 1 or not 0 < axis_bits * len(dimensions) < 64:
         raise ValueError("There must be a shard, and a curve index of 1 to 63 bits")

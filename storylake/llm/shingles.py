@@ -1,7 +1,8 @@
 """Word shingles of documents, and a sieve that keeps only those which documents share.
 
 Most shingles of a corpus occur once and can be in no intersection. They cross the network a single
-time, packed into binary blocks at about nine bytes each, and never become rows.
+time, in one binary block per batch and bucket. That takes about nine bytes a shingle, and only with
+many thousands of buckets approaches the cost of a row for each.
 """
 
 from collections.abc import Iterator

@@ -47,7 +47,7 @@ def write_archives(
     a response and the others revisit it. ``html`` is text, stored as UTF-8, or binary, of any
     length; null is empty. A null URL becomes ``about:blank``, a missing date the time of the call,
     and ids are made unique by ``one_row_per_id``. Returns each archive's ``path``, ``responses``
-    and ``revisits``; an empty table leaves an empty folder.
+    and ``revisits``; an empty table leaves an empty folder. Other columns are ignored.
     """
     folder = runtime.new_output_folder(pages.sparkSession, folder)
     now = F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
