@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from storylake.functions.dates import date_pieces, utc_today
 from storylake.registry import all_commands, all_queries
 from storylake.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # The queries default to the dates of the sample data, which a real run must never fall back on.
 # Here a job runs for today in UTC, and these other points in time have to be named.
 UNGUESSABLE = "borders cutoff dates first_crawl_at instant split_date stop_date".split()
@@ -50,18 +52,18 @@ def _add_subcommand(subparsers, name: str, job: Callable[..., DataFrame]) -> Non
     parser.add_argument("--show", type=int, default=20, metavar="N", help="else print N rows")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """The parser with a subcommand for each of ``jobs``, by default all those of the lake."""
     parser = argparse.ArgumentParser(prog="storylake", description="Run a story lake job on Spark.")
     subparsers = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in (all_commands() | all_queries()).items():
+    for name, job in (jobs or all_commands() | all_queries()).items():
         _add_subcommand(subparsers, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("storylake").setLevel(logging.INFO)
