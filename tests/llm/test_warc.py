@@ -6,7 +6,9 @@ import io
 import duckdb
 import pytest
 
+from storylake.cli import main
 from storylake.llm import queries, sql, warc
+from storylake.llm.__main__ import JOBS
 from storylake.llm.warc_format import parse_records
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import by_first, pages
@@ -83,6 +85,9 @@ def test_empty_table(spark, tmp_path):
     assert warc.resolve_revisits(warc.read_archives(spark, f"{tmp_path}/out")).count() == 0
 
 
-def test_query_on_the_sample(spark, sample_dir):
+def test_query_on_the_sample_from_the_command_line(spark, sample_dir, tmp_path):
+    places = ["--folder", f"{tmp_path}/archives", "--save", f"{tmp_path}/result"]
+    main(["warc_revisits", "--data-dir", sample_dir, *places], JOBS)
     expected = by_sql(queries.read_table(spark, sample_dir, "pages"))
-    assert_same_rows(queries.warc_revisits(spark, sample_dir), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
+    assert list(tmp_path.glob("archives/*.warc.gz"))
