@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # With no more pairs than this for each posting, the exhaustive join costs no more than a round.
 PAIRS_PER_POSTING = 8
+# Rounds also end once one has settled less than this share of the open pairs.
+MIN_PROGRESS = 0.1
 
 
 class SimilarPairs(NamedTuple):
@@ -49,7 +51,7 @@ def near_duplicate_classes(
     distinct runs of ``width`` words, as 64-bit hashes; a shorter text is one shingle. Documents
     link if their intersection is at least ``percent`` of their union. Null and blank texts have the
     empty set and link to nothing. Texts of any length count whole, and ids are made unique by
-    ``one_row_per_id``.
+    ``one_row_per_id``. Other columns are ignored, and an empty table gives no rows.
     """
     with working_tables(documents.sparkSession) as store:
         join = _GroupedPrefixJoin(percent, store)
@@ -145,7 +147,7 @@ class _GroupedPrefixJoin:
             members = self._linked(members, self._leader_pairs(postings, members, turn), sets)
             entries = self._undecided(postings, members)
             pairs = entries.where("outsider").agg(F.sum("listed")).first()[0] or 0
-            if pairs <= budget or 2 * pairs > pairs_before:
+            if pairs <= budget or pairs > (1 - MIN_PROGRESS) * pairs_before:
                 break
             postings, pairs_before = entries.select(postings.columns).distinct(), pairs
         return self._linked(members, self._remaining_pairs(entries, members), sets)
@@ -174,7 +176,7 @@ class _GroupedPrefixJoin:
         return self.store(postings.join(self.store(smallest), "shingle").where(in_reach))
 
     def _leader_pairs(self, postings: DataFrame, members: DataFrame, turn: int) -> DataFrame:
-        """Each member with one other document: the head of the best leader of its group's lists.
+        """Each member with the head of its own group, and that of the best leader of its lists.
 
         At first the sets with the fewest shingles of their own lead, as they are nearest to the
         source of a family. Later turns draw lots.
@@ -184,11 +186,13 @@ class _GroupedPrefixJoin:
         leader = F.struct(merit.alias("merit"), lot.alias("lot"), "head", "size", "rest")
         leaders = postings.where("early").groupBy("shingle").agg(F.max(leader).alias("leader"))
         reach = F.least("rest", "leader.rest")
+        fitting = F.when(self._enough(reach, F.col("size"), F.col("leader.size")), F.col("leader"))
+        heads = F.array_distinct(F.array_compact(F.array("head", "best.head")))
         followed = (
             postings.join(self.store(leaders), "shingle")
-            .where(self._enough(reach, F.col("size"), F.col("leader.size")))
-            .groupBy("group")
-            .agg(F.max("leader")["head"].alias("other"))
+            .groupBy("group", "head")
+            .agg(F.max(fitting).alias("best"))
+            .select("group", F.explode(heads).alias("other"))
         )
         return members.join(self.store(followed), "group").select("doc_id", "component", "other")
 
