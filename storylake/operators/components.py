@@ -5,27 +5,28 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storylake.sources.scratch import materialize
+from storylake.sources.scratch import Store, materialize
 
 # What a hub was merged into has a very small hash. While the hash stays the same, it absorbs all
 # its neighbours in each pass.
 PASSES_PER_HASH = 4
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store | None = None) -> DataFrame:
     """``node`` and ``component`` for all ends of undirected edges; a member names each component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the member of
     its neighbourhood with the least hash. Every new hash shrinks the graph by a constant factor
     whatever its shape, so even a long chain takes few passes. All joins are between stored tables,
-    where Spark splits the partition of a hub by itself.
+    where Spark splits the partition of a hub by itself. ``store`` keeps them, or else scratch.
     """
+    store = store or materialize
     merges = []
-    edges = materialize(edges.select("src", "dst"))
+    edges = store(edges.select("src", "dst"))
     for passes in count():
-        merge = materialize(_least_neighbours(edges, passes // PASSES_PER_HASH))
+        merge = store(_least_neighbours(edges, passes // PASSES_PER_HASH))
         merges.append(merge)
-        edges = materialize(_contracted(edges, merge))
+        edges = store(_contracted(edges, merge))
         if edges.isEmpty():
             break
 
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = merge.join(later, "component", "left").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
-    return materialize(components)
+    return store(components)
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
