@@ -5,13 +5,13 @@ encoding just those two gives them back. So the encoder need not replay merges.
 token that matches, falls back to shorter ones while they do not fit their predecessor, and never
 returns to a position that has failed, which makes it linear in the length of a word.
 
-Both operators are maps without a shuffle. Token ids travel as packed little-endian unsigned 32-bit
+The operators are maps without a shuffle. Token ids travel as packed little-endian unsigned 32-bit
 integers, which ``numpy.frombuffer(token_ids, "<u4")`` reads.
 """
 
 import json
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 from math import inf
 from pathlib import Path
 
@@ -28,7 +28,8 @@ from storylake.llm.documents import texts
 from storylake.llm.runtime import map_batches
 from storylake.llm.word_cache import TOKEN_ID, WordCache
 
-PAIR_TABLE_ENTRIES = 2**18
+PAIR_TABLE_ENTRIES = 2**17
+ENCODED_SCHEMA = "doc_id long, n_tokens long, token_ids binary"
 
 # Vocabulary files spell these bytes as themselves, and the others in order from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -39,16 +40,11 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The ids are those of the tokenizers library without added special tokens; the text of a special
     token inside a document becomes that token. Null and empty texts have no tokens. Texts of any
-    length are encoded whole, and rows with null or repeated ids are encoded like any other.
+    length are encoded whole, and rows with null or repeated ids are encoded like any other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     definition = _broadcast_definition(documents, tokenizer_file)
-
-    def encode_batch(batch: pa.RecordBatch):
-        ids, offsets = _encoder(definition.value).encode(batch["text"])
-        return batch["doc_id"], np.diff(offsets), binary_array(ids, offsets)
-
-    schema = "doc_id long, n_tokens long, token_ids binary"
-    return map_batches(texts(documents), encode_batch, schema)
+    return map_batches(texts(documents), partial(_encode_batch, definition), ENCODED_SCHEMA)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -61,17 +57,26 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     kept = encoded.drop("token_ids", "text")
 
     def decode_batch(batch: pa.RecordBatch):
-        table = _offset_table(definition.value)
-        packed, offsets = flat_bytes(batch["token_ids"].fill_null(b""))
-        data, ends = flat_bytes(table.take(np.minimum(packed.view(TOKEN_ID), len(table) - 1)))
-        spelled = binary_array(data, ends[offsets // TOKEN_ID.itemsize]).to_pylist()
-        others = batch.drop_columns("token_ids").columns
-        return *others, [text.decode(errors="replace") for text in spelled]
+        return *batch.drop_columns("token_ids").columns, _spell(definition, batch["token_ids"])
 
     schema = kept.withColumn("text", F.lit(None).cast("string")).schema.toDDL()
     return map_batches(encoded.drop("text"), decode_batch, schema)
 
 
+def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """The result of ``encode``, and as ``text`` what ``decode`` makes of its ids.
+
+    Chaining the two would take two Python workers for every core, and twice their memory.
+    """
+    definition = _broadcast_definition(documents, tokenizer_file)
+
+    def there_and_back(batch: pa.RecordBatch):
+        *others, token_ids = _encode_batch(definition, batch)
+        return *others, token_ids, _spell(definition, token_ids)
+
+    return map_batches(texts(documents), there_and_back, f"{ENCODED_SCHEMA}, text string")
+
+
 class BacktrackingEncoder:
     """Encodes single words, spelled in the characters of ``vocabulary``, as ``merges`` would."""
 
@@ -161,6 +166,19 @@ def _broadcast_definition(rows: DataFrame, tokenizer_file: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(definition)
 
 
+def _encode_batch(definition: Broadcast, batch: pa.RecordBatch):
+    ids, offsets = _encoder(definition.value).encode(batch["text"])
+    return batch["doc_id"], np.diff(offsets), binary_array(ids, offsets)
+
+
+def _spell(definition: Broadcast, token_ids: pa.Array) -> list[str]:
+    table = _offset_table(definition.value)
+    packed, offsets = flat_bytes(token_ids.fill_null(b""))
+    data, ends = flat_bytes(table.take(np.minimum(packed.view(TOKEN_ID), len(table) - 1)))
+    spelled = binary_array(data, ends[offsets // TOKEN_ID.itemsize]).to_pylist()
+    return [text.decode(errors="replace") for text in spelled]
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordCache:
     parsed = json.loads(definition)

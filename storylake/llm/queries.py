@@ -138,10 +138,12 @@ def leaks_in(documents: DataFrame, data_dir: str) -> DataFrame:
 
 def round_trip_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` under byte-level BPE."""
-    tokenizer = _tokenizer_file(tokenizer_dir, BYTE_TOKENIZER)
-    encoded = bpe.encode(documents, tokenizer).withColumn("ids_sha256", F.sha2("token_ids", 256))
-    decoded = bpe.decode(encoded, tokenizer)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return bpe.round_trip(documents, _tokenizer_file(tokenizer_dir, BYTE_TOKENIZER)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def _is_held_out() -> Column:

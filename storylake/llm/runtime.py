@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from storylake.sources import scratch, storage
 from storylake.sources.task_files import ship_library
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,7 +45,13 @@ def map_partitions(
     """Stream each partition through ``work``, which yields the columns of output batches."""
     prepare(rows.sparkSession)
     make = batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(make, work(filter(len, batches))), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(make, work(filter(len, batches)))
+        # The worker lives on, and its next task may need the memory for something else than Arrow.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_batches(
