@@ -14,6 +14,7 @@ partition of a hot key.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 from math import inf
 from typing import NamedTuple
@@ -56,13 +57,13 @@ def near_duplicate_classes(
     with working_tables(documents.sparkSession) as store:
         join = _GroupedPrefixJoin(percent, store)
         sizes, sets, twins = join.prepare(documents, width)
-        classes = join.classes(sets, twins).select("doc_id", "component")
-        by_identity = store(twins.join(classes, "doc_id").select("identity", "component"))
-        linked = sets.select("doc_id", "identity").join(by_identity, "identity")
-        result = sizes.join(linked, "doc_id", "left").select(
+        links = join.deciding_links(sets, twins).union(_representatives(sets, twins))
+        united = connected_components(links.toDF("src", "dst")).toDF("doc_id", "root")
+        names = store(united.groupBy("root").agg(F.min("doc_id").alias("name")))
+        result = sizes.join(united.join(names, "root"), "doc_id", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
-            F.coalesce("component", "doc_id").alias("component_id"),
+            F.coalesce("name", "doc_id").alias("component_id"),
         )
         return materialize(result)
 
@@ -79,9 +80,25 @@ def similar_pairs(
     with working_tables(documents.sparkSession) as store:
         join = _GroupedPrefixJoin(percent, store)
         _, sets, twins = join.prepare(documents, width)
-        representatives = twins.select("identity", F.col("doc_id").alias("representative"))
-        members = sets.join(representatives, "identity").select("doc_id", "representative")
-        return SimilarPairs(materialize(join.all_links(sets, twins)), materialize(members))
+        links, members = join.all_links(sets, twins), _representatives(sets, twins)
+        return SimilarPairs(materialize(links), materialize(members))
+
+
+def _representatives(sets: DataFrame, twins: DataFrame) -> DataFrame:
+    named = twins.select("identity", F.col("doc_id").alias("representative"))
+    return sets.join(named, "identity").select("doc_id", "representative")
+
+
+def _leader(turn: int) -> Column:
+    """Aggregate over postings: the early one that all others of a list are compared with.
+
+    At first the set with the fewest shingles of its own leads, as it is nearest to the source of a
+    family. Later turns draw lots.
+    """
+    merit = F.col("group.shared") / F.col("size") if turn == 0 else F.lit(0.0)
+    lot = F.xxhash64("head", F.lit(turn))
+    candidate = F.struct(merit.alias("merit"), lot.alias("lot"), "head", "size", "rest")
+    return F.max(F.when(F.col("early"), candidate)).alias("leader")
 
 
 @dataclass(frozen=True)
@@ -138,19 +155,25 @@ class _GroupedPrefixJoin:
             "similarity",
         )
 
-    def classes(self, sets: DataFrame, twins: DataFrame) -> DataFrame:
-        """``doc_id``, ``group`` and ``component`` of the ``twins``."""
+    def deciding_links(self, sets: DataFrame, twins: DataFrame) -> DataFrame:
+        """Links (``doc_id``, ``other``) that connect the ``twins`` just as all links would.
+
+        Members with one ``component`` are known to be connected. Different ones may be as well.
+        """
         members = twins.select("doc_id", "group", F.col("doc_id").alias("component"))
         postings = self._postings(sets, members)
         budget, pairs_before = PAIRS_PER_POSTING * postings.count(), inf
-        for turn in count():
-            members = self._linked(members, self._leader_pairs(postings, members, turn), sets)
-            entries = self._undecided(postings, members)
+        found = []
+        for turn in count(1):
+            found.append(self.store(self._verified(self._leader_pairs(postings, members), sets)))
+            members = self._followed(members, found[-1])
+            entries = self._undecided(postings, members, turn)
             pairs = entries.where("outsider").agg(F.sum("listed")).first()[0] or 0
             if pairs <= budget or pairs > (1 - MIN_PROGRESS) * pairs_before:
                 break
             postings, pairs_before = entries.select(postings.columns).distinct(), pairs
-        return self._linked(members, self._remaining_pairs(entries, members), sets)
+        found.append(self._verified(self._remaining_pairs(entries, members), sets))
+        return reduce(DataFrame.union, (links.select("doc_id", "other") for links in found))
 
     def _postings(self, sets: DataFrame, members: DataFrame) -> DataFrame:
         """A row per group and prefix shingle, with the ``rest`` of the set from that shingle on.
@@ -171,45 +194,47 @@ class _GroupedPrefixJoin:
             F.get("prefix", place - 1).alias("previous"),
             self._enough(rest, size, size).alias("early"),
         )
-        smallest = postings.where("early").groupBy("shingle").agg(F.min("size").alias("smallest"))
+        by_shingle = postings.where("early").groupBy("shingle")
+        lists = by_shingle.agg(F.min("size").alias("smallest"), _leader(turn=0))
         in_reach = self._enough(F.col("rest"), size, F.least(size, "smallest"))
-        return self.store(postings.join(self.store(smallest), "shingle").where(in_reach))
-
-    def _leader_pairs(self, postings: DataFrame, members: DataFrame, turn: int) -> DataFrame:
-        """Each member with the head of its own group, and that of the best leader of its lists.
+        return self.store(postings.join(self.store(lists), "shingle").where(in_reach))
 
-        At first the sets with the fewest shingles of their own lead, as they are nearest to the
-        source of a family. Later turns draw lots.
-        """
-        merit = F.col("group.shared") / F.col("size") if turn == 0 else F.lit(0)
-        lot = F.xxhash64("head", F.lit(turn))
-        leader = F.struct(merit.alias("merit"), lot.alias("lot"), "head", "size", "rest")
-        leaders = postings.where("early").groupBy("shingle").agg(F.max(leader).alias("leader"))
+    def _leader_pairs(self, postings: DataFrame, members: DataFrame) -> DataFrame:
+        """Each member with the head of the best leader of its lists, and then of its own group."""
         reach = F.least("rest", "leader.rest")
         fitting = F.when(self._enough(reach, F.col("size"), F.col("leader.size")), F.col("leader"))
-        heads = F.array_distinct(F.array_compact(F.array("head", "best.head")))
-        followed = (
-            postings.join(self.store(leaders), "shingle")
-            .groupBy("group", "head")
-            .agg(F.max(fitting).alias("best"))
-            .select("group", F.explode(heads).alias("other"))
+        heads = F.array_distinct(F.array_compact(F.array(F.max(fitting)["head"], "head")))
+        followed = self.store(postings.groupBy("group", "head").agg(heads.alias("heads")))
+        choices = F.posexplode("heads").alias("choice", "other")
+        return members.join(followed, "group").select("doc_id", "component", choices)
+
+    def _followed(self, members: DataFrame, links: DataFrame) -> DataFrame:
+        """``members`` after each class with a link has taken the name of the class it leads to."""
+        targets = members.select(F.col("doc_id").alias("other"), F.col("component").alias("name"))
+        first_choice = F.min(F.struct("choice", "name"))["name"].alias("name")
+        names = self.store(links.join(targets, "other").groupBy("component").agg(first_choice))
+        return self.store(
+            members.join(names, "component", "left").select(
+                "doc_id", "group", F.coalesce("name", "component").alias("component")
+            )
         )
-        return members.join(self.store(followed), "group").select("doc_id", "component", "other")
 
-    def _undecided(self, postings: DataFrame, members: DataFrame) -> DataFrame:
+    def _undecided(self, postings: DataFrame, members: DataFrame, turn: int) -> DataFrame:
         """The postings of lists that span several classes, once for each class of their group.
 
         ``listed`` is the length of the list, and an ``outsider`` is not in its largest class.
         """
-        entries = postings.join(members.select("group", "component").distinct(), "group")
+        classes = members.select("group", "component").distinct()
+        entries = postings.drop("leader").join(classes, "group")
         mixed_lists = (
             entries.groupBy("shingle", "component")
-            .count()
+            .agg(F.count("*").alias("count"), _leader(turn))
             .groupBy("shingle")
             .agg(
                 F.sum("count").alias("listed"),
                 F.max_by("component", "count").alias("largest"),
                 F.count("*").alias("classes"),
+                F.max("leader").alias("leader"),
             )
             .where(F.col("classes") > 1)
         )
@@ -248,22 +273,6 @@ class _GroupedPrefixJoin:
             .select(*pairs.columns, (overlap / (sum(sizes) - overlap)).alias("similarity"))
         )
 
-    def _linked(self, members: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """``members`` after verifying ``pairs`` and uniting the classes of those that link."""
-        others = members.select(F.col("doc_id").alias("other"), F.col("component").alias("dst"))
-        verified = self._verified(pairs, sets).join(others, "other")
-        links = self.store(verified.select(F.col("component").alias("src"), "dst").distinct())
-        if links.isEmpty():
-            return members
-        united = connected_components(links).select("node", F.col("component").alias("root"))
-        names = self.store(united.groupBy("root").agg(F.min("node").alias("name")))
-        renamed = united.join(names, "root").select(F.col("node").alias("component"), "name")
-        return self.store(
-            members.join(renamed, "component", "left").select(
-                "doc_id", "group", F.coalesce("name", "component").alias("component")
-            )
-        )
-
     def _enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes link if they have ``overlap`` shingles in common."""
         return (100 + self.percent) * overlap.cast("long") >= self.percent * (size + other_size)

@@ -65,13 +65,13 @@ def test_a_large_family_takes_few_comparisons(spark, monkeypatch):
     source, passage, compared = prose(3, 200), prose(4, 70), []
     rows = {n: edited(source, n, n % 9) for n in range(600)}
     rows |= {n: f"{prose(n, 5 + n % 60)} {passage}" for n in range(600, 900)}
-    link = jaccard._GroupedPrefixJoin._linked
+    verify = jaccard._GroupedPrefixJoin._verified
 
-    def counting(self, members, pairs, sets):
+    def counting(self, pairs, sets):
         compared.append(pairs.count())
-        return link(self, members, pairs, sets)
+        return verify(self, pairs, sets)
 
-    monkeypatch.setattr(jaccard._GroupedPrefixJoin, "_linked", counting)
+    monkeypatch.setattr(jaccard._GroupedPrefixJoin, "_verified", counting)
     assert by_first(near_duplicate_classes(documents(spark, rows.items()))) == brute_force(rows)
     assert sum(compared) < 5 * len(rows)
 
