@@ -34,6 +34,7 @@ SIMILARITY_PERCENT = 75
 PAIRS_PER_POSTING = 8
 # Rounds also end once one has settled less than this share of the open pairs.
 MIN_PROGRESS = 0.1
+SHINGLES_PER_FILE = 2**19
 
 
 class SimilarPairs(NamedTuple):
@@ -55,11 +56,10 @@ def near_duplicate_classes(
     ``one_row_per_id``. Other columns are ignored, and an empty table gives no rows.
     """
     with working_tables(documents.sparkSession) as store:
-        join = _GroupedPrefixJoin(percent, store)
-        sizes, sets, twins = join.prepare(documents, width)
+        join, sizes, sets, twins = _prepare(documents, width, percent, store)
         links = join.deciding_links(sets, twins).union(_representatives(sets, twins))
-        united = connected_components(links.toDF("src", "dst")).toDF("doc_id", "root")
-        names = store(united.groupBy("root").agg(F.min("doc_id").alias("name")))
+        united = connected_components(links.toDF("src", "dst"), join.store).toDF("doc_id", "root")
+        names = join.store(united.groupBy("root").agg(F.min("doc_id").alias("name")))
         result = sizes.join(united.join(names, "root"), "doc_id", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
@@ -78,12 +78,29 @@ def similar_pairs(
     the greater ``other``, and their ``similarity``. There can be quadratically many.
     """
     with working_tables(documents.sparkSession) as store:
-        join = _GroupedPrefixJoin(percent, store)
-        _, sets, twins = join.prepare(documents, width)
+        join, _, sets, twins = _prepare(documents, width, percent, store)
         links, members = join.all_links(sets, twins), _representatives(sets, twins)
         return SimilarPairs(materialize(links), materialize(members))
 
 
+def _prepare(
+    documents: DataFrame, width: int, percent: int, store: Store
+) -> tuple["_GroupedPrefixJoin", DataFrame, DataFrame, DataFrame]:
+    """The join, all sizes, the sets that could link, and a twin for each distinct one of those."""
+    if not 0 < percent <= 100:
+        raise ValueError("The similarity is a percentage above 0")
+    texts = identified_texts(documents)
+    sizes = store(shingle_counts(texts, width))
+    shared = store(shared_shingles(texts, width, sizes.agg(F.sum("size")).first()[0] or 0))
+    # Sized by the session's partitions, the later and far smaller tables would be many tiny files.
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    files = max(cores, shared.count() // SHINGLES_PER_FILE)
+    join = _GroupedPrefixJoin(percent, lambda rows: store(rows.coalesce(files)))
+    sets = join.ordered_sets(shared, sizes)
+    twins = sets.groupBy("identity", "group").agg(F.min("doc_id").alias("doc_id"))
+    return join, sizes, sets, join.store(twins)
+
+
 def _representatives(sets: DataFrame, twins: DataFrame) -> DataFrame:
     named = twins.select("identity", F.col("doc_id").alias("representative"))
     return sets.join(named, "identity").select("doc_id", "representative")
@@ -106,18 +123,7 @@ class _GroupedPrefixJoin:
     percent: int
     store: Store
 
-    def prepare(self, documents: DataFrame, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """All sizes, the sets that could link, and one twin for each distinct set among those."""
-        if not 0 < self.percent <= 100:
-            raise ValueError("The similarity is a percentage above 0")
-        texts = identified_texts(documents)
-        sizes = self.store(shingle_counts(texts, width))
-        total = sizes.agg(F.sum("size")).first()[0] or 0
-        sets = self._ordered_sets(self.store(shared_shingles(texts, width, total)), sizes)
-        twins = sets.groupBy("identity", "group").agg(F.min("doc_id").alias("doc_id"))
-        return sizes, sets, self.store(twins)
-
-    def _ordered_sets(self, shared: DataFrame, sizes: DataFrame) -> DataFrame:
+    def ordered_sets(self, shared: DataFrame, sizes: DataFrame) -> DataFrame:
         """The documents that share enough to link at all, with their shared ``shingles`` in order.
 
         A document's own shingles are the rarest and would come first, so ``size`` stands in for
