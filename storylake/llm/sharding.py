@@ -7,6 +7,7 @@ type or skew. The order is computed in range slices: no cell or shard has to fit
 """
 
 from collections.abc import Sequence
+from operator import le, lt
 
 import numpy as np
 import pyarrow as pa
@@ -42,18 +43,14 @@ def assign_shards(
     )
     total = stored.count()
     axes = [F.col("row")[name] for name in dimensions]
-    borders = {
-        f"borders_{n}": _quantiles(stored, axis, total, 2**axis_bits) for n, axis in enumerate(axes)
-    }
-    cells = [_cell(axis, F.col(name)) for axis, name in zip(axes, borders, strict=True)]
+    located = _with_cells(stored, axes, total, axis_bits)
 
     @F.arrow_udf("long")
     def curve_index(*columns: pa.Array) -> pa.Array:
         return pa.array(hilbert_index([column.to_numpy() for column in columns], axis_bits))
 
-    indexed = stored.withColumns(borders).select(
-        "row", "serial", curve_index(*cells).alias("curve_index")
-    )
+    cells = located.drop(*stored.columns).columns
+    indexed = located.select(*stored.columns, curve_index(*cells).alias("curve_index"))
     order = ["curve_index", F.col("row")[tie_break], "serial"]
     placed = with_sums_before(indexed, [], order, place=F.lit(1))
     shard = F.expr(f"place * {shards} div {max(total, 1)}")
@@ -113,17 +110,22 @@ def _quantiles(rows: DataFrame, axis: Column, total: int, cells: int) -> Column:
     return materialize(crossing.agg(borders)).scalar()
 
 
-def _cell(axis: Column, borders: Column) -> Column:
-    """The middle of the cells that a value spans, found by bisecting the ``borders``."""
-    value = F.struct(axis.alias("value"))
-    halvings = F.sequence(F.lit(1), F.round(F.log2(F.size(borders) + 1)).cast("int"))
-    steps = F.transform(halvings, lambda n: F.call_function("shiftright", F.size(borders) + 1, n))
+def _with_cells(rows: DataFrame, axes: Sequence[Column], total: int, bits: int) -> DataFrame:
+    """Add a column per axis: the middle of the cells that the value spans, found by bisection."""
+    located, searches = rows, {}
+    for n, axis in enumerate(axes):
+        located = located.withColumn(f"borders_{n}", _quantiles(rows, axis, total, 2**bits))
+        for side, precedes in (("below", lt), ("up_to", le)):
+            searches[f"{side}_{n}"] = F.col(f"borders_{n}"), precedes, F.struct(axis.alias("value"))
 
-    def count_while(precedes) -> Column:
-        def step_on(passed: Column, step: Column) -> Column:
-            return passed + F.when(precedes(borders[passed + step - 1]), step).otherwise(0)
+    def advanced(name: str, step: int) -> Column:
+        borders, precedes, value = searches[name]
+        passes = precedes(borders[F.col(name) + step - 1], value)
+        return F.col(name) + F.when(passes, step).otherwise(0)
 
-        return F.aggregate(steps, F.lit(0), step_on)
-
-    below, up_to = count_while(lambda b: b < value), count_while(lambda b: b <= value)
-    return F.shiftright(below + up_to, 1)
+    located = located.withColumns(dict.fromkeys(searches, F.lit(0)))
+    for level in reversed(range(bits)):
+        located = located.withColumns({name: advanced(name, 2**level) for name in searches})
+    middles = [F.shiftright(F.col(f"below_{n}") + F.col(f"up_to_{n}"), 1) for n in range(len(axes))]
+    # No expression is merged across a generator, so the borders do not travel on with every row.
+    return located.select(*rows.columns, F.inline(F.array(F.struct(*middles))))
