@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from storylake.llm.arrays import changes, offsets_of, runs
+from storylake.llm.arrays import changes, offsets_of, owners_of, ranges, runs
 
 SYMBOL_BITS = 9
 SYMBOLS_PER_KEY = 7
@@ -37,15 +37,18 @@ class Merged(NamedTuple):
     longer: np.ndarray
     end_rows: np.ndarray
 
-    def positions(self, ends: np.ndarray) -> np.ndarray:
-        """Where each row's suffix starts, given the position at which each string ends."""
-        positions = np.empty(len(self.longer), np.int32)
-        rows = self.end_rows
-        while len(rows):
-            positions[rows] = ends
-            rows = self.longer[rows]
-            going = rows >= 0
-            rows, ends = rows[going], ends[going] - 1
+    def positions(self, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Where each row's suffix starts, given where each string ends and how long it is."""
+        longest_first = np.argsort(-lengths)
+        rows, ends = self.end_rows[longest_first], ends[longest_first]
+        # How many strings have a suffix of each length.
+        counts = np.cumsum(np.bincount(lengths)[::-1])[::-1]
+        walk = [rows]
+        for count in counts[1:].tolist():
+            walk.append(self.longer[walk[-1][:count]])
+        positions = np.empty_like(self.longer)
+        strings = ranges(np.zeros_like(counts), counts)
+        positions[np.concatenate(walk)] = ends[strings] - owners_of(counts)
         return positions
 
 
@@ -94,7 +97,7 @@ def merge(shards: Sequence[Transform], depth: int) -> Merged:
     bases = offsets_of([len(shard.preceding) for shard in shards])[:-1]
     preceding = np.concatenate([shard.preceding for shard in shards])
     end_rows = np.concatenate([s.end_rows + base for s, base in zip(shards, bases, strict=True)])
-    longer = np.full(len(preceding), -1, np.int32)
+    longer = np.full(len(preceding), -1)
     first_symbols = np.zeros(len(preceding), np.uint16)
     for shard, base in zip(shards, bases, strict=True):
         inner = np.delete(np.arange(len(shard.preceding)), shard.whole_rows)
@@ -103,32 +106,34 @@ def merge(shards: Sequence[Transform], depth: int) -> Merged:
         longer[base + by_byte] = targets
         first_symbols[targets] = shard.preceding[by_byte].astype(np.uint16) + 1
 
-    places = np.arange(len(preceding), dtype=np.int32)
-    interleave = np.argsort(first_symbols, kind="stable").astype(np.int32)
-    opens = changes(first_symbols.take(interleave))
+    # The interleave is held as each row's block, which is named by the place where it begins.
+    places = np.arange(len(preceding))
+    rows = np.argsort(first_symbols, kind="stable")
+    opens = changes(first_symbols[rows])
     opens[: len(end_rows)] = True
     common = np.where(opens, 0, depth).astype(np.min_scalar_type(depth))
-    rows, blocks = interleave.copy(), np.maximum.accumulate(places * opens)
+    blocks = np.maximum.accumulate(places * opens).astype(np.int32)
     block_of = np.empty_like(blocks)
     block_of[rows] = blocks
 
     for matched in range(1, depth):
-        dealt = np.argsort(preceding.take(rows), kind="stable")
-        rows, sources = longer.take(rows).take(dealt), blocks.take(dealt)
+        dealt = np.argsort(preceding[rows], kind="stable")
+        rows, sources = longer[rows[dealt]], blocks[dealt]
         extended = rows >= 0
         rows, sources = rows[extended], sources[extended]
-        blocks = block_of.take(rows)
-        old_borders = changes(blocks)
-        new_borders = changes(sources) & ~old_borders
-        if not new_borders.any():
+        blocks = block_of[rows]
+        # The parts are the blocks for one more byte. Those of one old block are neighbours.
+        parts, sizes = runs(changes(sources) | changes(blocks))
+        is_first = changes(blocks[parts])
+        split_off = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
+        if not len(split_off):
             break
-        starts, sizes = runs(old_borders)
-        splits = np.logical_or.reduceat(new_borders, starts)
-        in_split = np.repeat(splits, sizes)
-        rows, old_borders, new_borders = rows[in_split], old_borders[in_split], new_borders[in_split]
-        shifts = blocks[starts[splits]] - offsets_of(sizes[splits])[:-1].astype(np.int32)
-        new_places = np.repeat(shifts, sizes[splits]) + places[: len(rows)]
-        interleave[new_places] = rows
-        common[new_places.compress(new_borders)] = matched
-        block_of[rows] = blocks = np.maximum.accumulate(new_places * (old_borders | new_borders))
+        parts, sizes, is_first = parts[split_off], sizes[split_off], is_first[split_off]
+        new_blocks = blocks[parts] + parts - np.maximum.accumulate(parts * is_first)
+        common[new_blocks.compress(~is_first)] = matched
+        part_of = owners_of(sizes)
+        rows = rows[(parts - offsets_of(sizes)[:-1])[part_of] + places[: len(part_of)]]
+        block_of[rows] = blocks = new_blocks.astype(np.int32)[part_of]
+    # Within a block the rows stand by shard, and then in their shard's order.
+    interleave = np.sort(block_of.astype(np.int64) << 32 | places) & (2**32 - 1)
     return Merged(interleave, common, longer, end_rows)

@@ -49,7 +49,8 @@ def remove_repeats(
     ``kept`` bytes, which may begin or end inside a character.
 
     Null and short texts lose nothing, texts of any length are searched whole, and ids are made
-    unique by ``one_row_per_id``. The last two parameters size the work and change no result.
+    unique by ``one_row_per_id``. The last two parameters size the work and change no result. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if window < repeat_routing.WORD_BYTES:
         raise ValueError(f"A window has at least {repeat_routing.WORD_BYTES} bytes")
@@ -104,7 +105,7 @@ def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], window: int):
     doc_ids, starts, lengths = (shards[name].flatten().to_numpy() for name in names)
     order = np.lexsort([starts, doc_ids])
     layout = offsets_of(lengths[order])
-    positions = merged.positions(layout[1:][np.argsort(order)]).take(merged.interleave)
+    positions = merged.positions(layout[1:][np.argsort(order)], lengths)[merged.interleave]
 
     intervals, sizes = runs(merged.common < window)
     earliest = np.repeat(np.minimum.reduceat(positions, intervals), sizes)

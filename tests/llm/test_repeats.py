@@ -16,6 +16,7 @@ from storylake.llm.repeats import remove_repeats
 from tests.llm.corpus import by_first, documents, edited, prose, sample_texts
 
 STRINGS = st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1, max_size=30).map(bytes)
+SHARDS = st.lists(st.lists(STRINGS, min_size=1, max_size=5), min_size=1, max_size=4)
 
 
 def brute_force(texts, window=100):
@@ -37,7 +38,7 @@ def brute_force(texts, window=100):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=5), min_size=1, max_size=4), st.integers(1, 40))
+@given(SHARDS, st.integers(1, 40))
 def test_merged_transforms_have_sorted_suffixes_and_their_common_prefixes(shards, depth):
     transforms = [
         bwt.transform(np.frombuffer(b"".join(shard), np.uint8), offsets_of(list(map(len, shard))))
@@ -46,8 +47,9 @@ def test_merged_transforms_have_sorted_suffixes_and_their_common_prefixes(shards
     strings = [string for shard in shards for string in shard]
     suffix_at = [string[n:] for string in strings for n in range(len(string) + 1)]
     merged = bwt.merge(transforms, depth)
-    ends = offsets_of([len(string) + 1 for string in strings])[1:] - 1
-    prefixes = [suffix_at[p][:depth] for p in merged.positions(ends)[merged.interleave]]
+    lengths = np.array(list(map(len, strings)))
+    positions = merged.positions(offsets_of(lengths + 1)[1:] - 1, lengths)
+    prefixes = [suffix_at[position][:depth] for position in positions[merged.interleave]]
     assert prefixes == sorted(suffix[:depth] for suffix in suffix_at)
     assert merged.common.tolist() == [0, *(len(commonprefix(two)) for two in pairwise(prefixes))]
 
@@ -60,6 +62,7 @@ def test_odd_texts_copies_and_borderline_repeats(spark, odd_texts):
         *odd_texts,
         *[plain, plain, edited(plain, 2, 9), plain + plain, across_pieces, long_text[-150:]],
         *[f"<{plain[50:149]}>", f"<{plain[50:150]}>", "q" + plain[:60], plain[60:120] + "q"],
+        *[(random.Random(n).randbytes(n).hex() * 100)[: 100 + 2 * n] for n in range(1, 50)],
     ]
     rows = dict(zip(random.Random(3).sample(range(-50, 50), len(texts)), texts))
     assert by_first(remove_repeats(documents(spark, rows.items()))) == brute_force(rows)
