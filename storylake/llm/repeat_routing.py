@@ -75,14 +75,14 @@ def _passages(
     anchored = map_batches(
         pieces,
         partial(_anchor_runs, window=window, anchor_bytes=anchor_bytes),
-        "anchor long, doc_id long, start long, skip int, windows int, recurs boolean",
+        "anchor long, doc_id long, start long, skip int, windows int, sightings int",
     )
     stretch = F.hash("doc_id", F.floor((F.col("start") + F.col("skip")) / HOME_WINDOWS))
     homes = (
         anchored.groupBy("anchor")
         .agg(
             F.min(stretch).alias("home"),
-            ((F.count("*") > 1) | F.bool_or("recurs")).alias("recurs"),
+            (F.sum("sightings") > 1).alias("recurs"),
             (F.sum(F.col("windows") + window - 1) > crowded_bytes).alias("crowded"),
         )
         .where("recurs")
@@ -106,34 +106,37 @@ def _passages(
 def _anchor_runs(pieces: pa.RecordBatch, window: int, anchor_bytes: int):
     """Runs of consecutive windows with one anchor, each inside one stretch of its piece.
 
-    A run ``recurs`` if its anchor comes into view a second time, so that it may repeat itself.
+    ``sightings`` counts how often the anchor comes into view during a run: more than once in
+    periodic text, and not at all if the run only goes on from the stretch before.
     """
     data, offsets = flat_bytes(pieces["data"])
     counts = np.diff(offsets) - window + 1
     stretches = -(-counts // HOME_WINDOWS)
     numbers = ranges(np.zeros_like(stretches), stretches)
-    forced = np.zeros(len(data), bool)
+    opens_piece, forced = np.zeros((2, len(data)), bool)
+    opens_piece[offsets[:-1]] = True
     forced[np.repeat(offsets[:-1], stretches) + numbers * HOME_WINDOWS] = True
     forced[offsets[:-1] + counts] = True
 
-    firsts, anchors, returns = [], [], []
+    firsts, anchors, sighted = [], [], []
     for base in range(0, len(data) - window + 1, HASHED_AT_ONCE):
         lead = min(base, 1)
         stop = base + HASHED_AT_ONCE + window - 1
         least, last = _window_hashes(data[base - lead : stop], window, anchor_bytes)
-        opens = changes(least)[lead:] | forced[base : base + len(least) - lead]
+        here = slice(base, base + len(least) - lead)
+        is_new = changes(least)[lead:] | opens_piece[here]
+        opens = is_new | forced[here]
         firsts.append(base + np.flatnonzero(opens))
         anchors.append(least[lead:][opens].view(np.int64))
-        returns.append(base + np.flatnonzero((least == last)[lead:] & ~opens))
+        sighted.append(base + np.flatnonzero(is_new | (least == last)[lead:]))
     firsts, anchors = np.concatenate(firsts), np.concatenate(anchors)
-    recurs = np.zeros(len(firsts), bool)
-    recurs[np.searchsorted(firsts, np.concatenate(returns)) - 1] = True
+    sightings = np.diff(np.searchsorted(np.concatenate(sighted), np.append(firsts, len(data))))
     windows = np.diff(firsts, append=len(data) - window + 1)
     owners = np.searchsorted(offsets, firsts, "right") - 1
     skips = firsts - offsets[owners]
     inside = skips < counts[owners]
     ids, starts = (pieces[name].take(owners[inside]) for name in ("doc_id", "start"))
-    return anchors[inside], ids, starts, skips[inside], windows[inside], recurs[inside]
+    return anchors[inside], ids, starts, skips[inside], windows[inside], sightings[inside]
 
 
 def _window_hashes(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
