@@ -6,28 +6,34 @@ home, which is one of the stretches of text where it occurs. The anchors of a co
 their home, so the passage travels in one piece. Hashes only route; a collision costs a little work.
 
 An anchor in boilerplate would overfill its home. Of its identical runs of windows only the earliest
-goes on, and those are routed again by longer anchors, in the end by whole windows.
+goes on, and those are routed again with whole windows as anchors.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storylake.llm.arrays import chain_hashes, changes, flat_bytes, ranges, runs
-from storylake.llm.runtime import map_batches
+from storylake.llm.arrays import chain_hashes, changes, flat_bytes, ranges, runs, small_batches
+from storylake.llm.runtime import map_partitions
 from storylake.sources.scratch import Store
 
 WORD_BYTES = 8
-ANCHOR_SHARES = (0.36, 0.85, 1.0)
+# The length of an anchor as a share of the window: at first, and for what was crowded.
+ANCHOR_SHARES = (0.36, 1.0)
 PIECE_WINDOWS = 2**20
 HOME_WINDOWS = 2**11
 CROWDED_BYTES = 2**15
 HASHED_AT_ONCE = 2**15
+REMEMBERED_RUNS = 2**16
+
+# What a part of the text turns out to be.
+ROUTED, CROWDED, COPY = range(3)
 
 
 class Routed(NamedTuple):
@@ -52,29 +58,36 @@ def route(texts: DataFrame, window: int, store: Store, crowded_bytes: int) -> Ro
     for share in ANCHOR_SHARES:
         anchor_bytes = max(round(share * window), WORD_BYTES)
         cut = store(_passages(pieces, window, anchor_bytes, crowded_bytes, store))
-        passages.append(cut.where(~F.col("crowded")).drop("crowded"))
-        crowded = cut.where("crowded")
-        earliest = F.min(F.struct("doc_id", "start")).alias("earliest")
-        distinct = crowded.groupBy("home", "data").agg(earliest)
-        pieces = store(distinct.select("home", "earliest.*", "data"))
-        end = F.col("start") + F.length("data")
-        extents = crowded.select("doc_id", "start", end.alias("end"))
-        copies.append(extents.join(pieces, ["doc_id", "start"], "left_anti"))
+        # Each task has sent on only the earliest of its identical runs, so no group here is large.
+        by_place = Window.partitionBy("data").orderBy("doc_id", "start")
+        kind = F.when(F.row_number().over(by_place) == 1, CROWDED).otherwise(COPY)
+        compared = store(_of_kind(cut, CROWDED).withColumn("kind", kind))
+        passages.append(_of_kind(cut, ROUTED))
+        copies += [_of_kind(cut, COPY), _of_kind(compared, COPY)]
+        pieces = _of_kind(compared, CROWDED)
         if pieces.isEmpty():
             break
     # A whole window is the anchor of several different runs only if it repeats a single byte.
     passages.append(pieces)
-    return Routed(reduce(DataFrame.unionByName, passages), reduce(DataFrame.unionByName, copies))
+    return Routed(
+        reduce(DataFrame.union, passages).select("home", "doc_id", "start", "data"),
+        reduce(DataFrame.union, copies).select("doc_id", "start", "end"),
+    )
+
+
+def _of_kind(parts: DataFrame, kind: int) -> DataFrame:
+    return parts.where(F.col("kind") == kind)
 
 
 def _passages(
     pieces: DataFrame, window: int, anchor_bytes: int, crowded_bytes: int, store: Store
 ) -> DataFrame:
-    """The parts of ``pieces`` whose anchors recur, their ``home``, and if it is ``crowded``."""
+    """The parts of ``pieces`` whose anchors recur, each with its ``kind`` and ``home``."""
     pieces = pieces.select("doc_id", "start", "data")
-    anchored = map_batches(
+    anchor = partial(_anchor_runs, window=window, anchor_bytes=anchor_bytes)
+    anchored = map_partitions(
         pieces,
-        partial(_anchor_runs, window=window, anchor_bytes=anchor_bytes),
+        lambda batches: map(anchor, small_batches(batches, "data")),
         "anchor long, doc_id long, start long, skip int, windows int, sightings int",
     )
     stretch = F.hash("doc_id", F.floor((F.col("start") + F.col("skip")) / HOME_WINDOWS))
@@ -96,10 +109,10 @@ def _passages(
         .groupBy("doc_id", "start")
         .agg(F.collect_list(F.struct("skip", "windows", "home", "crowded")).alias("runs"))
     )
-    return map_batches(
-        pieces.join(wanted, ["doc_id", "start"]),
-        partial(_cut_passages, window=window),
-        "home int, crowded boolean, doc_id long, start long, data binary",
+    return map_partitions(
+        pieces.join(wanted, ["doc_id", "start"]).sortWithinPartitions("doc_id", "start"),
+        partial(_cut_partition, window=window),
+        "kind int, home int, doc_id long, start long, end long, data binary",
     )
 
 
@@ -153,19 +166,38 @@ def _window_hashes(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np
     return least, values[-len(least) :]
 
 
-def _cut_passages(pieces: pa.RecordBatch, window: int):
-    """The bytes of the listed runs. Uncrowded neighbours in one stretch and home are joined."""
-    listed = pieces["runs"].flatten()
+def _cut_partition(batches: Iterator[pa.RecordBatch], window: int):
+    seen = set()
+    for pieces in batches:
+        yield _cut_passages(pieces, window, seen)
+        if len(seen) > REMEMBERED_RUNS:
+            seen.clear()
+
+
+def _cut_passages(pieces: pa.RecordBatch, window: int, seen: set[bytes]):
+    """The listed runs, with the bytes of all but the copies of crowded runs ``seen`` earlier.
+
+    Neighbours are joined if both are copies, or go to one home from one stretch.
+    """
+    data, listed = pieces["data"].to_pylist(), pieces["runs"].flatten()
     owners = pc.list_parent_indices(pieces["runs"]).to_numpy()
     order = np.lexsort([listed.field("skip").to_numpy(), owners])
     skips, windows, homes, crowded = map(np.asarray, listed.take(order).flatten())
-    ends = skips + windows
-    opens = changes(owners) | changes(skips // HOME_WINDOWS) | changes(homes) | crowded
-    opens[1:] |= (skips[1:] != ends[:-1]) | crowded[:-1]
-    firsts, counts = runs(opens)
-    owners, skips, ends = owners[firsts], skips[firsts], ends[firsts + counts - 1] + window - 1
+    ends = skips + windows + window - 1
 
-    data = pieces["data"].to_pylist()
-    passages = [data[owner][skip:end] for owner, skip, end in zip(owners, skips, ends, strict=True)]
-    starts = pieces["start"].to_numpy()[owners] + skips
-    return homes[firsts], crowded[firsts], pieces["doc_id"].take(owners), starts, passages
+    kinds = np.full(len(skips), ROUTED)
+    for run in np.flatnonzero(crowded):
+        text = data[owners[run]][skips[run] : ends[run]]
+        kinds[run] = COPY if text in seen else CROWDED
+        seen.add(text)
+    opens = changes(owners) | changes(kinds) | (kinds == CROWDED)
+    opens |= (kinds == ROUTED) & (changes(homes) | changes(skips // HOME_WINDOWS))
+    opens[1:] |= skips[1:] != (skips + windows)[:-1]
+
+    firsts, counts = runs(opens)
+    kinds, owners, skips = kinds[firsts], owners[firsts], skips[firsts]
+    ends = ends[firsts + counts - 1]
+    parts = zip(kinds, owners, skips, ends, strict=True)
+    texts = [None if kind == COPY else data[owner][skip:end] for kind, owner, skip, end in parts]
+    bases = pieces["start"].to_numpy()[owners]
+    return kinds, homes[firsts], pieces["doc_id"].take(owners), bases + skips, bases + ends, texts
