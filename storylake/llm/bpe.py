@@ -26,7 +26,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from storylake.llm.arrays import binary_array, flat_bytes
 from storylake.llm.documents import texts
 from storylake.llm.runtime import map_batches
-from storylake.llm.word_cache import TOKEN_ID, WordCache
+from storylake.llm.word_cache import CUT_CHARACTERS, TOKEN_ID, WordCache
 
 PAIR_TABLE_ENTRIES = 2**17
 ENCODED_SCHEMA = "doc_id long, n_tokens long, token_ids binary"
@@ -159,7 +159,7 @@ def _broadcast_definition(rows: DataFrame, tokenizer_file: str) -> Broadcast:
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(map(model.get, model_options))
-        or any(" " in token["content"] for token in parsed["added_tokens"])
+        or any(CUT_CHARACTERS & set(token["content"]) for token in parsed["added_tokens"])
         or any(token.get(option) for token in parsed["added_tokens"] for option in token_options)
     ):
         raise ValueError(f"{tokenizer_file} does not define a plain byte-level BPE")

@@ -4,9 +4,10 @@ A store is a folder with one file (see ``token_file``) per range of document ids
 a Parquet table that is written last, says where in the stream each file begins.
 """
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,19 +18,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storylake.llm import runtime
-from storylake.llm.arrays import binary_array, offsets_of
+from storylake.llm.arrays import binary_array, flat_bytes, offsets_of
 from storylake.llm.documents import identified_texts
 from storylake.llm.token_file import TokenFileReader, TokenFileWriter
-from storylake.llm.word_cache import TOKEN_ID, WordCache
+from storylake.llm.word_cache import CUT_CHARACTERS, TOKEN_ID, WordCache, word_borders
 from storylake.operators.ordered import with_sums_before
 from storylake.sources.scratch import materialize
 from storylake.sources.storage import qualified
 from storylake.sources.task_files import create_file, open_file
 
 SHARD_TOKENS = 2**18
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 64
 FILE_SCHEMA = "file string, first_doc_id long, last_doc_id long, n_tokens long"
-PROBE_TEXT = "It's  one of the 12 words ,\n and so on. "
+PROBE_TEXT = "It's  one of 12 words, or; more: why?\nSo! It ends.\n\nHere. "
 
 
 def write_token_store(
@@ -41,13 +42,14 @@ def write_token_store(
 ) -> None:
     """Tokenise whole texts, end each with ``end_id``, and store them by ascending ``doc_id``.
 
-    ``folder`` must be new. The tokenizer may be any of the tokenizers library that splits at
-    spaces; it adds no special tokens. A null or empty text is stored as ``end_id`` alone, ids are
-    made unique by ``one_row_per_id``, and an empty table gives a store without files.
+    ``folder`` must be new. The tokenizer may be any of the tokenizers library that splits words; it
+    adds no special tokens. A null or empty text is stored as ``end_id`` alone, ids are made unique
+    by ``one_row_per_id``, and an empty table gives a store without files. Other columns are
+    ignored.
     """
     spark = documents.sparkSession
     text = Path(tokenizer_file).read_text(encoding="utf-8")
-    _require_split_at_spaces(text)
+    _require_split_into_words(text)
     definition = spark.sparkContext.broadcast(text)
     folder = runtime.new_output_folder(spark, folder)
 
@@ -108,32 +110,48 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    """The tokenizer without the steps that pad, cut or frame its ids, or trim their offsets."""
+    bare = json.loads(definition) | dict.fromkeys(["truncation", "padding", "post_processor"])
+    return Tokenizer.from_str(json.dumps(bare))
 
 
-def _by_words(tokenizer: Tokenizer) -> WordCache:
+def _phrases(words: list[str]) -> Iterator[list[str]]:
+    """Runs of words that can be encoded as one text, which is faster than one by one."""
+    phrase = []
+    for word in words:
+        stands_apart = word[0] == " " and word[1:2].strip()
+        if phrase and (len(phrase) == WORDS_PER_CALL or not stands_apart):
+            yield phrase
+            phrase = []
+        phrase.append(word)
+    yield phrase
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordCache:
+    tokenizer = _load(definition)
+
     def encode_words(words: list[str]) -> pa.Array:
-        ids, lengths = [], []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids, starts, position = [], [], 0
+        for text in map("".join, _phrases(words)):
+            encoding = tokenizer.encode(text, add_special_tokens=False)
             ids += encoding.ids
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return binary_array(np.array(ids, TOKEN_ID), offsets_of(np.concatenate(lengths)))
+            starts += [position + start for start, _ in encoding.offsets]
+            position += len(text)
+        offsets = np.searchsorted(starts, offsets_of(list(map(len, words))))
+        return binary_array(np.array(ids, TOKEN_ID), offsets)
 
     return WordCache(encode_words)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordCache:
-    return _by_words(_load(definition))
+def _require_split_into_words(definition: str) -> None:
+    tokenizer, probe = _load(definition), flat_bytes(pa.array([PROBE_TEXT]))
+    words = [PROBE_TEXT[start:end] for start, end in pairwise(word_borders(*probe))]
+    special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
 
+    def pieces(*texts: str) -> list[str]:
+        return [p for text in texts for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-def _require_split_at_spaces(definition: str) -> None:
-    tokenizer = _load(definition)
-    by_words, _ = _by_words(tokenizer).encode(pa.array([PROBE_TEXT]))
-    if by_words.tolist() != tokenizer.encode(PROBE_TEXT, add_special_tokens=False).ids:
-        raise ValueError("The tokenizer must split texts at spaces")
+    splits_alike = tokenizer.pre_tokenizer and pieces(*words) == pieces(PROBE_TEXT)
+    if not splits_alike or CUT_CHARACTERS & set(special):
+        raise ValueError("The tokenizer must split texts at white space and punctuation")

@@ -1,6 +1,7 @@
 """Tokenising batches of texts word by word, so that a worker encodes a word only once."""
 
 from collections.abc import Callable
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +12,37 @@ from storylake.llm.arrays import binary_array, flat_bytes
 TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 48 * 2**20
 
-SPACE = 0x20
 # The bytes with which a white space character beyond ASCII can begin in UTF-8.
 WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-OPENS_WORD = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), WIDE_SPACE_LEADS)
+PUNCTUATION = ".,;:!?"
+# No special token may contain one of these, or a cut could fall inside it.
+CUT_CHARACTERS = frozenset(" \n" + PUNCTUATION)
+
+_BYTES = np.arange(256)
+_OPENS_WORD = (_BYTES > ord(" ")) & ~np.isin(_BYTES, WIDE_SPACE_LEADS)
+_IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(_BYTES, list(PUNCTUATION.encode()))
+
+
+def word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The borders of texts, and places in them where any word-based tokenizer splits too.
+
+    Those are ahead of the space before a word, between a letter and punctuation, and between the
+    line break after punctuation and the next word.
+    """
+    places = np.flatnonzero(data[1:-1] <= ord(max(CUT_CHARACTERS))) + 1
+    before, here, word_follows = data[places - 1], data[places], _OPENS_WORD[data[places + 1]]
+    is_border = np.zeros(len(data) + 1, bool)
+    ends_word = _IS_LETTER[before] & _IS_PUNCTUATION[here]
+    is_border[places] = (here == ord(" ")) & word_follows | ends_word
+    is_border[places[(here == ord("\n")) & _IS_PUNCTUATION[before] & word_follows] + 1] = True
+    is_border[offsets] = True
+    return np.flatnonzero(is_border)
 
 
 class WordCache:
-    """Applies a tokenizer whose tokens never reach back over the space before a word.
+    """Applies a tokenizer that splits at all ``word_borders``.
 
-    Texts are cut ahead of each space that is certainly not followed by more white space.
     ``encode_words`` gets the pieces that are new and returns the packed ids of each. The cache
     starts afresh when it outgrows ``CACHE_BYTES``, which changes no result.
     """
@@ -32,11 +54,7 @@ class WordCache:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all ``texts`` in a row, and each text's offset among them."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_cut[spaces] = OPENS_WORD[data[spaces + 1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = word_borders(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
         packed, word_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         text_offsets = word_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize

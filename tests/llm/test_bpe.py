@@ -40,7 +40,7 @@ def test_backtracking_equals_merging_for_any_merge_list(seed):
 
 def test_odd_texts_encode_like_the_library_and_come_back(spark, byte_tokenizer, odd_texts):
     chance = random.Random(1)
-    pieces = [*" \t\n'sa1é!  ​漢", "  ", "'ll", "<|endoftext|>"]
+    pieces = [*" \t\n\n.,'sa1é!  ​漢", "  ", "'ll", "<|endoftext|>"]
     texts = odd_texts + ["".join(chance.choices(pieces, k=30)) for _ in range(500)]
     texts.append("".join(chance.choices("abcdefgh", k=50_000)))
     library = Tokenizer.from_file(byte_tokenizer)

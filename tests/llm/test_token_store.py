@@ -50,7 +50,7 @@ def test_repeats_become_nested_rules():
 
 def test_odd_texts_survive_the_store(spark, tmp_path, word_tokenizer, odd_texts):
     chance = random.Random(1)
-    pieces = [*" \t\n'sAΣ1é!́  漢", "  ", "<|endoftext|>"]
+    pieces = [*" \t\n\n.,'sAΣ1é!́  漢", "  ", "<|endoftext|>"]
     texts = odd_texts + ["".join(chance.choices(pieces, k=30)) for _ in range(300)]
     rows = dict(zip(chance.sample(range(-999, 999, 2), len(texts)), texts))
     folder = f"{tmp_path}/a b"
