@@ -114,9 +114,11 @@ class DayTable:
         """
         staging = CommitLog(self.spark, f"{self.root}/_incoming")
         staged = staging.commit(number, self._writer(rows, "run_date").save)
+        targets = {}
         for path in storage.glob(self.spark, f"{staged}/{ANY_DAY}/part-*"):
             folder, _, name = path.rpartition("/")
-            storage.move(self.spark, path, f"{self.folder(date_of_folder(folder))}/{name}")
+            targets[path] = f"{self.folder(date_of_folder(folder))}/{name}"
+        storage.move_all(self.spark, targets)
 
     def _writer(self, rows: DataFrame, date_column: str) -> DataFrameWriter:
         filed = clustered_by_day(rows, date_column).select(*self.schema.names, *DAY_FOLDER.names)

@@ -1,11 +1,14 @@
 """File operations through Hadoop's file system API, so that any URI Spark can read works."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+CONCURRENT_MOVES = 32
+
 
 def _resolve(spark: SparkSession, path: str):
     """The file system that serves ``path``, and the path as Hadoop's own type."""
@@ -77,3 +80,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move each file to its target, many at a time, as a rename mostly waits for the storage.
+
+    A failure is raised only after all other moves have ended, so none races with a retry.
+    """
+    with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+        moves = [pool.submit(move, spark, source, target) for source, target in targets.items()]
+    for finished in moves:
+        finished.result()

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -68,18 +69,32 @@ def test_an_append_that_stops_between_two_files_is_finished_by_its_repeat(spark,
     batch = frame(spark, STORIES, [story(7, "2024-01-03"), story(8, "2024-01-04")])
     move = storage.move
 
-    def move_and_stop(*arguments):
-        move(*arguments)
-        raise InterruptedError
+    def move_first_day_only(session, source, target):
+        if "day=04" in target:
+            raise InterruptedError
+        move(session, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(storage, "move", move_and_stop)
+        patch.setattr(storage, "move", move_first_day_only)
         lake.append_once(0, batch)
+    assert ids_by_day(lake) == [("01", 1), ("02", 2), ("03", 3), ("03", 7)]
     lake.append_once(0, batch)
     lake.append_once(0, batch)
     assert ids_by_day(lake) == [("01", 1), ("02", 2), ("03", 3), ("03", 7), ("04", 8)]
 
 
+def test_an_append_does_not_wait_for_one_rename_before_the_next(spark, lake, monkeypatch):
+    both_begun, move = Barrier(2, timeout=5), storage.move
+
+    def move_together(*arguments):
+        both_begun.wait()
+        move(*arguments)
+
+    monkeypatch.setattr(storage, "move", move_together)
+    lake.append_once(0, frame(spark, STORIES, [story(7, "2024-02-01"), story(8, "2024-02-04")]))
+    assert lake.read(["2024-02-01", "2024-02-04"]).count() == 2
+
+
 def test_a_commit_that_fails_after_writing_is_invisible(spark, tmp_path):
     def write_and_stop(folder):
         literal_frame(spark, [(1, 1)], PAIR).write.parquet(folder)
