@@ -25,6 +25,7 @@ from storylake.sources.scratch import materialize
 MIN_SIMILARITY = 0.7
 
 SOURCE_FOLDER = schema_of(source_folder=STRING)
+LAYOUT = ("table_name", "source_folder")
 
 
 def similarity(one: Column, other: Column) -> Column:
@@ -101,6 +102,14 @@ def _table_types(counts: DataFrame, placed: DataFrame) -> dict[str, dict[str, st
     return tables
 
 
+def lines_by_table(records: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each record's ``line`` with its table and folder, gathered for few and well-sized files.
+
+    Adaptive execution splits a folder with very many records, in the join and in the rebalance.
+    """
+    return records.join(placed, "source_folder").select("line", *LAYOUT).hint("rebalance", *LAYOUT)
+
+
 def register_groups(
     objects: DataFrame,
     root: str,
@@ -126,9 +135,8 @@ def register_groups(
         )
     )
 
-    layout = ["table_name", "source_folder"]
-    lines = records.join(placed, "source_folder").select("line", *layout)
-    lines.hint("rebalance", *layout).write.partitionBy(*layout).text(root)
+    lines = lines_by_table(records, placed)
+    lines.write.partitionBy(*LAYOUT).text(root)
     for table, types in _table_types(counts, placed).items():
         schema = fields.table_schema(types, SOURCE_FOLDER.names)
         name, location = f"{database}.{table}", f"{root}/table_name={table}"

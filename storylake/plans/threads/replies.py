@@ -8,7 +8,11 @@ from storylake.operators.joins import salted_lookup
 
 
 def direct_replies(comments: DataFrame, stories: DataFrame) -> DataFrame:
-    """Per story, its listed and its fetched replies, their authors, and the wait for the first."""
+    """Per story, its listed and its fetched replies, their authors, and the wait for the first.
+
+    Both sides are shuffled by reply just for the join, so adaptive execution can split a reply that
+    very many stories list.
+    """
     rows = stories.where(F.col("id").isNotNull())
     listed = rows.select("id", F.explode("kids").alias("reply")).distinct()
     fetched = comments.select(
@@ -16,7 +20,7 @@ def direct_replies(comments: DataFrame, stories: DataFrame) -> DataFrame:
     ).distinct()
     fetched = fetched.withColumn("found", F.lit(True))
     replies = (
-        salted_lookup(listed, fetched, "reply", spread_by="id", how="left")
+        listed.join(fetched, "reply", "left")
         .groupBy("id")
         .agg(
             F.count("*").alias("listed_replies"),

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from storylake.models import recommendations
 from storylake.operators import components, forest, pagerank
+from storylake.plans.archive import grouping
 from storylake.plans.ingest import queries as ingest
 from storylake.plans.reports import queries as reports
 from storylake.plans.reports.sql import STANDING_REPORTS
+from storylake.plans.threads import replies
 from storylake.plans.trends import queries as trends
 from storylake.registry import all_queries
 from storylake.sources.day_table import DayTable
@@ -27,6 +29,8 @@ LARGE_TABLES = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.maxMetadataStringLength": "1000",
 }
+# A partition is split between the tasks that wrote it, so small inputs must not shrink to one task.
+SEVERAL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 STORY_ESTIMATES = ["approx_daily_reach", "approx_domain_score_quantiles", "approx_dominant_domains"]
 
 
@@ -87,11 +91,34 @@ def test_the_join_on_a_hot_key_is_split(spark, monkeypatch, operator, columns):
     hot = F.when(F.col("id") % 3 == 0, 1).otherwise(-F.col("id"))
     ends = [end.cast("string" if "by" in columns else "long") for end in (F.col("id"), hot)]
     links = spark.range(1, 60_000, numPartitions=8).select(*ends).toDF(*columns)
-    several_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, several_tasks), pytest.raises(InterruptedError):
+    with settings(spark, SEVERAL_TASKS), pytest.raises(InterruptedError):
         operator(links.withColumn("weight", F.lit(1)))
 
 
+def test_direct_replies_split_a_reply_that_many_stories_list(spark):
+    number = F.col("id")
+    numbers = spark.range(1, 60_000, numPartitions=8).withColumn("time", number)
+    stories = numbers.withColumn("kids", F.array(F.when(number % 3 == 0, -1).otherwise(-number)))
+    comments = numbers.withColumns({"id": -number, "by": number.cast("string")})
+    with settings(spark, SEVERAL_TASKS):
+        plan = executed_plan(replies.direct_replies(materialize(comments), materialize(stories)))
+    assert "skew=true" in plan
+    assert plan.count("Exchange ") <= 7
+
+
+def test_the_records_of_a_hot_folder_meet_their_table_in_several_tasks(spark):
+    number = F.col("id")
+    folder = F.when(number % 3 == 0, 0).otherwise(number % 500)
+    objects = spark.range(30_000, numPartitions=8).select(
+        F.format_string("s3://feed/raw/stories/%d/%d.json", folder, number).alias("path"),
+        number.alias("version_id"),
+        F.to_json(F.struct(F.sha2(number.cast("string"), 256).alias("title"))).alias("body"),
+    )
+    records = grouping.folder_records(objects)
+    placed = records.select("source_folder", F.lit("stories").alias("table_name")).distinct()
+    assert "skew=true" in executed_plan(grouping.lines_by_table(records, materialize(placed)))
+
+
 def test_a_hot_day_is_written_by_several_tasks(spark, sample_dir, tmp_path):
     hot = F.when(F.col("id") % 3 == 0, "2024-03-01").otherwise(F.col("run_date"))
     lake = DayTable(spark, str(tmp_path))
