@@ -101,13 +101,16 @@ def subtree_totals(nodes: DataFrame, greatest: Sequence[str] = ()) -> DataFrame:
 
 def _hand_up(active: DataFrame, stride: int, greatest: Sequence[str]) -> DataFrame:
     """Each node's totals addressed to itself, with its new pointer, and to its next ancestors."""
-    pointers = active.select(F.col("id").alias("up"), F.col("up").alias("further"))
+    pointers = active.select(F.col("id").alias("ancestor"), F.col("up").alias("further"))
+    # Most routes end early, and a null key would send them all to one task. So a route that has
+    # ended is shuffled by its own id, and matches nothing.
+    leads_on = (F.coalesce("up", "id") == F.col("ancestor")) & F.col("up").isNotNull()
     routed = active.withColumn("route", F.array("id"))
     for _ in range(JUMPS):
         routed = (
-            routed.join(pointers, "up", "left")
+            routed.join(pointers, leads_on, "left")
             .withColumns({"route": F.concat("route", F.array("up")), "up": F.col("further")})
-            .drop("further")
+            .drop("ancestor", "further")
         )
     stops = routed.select("*", F.posexplode("route").alias("strides", "receiver"))
     own = F.col("strides") == 0

@@ -12,14 +12,14 @@ from storylake.plans.archive import grouping
 from storylake.plans.ingest import queries as ingest
 from storylake.plans.reports import queries as reports
 from storylake.plans.reports.sql import STANDING_REPORTS
-from storylake.plans.threads import replies
+from storylake.plans.threads import replies, trees
 from storylake.plans.trends import queries as trends
 from storylake.registry import all_queries
 from storylake.sources.day_table import DayTable
 from storylake.sources.scratch import materialize
 from storylake.sources.tables import ITEM_RESPONSES, STORIES
 from storylake.streaming.fetches import StoryIngest
-from tests.helpers import data_files, executed_plan, settings
+from tests.helpers import data_files, executed_plan, settings, tuples
 
 # As if no table were small enough to broadcast, and a few kilobytes made a large partition.
 LARGE_TABLES = {
@@ -31,6 +31,8 @@ LARGE_TABLES = {
 }
 # A partition is split between the tasks that wrote it, so small inputs must not shrink to one task.
 SEVERAL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Spark splits a partition only once it has hundreds of megabytes, which is many millions of ids.
+UNSPLIT_TASKS = SEVERAL_TASKS | {"spark.sql.adaptive.skewJoin.enabled": "false"}
 STORY_ESTIMATES = ["approx_daily_reach", "approx_domain_score_quantiles", "approx_dominant_domains"]
 
 
@@ -79,6 +81,7 @@ def test_a_report_over_a_full_grid_needs_no_cross_join(spark, sample_dir, name):
         (components.connected_components, ["dst", "src"]),
         (pagerank.page_rank, ["dst", "src"]),
         (recommendations.suggest_domains, ["by", "domain"]),
+        (forest.subtree_totals, ["id", "parent"]),
     ],
 )
 def test_the_join_on_a_hot_key_is_split(spark, monkeypatch, operator, columns):
@@ -95,6 +98,39 @@ def test_the_join_on_a_hot_key_is_split(spark, monkeypatch, operator, columns):
         operator(links.withColumn("weight", F.lit(1)))
 
 
+@pytest.fixture
+def handed_per_task(monkeypatch):
+    """For each pass over a forest, how many subtree totals each of its tasks hands up."""
+    passes, hand_up = [], forest._hand_up
+
+    def counted(*arguments):
+        handed = hand_up(*arguments)
+        tasks = Counter(row[0] for row in tuples(handed.select(F.spark_partition_id(), "*")))
+        passes.append(list(tasks.values()))
+        return handed
+
+    monkeypatch.setattr(forest, "_hand_up", counted)
+    return passes
+
+
+def short_threads(spark):
+    """Every third id is a story, and the two after it are its comment and the reply to that."""
+    number = F.col("id")
+    posts = spark.range(9000, numPartitions=8).withColumns(
+        {"parent": number - 1, "time": number, "kids": F.when(number % 3 < 2, F.array(number + 1))}
+    )
+    return posts.where(number % 3 > 0), posts.where(number % 3 == 0)
+
+
+def test_subtrees_of_short_threads_are_counted_evenly_by_all_tasks(spark, handed_per_task):
+    comments, _ = short_threads(spark)
+    with settings(spark, UNSPLIT_TASKS):
+        sizes = sorted(tuples(trees.subtree_sizes(comments)))
+    assert sizes == [(n + k, 2 - k, 2 - k, n + 2) for n in range(0, 9000, 3) for k in (1, 2)]
+    (tasks,) = handed_per_task
+    assert max(tasks) < sum(tasks) / 16
+
+
 def test_direct_replies_split_a_reply_that_many_stories_list(spark):
     number = F.col("id")
     numbers = spark.range(1, 60_000, numPartitions=8).withColumn("time", number)
