@@ -131,6 +131,16 @@ def test_subtrees_of_short_threads_are_counted_evenly_by_all_tasks(spark, handed
     assert max(tasks) < sum(tasks) / 16
 
 
+def test_short_threads_are_put_in_reading_order_evenly_by_all_tasks(spark, handed_per_task):
+    comments, stories = short_threads(spark)
+    one_run = {"run_date": F.lit("2024-03-01"), "run_ts": F.lit("2024-03-01T06:00:00+00:00")}
+    with settings(spark, UNSPLIT_TASKS):
+        order = sorted(tuples(trees.reading_order(comments, stories.withColumns(one_run))))
+    assert order == [(n, k, n + k, k) for n in range(0, 9000, 3) for k in (1, 2)]
+    (tasks,) = handed_per_task
+    assert max(tasks) < sum(tasks) / 16
+
+
 def test_direct_replies_split_a_reply_that_many_stories_list(spark):
     number = F.col("id")
     numbers = spark.range(1, 60_000, numPartitions=8).withColumn("time", number)
