@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylake.functions.numbers import or_zero
+from storylake.operators.task_sizes import in_small_tasks
 from storylake.sources.scratch import materialize
 
 # Jumps per pass. They share one shuffle of the table that they look up.
@@ -23,6 +24,7 @@ JUMPS = 3
 MAX_PASSES = 15
 
 
+@in_small_tasks
 def paths_to_top(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     """Follow every node's parents to the top of its tree.
 
@@ -40,12 +42,16 @@ def paths_to_top(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
             F.lit(False).alias("arrived"),
         )
     )
+    # The paths of a tree all end at the same anchor, which would gather them in one task. So a path
+    # that has arrived is shuffled by its own id, and matches nothing.
+    sought = F.when(F.col("arrived"), F.col("id")).otherwise(F.col("anchor"))
+    leads_on = (sought == F.col("ancestor")) & ~F.col("arrived")
     arrived = []
     for _ in range(MAX_PASSES):
         known = reduce(DataFrame.unionByName, arrived, climbing)
-        onward = known.select(F.col("id").alias("anchor"), F.struct("*").alias("rest"))
+        onward = known.select(F.col("id").alias("ancestor"), F.struct("*").alias("rest"))
         for _ in range(JUMPS):
-            climbing = climbing.join(onward, "anchor", "left").select(
+            climbing = climbing.join(onward, leads_on, "left").select(
                 "id",
                 F.coalesce("rest.top", "top").alias("top"),
                 F.coalesce("rest.anchor", "anchor").alias("anchor"),
@@ -60,6 +66,7 @@ def paths_to_top(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     raise ValueError("Following parents leads in a circle")
 
 
+@in_small_tasks
 def subtree_totals(nodes: DataFrame, greatest: Sequence[str] = ()) -> DataFrame:
     """Summarise every node together with all nodes beneath it.
 

@@ -8,6 +8,7 @@ from storylake.operators.forest import paths_to_top, subtree_totals
 from storylake.operators.joins import salted_lookup
 from storylake.operators.latest import latest_per_key
 from storylake.operators.ordered import with_sums_before
+from storylake.operators.task_sizes import in_small_tasks
 from storylake.sources.scratch import materialize
 
 
@@ -57,6 +58,7 @@ def subtree_sizes(comments: DataFrame) -> DataFrame:
     )
 
 
+@in_small_tasks
 def reading_order(comments: DataFrame, stories: DataFrame) -> DataFrame:
     """Every story's comments in depth-first order, with siblings as their parent lists them.
 
@@ -85,6 +87,8 @@ def reading_order(comments: DataFrame, stories: DataFrame) -> DataFrame:
     skipped = with_sums_before(siblings, ["parent"], order, skipped=F.col("size"))
     paths = paths_to_top(skipped.withColumn("position", F.col("skipped") + 1), ["position"])
     known = stories.select(F.col("id").alias("anchor")).distinct()
-    return salted_lookup(paths, known, "anchor", spread_by="id").select(
+    placed = salted_lookup(paths, known, "anchor", spread_by="id").select(
         F.col("anchor").alias("story_id"), "position", F.col("id").alias("comment_id"), "depth"
     )
+    # Stored here, so that the last lookup runs in small tasks too.
+    return materialize(placed)

@@ -33,6 +33,11 @@ LARGE_TABLES = {
 SEVERAL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # Spark splits a partition only once it has hundreds of megabytes, which is many millions of ids.
 UNSPLIT_TASKS = SEVERAL_TASKS | {"spark.sql.adaptive.skewJoin.enabled": "false"}
+HUGE_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4g",
+}
 STORY_ESTIMATES = ["approx_daily_reach", "approx_domain_score_quantiles", "approx_dominant_domains"]
 
 
@@ -141,6 +146,59 @@ def test_short_threads_are_put_in_reading_order_evenly_by_all_tasks(spark, hande
     assert max(tasks) < sum(tasks) / 16
 
 
+def test_the_finished_paths_of_one_large_thread_are_spread_over_all_tasks(spark, monkeypatch):
+    stored = []
+
+    def counted(rows):
+        stored.append(Counter(row[0] for row in tuples(rows.select(F.spark_partition_id(), "*"))))
+        return materialize(rows)
+
+    monkeypatch.setattr(forest, "materialize", counted)
+    number = F.col("id")
+    nodes = spark.range(6000).withColumn("parent", F.when(number % 2 > 0, number - 1).otherwise(-1))
+    with settings(spark, UNSPLIT_TASKS):
+        paths = sorted(tuples(forest.paths_to_top(nodes)))
+    assert paths == [(n, n - n % 2, -1, 1 + n % 2) for n in range(6000)]
+    assert max(stored[-1].values()) < 6000 / 16
+
+
+def test_reading_order_stays_in_small_tasks_where_the_session_allows_huge_ones(spark, monkeypatch):
+    files = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(forest, "materialize", counted)
+    # Scattered ids do not compress, so that few rows make many megabytes.
+    numbers = spark.range(400_000, numPartitions=4).withColumn("kids", F.array_repeat("id", 0))
+    story_id, comment_id = F.xxhash64("id", F.lit(0)), F.xxhash64("id", F.lit(1))
+    one_run = {"run_date": F.lit("2024-03-01"), "run_ts": F.lit("2024-03-01T06:00:00+00:00")}
+    comments = numbers.withColumns({"id": comment_id, "parent": story_id})
+    with settings(spark, HUGE_TASKS):
+        order = trees.reading_order(comments, numbers.withColumns({"id": story_id, **one_run}))
+        assert {key: spark.conf.get(key) for key in HUGE_TASKS} == HUGE_TASKS
+    assert tuples(order.groupBy("position", "depth").count()) == [(1, 1, 400_000)]
+    assert files[-1] > 1
+
+
+@pytest.mark.parametrize("operator", [forest.paths_to_top, forest.subtree_totals])
+def test_task_sizes_are_only_lowered_and_come_back_after_a_failure(spark, monkeypatch, operator):
+    scan = "spark.sql.files.maxPartitionBytes"
+    merge = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+    def fail(rows):
+        assert (spark.conf.get(scan), spark.conf.get(merge)) == (str(16 * 2**20), "16k")
+        raise InterruptedError
+
+    monkeypatch.setattr(forest, "materialize", fail)
+    with settings(spark, {scan: "1GB", merge: "16k"}):
+        with pytest.raises(InterruptedError):
+            operator(nodes=spark.range(1).withColumn("parent", F.lit(-1)))
+        assert (spark.conf.get(scan), spark.conf.get(merge)) == ("1GB", "16k")
+
+
 def test_direct_replies_split_a_reply_that_many_stories_list(spark):
     number = F.col("id")
     numbers = spark.range(1, 60_000, numPartitions=8).withColumn("time", number)
